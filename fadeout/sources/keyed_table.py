@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeout.session import small_table
-from fadeout.storage import matching_paths
+from fadeout.storage import literal_path, matching_paths
 
 _LOAD_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf".*/(\d+)-(full|changes)-({_LOAD_NAME})")
@@ -106,9 +106,9 @@ class KeyedTable:
         return self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(load.folder)
 
     def _loads(self) -> list[_Load]:
-        markers = matching_paths(self.spark, f"{self.folder}/*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{literal_path(self.folder)}/*/_SUCCESS")
         names = (_FOLDER_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(_Load(int(m[1]), m[2] == "full", m[3], m[0]) for m in names if m)
+        return sorted(_Load(int(m[1]), m[2] == "full", m[3], literal_path(m[0])) for m in names if m)
 
     @staticmethod
     def _live(loads: list[_Load]) -> list[_Load]:

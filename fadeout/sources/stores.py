@@ -30,6 +30,7 @@ ship_with_tasks(__name__)
 REMOTE = "remote"
 NOT_FOUND = "not found"
 BATCH_BYTES = 32 << 20
+MAX_NAME_BYTES = 255
 
 Fetched = tuple[bytes | None, str | None]
 
@@ -120,13 +121,18 @@ def read_files(root: str, paths: list[str]) -> Iterator[Fetched]:
     file_system, base = pyarrow.fs.FileSystem.from_uri(root)
     for path in paths:
         file = f"{base}/{path}"
-        if ".." in path.split("/") or "\0" in path or not file_system.get_file_info(file).is_file:
+        if not _can_lie_below(path) or not file_system.get_file_info(file).is_file:
             yield None, NOT_FOUND
             continue
         with file_system.open_input_file(file) as stream:
             yield stream.read(), None
 
 
+def _can_lie_below(path: str) -> bool:
+    names = path.encode().split(b"/")
+    return all(name != b".." and b"\0" not in name and len(name) <= MAX_NAME_BYTES for name in names)
+
+
 def _may_pass(failure: Exception) -> bool:
     if isinstance(failure, urllib.error.HTTPError):
         return failure.code in (408, 429) or failure.code >= 500

@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 
 OK, MISSING, DAMAGED, NO_FILE = "ok", "missing", "damaged", "no_file"
 
+END_MARKER_BYTES = 2 * tarfile.BLOCKSIZE
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 
@@ -57,7 +58,7 @@ def inspect(content: bytes | None) -> tuple[str, int | None]:
             stream = archive.fileobj
             while stream.read(BLOCK_BYTES):
                 pass
-            if stream.tell() < archive.offset + tarfile.BLOCKSIZE:
+            if stream.tell() < archive.offset + END_MARKER_BYTES:
                 return DAMAGED, None
     except (tarfile.TarError, OSError, EOFError, zlib.error, ValueError, OverflowError):
         return DAMAGED, None

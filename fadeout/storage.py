@@ -51,6 +51,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def literal_path(location: str) -> str:
+    """``location`` with the characters escaped that readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
