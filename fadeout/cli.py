@@ -55,7 +55,9 @@ def window_features(spark: SparkSession, args: Arguments) -> None:
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build the labelled, trimmed user table from archives and export it as CSV."""
     feature_job.run_feature_job(
-        spark, args.manifest, args.archives, args.output, _rules(args), args.keep_ties
+        *(spark, args.manifest, args.archives, args.output, _rules(args)),
+        inclusive_trim=args.keep_ties,
+        rank_error=args.rank_error,
     )
 
 
@@ -184,6 +186,7 @@ _OPTIONS = {
     "missing-recency": {"type": int, "default": DEFAULT_RULES.missing_recency},
     "label-rule": {"choices": LABEL_RULES, "default": DEFAULT_RULES.label_rule},
     "keep-ties": {"action": "store_true", "default": False, "help": "keep users at a threshold"},
+    "rank-error": {"type": float, "default": 0.0, "help": "share of rows a percentile may be off"},
     "models": {"nargs": "+", "choices": MODELS, "default": list(MODELS)},
     "learner": {"choices": MODELS, "default": "logistic_l1"},
     "grids": {"nargs": "*", "choices": GRIDS, "default": list(GRIDS), "help": "searches to run"},
@@ -201,7 +204,7 @@ _COMMANDS = {
     download: ("manifest", "timeout", "windows"),
     ingest: ("manifest", "archives", "windows"),
     window_features: ("manifest", "archives", "kind", "windows"),
-    features: ("manifest", "archives", "keep-ties", *_RULES),
+    features: ("manifest", "archives", "keep-ties", "rank-error", *_RULES),
     features_from_text: ("plays", "downloads", *_RULES),
     models: ("features", "models", "grids"),
     run_all: ("manifest", "archives", "models", *_RULES),

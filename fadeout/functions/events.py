@@ -33,6 +33,14 @@ def seconds_played() -> Column:
     return F.expr("double(play_time)")
 
 
+def split_seconds() -> tuple[Column, Column]:
+    """Play time as two doubles that add up to it: the part below 2**32, and the absurd rest.
+
+    Summed apart, neither loses a digit, so the total does not depend on the order of the rows.
+    """
+    return F.expr("double(play_time & 4294967295)"), F.expr("double(play_time & ~4294967295)")
+
+
 def text_or_empty(name: str) -> Column:
     """A singer or device for grouping, where a missing value equals the empty one."""
     return F.expr(f"coalesce({name}, '') AS {name}")

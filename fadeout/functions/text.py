@@ -15,11 +15,12 @@ def strip(text: str) -> str:
 
 
 def to_integer(text: str) -> str:
-    """An optional sign and ASCII digits as a bigint; anything else, or an overflow, is null.
+    """An optional sign and ASCII digits, padded with white space or not, as a bigint.
 
-    A cast alone would also let control characters around the digits pass.
+    Anything else, or an overflow, is null. A cast alone would let control characters pass.
     """
-    return rf"if({text} RLIKE r'\A[+-]?[0-9]+\z', try_cast({text} AS bigint), NULL)"
+    pattern = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+\z"
+    return f"try_cast(nullif(regexp_extract({text}, r'{pattern}', 1), '') AS bigint)"
 
 
 def double(value: float) -> str:

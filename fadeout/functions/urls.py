@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from fadeout.schema import KINDS, LogKind
 
 
+def date_stamp(url: str = "url") -> Column:
+    """The first eight characters of the file name, which should be its date as yyyyMMdd."""
+    return F.substring(F.substring_index(url, "/", -1), 1, 8)
+
+
 def file_date(url: str = "url") -> Column:
-    """The yyyyMMdd date that the file name starts with, or null if that is no real date."""
-    stamp = F.substring(F.substring_index(url, "/", -1), 1, 8)
+    """The date that the file name starts with, or null if that is no real date."""
+    stamp = date_stamp(url)
     iso = F.regexp_replace(stamp, "(....)(..)(..)", "$1-$2-$3")
-    return F.when(stamp.rlike("[0-9]{8}") & ~stamp.startswith("0000"), iso.try_cast("date"))
+    return F.when(stamp.rlike("(?!0000)[0-9]{8}"), iso.try_cast("date"))
 
 
 def is_of_kind(kind: LogKind, url: str = "url") -> Column:

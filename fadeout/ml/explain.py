@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 
+from fadeout.functions.text import double
 from fadeout.ml.linear import TERMS, Logistic
 from fadeout.ml.models import ChurnModel, training_set
 from fadeout.ml.preparation import Scaler
@@ -38,6 +39,31 @@ def importance_ranking(spark: SparkSession, models: Mapping[str, ChurnModel | No
     return small_table(spark, rows, schema)
 
 
+def risk_reasons(model: ChurnModel | None, table: DataFrame, top: int = 3) -> DataFrame:
+    """For each user whom a linear model expects to churn, the features that raise the risk most.
+
+    ``contribution`` is what a feature adds to the log-odds, compared with an average user. Only
+    features that add something are listed.
+    """
+    if model is None:
+        schema = "uid bigint, score double, reason_rank int, feature string, contribution double"
+        return small_table(table.sparkSession, [], schema)
+    terms = ", ".join(
+        f"struct({double(-weight)} * inputs[{index}] AS relief, '{feature}' AS feature)"
+        for index, (feature, weight) in enumerate(zip(MODEL_FEATURES, model.classifier.weights))
+    )
+    strongest = f"posexplode(slice(sort_array(array({terms})), 1, {top:d})) AS (place, term)"
+    return (
+        model.score(table, "uid", "inputs")
+        .where("prediction")
+        .selectExpr("uid", "score", strongest)
+        .where("term.relief < 0")
+        .selectExpr(
+            "uid", "score", "place + 1 AS reason_rank", "term.feature", "-term.relief AS contribution"
+        )
+    )
+
+
 def lasso_path(train: DataFrame, scaler: Scaler, strengths: Sequence[float]) -> DataFrame:
     """The L1 logistic model's coefficients and objective for each loss factor ``c``."""
     training = training_set(train, scaler)

@@ -1,4 +1,4 @@
-"""Linear churn classifiers: penalised logistic regression and multinomial naive Bayes.
+"""Linear churn classifiers, and fitting them by penalised logistic regression.
 
 Logistic models are fitted by Newton's method. With 24 coefficients a Hessian is tiny, so one pass
 over the rows can sum up the loss, gradient and Hessian of every candidate of a search, and about
@@ -39,30 +39,10 @@ class LinearModel:
     objective: float | None = None
 
     def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        terms = [f"{double(w)} * inputs[{n}]" for n, w in enumerate(self.weights) if w]
-        log_odds = " + ".join([double(self.intercept), *terms])
-        return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({log_odds})))"))
-
-
-@dataclass(frozen=True)
-class NaiveBayes:
-    """Multinomial naive Bayes on inputs from 0 to 1. Unlike MLlib's, its priors are unsmoothed."""
-
-    smoothing: float
-
-    @staticmethod
-    def fit_all(training: TrainingSet, learners: Sequence["NaiveBayes"]) -> list[LinearModel]:
-        totals = np.zeros((2, len(MODEL_FEATURES)))
-        summed = training.rows.select("label", F.posexplode("inputs")).groupBy("label", "pos")
-        for label, index, total in summed.sum("col").collect():
-            totals[int(label), index] = total
-
-        def fit(smoothing: float) -> LinearModel:
-            smoothed = totals + smoothing
-            retained, churned = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-            return LinearModel((churned - retained).tolist(), training.log_odds)
-
-        return [fit(learner.smoothing) for learner in learners]
+        weights = f"array({', '.join(map(double, self.weights))})"
+        terms = f"zip_with(inputs, {weights}, (x, weight) -> x * weight)"
+        log_odds = f"aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term)"
+        return rows.withColumn(name, F.expr(f"1 / (1 + exp(-{log_odds}))"))
 
 
 @dataclass(frozen=True)

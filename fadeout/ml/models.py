@@ -7,12 +7,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.ml.linear import LinearModel, Logistic, NaiveBayes
+from fadeout.ml.bayes import NaiveBayes
+from fadeout.ml.linear import LinearModel, Logistic
 from fadeout.ml.preparation import Scaler, train_rows
-from fadeout.ml.training import Classifier, Learner, TrainingSet
+from fadeout.ml.training import TrainingSet
 from fadeout.ml.trees import Boosting, Forest, TreeEnsemble
 from fadeout.storage import read_note, write_note
 
+Learner = Logistic | NaiveBayes | Forest | Boosting
+
 DECISION_THRESHOLD = 0.5
 
 # The settings of the six models that the study reports: a baseline or a tuned one per family.
@@ -31,7 +34,7 @@ class ChurnModel:
     """Scores any table, or stream, that has the 23 raw features."""
 
     scaler: Scaler
-    classifier: Classifier
+    classifier: LinearModel | TreeEnsemble
 
     def score(self, table: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, the churn probability ``score`` and the ``prediction``."""
@@ -67,14 +70,16 @@ def fit_model(train: DataFrame, learner: Learner, scaler: Scaler | None = None)
     """Fit on all rows of a labelled table. There is no model if they lack a class.
 
     Inputs are the z-scores of ``scaler``, which by default is fitted on the same rows. Naive Bayes
-    cannot take negative inputs, so it always scales by the range of the training rows instead.
+    always fits a scaler of its own.
     """
-    single_pass = isinstance(learner, NaiveBayes)
-    scaler = Scaler.min_max(train) if single_pass else scaler or Scaler.standard(train)
+    if isinstance(learner, NaiveBayes):
+        fitted = learner.fit(train)
+        return ChurnModel(*fitted) if fitted else None
+    scaler = scaler or Scaler.standard(train)
     training = training_set(train, scaler)
     if not training.smaller_class:
         return None
-    (classifier,) = learner.fit_all(training if single_pass else training.stored(), [learner])
+    (classifier,) = learner.fit_all(training.stored(), [learner])
     return ChurnModel(scaler, classifier)
 
 

@@ -54,7 +54,8 @@ def cap_and_log(table: DataFrame, cap: float = LISTENING_CAP) -> DataFrame:
 class Scaler:
     """Maps each raw feature to ``(tamed value - offset) / spread``, with fitted numbers.
 
-    A feature that was constant when fitted has no entry in ``ranges``, and gives 0.
+    A feature that was constant when fitted has no entry in ``ranges``. It gives 0, as does a
+    missing value. With ``clip``, results are limited to 0..1.
     """
 
     ranges: dict[str, list[float]]
@@ -64,12 +65,11 @@ class Scaler:
     @classmethod
     def standard(cls, table: DataFrame, cap: float = LISTENING_CAP) -> "Scaler":
         """Z-scores, with the population deviation."""
-        return cls(_fit_ranges(table, cap, "avg(value)", "stddev_pop(value)"), False, cap)
-
-    @classmethod
-    def min_max(cls, table: DataFrame, cap: float = LISTENING_CAP) -> "Scaler":
-        """Shares of the fitted range, clipped to 0..1."""
-        return cls(_fit_ranges(table, cap, "min(value)", "max(value) - min(value)"), True, cap)
+        # Constancy is judged by the extremes, because rounding can leave a deviation just above 0.
+        moments = "if(min(value) < max(value), array(avg(value), stddev_pop(value)), NULL)"
+        values = feature_values(cap_and_log(table.select(*FEATURES), cap))
+        fitted = sorted(values.groupBy("feature_id").agg(F.expr(moments)).collect())
+        return cls({FEATURES[index]: pair for index, pair in fitted if pair and pair[1]}, cap=cap)
 
     def columns(self) -> list[str]:
         """SQL expressions for the scaled features, named and in model order."""
@@ -83,7 +83,8 @@ class Scaler:
         if feature not in self.ranges:
             return "0D"
         offset, spread = self.ranges[feature]
-        scaled = f"({tamed(feature, self.cap)} - {double(offset)}) / {double(spread)}"
+        value = f"coalesce({tamed(feature, self.cap)}, {double(offset)})"
+        scaled = f"({value} - {double(offset)}) * {double(1 / spread)}"
         return f"least(greatest({scaled}, 0D), 1D)" if self.clip else scaled
 
 
@@ -96,7 +97,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Preparation":
-        thresholds = Thresholds.exact(train)
+        thresholds = Thresholds.fit(train)
         return cls(thresholds, Scaler.standard(thresholds.trim(train)))
 
     def apply(self, table: DataFrame) -> DataFrame:
@@ -115,13 +116,3 @@ class Preparation:
             raise FileNotFoundError(f"no complete preparation is saved in {folder}")
         saved = json.loads(note)
         return cls(Thresholds(**saved["thresholds"]), Scaler(**saved["scaler"]))
-
-
-def _fit_ranges(table: DataFrame, cap: float, offset: str, spread: str) -> dict[str, list[float]]:
-    # Constancy is judged by the extremes, because rounding can leave a deviation slightly above 0.
-    fitted = (
-        feature_values(cap_and_log(table.select(*FEATURES), cap))
-        .groupBy("feature_id")
-        .agg(F.expr(f"if(min(value) < max(value), array({offset}, {spread}), NULL)"))
-    )
-    return {FEATURES[index]: pair for index, pair in sorted(fitted.collect()) if pair and pair[1]}

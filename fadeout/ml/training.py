@@ -1,9 +1,7 @@
 """Training rows, laid out for fits that read them many times."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +45,3 @@ class TrainingSet:
     @property
     def log_odds(self) -> float:
         return math.log(self.churned / self.retained)
-
-
-class Classifier(Protocol):
-    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the churn probability for the rows' ``inputs``; helper columns may come with it."""
-
-
-class Learner(Protocol):
-    """The settings of one model of some family."""
-
-    @staticmethod
-    def fit_all(training: TrainingSet, learners: Sequence) -> Sequence[Classifier]:
-        """Fit several learners of this family on the same rows, sharing what work they can."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.urls import file_date, kind_names
+from fadeout.functions.urls import date_stamp, file_date, kind_names
 from fadeout.operators.parsing import classify_lines
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import KINDS, LogKind
@@ -34,7 +34,9 @@ def fetch_archives(
     wanted = listings.groupBy("url").agg(F.count("*").alias("copies"))
     # The filter changes no result. It reaches the scan of a table store, which may hold years of
     # other days, and so keeps those out of the join.
-    return store.fetch(wanted).withColumn("log_date", file_date()).where(calendar.covers())
+    first, last = calendar.windows[0].first, calendar.windows[-1].last
+    in_span = date_stamp().between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
+    return store.fetch(wanted).where(in_span).withColumn("log_date", file_date())
 
 
 def audit_listings(

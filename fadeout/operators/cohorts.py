@@ -76,7 +76,7 @@ def presence_patterns(
 def funnel(plays: DataFrame, downloads: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """Count every user of the logs under one of :data:`FUNNEL_OUTCOMES`."""
     table = checkpoint(labelled_table(plays, downloads, rules))
-    verdicts = table.select("uid", Thresholds.exact(table).keeps().alias("kept"))
+    verdicts = table.select("uid", Thresholds.fit(table).keeps().alias("kept"))
 
     def sightings(events: DataFrame, kind: LogKind) -> DataFrame:
         return events.where("uid IS NOT NULL").select(

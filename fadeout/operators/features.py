@@ -64,26 +64,23 @@ def feature_table(
     events: DataFrame, kind: LogKind, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The kind's window features, recency and inactivity flag, per observed user."""
-    return _observed(per_user(user_tallies(events, kind, calendar), kind, calendar.anchor), kind)
-
-
-def register_feature_views(
-    plays: DataFrame, downloads: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> None:
-    """Expose both feature tables to SQL, as ``play_df`` and ``down_df``."""
-    feature_table(plays, PLAY, calendar).createOrReplaceTempView("play_df")
-    feature_table(downloads, DOWN, calendar).createOrReplaceTempView("down_df")
+    return _observed(_users(events, kind, calendar), kind)
 
 
 def labelled_table(
-    plays: DataFrame, downloads: DataFrame, rules: ChurnRules = DEFAULT_RULES
+    plays: DataFrame, downloads: DataFrame, rules: ChurnRules = DEFAULT_RULES, views: bool = False
 ) -> DataFrame:
-    """``uid``, the 23 features and the churn ``label`` of every user who played while observed."""
-    return label_tallies(
-        user_tallies(plays, PLAY, rules.calendar),
-        user_tallies(downloads, DOWN, rules.calendar),
-        rules,
-    )
+    """``uid``, the 23 features and the churn ``label`` of every user who played while observed.
+
+    With ``views``, the two :func:`feature_table` results that it joins are also exposed to SQL, as
+    ``play_df`` and ``down_df``.
+    """
+    players = _users(plays, PLAY, rules.calendar)
+    downloaders = _users(downloads, DOWN, rules.calendar)
+    if views:
+        _observed(players, PLAY).createOrReplaceTempView("play_df")
+        _observed(downloaders, DOWN).createOrReplaceTempView("down_df")
+    return _join_sources(players, downloaders, ["uid"], rules)
 
 
 def labelled_snapshots(
@@ -114,11 +111,6 @@ def labelled_snapshots(
     return _join_sources(users(plays, PLAY), users(downloads, DOWN), ["anchor", "uid"], rules)
 
 
-def user_tallies(events: DataFrame, kind: LogKind, calendar: Calendar) -> DataFrame:
-    """The tallies that :func:`per_user` needs."""
-    return item_tallies(without_label_items(windowed_events(events, kind, calendar)), kind)
-
-
 def per_window(tallies: DataFrame, kind: LogKind) -> DataFrame:
     """Tallies as one row of measures per user and window."""
     return tallies.groupBy(*USER_WINDOW).agg(
@@ -155,6 +147,11 @@ def label_tallies(
     )
 
 
+def _users(events: DataFrame, kind: LogKind, calendar: Calendar) -> DataFrame:
+    tallies = item_tallies(without_label_items(windowed_events(events, kind, calendar)), kind)
+    return per_user(tallies, kind, calendar.anchor)
+
+
 def _observed(users: DataFrame, kind: LogKind) -> DataFrame:
     return users.where(f"{kind.recency} IS NOT NULL")
 

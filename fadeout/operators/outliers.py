@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import double
-from fadeout.operators.percentiles import exact_percentiles
-from fadeout.operators.profile import approximate_percentiles, per_feature
+from fadeout.operators.percentiles import find_percentiles
+from fadeout.operators.profile import per_feature
 from fadeout.schema import FEATURES
 
 TRIM_SHARE = 0.99
@@ -25,16 +25,17 @@ class Thresholds:
     inclusive: bool = False
 
     @classmethod
-    def exact(cls, table: DataFrame, share: float = TRIM_SHARE, inclusive: bool = False):
-        found = exact_percentiles(table, FEATURES, [share])
+    def fit(
+        cls,
+        table: DataFrame,
+        share: float = TRIM_SHARE,
+        inclusive: bool = False,
+        rank_error: float = 0.0,
+    ) -> "Thresholds":
+        """Each feature's percentile: exact, or off by at most ``rank_error`` of the rows."""
+        found = find_percentiles(table, FEATURES, [share], rank_error)
         return cls({feature: found[feature][0] for feature in FEATURES}, inclusive)
 
-    @classmethod
-    def approximate(cls, table: DataFrame, share: float = TRIM_SHARE, inclusive: bool = False):
-        """Limits from a single pass, each within 0.1% of the rows from the exact one."""
-        found = dict(approximate_percentiles(table, [share]).select("feature", "estimate").collect())
-        return cls({feature: found[feature] for feature in FEATURES}, inclusive)
-
     def keeps(self) -> Column:
         """Whether all features of a user pass."""
         return F.expr(" AND ".join(self._passes(feature) for feature in FEATURES))

@@ -26,14 +26,13 @@ def both_kinds(play_lines: DataFrame, down_lines: DataFrame) -> DataFrame:
     return of_kind(play_lines, PLAY).unionByName(of_kind(down_lines, DOWN))
 
 
-def computed_once(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    """Add costly columns in such a way that later filters reuse their values.
+def with_verdict(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column that judges costly parsed values, and that callers are going to filter on.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into every
-    place that mentions it, which would split a line dozens of times. It stops at a generator.
+    Catalyst pushes a filter below projections by copying their expressions into every place that
+    mentions them, which would split a line dozens of times. It stops at a generated column.
     """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline_outer(array(struct({fields})))")
+    return rows.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -42,17 +41,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The outcome is the first of :data:`OUTCOMES` that applies. Fields that belong to the other kind
     are null, so plays and downloads can be parsed in one pass.
     """
-    texts = {
-        name: strip(_by_kind(lambda kind: _field_text(kind, name))) for name in EVENT_FIELDS
-    }
-    typed = {name: text if name in TEXT_FIELDS else to_integer(text) for name, text in texts.items()}
-    split = computed_once(lines, {"fields": "split(line, '\t', -1)"})
-    outcome = f"if(is_valid_utf8(line), {_by_kind(_outcome)}, '{BAD_UTF8}')"
-    return (
-        computed_once(split, {"n_fields": "size(fields)", **typed})
-        .drop("fields")
-        .selectExpr("*", f"{outcome} AS outcome")
+    values = (
+        f"{(strip if name in TEXT_FIELDS else to_integer)(_field_text(name))} AS {name}"
+        for name in EVENT_FIELDS
+    )
+    typed = lines.selectExpr("*", "split(line, '\t', -1) AS fields").selectExpr(
+        *lines.columns, "size(fields) AS n_fields", *values
     )
+    outcome = f"if(is_valid_utf8(line), {_by_kind(_outcome)}, '{BAD_UTF8}')"
+    return with_verdict(typed, "outcome", outcome)
 
 
 def parse_events(lines: DataFrame, kind: LogKind) -> DataFrame:
@@ -68,20 +65,22 @@ def malformed_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def _by_kind(expression: Callable[[LogKind], str]) -> str:
-    cases = " ".join(f"WHEN '{kind.name}' THEN {expression(kind)}" for kind in KINDS)
-    return f"CASE kind {cases} END"
+def _by_kind(expression: Callable[[LogKind], object]) -> str:
+    return f"if(kind = '{PLAY.name}', {expression(PLAY)}, {expression(DOWN)})"
 
 
-def _field_text(kind: LogKind, name: str) -> str:
-    if name in kind.head:
-        return f"try_element_at(fields, {kind.head.index(name) + 1})"
-    if name in kind.tail:
-        return f"try_element_at(fields, {kind.tail.index(name) - len(kind.tail)})"
+def _field_text(name: str) -> str:
     if name == TITLE:
-        pieces = f"greatest(size(fields) - {len(kind.head) + len(kind.tail)}, 0)"
-        return f"concat_ws(' ', slice(fields, {len(kind.head) + 1}, {pieces}))"
-    return "NULL"
+        start = _by_kind(lambda kind: len(kind.head) + 1)
+        other_fields = _by_kind(lambda kind: len(kind.fields) - 1)
+        return f"concat_ws(' ', slice(fields, {start}, greatest(size(fields) - {other_fields}, 0)))"
+
+    def position(kind: LogKind) -> int | str:
+        if name in kind.head:
+            return kind.head.index(name) + 1
+        return kind.tail.index(name) - len(kind.tail) if name in kind.tail else "NULL"
+
+    return f"try_element_at(fields, {_by_kind(position)})"
 
 
 def _outcome(kind: LogKind) -> str:

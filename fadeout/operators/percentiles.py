@@ -33,14 +33,17 @@ class _Cell(NamedTuple):
     last: int
 
 
-def exact_percentiles(
-    table: DataFrame, columns: Sequence[str], shares: Sequence[float]
+def find_percentiles(
+    table: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, list[float | None]]:
     """For each column, the values at the sorted positions ``share * (n - 1)``.
 
     Positions between two values are interpolated linearly. Columns may be SQL expressions. Nulls
     and values that are not finite are ignored, and a column without values gives None. The table
     is read several times, so it should be stored or checkpointed.
+
+    The result is exact, unless ``rank_error`` allows it to be off by that share of the rows. The
+    search then stops earlier, for a percentile in a thin tail mostly after the first pass.
     """
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError(f"shares must lie between 0 and 1, not {shares}")
@@ -55,10 +58,11 @@ def exact_percentiles(
         undecided = set()
         for cell in cells:
             for rank in [r for r in wanted[cell.column] if cell.first <= r <= cell.last]:
-                if cell.first < rank < cell.last and cell.low < cell.high:
+                distance, nearest = min((rank - cell.first, cell.low), (cell.last - rank, cell.high))
+                if distance > rank_error * top_rank[cell.column] and cell.low < cell.high:
                     undecided.add(cell)
                 else:
-                    values[cell.column, rank] = cell.low if rank == cell.first else cell.high
+                    values[cell.column, rank] = nearest
                     wanted[cell.column].remove(rank)
         cells = _cut_cells(table, sorted(undecided)) if undecided else []
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.operators.percentiles import exact_percentiles
+from fadeout.operators.percentiles import find_percentiles
 from fadeout.schema import FEATURES
 from fadeout.session import small_table
 
@@ -50,7 +50,7 @@ def profile_features(
 
     A caller that has the percentiles already can pass them in and save their passes.
     """
-    percentiles = percentiles or exact_percentiles(table, FEATURES, list(PERCENTILES.values()))
+    percentiles = percentiles or find_percentiles(table, FEATURES, list(PERCENTILES.values()))
     moments = (
         feature_values(table)
         .groupBy("feature_id")
@@ -90,7 +90,7 @@ def approximate_percentiles(
 def contrast_classes(table: DataFrame) -> DataFrame:
     """Each feature's mean and median among churned and retained users, and its tie to the label."""
     by_class = {f: (f"if(label, {f}, NULL)", f"if(NOT label, {f}, NULL)") for f in FEATURES}
-    found = exact_percentiles(table, [c for pair in by_class.values() for c in pair], [0.5])
+    found = find_percentiles(table, [c for pair in by_class.values() for c in pair], [0.5])
     medians = {feature: [found[c][0] for c in pair] for feature, pair in by_class.items()}
     correlation = """
         if(min(value) < max(value) AND min(label) < max(label),
@@ -110,3 +110,46 @@ def contrast_classes(table: DataFrame) -> DataFrame:
         *("feature", "mean_churned", "mean_retained"),
         *("median_churned", "median_retained", "label_corr"),
     )
+
+
+def population_stability(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each feature's mean in two cohorts, and the population stability index between them.
+
+    Values are binned at the earlier cohort's exact deciles, where tied deciles make one bin. Half a
+    user is added to each bin so that an empty one stays finite. As a rule of thumb, an index above
+    0.25 means that a model of the earlier cohort should be refitted.
+    """
+    deciles = find_percentiles(earlier, FEATURES, [tenth / 10 for tenth in range(1, 10)])
+    edges = small_table(
+        earlier.sparkSession,
+        [(n, sorted(set(deciles[name]) - {None})) for n, name in enumerate(FEATURES)],
+        "feature_id int, edges array<double>",
+    )
+    both = earlier.withColumn("is_later", F.lit(False)).unionByName(
+        later.withColumn("is_later", F.lit(True))
+    )
+    bin_number = " + ".join(f"if(value > get(edges, {n}), 1, 0)" for n in range(9))
+    bins = (
+        feature_values(both, "is_later")
+        .join(F.broadcast(edges), "feature_id")
+        .groupBy("feature_id", F.expr(bin_number))
+        .agg(
+            F.expr("count_if(NOT is_later) AS n_earlier"),
+            F.expr("count_if(is_later) AS n_later"),
+            F.expr("sum(if(is_later, 0, value)) AS sum_earlier"),
+            F.expr("sum(if(is_later, value, 0)) AS sum_later"),
+        )
+    )
+    shares = (
+        f"(n_{side} + 0.5D) / sum(n_{side} + 0.5D) OVER (PARTITION BY feature_id) AS {side}"
+        for side in ("earlier", "later")
+    )
+    return per_feature(
+        bins.selectExpr("*", *shares)
+        .groupBy("feature_id")
+        .agg(
+            F.expr("try_divide(sum(sum_earlier), sum(n_earlier)) AS mean_earlier"),
+            F.expr("try_divide(sum(sum_later), sum(n_later)) AS mean_later"),
+            F.expr("sum((later - earlier) * ln(later / earlier)) AS stability_index"),
+        )
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.events import completion_ratio, is_valid, seconds_played, text_or_empty
+from fadeout.functions.events import completion_ratio, is_valid, split_seconds, text_or_empty
 from fadeout.periods import LABEL_WINDOW, Calendar
 from fadeout.schema import LogKind
 
@@ -23,6 +23,7 @@ MERGE = {
     "events": "sum",
     "ratios": "sum",
     "seconds": "sum",
+    "vast_seconds": "sum",
     "songs": "sum",
     "singers": "sum",
     "last_day": "max",
@@ -56,23 +57,23 @@ def item_tallies(
 
     ``weight`` is a SQL expression for the number of times that each event counts.
     """
-    timed = "play_time" in kind.fields
     items = ["singer", "song_id"] if "songs" in kind.measures else ["singer"]
-    copies = F.expr(weight)
+    timed = "play_time" in kind.fields
+    listening = (completion_ratio(), *split_seconds()) if timed else (F.lit(0.0),) * 3
+    amounts = dict(zip(("events", "ratios", "seconds", "vast_seconds"), (F.lit(1), *listening)))
     grouped = (
         windowed.withColumn("singer", text_or_empty("singer"))
         .groupingSets([[*keys, item] for item in items], *keys, *items)
         .agg(
-            F.sum(copies).alias("events"),
-            F.sum(copies * completion_ratio() if timed else F.lit(0.0)).alias("ratios"),
-            F.sum(copies * seconds_played() if timed else F.lit(0.0)).alias("seconds"),
+            *(F.sum(amount * F.expr(weight)).alias(name) for name, amount in amounts.items()),
             F.max("log_date").alias("last_day"),
         )
     )
     # Every event has a singer, so the singer rows alone carry the sums.
     return grouped.selectExpr(
         *keys,
-        *(f"if(singer IS NULL, 0, {name}) AS {name}" for name in ("events", "ratios", "seconds")),
+        *items,
+        *(f"if(singer IS NULL, 0, {name}) AS {name}" for name in amounts),
         "bigint(singer IS NULL) AS songs",
         "bigint(singer IS NOT NULL) AS singers",
         "last_day",
@@ -96,6 +97,6 @@ def measure(name: str, among: str = "true") -> Column:
         "perc": f"{total('ratios')} / greatest({total('events')}, 1)",
         "songs": total("songs"),
         "singers": total("singers"),
-        "sum": total("seconds"),
+        "sum": f"{total('seconds')} + {total('vast_seconds')}",
     }
     return F.expr(formulas[name])

@@ -58,15 +58,24 @@ class Calendar:
         return F.expr(f"CASE {' '.join(cases)} END")
 
     def covers(self, day: str = "log_date") -> Column:
-        return F.expr(" OR ".join(window.holds(day) for window in self.windows))
+        return _in_any(self.windows, day)
 
     def observes(self, day: str = "log_date") -> Column:
-        return F.expr(" OR ".join(window.holds(day) for window in self.windows[:-1]))
+        return _in_any(self.windows[:-1], day)
 
     def labels(self, day: str = "log_date") -> Column:
         return F.expr(self.windows[-1].holds(day))
 
 
+def _in_any(periods: tuple[Period, ...], day: str) -> Column:
+    joined = [periods[0]]
+    for period in periods[1:]:
+        if period.first - joined[-1].last == timedelta(1):
+            period = Period(joined.pop().first, period.last)
+        joined.append(period)
+    return F.expr(" OR ".join(period.holds(day) for period in joined))
+
+
 # The spring 2017 study: three windows of eleven days, then twelve days that decide the label.
 DEFAULT_CALENDAR = Calendar(
     (

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.ml.metrics import roc_auc
-from fadeout.ml.models import MODELS, apply_model, fit_model
+from fadeout.ml.models import MODELS, Learner, apply_model, fit_model
 from fadeout.ml.preparation import TEST, TRAIN, train_rows
-from fadeout.ml.training import Learner
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, labelled_snapshots
+from fadeout.operators.profile import population_stability
 from fadeout.storage import checkpoint
 
 
@@ -32,6 +32,19 @@ def write_snapshots(
     return written.where(F.col("anchor").isin(*anchors)).select(*snapshots.columns)
 
 
+def drift_between(
+    plays: DataFrame,
+    downloads: DataFrame,
+    earlier: date,
+    later: date,
+    rules: ChurnRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The stability of each feature from one snapshot to another. It needs no later labels."""
+    snapshots = checkpoint(labelled_snapshots(plays, downloads, [earlier, later], rules))
+    anchor = F.col("anchor")
+    return population_stability(snapshots.where(anchor == earlier), snapshots.where(anchor == later))
+
+
 def validate_out_of_time(
     plays: DataFrame,
     downloads: DataFrame,

@@ -13,7 +13,7 @@ from fadeout.operators.archives import classify_archives, fetch_archives
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, label_tallies, per_window
 from fadeout.operators.outliers import TRIM_SHARE, Thresholds
 from fadeout.operators.parsing import KEPT, both_kinds, classify_lines
-from fadeout.operators.percentiles import exact_percentiles
+from fadeout.operators.percentiles import find_percentiles
 from fadeout.operators.profile import PERCENTILES, profile_features
 from fadeout.operators.tallies import USER_WINDOW, item_tallies, merge_tallies
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
@@ -33,17 +33,19 @@ def run_feature_job(
     output: str,
     rules: ChurnRules = DEFAULT_RULES,
     inclusive_trim: bool = False,
+    rank_error: float = 0.0,
 ) -> DataFrame:
     """Build the labelled table from a text manifest of archives, profile it and trim it.
 
     ``archives`` is a location for :func:`open_store`. The untrimmed table's profile goes to
-    ``output/profile``. The trimmed table is returned, and written last, as CSV in
+    ``output/profile``; its 99th percentiles are the thresholds of the trim, and are exact unless
+    ``rank_error`` is set. The trimmed table is returned, and written last, as CSV in
     ``output/features``, so a complete export means a complete job.
     """
     tallies = _tally_archives(spark, manifest, archives, output, KINDS, rules.calendar)
     table = checkpoint(label_tallies(tallies[PLAY], tallies[DOWN], rules))
 
-    found = exact_percentiles(table, FEATURES, [*PERCENTILES.values(), TRIM_SHARE])
+    found = find_percentiles(table, FEATURES, [*PERCENTILES.values(), TRIM_SHARE], rank_error)
     profile = profile_features(table, {feature: found[feature][:-1] for feature in FEATURES})
     profile.coalesce(1).write.csv(f"{output}/profile", mode="overwrite", header=True)
 

@@ -28,7 +28,8 @@ def merge_load(table: KeyedTable, plays: DataFrame, downloads: DataFrame, name:
     activity = valid_activity(plays, downloads)
     touched = None
     if not table.is_new():
-        touched = F.col("log_date").isin(activity.agg(F.collect_set("log_date")).first()[0])
+        days = [day for (day,) in activity.select("log_date").distinct().collect()]
+        touched = F.col("log_date").isin(days)
     table.add(user_days(activity), name, DAY_MEASURES, among=touched)
 
 

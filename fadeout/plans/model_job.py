@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fadeout.ml.metrics import score_metrics
-from fadeout.ml.models import MODELS, apply_model, fit_model
+from fadeout.ml.models import MODELS, Learner, apply_model, fit_model
 from fadeout.ml.preparation import Scaler, train_rows, with_split
 from fadeout.ml.search import GRIDS, Grid, best_candidate, cross_validate
-from fadeout.ml.training import Learner
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules
 from fadeout.plans.feature_job import run_feature_job
 from fadeout.session import concurrently, small_table

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.ml.models import MODELS, ChurnModel, apply_model, fit_model
-from fadeout.ml.training import Learner
+from fadeout.ml.models import MODELS, ChurnModel, Learner, apply_model, fit_model
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, labelled_snapshots
 from fadeout.schema import PLAY
 from fadeout.storage import checkpoint, write_table

@@ -57,9 +57,7 @@ def down_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def churn_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled table. Its two halves are left for SQL as ``play_df`` and ``down_df``."""
-    plays, downloads = read_events(spark, sf_dir)
-    features.register_feature_views(plays, downloads)
-    return features.labelled_table(plays, downloads)
+    return features.labelled_table(*read_events(spark, sf_dir), views=True)
 
 
 def churn_label_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,6 +72,12 @@ def churn_backtest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtest.write_snapshots(*read_events(spark, sf_dir), BACKTEST_ANCHORS, output)
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved between the first and the last anchor."""
+    earlier, later = BACKTEST_ANCHORS[0], BACKTEST_ANCHORS[-1]
+    return backtest.drift_between(*read_events(spark, sf_dir), earlier, later)
+
+
 def user_day_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored activity per user and day, after merging three loads in turn."""
     plays, downloads = read_events(spark, sf_dir)

@@ -21,9 +21,14 @@ def valid_downloads(events: str = "down_events") -> str:
         WHERE log_date IS NOT NULL AND list_count([uid, song_id, some_flag]) = 3)"""
 
 
+def _type_of(measure: str) -> str:
+    return "DOUBLE" if measure in ("perc", "sum") else "BIGINT"
+
+
 def _user_table(kind: str, events: str, anchor: str, measures: dict[str, str]) -> str:
     columns = ", ".join(
-        f"coalesce({aggregate} FILTER (age BETWEEN {last} AND {first}), 0) AS {kind}_{name}_{suffix}"
+        f"coalesce({aggregate} FILTER (age BETWEEN {last} AND {first}), 0)::{_type_of(name)}"
+        f" AS {kind}_{name}_{suffix}"
         for suffix, (first, last) in _WINDOWS.items()
         for name, aggregate in measures.items()
     )
@@ -36,7 +41,9 @@ def _user_table(kind: str, events: str, anchor: str, measures: dict[str, str]) -
 
 
 def _window_table(kind: str, events: str, measures: dict[str, str]) -> str:
-    columns = ", ".join(f"{aggregate} AS {kind}_{name}" for name, aggregate in measures.items())
+    columns = ", ".join(
+        f"{aggregate}::{_type_of(name)} AS {kind}_{name}" for name, aggregate in measures.items()
+    )
     return f"""
         SELECT uid, {WINDOW_ID} AS window_id, {columns}, max(log_date) AS last_{kind}
         FROM {events} WHERE window_id IS NOT NULL GROUP BY ALL
@@ -48,7 +55,7 @@ _PLAY_MEASURES = {
     "perc": "avg(ratio)",
     "songs": "count(DISTINCT song_id)",
     "singers": "count(DISTINCT singer)",
-    "sum": "sum(play_time::DOUBLE)",
+    "sum": "sum(play_time)",
 }
 _DOWN_MEASURES = {"freq": "count(*)", "singers": "count(DISTINCT singer)"}
 

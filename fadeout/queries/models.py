@@ -86,6 +86,12 @@ def coefficient_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain.weight_ranking(spark, model)
 
 
+def churn_risk_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to three reasons for each user whom the tuned logistic model expects to churn."""
+    table = _split_cohort(spark, sf_dir)
+    return explain.risk_reasons(fit_on_split(table, MODELS["logistic_l1"]), table)
+
+
 def logistic_l1_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sparse model's weights as its penalty weakens, to see in which order features enter."""
     table = _split_cohort(spark, sf_dir)

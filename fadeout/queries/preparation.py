@@ -15,6 +15,7 @@ from fadeout.ml.preparation import (
 )
 from fadeout.operators import profile
 from fadeout.operators.outliers import Thresholds
+from fadeout.sources.feature_csv import read_feature_csv, write_feature_csv
 from fadeout.sources.tables import read_cohort
 from fadeout.storage import scratch_folder
 
@@ -44,25 +45,25 @@ def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def percentile_outlier_mask(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All users, with each value blanked that reaches its feature's 99th percentile."""
     cohort = read_cohort(spark, sf_dir)
-    return Thresholds.exact(cohort).mask(cohort)
+    return Thresholds.fit(cohort).mask(cohort)
 
 
 def outlier_trim(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users strictly below the 99th percentile in every feature."""
     cohort = read_cohort(spark, sf_dir)
-    return Thresholds.exact(cohort).trim(cohort)
+    return Thresholds.fit(cohort).trim(cohort)
 
 
 def outlier_trim_inclusive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users at or below the 99th percentile in every feature, so that ties stay."""
     cohort = read_cohort(spark, sf_dir)
-    return Thresholds.exact(cohort, inclusive=True).trim(cohort)
+    return Thresholds.fit(cohort, inclusive=True).trim(cohort)
 
 
 def outlier_trim_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The strict trim with estimated percentiles. The thresholds used are logged."""
     cohort = read_cohort(spark, sf_dir)
-    thresholds = Thresholds.approximate(cohort)
+    thresholds = Thresholds.fit(cohort, rank_error=profile.RANK_ERROR)
     log.warning("trimming at estimated thresholds: %s", thresholds.limits)
     return thresholds.trim(cohort)
 
@@ -70,7 +71,14 @@ def outlier_trim_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 def outlier_trim_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many users, and how many churned ones, each feature's threshold removes."""
     cohort = read_cohort(spark, sf_dir)
-    return Thresholds.exact(cohort).impact(cohort)
+    return Thresholds.fit(cohort).impact(cohort)
+
+
+def feature_csv_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the trimmed cohort as CSV, and return what the model job would read from it."""
+    folder = f"{scratch_folder(spark, 'export')}/features"
+    write_feature_csv(outlier_trim(spark, sf_dir), folder)
+    return read_feature_csv(spark, folder)
 
 
 def cap_log_features(spark: SparkSession, sf_dir: str) -> DataFrame:

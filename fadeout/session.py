@@ -1,8 +1,9 @@
 """Starting a Spark session and submitting work to it."""
 
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,7 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.checkpoint.compress": "true",
+    # The JVM never compiles longer methods, so beyond this size fused code is the slower choice.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,13 +40,25 @@ def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once:
 
     Iterative fits leave a cluster idle between their many short stages; running independent ones
     side by side fills those gaps. The threads inherit the caller's job group and scheduler pool.
+    If one of them fails, or the caller is interrupted, the others are stopped.
     """
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    context, tag = spark.sparkContext, f"fadeout-{uuid.uuid4().hex}"
+
+    def tagged_work(item):
+        context.addJobTag(tag)
+        return work(item)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged_work), i) for i in items]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            # A thread that is between two jobs would miss a single cancellation.
+            while not all([future.cancel() or future.done() for future in futures]):
+                context.cancelJobsWithTag(tag)
+                wait(futures, timeout=0.05)
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

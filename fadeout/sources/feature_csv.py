@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators.parsing import computed_once
+from fadeout.operators.parsing import with_verdict
 from fadeout.schema import FEATURES, LABELLED_COLUMNS, WHOLE_FEATURES
 from fadeout.storage import checkpoint
 
@@ -20,7 +20,8 @@ SOUND, HEADER_LINE, WRONG_FIELD_COUNT, BAD_VALUE = "sound", "header", "field_cou
 
 # Spark's CSV reader and its casts would also take 'NaN', '1d' and hexadecimal numbers.
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
-_RECORD = rf"[+-]?[0-9]++(?:,{_DECIMAL}){{{len(FEATURES)}}},(?i:true|false)\r?\z"
+_RECORD = rf"[+-]?[0-9]++(?:,{_DECIMAL}){{{len(FEATURES)}}},(?i:true|false)"
+_RECORD_SCHEMA = ", ".join(["uid bigint", *(f"{f} double" for f in FEATURES), "label boolean"])
 
 
 def write_feature_csv(table: DataFrame, folder: str) -> None:
@@ -62,35 +63,23 @@ def classify_csv_lines(lines: DataFrame, indexed: bool = True) -> DataFrame:
     A sound line has a 64-bit uid, finite and non-negative features that are whole where they are
     counts, and a label. This also works on a stream.
     """
-    record = "substring(line, instr(line, ',') + 1)" if indexed else "line"
-    cells = f"if({record} RLIKE r'\\A{_RECORD}', split({record}, ','), NULL)"
-    typed = computed_once(
-        computed_once(lines, {"cells": cells}),
-        {
-            "uid": "try_cast(cells[0] AS bigint)",
-            "numbers": f"CAST(slice(cells, 2, {len(FEATURES)}) AS array<double>)",
-            "label": f"startswith(lower(cells[{len(FEATURES) + 1}]), 't')",
-        },
-    )
-    number = {feature: f"numbers[{index}]" for index, feature in enumerate(FEATURES)}
-    counts = [number[feature] for feature in WHOLE_FEATURES]
-    sound = f"""
-        uid IS NOT NULL AND array_min(numbers) >= 0 AND array_max(numbers) < double('inf')
-        AND greatest({", ".join(counts)}) < {2.0**63}D
-        AND {" AND ".join(f"{count} = rint({count})" for count in counts)}
-    """
-    outcome = f"""
-        CASE WHEN {sound} THEN '{SOUND}'
-             WHEN {record} IN ('{HEADER}', '{HEADER}\r') THEN '{HEADER_LINE}'
+    index = "[^,]*+," if indexed else ""
+    record = rf"nullif(regexp_extract(line, r'\A{index}({_RECORD})\r?\z', 1), '')"
+    typed = lines.selectExpr("*", f"from_csv({record}, '{_RECORD_SCHEMA}') AS record")
+
+    numbers, counts = ", ".join(FEATURES), ", ".join(WHOLE_FEATURES)
+    fractions = ", ".join(f"abs({count} - rint({count}))" for count in WHOLE_FEATURES)
+    outcome = rf"""
+        CASE WHEN uid IS NOT NULL AND least({numbers}) >= 0 AND greatest({numbers}) < double('inf')
+                  AND greatest({counts}) < {2.0**63}D AND greatest({fractions}) = 0 THEN '{SOUND}'
+             WHEN line RLIKE r'\A{index}{HEADER}\r?\z' THEN '{HEADER_LINE}'
              WHEN size(split(line, ',')) = {len(LABELLED_COLUMNS) + indexed} THEN '{BAD_VALUE}'
              ELSE '{WRONG_FIELD_COUNT}' END
     """
-    values = (
-        f"try_cast({number[f]} AS {'bigint' if f in WHOLE_FEATURES else 'double'}) AS {f}"
-        for f in FEATURES
+    judged = with_verdict(typed.select(*lines.columns, "record.*"), "outcome", outcome)
+    return judged.selectExpr(
+        *(f"try_cast({c} AS bigint) AS {c}" if c in WHOLE_FEATURES else c for c in judged.columns)
     )
-    judged = computed_once(typed, {"outcome": outcome})
-    return judged.selectExpr(*lines.columns, "uid", *values, "label", "outcome")
 
 
 def _has_index_column(lines: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.text import strip
 from fadeout.functions.urls import file_date, is_of_kind
+from fadeout.operators.parsing import with_verdict
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import KINDS, LogKind
 
@@ -23,13 +24,13 @@ def plan_manifest(
 ) -> DataFrame:
     """Give each listing its kinds, date and window, and say whether it is ``selected``."""
     of_wanted_kind = " OR ".join(f"is_{kind.name}" for kind in kinds)
-    return (
+    described = (
         manifest.selectExpr("line_no", f"{strip('url')} AS url")
         .withColumns({f"is_{kind.name}": is_of_kind(kind) for kind in KINDS})
         .withColumn("log_date", file_date())
         .withColumn("window_id", calendar.window_id())
-        .withColumn("selected", F.expr(f"window_id IS NOT NULL AND ({of_wanted_kind})"))
     )
+    return with_verdict(described, "selected", f"window_id IS NOT NULL AND ({of_wanted_kind})")
 
 
 def selected_listings(

@@ -164,5 +164,5 @@ def _fetch_in_tasks(
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     schema = StructType(list(wanted.schema)).add("content", "binary").add("error", "string")
-    spread = wanted.repartition(tasks, "url").withColumn("address", address)
+    spread = wanted.repartition(tasks, F.xxhash64("url")).withColumn("address", address)
     return spread.mapInArrow(fetch_batches, schema)

@@ -9,6 +9,7 @@ import io
 import tarfile
 import zlib
 from collections.abc import Iterator
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +25,15 @@ OK, MISSING, DAMAGED, NO_FILE = "ok", "missing", "damaged", "no_file"
 END_MARKER_BYTES = 2 * tarfile.BLOCKSIZE
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
+SMALL_ARCHIVE_BYTES = 64 << 10
+
+
+class LogFile(NamedTuple):
+    """An archive's status and, if that is 'ok', the size and the bytes of its first member."""
+
+    status: str
+    size: int | None = None
+    member: IO[bytes] | None = None
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -47,35 +57,34 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return archives.mapInArrow(_unpack_batches, schema)
 
 
-def inspect(content: bytes | None) -> tuple[str, int | None]:
-    """The status of an archive and, if that is 'ok', the size of its first member."""
+def open_log(content: bytes | None) -> LogFile:
+    """Check an archive and, if it is sound, open its first member."""
     if content is None:
-        return MISSING, None
+        return LogFile(MISSING)
     try:
-        with _open(content) as archive:
-            members = archive.getmembers()
-            # tarfile stops quietly at a cut or broken header, and never reaches the gzip checksum.
-            stream = archive.fileobj
-            while stream.read(BLOCK_BYTES):
-                pass
-            if stream.tell() < archive.offset + END_MARKER_BYTES:
-                return DAMAGED, None
+        # A large archive is streamed twice, to check it and to read it, rather than held unpacked.
+        if len(content) <= SMALL_ARCHIVE_BYTES:
+            stream = io.BytesIO(gzip.decompress(content))
+        else:
+            stream = gzip.GzipFile(fileobj=io.BytesIO(content))
+        archive = tarfile.TarFile(fileobj=stream)
+        members = archive.getmembers()
+        # tarfile stops quietly at a cut header, and by itself never reaches the gzip checksum.
+        if stream.seek(0, io.SEEK_END) < archive.offset + END_MARKER_BYTES:
+            return LogFile(DAMAGED)
     except (tarfile.TarError, OSError, EOFError, zlib.error, ValueError, OverflowError):
-        return DAMAGED, None
-    return (OK, members[0].size) if members and members[0].isreg() else (NO_FILE, None)
-
-
-def text_blocks(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """The first member of a sound archive in runs of whole lines, less the last line feed."""
-    with _open(content) as archive:
-        member, first_line = archive.extractfile(archive.next()), 1
-        while block := member.read(BLOCK_BYTES) + member.readline():
-            yield first_line, block.removesuffix(b"\n")
-            first_line += block.count(b"\n")
+        return LogFile(DAMAGED)
+    if not members or not members[0].isreg():
+        return LogFile(NO_FILE)
+    return LogFile(OK, members[0].size, archive.extractfile(members[0]))
 
 
-def _open(content: bytes) -> tarfile.TarFile:
-    return tarfile.TarFile(fileobj=gzip.GzipFile(fileobj=io.BytesIO(content)))
+def _text_blocks(member: IO[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Runs of whole lines, less the last line feed, each with the number of its first line."""
+    first_line = 1
+    while block := member.read(BLOCK_BYTES) + member.readline():
+        yield first_line, block.removesuffix(b"\n")
+        first_line += block.count(b"\n")
 
 
 def _without_content(archives: DataFrame) -> StructType:
@@ -84,7 +93,7 @@ def _without_content(archives: DataFrame) -> StructType:
 
 def _inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        findings = [inspect(content.as_py()) for content in batch["content"]]
+        findings = [open_log(content.as_py())[:2] for content in batch["content"]]
         yield (
             batch.drop_columns(["content"])
             .append_column("status", pa.array([status for status, _ in findings], pa.string()))
@@ -95,10 +104,9 @@ def _inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, size = [], 0
-        for row, cell in enumerate(batch["content"]):
-            content = cell.as_py()
-            status, _ = inspect(content)
-            for first_line, block in text_blocks(content) if status == OK else [(None, None)]:
+        for row, content in enumerate(batch["content"]):
+            status, _, member = open_log(content.as_py())
+            for first_line, block in _text_blocks(member) if status == OK else [(None, None)]:
                 pending.append((row, status, first_line, block))
                 size += len(block or b"")
                 if size >= BATCH_BYTES:

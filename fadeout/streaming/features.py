@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fadeout.functions.events import completion_ratio, seconds_played, text_or_empty
 from fadeout.operators.cohorts import user_status
-from fadeout.operators.features import DEFAULT_RULES, ChurnRules
-from fadeout.operators.tallies import USER_WINDOW, windowed_events
+from fadeout.operators.features import DEFAULT_RULES, ChurnRules, per_window
+from fadeout.operators.tallies import USER_WINDOW, item_tallies, merge_tallies, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import PLAY
 from fadeout.sources.keyed_table import KeyedTable
-from fadeout.streaming.runner import start_upserts
+from fadeout.storage import write_table
+from fadeout.streaming.runner import start, start_upserts
 
 
 def play_window_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,40 +27,45 @@ def start_play_windows(
 ) -> StreamingQuery:
     """Keep :func:`play_window_table` current, with distinct counts that are exact across batches.
 
-    A set of songs per user would make a shared account one huge state row. Instead the state has a
-    small row for each user and window, and one for each of their songs and singers. An item is new
-    if the batch that touches it is also the first that did, and only then raises the stored count.
+    A set of songs per user would make a shared account one huge row of state, and a row of state
+    per song is slow to keep. So each batch is reduced to item tallies and stored in ``output/items``.
+    An item that an earlier batch has stored there adds its plays, but not to the distinct counts.
     """
-    groups = [[*USER_WINDOW], [*USER_WINDOW, "song_id"], [*USER_WINDOW, "singer"]]
-    running = (
-        windowed_events(plays, PLAY, calendar)
-        .withColumns({"singer": text_or_empty("singer"), "batch_time": F.current_timestamp()})
-        .groupingSets(groups, *USER_WINDOW, "song_id", "singer")
-        .agg(
-            F.count("*").alias("play_freq"),
-            F.avg(completion_ratio()).alias("play_perc"),
-            F.sum(seconds_played()).alias("play_sum"),
-            F.max("log_date").alias("last_play"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+    item = [*USER_WINDOW, "singer", "song_id"]
+
+    def store(batch: DataFrame, number: int) -> None:
+        spark, load = batch.sparkSession, f"batch-{number}"
+        table = play_window_table(spark, output)
+        if table.has_load(load):
+            return
+        tallies = item_tallies(batch, PLAY)
+        if number > 0:
+            earlier = spark.read.schema(f"{tallies.schema.toDDL()}, batch bigint")
+            known = (
+                earlier.parquet(f"{output}/items")
+                .where(f"batch < {number} AND songs + singers > 0")
+                .select(F.struct(*item).alias("known"))
+            )
+            tallies = (
+                tallies.join(known, F.struct(*item) == F.col("known"), "left")
+                .withColumns({c: F.expr(f"if(known IS NULL, {c}, 0)") for c in ("songs", "singers")})
+                .drop("known")
+            )
+        added = merge_tallies(write_table(tallies, f"{output}/items/batch={number}"))
+        stored = table.read().join(added, list(USER_WINDOW), "left_semi")
+        table.upsert(per_window(added.unionByName(_as_tallies(stored)), PLAY), load)
+
+    needed = windowed_events(plays, PLAY, calendar).select(*item, "log_date", "play_time", "song_length")
+    return start(needed.writeStream.foreachBatch(store), output, every)
+
+
+def _as_tallies(windows: DataFrame) -> DataFrame:
+    return windows.selectExpr(
+        *(*USER_WINDOW, "play_freq AS events", "play_perc * play_freq AS ratios"),
+        *("play_sum AS seconds", "0D AS vast_seconds"),
+        *("play_songs AS songs", "play_singers AS singers", "last_play AS last_day"),
     )
 
-    def condense(touched: DataFrame) -> DataFrame:
-        return touched.groupBy(*USER_WINDOW).agg(
-            F.expr("count_if(is_new AND song_id IS NOT NULL) AS play_songs"),
-            F.expr("count_if(is_new AND singer IS NOT NULL) AS play_singers"),
-            *(
-                F.expr(f"max(if(song_id IS NULL AND singer IS NULL, {total}, NULL)) AS {total}")
-                for total in ("play_freq", "play_perc", "play_sum", "last_play")
-            ),
-        )
-
-    def store(changes: DataFrame, load: str) -> None:
-        table = play_window_table(changes.sparkSession, output)
-        table.add(changes, load, ["play_songs", "play_singers"])
-
-    return start_upserts(running, store, output, every, condense)
-
 
 def label_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "uid bigint, days_from_lastplay bigint, days_from_lastdown bigint, label boolean"

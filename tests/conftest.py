@@ -22,6 +22,27 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def apply(settings: dict) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep small shuffles apart, as those of a large table would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -67,21 +67,24 @@ def test_unpacking_reports_what_it_leaves_out(spark, odd_data, tmp_path, caplog)
     assert f"{expected['bad_utf8']} lines (bad_utf8)" in caplog.text
 
 
-def test_an_archive_cut_anywhere_is_damaged():
+@pytest.mark.parametrize("small_archive_bytes", [0, 1 << 20], ids=["streamed", "in memory"])
+def test_an_archive_cut_anywhere_is_damaged(monkeypatch, small_archive_bytes):
+    monkeypatch.setattr(tarballs, "SMALL_ARCHIVE_BYTES", small_archive_bytes)
     tar = tar_of(("day.log", b"1\tar\n" * 200), ("more.log", b"x"))
     whole = gzip.compress(tar)
-    assert tarballs.inspect(whole) == ("ok", 1000)
-    assert {tarballs.inspect(whole[:end])[0] for end in range(len(whole))} == {"damaged"}
-    assert {tarballs.inspect(gzip.compress(tar[:end]))[0] for end in range(0, 3500, 64)} == {
-        "damaged"
-    }
+    status, size, member = tarballs.open_log(whole)
+    assert (status, size, member.read()) == ("ok", 1000, b"1\tar\n" * 200)
+
+    cut = [whole[:end] for end in range(len(whole))]
+    cut += [gzip.compress(tar[:end]) for end in range(0, 3500, 64)]
+    assert {tarballs.open_log(content).status for content in cut} == {"damaged"}
 
 
 @given(st.binary(max_size=600), st.integers(0, 2000))
 def test_no_content_makes_the_inspection_raise(noise, position):
     tar = tar_of(("long" * 40, b"line\n" * 50))
     for content in (noise, gzip.compress(tar[:position] + noise + tar[position + len(noise) :])):
-        status, size = tarballs.inspect(content)
+        status, size, _ = tarballs.open_log(content)
         assert (status == "ok") == (size is not None)
 
 

@@ -1,10 +1,12 @@
 """Features and labels of a few users whose values were worked out by hand."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fadeout.operators.cohorts import user_status
-from fadeout.operators.features import ChurnRules, labelled_table, register_feature_views
+from fadeout.operators.features import ChurnRules, labelled_table
 from fadeout.periods import DEFAULT_CALENDAR, Calendar, Period
 from fadeout.plans.backtest import write_snapshots
 from fadeout.queries import engagement, features, features_sql
@@ -84,7 +86,7 @@ def test_calendars_and_rules_are_checked():
 
 
 def test_the_feature_tables_can_be_queried_in_sql(spark):
-    register_feature_views(*events(spark, PLAYS, DOWNLOADS))
+    labelled_table(*events(spark, PLAYS, DOWNLOADS), views=True)
     flags = spark.sql("SELECT uid, play_label, down_label FROM play_df JOIN down_df USING (uid)")
     assert_same_rows(flags, [(3, True, False), (7, True, True)])
 
@@ -109,6 +111,21 @@ def test_redoing_one_snapshot_leaves_the_others(spark, tmp_path):
     assert_same_rows(stored, [*before, (late, 9)])
 
 
+def test_drift_equals_the_index_computed_by_hand(spark, small_data):
+    snapshots = run_sql(small_data, features_sql.BACKTEST_SNAPSHOTS)
+    table = pd.DataFrame(snapshots.fetchall(), columns=snapshots.columns)
+    drift = features.feature_drift(spark, small_data).collect()
+    assert len(drift) == 23
+    for feature, *found in drift:
+        both = [table[feature][table.anchor == day(on)] for on in ("04-17", "05-01")]
+        edges = np.unique(np.quantile(both[0], np.arange(1, 10) / 10).round(9))
+        counts = np.array([np.bincount(edges.searchsorted(v.round(9)), minlength=10) for v in both])
+        counts = counts[:, counts.any(axis=0)] + 0.5
+        earlier, later = counts / counts.sum(axis=1, keepdims=True)
+        index = (later - earlier) @ np.log(later / earlier)
+        assert found == pytest.approx([both[0].mean(), both[1].mean(), index]), feature
+
+
 def test_estimated_distinct_counts_are_close(spark, data):
     exact = {r[:2]: r for r in run_sql(data, features_sql.PLAY_WINDOW_FEATURES).fetchall()}
     estimated = features.play_distinct_approx(spark, data).collect()

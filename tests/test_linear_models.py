@@ -18,7 +18,7 @@ from fadeout.plans.scoring import score_users_on
 from fadeout.queries import features_sql, models, preparation, preparation_sql
 from fadeout.schema import FEATURES, MODEL_FEATURES
 from fadeout.sources.tables import read_cohort, read_events
-from tests.helpers import cohort, day, pairwise_auc, run_sql
+from tests.helpers import assert_same_rows, cohort, day, pairwise_auc, run_sql
 
 INPUTS = list(MODEL_FEATURES)
 
@@ -142,6 +142,19 @@ def test_features_rank_by_signed_weight_and_then_by_name(spark, small_data):
     assert dict(ranking) == pytest.approx(dict(zip(INPUTS, optimum)), abs=1e-5)
 
 
+def test_reasons_are_the_largest_positive_terms_of_users_at_risk(spark, small_data):
+    table = design(small_data)
+    optimum = descend(table[table.split == "train"], "l1", 0.01)
+    risks = risk(table, optimum)
+    expected = [
+        (uid, rank, feature, term)
+        for uid, terms in (table[INPUTS] * optimum[:-1])[risks > 0.5].iterrows()
+        for rank, (feature, term) in enumerate(terms[terms > 0].nlargest(3).items(), 1)
+    ]
+    assert len(expected) > 500
+    assert_same_rows(models.churn_risk_reasons(spark, small_data).drop("score"), expected, 1e-6)
+
+
 def test_the_search_equals_one_done_by_hand(spark, odd_data):
     table = design(odd_data)
     folds = preparation.stratified_folds(spark, odd_data).toPandas().set_index("uid").fold

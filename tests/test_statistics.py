@@ -13,7 +13,7 @@ from fadeout.ml import metrics
 from fadeout.ml.preparation import Preparation, Scaler, cap_and_log, train_rows, with_folds, with_split
 from fadeout.operators.ordering import with_position
 from fadeout.operators.outliers import Thresholds
-from fadeout.operators.percentiles import exact_percentiles
+from fadeout.operators.percentiles import find_percentiles
 from fadeout.queries import preparation
 from fadeout.schema import FEATURES
 from fadeout.session import small_table
@@ -23,14 +23,6 @@ from tests.helpers import assert_same_rows, cohort, pairwise_auc
 SHARES = [0, 0.01, 0.5, 0.975, 0.99, 1]
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles apart, as those of a large table would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_percentiles_of_awkward_distributions(spark):
     draw, size = np.random.default_rng(1), 30_000
     columns = {
@@ -42,8 +34,10 @@ def test_percentiles_of_awkward_distributions(spark):
         "constant": np.full(size, 3.0),
     }
     table = small_table(spark, zip(*columns.values()), ", ".join(f"{c} double" for c in columns))
-    found = exact_percentiles(table, list(columns), SHARES)
+    found = find_percentiles(table, list(columns), SHARES)
+    estimated = find_percentiles(table, list(columns), SHARES, rank_error=0.001)
     for name, values in columns.items():
+        assert all(is_within_rank_error(x, values, q) for x, q in zip(estimated[name], SHARES))
         assert found[name] == pytest.approx(np.quantile(values, SHARES), rel=1e-10, abs=0), name
 
 
@@ -53,20 +47,26 @@ def test_percentiles_of_any_column(spark, values):
     table = small_table(spark, [(value,) for value in values], "x double")
     present = [value for value in values if value is not None]
     expected = np.quantile(present, SHARES).tolist() if present else [None] * len(SHARES)
-    assert exact_percentiles(table, ["x"], SHARES)["x"] == pytest.approx(expected, abs=1e-5)
+    assert find_percentiles(table, ["x"], SHARES)["x"] == pytest.approx(expected, abs=1e-5)
 
 
 def test_ties_at_the_threshold_go_unless_the_trim_is_inclusive(spark):
     table = cohort(spark, [0] * 100, days_from_lastdown=[60] * 5 + [20] * 95)
-    strict = Thresholds.exact(table)
+    strict = Thresholds.fit(table)
     assert (strict.limits["days_from_lastdown"], strict.limits["play_freq_1st"]) == (60, 98.01)
     assert strict.trim(table).count() == strict.mask(table).dropna().count() == 94
-    assert Thresholds.exact(table, inclusive=True).trim(table).count() == 99
+    assert Thresholds.fit(table, inclusive=True).trim(table).count() == 99
 
 
 def test_a_constant_feature_empties_the_strict_trim(spark):
     table = cohort(spark, [0] * 10, play_perc_2nd=[0.1] * 10)
-    assert Thresholds.exact(table).trim(table).isEmpty()
+    assert Thresholds.fit(table).trim(table).isEmpty()
+
+
+def is_within_rank_error(estimate: float, values, q: float) -> bool:
+    ordered, n = np.sort(values), len(values)
+    low, high = max(math.floor((q - 0.001) * n), 1), min(math.ceil((q + 0.001) * n) + 1, n)
+    return ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, data):
@@ -74,14 +74,13 @@ def test_estimated_percentiles_keep_their_rank_error(spark, data):
     estimates = preparation.feature_profile_approx(spark, data).collect()
     assert len(estimates) == 7 * len(FEATURES)
     for feature, q, n, estimate in estimates:
-        ordered = np.sort(values[feature])
-        low, high = max(math.floor((q - 0.001) * n), 1), min(math.ceil((q + 0.001) * n) + 1, n)
-        assert n == len(values) and ordered[low - 1] <= estimate <= ordered[high - 1]
+        assert n == len(values) and is_within_rank_error(estimate, values[feature], q)
 
 
 def test_the_estimated_trim_applies_and_reports_its_thresholds(spark, data, caplog):
     values = read_cohort(spark, data).toPandas()
-    limits = Thresholds.approximate(read_cohort(spark, data)).limits
+    limits = Thresholds.fit(read_cohort(spark, data), rank_error=0.001).limits
+    assert all(is_within_rank_error(limits[name], values[name], 0.99) for name in FEATURES)
     below = (values[list(FEATURES)] < [limits[feature] for feature in FEATURES]).all(axis=1)
     kept = preparation.outlier_trim_approx(spark, data).collect()
     assert {row.uid for row in kept} == set(values.uid[below])
