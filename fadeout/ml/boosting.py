@@ -1,0 +1,218 @@
+"""Second-order gradient boosting for the logistic loss, as a series of histogram aggregations.
+
+In each pass, every partition sums its rows' gradients per leaf, feature and bin. Spark merges those
+histograms by tree and leaf, and only the best split of each leaf comes back.
+
+MLlib's boosting is first-order, has no minimum leaf weight, and takes a pass for every level of
+every tree: 1,600 for 200 trees of depth 8. Here a new tree is planted in every pass, while those
+before it grow their deeper levels, and several fits share the passes, so the same ensemble takes
+207. A tree therefore chooses its upper splits before its nearest predecessors are complete. Its
+leaf values are always settled after them, as exact Newton steps.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fadeout.ml.histograms import (
+    BINS,
+    Sapling,
+    Tree,
+    add_trees,
+    best_splits,
+    block_histograms,
+    pack_rows,
+    risk_of,
+    to_bins,
+)
+from fadeout.ml.preparation import SEED
+from fadeout.ml.training import TrainingSet
+from fadeout.operators.percentiles import find_percentiles
+from fadeout.schema import MODEL_FEATURES
+from fadeout.session import small_table
+
+MIN_GAIN = 1e-9
+PASSES_PER_UPDATE = 6
+PASSES_PER_CHECKPOINT = 36
+
+_TREE_SCHEMA = (
+    "number int, levels int, feature array<bigint>, cut array<bigint>, child array<bigint>, "
+    "value array<double>, gain array<double>"
+)
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """Log-odds of churn: an intercept plus one leaf value per tree, on inputs binned at ``edges``."""
+
+    edges: list[list[float]]
+    intercept: float
+    trees: list[Tree]
+
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        edges, intercept, trees = self.edges, self.intercept, self.trees
+
+        @F.arrow_udf("double")
+        def churn_risk(inputs: pa.Array) -> pa.Array:
+            return pa.array(risk_of(add_trees(intercept, trees, to_bins(edges, inputs))))
+
+        return rows.withColumn(name, churn_risk("inputs"))
+
+    def importances(self) -> list[float]:
+        """Each input's share of the gain of all splits."""
+        gains = sum(np.bincount(t.feature, t.gain, len(self.edges)) for t in self.trees)
+        return (gains / (gains.sum() or 1)).tolist()
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        rows = [(number, *tree) for number, tree in enumerate(self.trees)]
+        small_table(spark, rows, _TREE_SCHEMA).coalesce(1).write.parquet(folder, "overwrite")
+        return {"edges": self.edges, "intercept": self.intercept}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "BoostedModel":
+        rows = sorted(spark.read.schema(_TREE_SCHEMA).parquet(folder).collect())
+        return cls(**saved, trees=[Tree(row.levels, *map(np.array, row[2:])) for row in rows])
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Each tree sees its own sample of the rows and of the inputs.
+
+    ``min_leaf_weight`` is the least sum of Hessians in a leaf; a row adds at most a quarter. A tree
+    is planted every ``stagger`` passes, and with ``stagger=max_depth`` the trees do not overlap.
+    """
+
+    num_trees: int
+    max_depth: int
+    min_leaf_weight: float
+    learning_rate: float = 0.1
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = SEED
+    stagger: int = 1
+
+    @staticmethod
+    def fit_all(training: TrainingSet, learners: Sequence["Boosting"]) -> list[BoostedModel]:
+        edges = _bin_edges(training.rows)
+        blocks = _Blocks(training, edges, len(learners))
+        ensembles = [[_seedling()] * learner.num_trees for learner in learners]
+        try:
+            for step in range(max((b.num_trees - 1) * b.stagger + b.max_depth for b in learners)):
+                growing = [learner.growing_at(step) for learner in learners]
+                finished = [trees[: numbers.start] for trees, numbers in zip(ensembles, growing)]
+                if step % PASSES_PER_UPDATE == 0:
+                    blocks.update(finished, cut_lineage=step % PASSES_PER_CHECKPOINT == 0)
+                saplings = [
+                    [learner.sapling((fit, n), ensembles[fit][n]) for n in growing[fit]]
+                    for fit, learner in enumerate(learners)
+                ]
+                found = blocks.find_splits(finished, saplings, [b.min_leaf_weight for b in learners])
+                for sapling in (sapling for of_fit in saplings for sapling in of_fit):
+                    fit, number = sapling.key
+                    ensembles[fit][number] = learners[fit].grow(sapling, found[sapling.key])
+        finally:
+            blocks.release()
+        return [BoostedModel(edges, training.log_odds, trees) for trees in ensembles]
+
+    def growing_at(self, step: int) -> range:
+        """The numbers of the trees that grow a level in this pass. Earlier ones are finished."""
+        finished = max((step - self.max_depth) // self.stagger + 1, 0)
+        return range(finished, min(step // self.stagger + 1, self.num_trees))
+
+    def sapling(self, key: tuple[int, int], tree: Tree) -> Sapling:
+        draw, inputs = np.random.default_rng([self.seed, key[1]]), len(MODEL_FEATURES)
+        features = np.sort(draw.permutation(inputs)[: max(int(self.feature_share * inputs), 1)])
+        row_salt = draw.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        return Sapling(key, tree, features, row_salt, self.row_share)
+
+    def grow(self, sapling: Sapling, found: np.ndarray) -> Tree:
+        """The tree with fresh leaf values, and with two children under each leaf that gains."""
+        tree, leaves = sapling.tree, np.flatnonzero(sapling.tree.is_leaf())
+        gaining = found[:, 1] > MIN_GAIN
+        parents, splits = leaves[gaining], found[gaining]
+        children = len(tree.child) + np.arange(2 * len(parents))
+
+        blanks = (np.repeat(blank, len(children)) for blank in _seedling()[1:])
+        grown = Tree(tree.levels + 1, *map(np.append, tree[1:], blanks))
+        grown.value[leaves] = self.learning_rate * found[:, 0]
+        grown.value[children] = self.learning_rate * splits[:, 4:].ravel()
+        grown.child[children], grown.child[parents] = children, children[::2]
+        grown.gain[parents], grown.cut[parents] = splits[:, 1], splits[:, 3]
+        grown.feature[parents] = sapling.features[splits[:, 2].astype(int)]
+        return grown
+
+
+class _Blocks:
+    """The training rows as one block of arrays per partition, with each fit's running log-odds.
+
+    This is an RDD because every pass sends other trees, and planning a DataFrame query anew for
+    each of hundreds of passes would take longer than running them.
+    """
+
+    def __init__(self, training: TrainingSet, edges: list[list[float]], fits: int):
+        start = training.log_odds
+
+        def unpack(row) -> tuple:
+            bins = np.frombuffer(row.bins, np.uint8).reshape(len(edges), -1)
+            churned, hashes = np.frombuffer(row.labels, bool), np.frombuffer(row.hashes, np.uint64)
+            return bins, churned, hashes, [np.full(len(churned), start)] * fits
+
+        rows = training.rows.select("inputs", "label", F.xxhash64("uid").alias("hash"))
+        schema = "bins binary, labels binary, hashes binary"
+        self.versions = [rows.mapInArrow(partial(pack_rows, edges), schema).rdd.map(unpack)]
+        self.included = [0] * fits
+
+    def update(self, finished: list[list[Tree]], cut_lineage: bool) -> None:
+        """Add the newly finished trees to the log-odds, as part of the next pass."""
+        pending = self._pending(finished)
+
+        def updated(block: tuple) -> tuple:
+            *rows, log_odds = block
+            return *rows, [add_trees(*fit, rows[0]) for fit in zip(log_odds, pending)]
+
+        self.versions.append(self.versions[-1].map(updated).persist(StorageLevel.MEMORY_AND_DISK))
+        if cut_lineage:
+            self.versions[-1].checkpoint()
+        self.included = [len(trees) for trees in finished]
+
+    def find_splits(
+        self, finished: list[list[Tree]], saplings: list[list[Sapling]], min_weights: list[float]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """One pass over the rows: :func:`best_splits` for all leaves of each sapling."""
+        fits = list(zip(self._pending(finished), saplings))
+        sums = self.versions[-1].flatMap(partial(block_histograms, fits))
+        if sums.getNumPartitions() > 1:
+            sums = sums.reduceByKey(add)
+        splits = sums.map(lambda pair: (pair[0], best_splits(pair[1], min_weights[pair[0][0]])))
+
+        runs = defaultdict(list)
+        for (fit, number, _), found in sorted(splits.collect()):
+            runs[fit, number].append(found)
+        self.release(keep=1)
+        return {key: np.vstack(parts) for key, parts in runs.items()}
+
+    def release(self, keep: int = 0) -> None:
+        while len(self.versions) > keep:
+            self.versions.pop(0).unpersist()
+
+    def _pending(self, finished: list[list[Tree]]) -> list[list[Tree]]:
+        return [trees[count:] for trees, count in zip(finished, self.included)]
+
+
+def _seedling() -> Tree:
+    return Tree(0, np.array([0]), np.array([BINS]), np.array([0]), np.zeros(1), np.zeros(1))
+
+
+def _bin_edges(rows: DataFrame) -> list[list[float]]:
+    columns = [f"inputs[{index}]" for index in range(len(MODEL_FEATURES))]
+    shares = [edge / BINS for edge in range(1, BINS)]
+    found = find_percentiles(rows, columns, shares, rank_error=0.25 / BINS)
+    return [sorted(set(found[column])) for column in columns]

@@ -1,14 +1,14 @@
-"""Random forests and gradient-boosted trees, on MLlib."""
+"""Random forests, on MLlib."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.ml.preparation import SEED
@@ -18,15 +18,15 @@ from fadeout.storage import checkpoint
 
 
 @dataclass(frozen=True)
-class TreeEnsemble:
-    """MLlib tree models whose churn probabilities are averaged, weighted by their tree counts."""
+class ForestModel:
+    """MLlib forests whose churn probabilities are averaged, weighted by their tree counts."""
 
     members: Sequence[Model]
 
     def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         if "features" not in rows.columns:
             rows = rows.withColumn("features", array_to_vector("inputs"))
-        # Ensembles of one search share members, and a member's column is only computed once.
+        # Forests of one search share members, and a member's column is only computed once.
         for member in self.members:
             if member.uid not in rows.columns:
                 outputs = {member.predictionCol: "", member.rawPredictionCol: ""}
@@ -39,6 +39,14 @@ class TreeEnsemble:
         parts = (m.featureImportances.toArray() * w for m, w in zip(self.members, self._shares()))
         return reduce(add, parts).tolist()
 
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        PipelineModel(list(self.members)).write().overwrite().save(folder)
+        return {}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "ForestModel":
+        return cls(PipelineModel.load(folder).stages)
+
     def _shares(self) -> list[float]:
         sizes = [member.getNumTrees for member in self.members]
         return [size / sum(sizes) for size in sizes]
@@ -60,10 +68,14 @@ class Forest:
     block_size: int = 25
 
     @staticmethod
-    def fit_all(training: TrainingSet, learners: Sequence["Forest"]) -> list[TreeEnsemble]:
+    def fit_all(training: TrainingSet, learners: Sequence["Forest"]) -> list[ForestModel]:
         blocks = list(dict.fromkeys(block for forest in learners for block in forest.blocks()))
-        grown = dict(zip(blocks, _fit_side_by_side(training, [b.estimator() for b in blocks])))
-        return [TreeEnsemble([grown[block] for block in forest.blocks()]) for forest in learners]
+        # The lineage of these rows travels with every one of a fit's many stages, so it is cut.
+        vectors = array_to_vector("inputs").alias("features")
+        rows = checkpoint(training.rows.select(vectors, F.col("label").cast("double")))
+        members = concurrently(rows.sparkSession, lambda block: block.estimator().fit(rows), blocks)
+        grown = dict(zip(blocks, members))
+        return [ForestModel([grown[block] for block in forest.blocks()]) for forest in learners]
 
     def blocks(self) -> list["Forest"]:
         return [
@@ -83,43 +95,3 @@ class Forest:
             cacheNodeIds=True,
             checkpointInterval=3,
         )
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees for the logistic loss, on samples of the rows and of the inputs."""
-
-    num_trees: int
-    max_depth: int
-    min_leaf: int
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = SEED
-
-    @staticmethod
-    def fit_all(training: TrainingSet, learners: Sequence["Boosting"]) -> list[TreeEnsemble]:
-        models = _fit_side_by_side(training, [learner.estimator() for learner in learners])
-        return [TreeEnsemble([model]) for model in models]
-
-    def estimator(self) -> Estimator:
-        return GBTClassifier(
-            maxIter=self.num_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-            checkpointInterval=4,
-        )
-
-
-def _fit_side_by_side(training: TrainingSet, estimators: Sequence[Estimator]) -> list[Model]:
-    # The lineage of these rows travels with every one of a fit's many stages, so it is cut here.
-    rows = checkpoint(
-        training.rows.select(
-            array_to_vector("inputs").alias("features"), F.col("label").cast("double")
-        )
-    )
-    return concurrently(rows.sparkSession, lambda estimator: estimator.fit(rows), estimators)

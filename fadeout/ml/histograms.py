@@ -1,0 +1,132 @@
+"""What the tasks of a boosting pass compute: gradient histograms, and the best split of each leaf."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from fadeout.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BINS = 32
+LEAVES_PER_KEY = 128
+LEAF_PENALTY = 1.0
+
+# Derivatives are rounded to multiples of this. Their sums are then exact, so a model comes out the
+# same however the rows are partitioned and in whichever order the tasks finish.
+GRAIN = 2.0**-20
+
+
+class Tree(NamedTuple):
+    """Nodes as parallel arrays. A leaf is its own ``child``; from any other node a row moves on to
+    ``child``, or to the node after that if the row's bin of ``feature`` exceeds ``cut``."""
+
+    levels: int
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def is_leaf(self) -> np.ndarray:
+        return self.child == np.arange(len(self.child))
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, for ``bins`` with one line per input and one column per row."""
+        rows = np.arange(bins.shape[1])
+        node, starts = np.zeros_like(rows), self.feature * len(rows)
+        for _ in range(self.levels):
+            node = self.child[node] + (bins.take(starts[node] + rows) > self.cut[node])
+        return node
+
+
+class Sapling(NamedTuple):
+    """A tree that is still growing. It sees ``features``, and ``row_share`` of the rows."""
+
+    key: tuple[int, int]
+    tree: Tree
+    features: np.ndarray
+    row_salt: np.uint64
+    row_share: float
+
+
+def to_bins(edges: Sequence[Sequence[float]], inputs: pa.ListArray) -> np.ndarray:
+    values = inputs.flatten().to_numpy().reshape(len(inputs), len(edges))
+    return np.array([np.searchsorted(e, column) for e, column in zip(edges, values.T)], np.uint8)
+
+
+def pack_rows(edges: Sequence, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's ``inputs``, ``label`` and ``hash`` as one row of bytes, a byte per input."""
+    parts = [
+        (to_bins(edges, batch["inputs"]), np.asarray(batch["label"]), np.asarray(batch["hash"]))
+        for batch in batches
+    ]
+    if parts:
+        packed = [[np.hstack(arrays).tobytes()] for arrays in zip(*parts)]
+        yield pa.record_batch(packed, names=["bins", "labels", "hashes"])
+
+
+def add_trees(log_odds: np.ndarray | float, trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
+    return sum((tree.value[tree.route(bins)] for tree in trees), start=log_odds)
+
+
+def risk_of(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def block_histograms(fits: Sequence[tuple[list[Tree], list[Sapling]]], block: tuple) -> Iterator:
+    """For each sapling, the block's summed gradients and Hessians per leaf, feature and bin.
+
+    Each fit comes with the finished trees that the block's log-odds do not include yet. A sapling
+    is grown against all trees before it, as far as they have grown. Its leaves are keyed in runs,
+    so that the histograms of a deep tree are merged by several tasks.
+    """
+    bins, churned, row_hashes, log_odds_per_fit = block
+    for (finished, saplings), log_odds in zip(fits, log_odds_per_fit):
+        log_odds = add_trees(log_odds, finished, bins)
+        for key, tree, features, row_salt, row_share in saplings:
+            node, risk = tree.route(bins), risk_of(log_odds)
+            sampled = (row_hashes * row_salt <= row_share * 2.0**64) / GRAIN
+            derivatives = [np.rint(d * sampled) * GRAIN for d in (risk - churned, risk - risk**2)]
+
+            leaf_numbers = np.cumsum(tree.is_leaf()) - 1
+            leaves, first_cell = leaf_numbers[-1] + 1, (leaf_numbers * BINS)[node]
+            sums = np.empty((2, leaves, len(features), BINS))
+            for column, feature in enumerate(features):
+                cell = first_cell + bins[feature]
+                for total, weights in zip(sums, derivatives):
+                    total[:, column] = np.bincount(cell, weights, leaves * BINS).reshape(-1, BINS)
+            for first in range(0, leaves, LEAVES_PER_KEY):
+                yield (*key, first), sums[:, first : first + LEAVES_PER_KEY]
+            log_odds = log_odds + tree.value[node]
+
+
+def best_splits(sums: np.ndarray, min_leaf_weight: float) -> np.ndarray:
+    """Per leaf: its Newton step, and its best split's gain, feature column, cut and two steps.
+
+    The gain is 0 if no split leaves both sides a Hessian sum of at least ``min_leaf_weight``.
+    """
+    whole = sums[:, :, 0].sum(axis=2)
+    found = np.zeros((whole.shape[1], 6))
+    found[:, 0] = _step(whole)
+
+    heavy = whole[1] >= 2 * min_leaf_weight
+    left = sums[:, heavy].cumsum(axis=3).reshape(2, heavy.sum(), sums[0, 0].size)
+    right = whole[:, heavy, None] - left
+    gains = _merit(left) + _merit(right) - _merit(whole[:, heavy, None])
+    gains[np.minimum(left[1], right[1]) < min_leaf_weight] = 0
+
+    best = np.arange(len(gains)), gains.argmax(axis=1)
+    steps = _step(left[:, *best]), _step(right[:, *best])
+    found[heavy, 1:] = np.column_stack([gains[best], *divmod(best[1], BINS), *steps])
+    return found
+
+
+def _step(sums: np.ndarray) -> np.ndarray:
+    return -sums[0] / (sums[1] + LEAF_PENALTY)
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    return -sums[0] * _step(sums)

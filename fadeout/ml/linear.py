@@ -9,12 +9,12 @@ candidate, and with a weak L1 penalty on these closely correlated features over
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import double
@@ -44,6 +44,13 @@ class LinearModel:
         log_odds = f"aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term)"
         return rows.withColumn(name, F.expr(f"1 / (1 + exp(-{log_odds}))"))
 
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        return asdict(self)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "LinearModel":
+        return cls(**saved)
+
 
 @dataclass(frozen=True)
 class Logistic:

@@ -2,19 +2,21 @@
 
 import json
 from dataclasses import asdict, dataclass
+from typing import get_args
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.ml.bayes import NaiveBayes
+from fadeout.ml.boosting import BoostedModel, Boosting
+from fadeout.ml.forest import Forest, ForestModel
 from fadeout.ml.linear import LinearModel, Logistic
 from fadeout.ml.preparation import Scaler, train_rows
 from fadeout.ml.training import TrainingSet
-from fadeout.ml.trees import Boosting, Forest, TreeEnsemble
 from fadeout.storage import read_note, write_note
 
 Learner = Logistic | NaiveBayes | Forest | Boosting
+Classifier = LinearModel | ForestModel | BoostedModel
 
 DECISION_THRESHOLD = 0.5
 
@@ -24,8 +26,8 @@ MODELS: dict[str, Learner] = {
     "logistic_l1": Logistic(penalty="l1", c=0.01),
     "naive_bayes": NaiveBayes(smoothing=0.5),
     "random_forest": Forest(num_trees=200, max_depth=25, min_leaf=10),
-    "boosted_trees": Boosting(num_trees=80, max_depth=5, min_leaf=4),
-    "boosted_trees_tuned": Boosting(num_trees=200, max_depth=8, min_leaf=24),
+    "boosted_trees": Boosting(num_trees=80, max_depth=5, min_leaf_weight=1),
+    "boosted_trees_tuned": Boosting(num_trees=200, max_depth=8, min_leaf_weight=6),
 }
 
 
@@ -34,7 +36,7 @@ class ChurnModel:
     """Scores any table, or stream, that has the 23 raw features."""
 
     scaler: Scaler
-    classifier: LinearModel | TreeEnsemble
+    classifier: Classifier
 
     def score(self, table: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, the churn probability ``score`` and the ``prediction``."""
@@ -42,11 +44,12 @@ class ChurnModel:
         return scored.withColumn("prediction", F.col("score") > DECISION_THRESHOLD)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        description = {"scaler": asdict(self.scaler)}
-        if isinstance(self.classifier, LinearModel):
-            description["linear"] = asdict(self.classifier)
-        else:
-            PipelineModel(list(self.classifier.members)).write().overwrite().save(f"{folder}/trees")
+        """Write any trees, and last a description of the rest, which marks the model as whole."""
+        description = {
+            "scaler": asdict(self.scaler),
+            "family": type(self.classifier).__name__,
+            "classifier": self.classifier.save(spark, f"{folder}/trees"),
+        }
         write_note(spark, f"{folder}/description", json.dumps(description))
 
     @classmethod
@@ -55,10 +58,8 @@ class ChurnModel:
         if note is None:
             raise FileNotFoundError(f"no complete model is saved in {folder}")
         description = json.loads(note)
-        if "linear" in description:
-            classifier = LinearModel(**description["linear"])
-        else:
-            classifier = TreeEnsemble(PipelineModel.load(f"{folder}/trees").stages)
+        (family,) = (c for c in get_args(Classifier) if c.__name__ == description["family"])
+        classifier = family.load(spark, f"{folder}/trees", description["classifier"])
         return cls(Scaler(**description["scaler"]), classifier)
 
 

@@ -1,0 +1,100 @@
+"""Boosting against a plain recursive version, and what holds when its trees overlap."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from fadeout.ml import boosting, histograms
+from fadeout.ml.boosting import Boosting
+from fadeout.ml.models import fit_model, training_set
+from fadeout.ml.preparation import Scaler
+from fadeout.sources.tables import read_cohort
+from tests.helpers import cohort
+
+LEARNER = Boosting(num_trees=5, max_depth=3, min_leaf_weight=6)
+
+
+@pytest.fixture(scope="module")
+def training(spark, small_data):
+    table = read_cohort(spark, small_data)
+    return training_set(table, Scaler.standard(table)).stored()
+
+
+@pytest.fixture(scope="module")
+def arrays(training):
+    inputs, labels, hashes = zip(*training.rows.select("inputs", "label", F.xxhash64("uid")).collect())
+    return np.array(inputs), np.array(labels), np.array(hashes).astype(np.uint64)
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def sample_of(learner: Boosting, number: int, hashes):
+    sapling = learner.sapling((0, number), None)
+    return (hashes * sapling.row_salt) / 2.0**64 < learner.row_share, sapling.features
+
+
+def test_without_overlap_it_equals_recursive_boosting(training, arrays):
+    inputs, labels, hashes = arrays
+    learner = replace(LEARNER, stagger=LEARNER.max_depth)
+    (model,) = Boosting.fit_all(training, [learner])
+
+    log_odds = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
+    for number in range(learner.num_trees):
+        sampled, features = sample_of(learner, number, hashes)
+        assert len(features) == 18 and sampled.mean() == pytest.approx(0.8, abs=0.04)
+        risk = sigmoid(log_odds)
+        gradient, hessian = (risk - labels) * sampled, risk * (1 - risk) * sampled
+        cuts = [inputs[:, f] <= edge for f in features for edge in model.edges[f]]
+
+        def merit(rows):
+            return gradient[rows].sum() ** 2 / (hessian[rows].sum() + 1)
+
+        def steps(rows, depth):
+            halves = [(rows & cut, rows & ~cut) for cut in cuts if depth]
+            halves = [pair for pair in halves if min(hessian[half].sum() for half in pair) >= 6]
+            best = max(halves, key=lambda pair: sum(map(merit, pair)), default=None)
+            if best is None or sum(map(merit, best)) <= merit(rows):
+                return rows * -gradient[rows].sum() / (hessian[rows].sum() + 1)
+            return sum(steps(half, depth - 1) for half in best)
+
+        log_odds += 0.1 * steps(np.ones(len(labels), bool), learner.max_depth)
+
+    scores = [row.score for row in model.with_score(training.rows).collect()]
+    assert scores == pytest.approx(sigmoid(log_odds), abs=1e-6)
+
+
+def test_overlapping_trees_still_take_exact_newton_steps(training, arrays, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    inputs, labels, hashes = arrays
+    learner = replace(LEARNER, num_trees=10, max_depth=4)
+    (model,) = Boosting.fit_all(training, [learner])
+
+    bins = np.array([np.searchsorted(e, column) for e, column in zip(model.edges, inputs.T)])
+    log_odds = np.full(len(labels), model.intercept)
+    for number, tree in enumerate(model.trees):
+        sampled, risk, leaves = sample_of(learner, number, hashes)[0], sigmoid(log_odds), tree.route(bins)
+        for leaf in np.flatnonzero(tree.is_leaf()):
+            rows = sampled & (leaves == leaf)
+            step = (labels - risk)[rows].sum() / ((risk * (1 - risk))[rows].sum() + 1)
+            assert rows.sum() >= 24 and tree.value[leaf] == pytest.approx(0.1 * step, abs=1e-6)
+        log_odds += tree.value[leaves]
+
+
+def test_the_model_ignores_partitioning_and_the_fits_beside_it(training, monkeypatch):
+    (alone,) = Boosting.fit_all(training, [LEARNER])
+    monkeypatch.setattr(histograms, "LEAVES_PER_KEY", 3)
+    scattered = replace(training, rows=training.rows.repartition(5, F.expr("uid % 3")))
+    _, shared = Boosting.fit_all(scattered, [replace(LEARNER, num_trees=2, max_depth=1), LEARNER])
+    np.testing.assert_equal(shared.trees, alone.trees)
+
+
+def test_too_few_rows_for_a_split_leave_about_the_churn_rate(spark):
+    table = cohort(spark, [1, 0, 0, 0] * 5)
+    model = fit_model(table, LEARNER)
+    (score,) = {row.score for row in model.score(table).collect()}
+    assert score == pytest.approx(0.25, abs=0.05) and not any(model.classifier.importances())
