@@ -45,8 +45,7 @@ class NaiveBayes:
         totals = (sums - sizes * offsets) / np.where(spreads > 0, spreads, np.inf) + self.smoothing
         retained, churned = np.log(totals / totals.sum(axis=1, keepdims=True))
 
-        ranges = zip(MODEL_FEATURES, offsets.tolist(), spreads.tolist())
-        return (
-            Scaler({name: [offset, spread] for name, offset, spread in ranges if spread}, clip=True),
-            LinearModel((churned - retained).tolist(), math.log(sizes[1, 0] / sizes[0, 0])),
-        )
+        fitted = zip(MODEL_FEATURES, offsets.tolist(), spreads.tolist())
+        ranges = {name: [offset, spread] for name, offset, spread in fitted if spread}
+        prior_log_odds = math.log(sizes[1, 0] / sizes[0, 0])
+        return Scaler(ranges, clip=True), LinearModel((churned - retained).tolist(), prior_log_odds)

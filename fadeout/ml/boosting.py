@@ -38,6 +38,7 @@ from fadeout.ml.training import TrainingSet
 from fadeout.operators.percentiles import find_percentiles
 from fadeout.schema import MODEL_FEATURES
 from fadeout.session import small_table
+from fadeout.storage import replacing
 
 MIN_GAIN = 1e-9
 PASSES_PER_UPDATE = 6
@@ -51,7 +52,7 @@ _TREE_SCHEMA = (
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Log-odds of churn: an intercept plus one leaf value per tree, on inputs binned at ``edges``."""
+    """Log-odds of an intercept plus a leaf value per tree, for inputs binned at ``edges``."""
 
     edges: list[list[float]]
     intercept: float
@@ -73,7 +74,7 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         rows = [(number, *tree) for number, tree in enumerate(self.trees)]
-        small_table(spark, rows, _TREE_SCHEMA).coalesce(1).write.parquet(folder, "overwrite")
+        replacing(small_table(spark, rows, _TREE_SCHEMA), folder).parquet(folder)
         return {"edges": self.edges, "intercept": self.intercept}
 
     @classmethod
@@ -104,6 +105,7 @@ class Boosting:
         edges = _bin_edges(training.rows)
         blocks = _Blocks(training, edges, len(learners))
         ensembles = [[_seedling()] * learner.num_trees for learner in learners]
+        min_weights = [learner.min_leaf_weight for learner in learners]
         try:
             for step in range(max((b.num_trees - 1) * b.stagger + b.max_depth for b in learners)):
                 growing = [learner.growing_at(step) for learner in learners]
@@ -114,7 +116,7 @@ class Boosting:
                     [learner.sapling((fit, n), ensembles[fit][n]) for n in growing[fit]]
                     for fit, learner in enumerate(learners)
                 ]
-                found = blocks.find_splits(finished, saplings, [b.min_leaf_weight for b in learners])
+                found = blocks.find_splits(finished, saplings, min_weights)
                 for sapling in (sapling for of_fit in saplings for sapling in of_fit):
                     fit, number = sapling.key
                     ensembles[fit][number] = learners[fit].grow(sapling, found[sapling.key])

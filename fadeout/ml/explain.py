@@ -59,7 +59,8 @@ def risk_reasons(model: ChurnModel | None, table: DataFrame, top: int = 3) -> Da
         .selectExpr("uid", "score", strongest)
         .where("term.relief < 0")
         .selectExpr(
-            "uid", "score", "place + 1 AS reason_rank", "term.feature", "-term.relief AS contribution"
+            *("uid", "score", "place + 1 AS reason_rank"),
+            *("term.feature", "-term.relief AS contribution"),
         )
     )
 
@@ -82,7 +83,9 @@ def input_correlations(table: DataFrame) -> DataFrame:
     scaler = Scaler.standard(table)
     varying = {name: index for index, name in enumerate(MODEL_FEATURES) if name in scaler.ranges}
     vectors = scaler.with_inputs(table).select(array_to_vector("inputs").alias("inputs"))
-    matrix = Correlation.corr(vectors, "inputs").first()[0].toArray().clip(-1, 1) if varying else None
+    matrix = None
+    if varying:
+        matrix = Correlation.corr(vectors, "inputs").first()[0].toArray().clip(-1, 1)
     rows = [
         (a, b, matrix[varying[a], varying[b]] if a in varying and b in varying else None)
         for a, b in combinations(sorted(MODEL_FEATURES), 2)

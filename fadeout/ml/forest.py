@@ -1,5 +1,6 @@
 """Random forests, on MLlib."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -40,12 +41,14 @@ class ForestModel:
         return reduce(add, parts).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        PipelineModel(list(self.members)).write().overwrite().save(folder)
-        return {}
+        # MLlib overwrites by deleting whatever is there, so each save gets a folder of its own.
+        name = uuid.uuid4().hex
+        PipelineModel(list(self.members)).save(f"{folder}/{name}")
+        return {"name": name}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> "ForestModel":
-        return cls(PipelineModel.load(folder).stages)
+        return cls(PipelineModel.load(f"{folder}/{saved['name']}").stages)
 
     def _shares(self) -> list[float]:
         sizes = [member.getNumTrees for member in self.members]

@@ -1,4 +1,4 @@
-"""What the tasks of a boosting pass compute: gradient histograms, and the best split of each leaf."""
+"""The work of a boosting pass's tasks: gradient histograms, and the best split of each leaf."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple

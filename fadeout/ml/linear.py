@@ -121,10 +121,10 @@ class _NewtonFit:
 def minimise_quadratic(
     curvature: np.ndarray, pull: np.ndarray, lasso: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """The ``w`` that minimises ``w'·curvature·w / 2 - pull·w + lasso·|w|``, by an active set.
+    """The ``w`` that minimises ``w @ curvature @ w / 2 - pull @ w + lasso @ abs(w)``.
 
-    With the signs of the weights fixed this is a linear system. A weight leaves the set when the
-    way to that solution takes it through zero, and enters when its slope outweighs its penalty.
+    With the signs of the weights fixed this is a linear system. A weight drops out when the
+    way to that solution takes it through zero, and comes in when its slope outweighs its penalty.
     """
     weights, signs = start.copy(), np.sign(start)
     for _ in range(20 * len(start)):

@@ -1,4 +1,4 @@
-"""Churn models as a whole: a scaler and a classifier that are fitted, saved and applied together."""
+"""Churn models: a scaler and a classifier that are fitted, saved and applied together."""
 
 import json
 from dataclasses import asdict, dataclass
@@ -67,7 +67,9 @@ def training_set(train: DataFrame, scaler: Scaler) -> TrainingSet:
     return TrainingSet.of(scaler.with_inputs(train).select("uid", "label", "inputs"))
 
 
-def fit_model(train: DataFrame, learner: Learner, scaler: Scaler | None = None) -> ChurnModel | None:
+def fit_model(
+    train: DataFrame, learner: Learner, scaler: Scaler | None = None
+) -> ChurnModel | None:
     """Fit on all rows of a labelled table. There is no model if they lack a class.
 
     Inputs are the z-scores of ``scaler``, which by default is fitted on the same rows. Naive Bayes

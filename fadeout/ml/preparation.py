@@ -77,7 +77,8 @@ class Scaler:
 
     def with_inputs(self, table: DataFrame) -> DataFrame:
         """Add the scaled features as one array, ``inputs``, and leave the raw ones as they are."""
-        return table.selectExpr("*", f"array({', '.join(map(self._scaled, MODEL_FEATURES))}) inputs")
+        scaled = ", ".join(map(self._scaled, MODEL_FEATURES))
+        return table.selectExpr("*", f"array({scaled}) AS inputs")
 
     def _scaled(self, feature: str) -> str:
         if feature not in self.ranges:

@@ -17,10 +17,16 @@ from fadeout.schema import KINDS, LogKind
 from fadeout.session import small_table
 from fadeout.sources.manifest import selected_listings
 from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK, inspect_archives, unpack_archives
+from fadeout.sources.tarballs import OK, inspect_archives
 
 MAX_SHARES = 1024
 COPIES_PER_SHARE = 8
+LINES_PER_SHARE = 250_000
+
+
+def wanted_urls(manifest: DataFrame, calendar: Calendar, kinds: Sequence[LogKind]) -> DataFrame:
+    listings = selected_listings(manifest, calendar, kinds)
+    return listings.groupBy("url").agg(F.count("*").alias("copies"))
 
 
 def fetch_archives(
@@ -30,13 +36,12 @@ def fetch_archives(
     kinds: Sequence[LogKind] = KINDS,
 ) -> DataFrame:
     """One row per selected URL, with ``log_date``, ``copies``, ``content`` and ``error``."""
-    listings = selected_listings(manifest, calendar, kinds)
-    wanted = listings.groupBy("url").agg(F.count("*").alias("copies"))
+    fetched = store.fetch(wanted_urls(manifest, calendar, kinds))
     # The filter changes no result. It reaches the scan of a table store, which may hold years of
     # other days, and so keeps those out of the join.
     first, last = calendar.windows[0].first, calendar.windows[-1].last
     in_span = date_stamp().between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
-    return store.fetch(wanted).where(in_span).withColumn("log_date", file_date())
+    return fetched.where(in_span).withColumn("log_date", file_date())
 
 
 def audit_listings(
@@ -85,38 +90,44 @@ def per_listing(archives: DataFrame, listings: DataFrame) -> DataFrame:
     return shares.join(salted.hint("shuffle_hash"), ["url", "share"]).drop("share", "copies")
 
 
-def clustered_by_day(archives: DataFrame) -> DataFrame:
-    """Bring each day's archives together, so that tables written by day get few, large files.
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Deal unpacked blocks out to all cores. Gzip cannot be split, but the parsing can."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartition(cores, "url", "first_line")
+
+
+def clustered_by_day(blocks: DataFrame) -> DataFrame:
+    """Bring each day's unpacked blocks together, so that tables by day get few, large files.
 
-    Adaptive execution splits large days. A much-listed archive becomes several rows whose
-    ``copies`` add up to its own.
+    Adaptive execution splits large days. A long archive is cut into runs of lines, and a block of
+    a much-listed one becomes several rows whose ``copies`` add up to its own.
     """
     shares = f"least(ceil(copies / {COPIES_PER_SHARE}), {MAX_SHARES})"
     return (
-        archives.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
+        blocks.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
         .withColumn("copies", F.expr(f"(copies + share) DIV {shares}"))
-        .hint("rebalance", "log_date", "share")
-        .drop("share")
+        .withColumn("run", F.expr(f"coalesce(first_line DIV {LINES_PER_SHARE}, 0)"))
+        .hint("rebalance", "log_date", "share", "run")
+        .drop("share", "run")
     )
 
 
-def unpack_lines(archives: DataFrame) -> DataFrame:
-    """One row per line, with ``status``, ``line_index`` and ``line``, which may not be UTF-8.
+def unpack_lines(blocks: DataFrame) -> DataFrame:
+    """Unpacked blocks as one row per line, with its ``line_index``. A line may not be UTF-8.
 
     An unreadable archive leaves one row with its status and no line.
     """
-    blocks = unpack_archives(archives)
     carried = [name for name in blocks.columns if name not in ("first_line", "lines")]
     return blocks.selectExpr("*", "posexplode_outer(lines) AS (position, raw)").selectExpr(
         *carried, "first_line + position AS line_index", "string(raw) AS line"
     )
 
 
-def classify_archives(archives: DataFrame, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
-    """Unpack archives and classify their lines, once under each kind that the URL feeds.
+def classify_blocks(blocks: DataFrame, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
+    """Classify the lines of unpacked blocks, once under each kind that the URL feeds.
 
     The row of an unreadable archive has its status as the ``outcome``.
     """
-    by_kind = archives.withColumn("kind", F.explode(kind_names(kinds)))
+    by_kind = blocks.withColumn("kind", F.explode(kind_names(kinds)))
     outcome = F.when(F.col("status") == OK, F.col("outcome")).otherwise(F.col("status"))
     return classify_lines(unpack_lines(by_kind)).withColumn("outcome", outcome)

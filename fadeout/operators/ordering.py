@@ -17,7 +17,8 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
     """
     ordered = checkpoint(rows.orderBy(*order))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=0))
+    partitions = range(max(sizes, default=0) + 1)
+    starts = list(accumulate((sizes.get(partition, 0) for partition in partitions), initial=0))
     start = f"array({', '.join(f'{n}L' for n in starts)})[spark_partition_id()]"
     # The lower 33 bits of this id are the row's number within its partition.
     position = f"{start} + monotonically_increasing_id() % {1 << 33}L"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import strip, to_integer
-from fadeout.schema import DOWN, EVENT_FIELDS, KINDS, PLAY, TEXT_FIELDS, TITLE, LogKind
+from fadeout.schema import DOWN, EVENT_FIELDS, PLAY, TEXT_FIELDS, TITLE, LogKind
 
 BAD_UTF8 = "bad_utf8"
 TOO_FEW_FIELDS = "too_few_fields"

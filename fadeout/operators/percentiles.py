@@ -24,7 +24,7 @@ CELLS_PER_CUT = 1024
 
 
 class _Cell(NamedTuple):
-    """The values of a column from ``low`` to ``high``; they take the ranks ``first`` to ``last``."""
+    """A column's values from ``low`` to ``high``, which take the ranks ``first`` to ``last``."""
 
     column: str
     low: float
@@ -32,6 +32,9 @@ class _Cell(NamedTuple):
     first: int
     last: int
 
+    def nearest_end(self, rank: int) -> tuple[int, float]:
+        return min((rank - self.first, self.low), (self.last - rank, self.high))
+
 
 def find_percentiles(
     table: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
@@ -58,7 +61,7 @@ def find_percentiles(
         undecided = set()
         for cell in cells:
             for rank in [r for r in wanted[cell.column] if cell.first <= r <= cell.last]:
-                distance, nearest = min((rank - cell.first, cell.low), (cell.last - rank, cell.high))
+                distance, nearest = cell.nearest_end(rank)
                 if distance > rank_error * top_rank[cell.column] and cell.low < cell.high:
                     undecided.add(cell)
                 else:

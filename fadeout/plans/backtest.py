@@ -11,7 +11,7 @@ from fadeout.ml.models import MODELS, Learner, apply_model, fit_model
 from fadeout.ml.preparation import TEST, TRAIN, train_rows
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, labelled_snapshots
 from fadeout.operators.profile import population_stability
-from fadeout.storage import checkpoint
+from fadeout.storage import checkpoint, replacing
 
 
 def write_snapshots(
@@ -26,8 +26,8 @@ def write_snapshots(
     The partitions of other anchors stay as they are.
     """
     snapshots, folder = labelled_snapshots(plays, downloads, anchors, rules), f"{output}/snapshots"
-    writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="anchor")
+    writer = replacing(snapshots, folder).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, partitionBy="anchor")
     written = plays.sparkSession.read.schema(snapshots.schema).parquet(folder)
     return written.where(F.col("anchor").isin(*anchors)).select(*snapshots.columns)
 
@@ -41,8 +41,9 @@ def drift_between(
 ) -> DataFrame:
     """The stability of each feature from one snapshot to another. It needs no later labels."""
     snapshots = checkpoint(labelled_snapshots(plays, downloads, [earlier, later], rules))
-    anchor = F.col("anchor")
-    return population_stability(snapshots.where(anchor == earlier), snapshots.where(anchor == later))
+    return population_stability(
+        snapshots.where(F.col("anchor") == earlier), snapshots.where(F.col("anchor") == later)
+    )
 
 
 def validate_out_of_time(

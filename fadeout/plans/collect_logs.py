@@ -9,7 +9,7 @@ from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.plans.reports import logging_reasons
 from fadeout.sources.manifest import selected_listings
 from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK
+from fadeout.sources.tarballs import OK, unpack_archives
 from fadeout.storage import write_table
 
 
@@ -37,10 +37,11 @@ def unpack_logs(
     Unreadable archives and lines that are not UTF-8 are in the same table, with a ``reason``.
     """
     archives = fetch_archives(manifest, store, calendar).drop("error")
+    blocks = unpack_archives(per_listing(archives, selected_listings(manifest, calendar)))
     reason = f"""
         CASE WHEN status != '{OK}' THEN status WHEN NOT is_valid_utf8(line) THEN '{BAD_UTF8}' END
     """
-    lines = unpack_lines(per_listing(archives, selected_listings(manifest, calendar))).selectExpr(
+    lines = unpack_lines(blocks).selectExpr(
         *("line_no", "line_index", "url", "log_date"),
         *("make_valid_utf8(line) AS line", f"{reason} AS reason"),
     )

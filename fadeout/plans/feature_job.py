@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import classify_archives, fetch_archives
+from fadeout.operators.archives import classify_blocks, fetch_archives, spread_blocks, wanted_urls
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, label_tallies, per_window
 from fadeout.operators.outliers import TRIM_SHARE, Thresholds
 from fadeout.operators.parsing import KEPT, both_kinds, classify_lines
@@ -22,8 +22,9 @@ from fadeout.schema import DOWN, FEATURES, KINDS, PLAY, LogKind
 from fadeout.sources.feature_csv import write_feature_csv
 from fadeout.sources.manifest import read_manifest
 from fadeout.sources.stores import open_store
+from fadeout.sources.tarballs import unpack_archives
 from fadeout.sources.text_logs import read_text_logs
-from fadeout.storage import checkpoint
+from fadeout.storage import checkpoint, replacing
 
 
 def run_feature_job(
@@ -47,7 +48,7 @@ def run_feature_job(
 
     found = find_percentiles(table, FEATURES, [*PERCENTILES.values(), TRIM_SHARE], rank_error)
     profile = profile_features(table, {feature: found[feature][:-1] for feature in FEATURES})
-    profile.coalesce(1).write.csv(f"{output}/profile", mode="overwrite", header=True)
+    replacing(profile.coalesce(1), f"{output}/profile").csv(f"{output}/profile", header=True)
 
     limits = {feature: found[feature][-1] for feature in FEATURES}
     trimmed = Thresholds(limits, inclusive_trim).trim(table)
@@ -86,9 +87,12 @@ def _tally_archives(
     kinds: Sequence[LogKind],
     calendar: Calendar,
 ) -> dict[LogKind, DataFrame]:
-    store = open_store(spark, archives)
-    fetched = fetch_archives(read_manifest(spark, manifest), store, calendar, kinds).drop("error")
-    return _tally_lines(classify_archives(fetched, kinds), output, kinds, calendar)
+    listed, store = read_manifest(spark, manifest), open_store(spark, archives)
+    blocks = unpack_archives(fetch_archives(listed, store, calendar, kinds).drop("error"))
+    # The text is only shuffled if one archive would otherwise keep all other cores waiting.
+    if store.is_lopsided(wanted_urls(listed, calendar, kinds)):
+        blocks = spread_blocks(blocks)
+    return _tally_lines(classify_blocks(blocks, kinds), output, kinds, calendar)
 
 
 def _tally_lines(
@@ -115,6 +119,7 @@ def _tally_lines(
     problems = tallies.where("reason IS NOT NULL").selectExpr(
         "kind", "last_day AS log_date", "url", "reason", "events AS n"
     )
-    with logging_reasons(problems, f"{output}/problems", weight="n") as counted:
-        counted.write.parquet(f"{output}/problems", mode="overwrite")
+    report = f"{output}/problems"
+    with logging_reasons(problems, report, weight="n") as counted:
+        replacing(counted, report).parquet(report)
     return {kind: tallies.where(f"reason IS NULL AND kind = '{kind.name}'") for kind in kinds}

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import classify_archives, clustered_by_day, fetch_archives
+from fadeout.operators.archives import classify_blocks, clustered_by_day, fetch_archives
 from fadeout.operators.parsing import KEPT, OUTCOMES
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.plans.reports import logging_reasons
 from fadeout.schema import EVENT_FIELDS, TEXT_FIELDS, LogKind
 from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK
+from fadeout.sources.tarballs import OK, unpack_archives
+from fadeout.storage import replacing
 
 QUARANTINE, SKIPPED = "quarantine", "skipped"
 
@@ -71,7 +72,8 @@ class IngestedLogs:
         )
 
     def _datasets(self, *names: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder).where(F.col("dataset").isin(*names))
+        table = self.spark.read.schema(_SCHEMA).parquet(self.folder)
+        return table.where(F.col("dataset").isin(*names))
 
 
 def into_datasets(classified: DataFrame) -> DataFrame:
@@ -94,8 +96,9 @@ def ingest_logs(
 ) -> IngestedLogs:
     """Load the selected archives into tables partitioned by day. A rerun replaces them whole."""
     logs = IngestedLogs(manifest.sparkSession, output)
-    archives = clustered_by_day(fetch_archives(manifest, store, calendar).drop("error"))
-    with logging_reasons(into_datasets(classify_archives(archives)), logs.folder) as rows:
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(logs.folder, mode="overwrite", partitionBy=["dataset", "log_date"])
+    blocks = unpack_archives(fetch_archives(manifest, store, calendar).drop("error"))
+    datasets = into_datasets(classify_blocks(clustered_by_day(blocks)))
+    with logging_reasons(datasets, logs.folder) as rows:
+        writer = replacing(rows, logs.folder).option("partitionOverwriteMode", "static")
+        writer.parquet(logs.folder, partitionBy=["dataset", "log_date"])
     return logs

@@ -18,7 +18,7 @@ from fadeout.operators.features import DEFAULT_RULES, ChurnRules
 from fadeout.plans.feature_job import run_feature_job
 from fadeout.session import concurrently, small_table
 from fadeout.sources.feature_csv import read_feature_csv
-from fadeout.storage import is_complete, write_table
+from fadeout.storage import is_complete, replacing, write_table
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def measure_models(
         folder = f"{output}/scores/model={name}"
         if not (resume and is_complete(spark, folder)):
             model = fit_model(train_rows(table), models[name], scaler)
-            apply_model(model, table, "uid", "split", "label").write.parquet(folder, "overwrite")
+            replacing(apply_model(model, table, "uid", "split", "label"), folder).parquet(folder)
         return spark.read.schema(_SCORES).parquet(folder).withColumn("model", F.lit(name))
 
     scored = reduce(DataFrame.union, concurrently(spark, scores, models))
@@ -98,7 +98,9 @@ def with_auc_rank(metrics: DataFrame) -> DataFrame:
 def best_settings(table: DataFrame, scaler: Scaler, grids: Mapping[str, Grid]) -> DataFrame:
     """Each search's winning settings, as JSON, and their mean AUC over the train rows' folds."""
     spark, train = table.sparkSession, train_rows(table)
-    results = concurrently(spark, lambda g: cross_validate(train, scaler, g.candidates), grids.values())
+    results = concurrently(
+        spark, lambda grid: cross_validate(train, scaler, grid.candidates), grids.values()
+    )
     winners = []
     for (name, grid), fold_aucs in zip(grids.items(), results):
         if fold_aucs:

@@ -20,7 +20,8 @@ def _daily_quality(kind: str, integers: list[str], out_of_range: str) -> str:
                count(*) FILTER (complete AND NOT {out_of_range}) AS valid,
                count(*) - count(DISTINCT ({numbers}, device, song_name, singer)) AS repeated,
                count(*) FILTER (make_timestamp(epoch_us(loaded_at))::DATE > log_date + 1) AS late
-        FROM (SELECT *, log_date IS NOT NULL AND list_count([{numbers}]) = {len(integers)} AS complete
+        FROM (SELECT *, log_date IS NOT NULL
+                        AND list_count([{numbers}]) = {len(integers)} AS complete
               FROM {kind}_events)
         GROUP BY ALL
     """

@@ -20,7 +20,8 @@ WINDOW_ID = """
 
 MANIFEST_PLAN = f"""
     SELECT line_no, url, contains(url, '_play') AS is_play, contains(url, '_down') AS is_down,
-           try_strptime(regexp_extract(url, '(^|/)([0-9]{{8}})[^/]*$', 2), '%Y%m%d')::DATE AS log_date,
+           try_strptime(regexp_extract(url, '(^|/)([0-9]{{8}})[^/]*$', 2), '%Y%m%d')::DATE
+               AS log_date,
            {WINDOW_ID} AS window_id,
            window_id IS NOT NULL AND (is_play OR is_down) AS selected
     FROM (SELECT line_no, {strip("url")} AS url FROM log_manifest)

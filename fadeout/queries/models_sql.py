@@ -29,7 +29,8 @@ def _naive_bayes_scores(table: str, keys: str) -> str:
     scaled = "if(high > low, least(greatest((value - low) / (high - low), 0), 1), 0)"
     return f"""
         WITH train AS (
-            SELECT * FROM {long_form(f"({capped_and_logged(SPLIT_COHORT)})")} WHERE split = 'train'),
+            SELECT * FROM {long_form(f"({capped_and_logged(SPLIT_COHORT)})")}
+            WHERE split = 'train'),
         ranges AS (SELECT feature, min(value) AS low, max(value) AS high FROM train GROUP BY ALL),
         sums AS (
             SELECT label AS class, feature, low, high, sum({scaled}) AS total, count(*) AS members

@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles longer methods, so beyond this size fused code is the slower choice.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,7 +25,8 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("fadeout").config(map=DEFAULT_SETTINGS | (settings or {}))
+    settings = DEFAULT_SETTINGS | (settings or {})
+    builder = SparkSession.builder.appName("fadeout").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fadeout.operators.parsing import with_verdict
 from fadeout.schema import FEATURES, LABELLED_COLUMNS, WHOLE_FEATURES
-from fadeout.storage import checkpoint
+from fadeout.storage import checkpoint, replacing
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ _RECORD_SCHEMA = ", ".join(["uid bigint", *(f"{f} double" for f in FEATURES), "l
 
 def write_feature_csv(table: DataFrame, folder: str) -> None:
     """Write the labelled table with a header in each file, replacing an earlier export."""
-    table.select(*LABELLED_COLUMNS).write.csv(folder, mode="overwrite", header=True)
+    replacing(table.select(*LABELLED_COLUMNS), folder).csv(folder, header=True)
 
 
 def read_feature_csv(spark: SparkSession, path: str, report: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def read_feature_csv(spark: SparkSession, path: str, report: str | None = None)
     if report:
         counted = Observation()
         skipped = parsed.where("unsound IS NOT NULL").select("unsound.*")
-        skipped.observe(counted, F.count("*").alias("lines")).write.parquet(report, "overwrite")
+        replacing(skipped.observe(counted, F.count("*").alias("lines")), report).parquet(report)
         if counted.get["lines"]:
             log.warning("skipped %d unsound CSV lines, listed in %s", counted.get["lines"], report)
     return parsed.where(F.col("outcome") == SOUND).select(*LABELLED_COLUMNS)

@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeout.session import small_table
-from fadeout.storage import literal_path, matching_paths
+from fadeout.storage import literal_path, matching_paths, replacing
 
 _LOAD_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf".*/(\d+)-(full|changes)-({_LOAD_NAME})")
+_FOLDER_NAME = re.compile(rf".*/(?P<number>\d+)-(?P<form>full|changes)-(?P<name>{_LOAD_NAME})")
 
 
 class _Load(NamedTuple):
@@ -71,10 +71,12 @@ class KeyedTable:
             content, form = content.where("NOT deleted").drop("deleted"), "full"
         elif len(self._live(loads)) >= self.compact_after:
             content, form = self._apply(self.read(), [content]), "full"
-        number = loads[-1].number + 1 if loads else 0
-        content.write.parquet(f"{self.folder}/{number:08d}-{form}-{name}", mode="overwrite")
+        folder = f"{self.folder}/{loads[-1].number + 1 if loads else 0:08d}-{form}-{name}"
+        replacing(content, folder).parquet(folder)
 
-    def add(self, rows: DataFrame, name: str, columns: Sequence[str], among=None) -> None:
+    def add(
+        self, rows: DataFrame, name: str, columns: Sequence[str], among: Column | None = None
+    ) -> None:
         """Upsert ``rows`` after adding the stored values of ``columns`` to theirs.
 
         ``among`` is a condition on the keys that all the rows meet; it narrows what is read.
@@ -99,7 +101,7 @@ class KeyedTable:
         untouched = full.join(changed_keys, self._same_key("changed_"), "left_anti")
         return untouched.union(latest.where("NOT deleted").select(*full.columns))
 
-    def _same_key(self, prefix: str):
+    def _same_key(self, prefix: str) -> Column:
         return F.expr(" AND ".join(f"{key} <=> {prefix}{key}" for key in self.keys))
 
     def _changes(self, load: _Load) -> DataFrame:
@@ -107,8 +109,12 @@ class KeyedTable:
 
     def _loads(self) -> list[_Load]:
         markers = matching_paths(self.spark, f"{literal_path(self.folder)}/*/_SUCCESS")
-        names = (_FOLDER_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(_Load(int(m[1]), m[2] == "full", m[3], literal_path(m[0])) for m in names if m)
+        found = (_FOLDER_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return sorted(
+            _Load(int(m["number"]), m["form"] == "full", m["name"], literal_path(m.string))
+            for m in found
+            if m
+        )
 
     @staticmethod
     def _live(loads: list[_Load]) -> list[_Load]:

@@ -30,7 +30,9 @@ ship_with_tasks(__name__)
 REMOTE = "remote"
 NOT_FOUND = "not found"
 BATCH_BYTES = 32 << 20
-MAX_NAME_BYTES = 255
+NEGLIGIBLE_BYTES = 1 << 20
+SPLITS_IN_TWO_GB = 16
+NAME_BYTES = 255
 
 Fetched = tuple[bytes | None, str | None]
 
@@ -38,6 +40,9 @@ Fetched = tuple[bytes | None, str | None]
 class ArchiveStore(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame: ...
 
+    def is_lopsided(self, wanted: DataFrame) -> bool:
+        """Whether the largest archive seems to be more than a core's share of all of them."""
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -54,6 +59,12 @@ class TableStore:
             "error", F.when(F.isnull("content"), NOT_FOUND)
         )
 
+    def is_lopsided(self, wanted: DataFrame) -> bool:
+        sizes = self.archives.select(F.octet_length("content").alias("size"))
+        # No archive exceeds 2 GB, so a table with that much for each core need not be looked at.
+        splits_per_core = sizes.rdd.getNumPartitions() / _cores(wanted)
+        return splits_per_core < SPLITS_IN_TWO_GB and _is_lopsided(sizes)
+
 
 def mirror_path(url: Column) -> Column:
     """``host/folder/name``: where mirroring tools put the file of a URL."""
@@ -74,6 +85,16 @@ class FolderStore:
         root = qualified(wanted.sparkSession, self.root)
         return _fetch_in_tasks(wanted, self.path_of(F.col("url")), partial(read_files, root))
 
+    def is_lopsided(self, wanted: DataFrame) -> bool:
+        root = qualified(wanted.sparkSession, self.root)
+
+        @F.arrow_udf("long")
+        def size(paths: pa.Array) -> pa.Array:
+            files = _find_files(root, paths.to_pylist())
+            return pa.array([file and file.size for _, file in files], pa.int64())
+
+        return _is_lopsided(_spread(wanted).select(size(self.path_of(F.col("url"))).alias("size")))
+
 
 @dataclass(frozen=True)
 class RemoteStore:
@@ -91,6 +112,9 @@ class RemoteStore:
     def fetch(self, wanted: DataFrame) -> DataFrame:
         return _fetch_in_tasks(wanted, F.col("url"), partial(map, self.download))
 
+    def is_lopsided(self, wanted: DataFrame) -> bool:
+        return wanted.count() < _cores(wanted)
+
     def download(self, url: str) -> Fetched:
         """Fetch one URL, and try again after growing pauses while the failure may be passing."""
         attempt = 1
@@ -118,19 +142,38 @@ def open_store(spark: SparkSession, location: str) -> ArchiveStore:
 
 def read_files(root: str, paths: list[str]) -> Iterator[Fetched]:
     """Read files below ``root``. Storage faults are raised, so that Spark retries the task."""
+    for file_system, file in _find_files(root, paths):
+        if file is None:
+            yield None, NOT_FOUND
+        else:
+            with file_system.open_input_file(file.path) as stream:
+                yield stream.read(), None
+
+
+def _find_files(
+    root: str, paths: list[str]
+) -> Iterator[tuple[pyarrow.fs.FileSystem, pyarrow.fs.FileInfo | None]]:
     file_system, base = pyarrow.fs.FileSystem.from_uri(root)
     for path in paths:
-        file = f"{base}/{path}"
-        if not _can_lie_below(path) or not file_system.get_file_info(file).is_file:
-            yield None, NOT_FOUND
-            continue
-        with file_system.open_input_file(file) as stream:
-            yield stream.read(), None
+        names = path.encode().split(b"/")
+        possible = b".." not in names and "\0" not in path and max(map(len, names)) <= NAME_BYTES
+        file = file_system.get_file_info(f"{base}/{path}") if possible else None
+        yield file_system, file if file and file.is_file else None
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _can_lie_below(path: str) -> bool:
-    names = path.encode().split(b"/")
-    return all(name != b".." and b"\0" not in name and len(name) <= MAX_NAME_BYTES for name in names)
+def _is_lopsided(sizes: DataFrame) -> bool:
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    return bool(largest) and largest > max(total / _cores(sizes), NEGLIGIBLE_BYTES)
+
+
+def _spread(wanted: DataFrame) -> DataFrame:
+    # URLs weigh nothing next to what they fetch, so adaptive execution must not merge the tasks.
+    shuffle_partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.repartition(max(_cores(wanted), shuffle_partitions), F.xxhash64("url"))
 
 
 def _may_pass(failure: Exception) -> bool:
@@ -159,10 +202,5 @@ def _fetch_in_tasks(
                     )
                     contents, errors, size = [], [], 0
 
-    # URLs weigh nothing next to what they fetch, so adaptive execution must not merge the tasks.
-    spark = wanted.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     schema = StructType(list(wanted.schema)).add("content", "binary").add("error", "string")
-    spread = wanted.repartition(tasks, F.xxhash64("url")).withColumn("address", address)
-    return spread.mapInArrow(fetch_batches, schema)
+    return _spread(wanted).withColumn("address", address).mapInArrow(fetch_batches, schema)

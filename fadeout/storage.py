@@ -4,11 +4,13 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -30,9 +32,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer in overwrite mode, provided that ``folder`` holds nothing but Spark's own output.
+
+    A mistyped path then fails, where it would otherwise wipe somebody's files.
+    """
+    file_system, path = _resolve(rows.sparkSession, folder)
+    for entry in file_system.listStatus(path) if file_system.exists(path) else []:
+        if not _SPARK_OUTPUT.fullmatch(entry.getPath().getName()):
+            raise FileExistsError(f"{entry.getPath()} is not Spark output and would be lost")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and read them back."""
-    rows.write.parquet(folder, mode="overwrite")
+    replacing(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -69,7 +83,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def write_note(spark: SparkSession, folder: str, text: str) -> None:
     """Store one line of text, such as fitted parameters in JSON."""
-    spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(folder)
+    replacing(spark.range(1, numPartitions=1).select(F.lit(text)), folder).text(folder)
 
 
 def read_note(spark: SparkSession, folder: str) -> str | None:

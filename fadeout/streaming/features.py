@@ -11,7 +11,9 @@ from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import PLAY
 from fadeout.sources.keyed_table import KeyedTable
 from fadeout.storage import write_table
-from fadeout.streaming.runner import start, start_upserts
+from fadeout.streaming.runner import load_name, start, start_upserts
+
+_ITEM = (*USER_WINDOW, "singer", "song_id")
 
 
 def play_window_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -28,35 +30,36 @@ def start_play_windows(
     """Keep :func:`play_window_table` current, with distinct counts that are exact across batches.
 
     A set of songs per user would make a shared account one huge row of state, and a row of state
-    per song is slow to keep. So each batch is reduced to item tallies and stored in ``output/items``.
-    An item that an earlier batch has stored there adds its plays, but not to the distinct counts.
+    per song is slow to keep. So each batch is reduced to item tallies, kept in ``output/items``.
+    An item that an earlier batch has left there adds its plays, but not to the distinct counts.
     """
-    item = [*USER_WINDOW, "singer", "song_id"]
 
     def store(batch: DataFrame, number: int) -> None:
-        spark, load = batch.sparkSession, f"batch-{number}"
-        table = play_window_table(spark, output)
+        table, load = play_window_table(batch.sparkSession, output), load_name(number)
         if table.has_load(load):
             return
-        tallies = item_tallies(batch, PLAY)
-        if number > 0:
-            earlier = spark.read.schema(f"{tallies.schema.toDDL()}, batch bigint")
-            known = (
-                earlier.parquet(f"{output}/items")
-                .where(f"batch < {number} AND songs + singers > 0")
-                .select(F.struct(*item).alias("known"))
-            )
-            tallies = (
-                tallies.join(known, F.struct(*item) == F.col("known"), "left")
-                .withColumns({c: F.expr(f"if(known IS NULL, {c}, 0)") for c in ("songs", "singers")})
-                .drop("known")
-            )
+        tallies = _discount_known_items(item_tallies(batch, PLAY), f"{output}/items", number)
         added = merge_tallies(write_table(tallies, f"{output}/items/batch={number}"))
         stored = table.read().join(added, list(USER_WINDOW), "left_semi")
         table.upsert(per_window(added.unionByName(_as_tallies(stored)), PLAY), load)
 
-    needed = windowed_events(plays, PLAY, calendar).select(*item, "log_date", "play_time", "song_length")
-    return start(needed.writeStream.foreachBatch(store), output, every)
+    needed = (*_ITEM, "log_date", "play_time", "song_length")
+    writer = windowed_events(plays, PLAY, calendar).select(*needed).writeStream
+    return start(writer.foreachBatch(store), output, every)
+
+
+def _discount_known_items(tallies: DataFrame, folder: str, batch: int) -> DataFrame:
+    if batch == 0:
+        return tallies
+    known = (
+        tallies.sparkSession.read.schema(f"{tallies.schema.toDDL()}, batch bigint")
+        .parquet(folder)
+        .where(f"batch < {batch} AND songs + singers > 0")
+        .selectExpr(*(f"{name} AS known_{name}" for name in _ITEM))
+    )
+    same_item = F.expr(" AND ".join(f"{name} <=> known_{name}" for name in _ITEM))
+    counts = {name: F.expr(f"if(known_uid IS NULL, {name}, 0)") for name in ("songs", "singers")}
+    return tallies.join(known, same_item, "left").withColumns(counts).select(*tallies.columns)
 
 
 def _as_tallies(windows: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fadeout.functions.urls import file_date
-from fadeout.operators.archives import classify_archives
+from fadeout.functions.urls import file_date, kind_names
+from fadeout.operators.archives import classify_blocks, spread_blocks
 from fadeout.operators.parsing import MALFORMED, both_kinds, classify_lines
 from fadeout.plans.ingest import IngestedLogs, into_datasets
 from fadeout.sources.keyed_table import KeyedTable
+from fadeout.sources.tarballs import unpack_archives
+from fadeout.storage import replacing
 from fadeout.streaming.runner import start, start_upserts
 
 
@@ -19,8 +21,10 @@ def start_archive_ingest(
 
     Bad lines and unreadable archives are committed along with them, exactly once.
     """
-    dated = archives.select("url", "content", file_date().alias("log_date"), F.lit(1).alias("copies"))
-    rows = into_datasets(classify_archives(dated.where("log_date IS NOT NULL")))
+    dated = archives.withColumns({"log_date": file_date(), "copies": F.lit(1)})
+    blocks = unpack_archives(dated.where(F.isnotnull("log_date") & (F.size(kind_names()) > 0)))
+    # A batch may well be a single large archive.
+    rows = into_datasets(classify_blocks(spread_blocks(blocks)))
     # A batch mostly holds one day anyway, and folders per day would only make its files smaller.
     writer = rows.writeStream.format("parquet").partitionBy("dataset")
     folder = IngestedLogs(archives.sparkSession, output).folder
@@ -48,7 +52,8 @@ def start_line_quality(
 
     def store(counted: DataFrame, load: str) -> None:
         malformed = counted.where("line IS NOT NULL").withColumnRenamed("outcome", "reason")
-        malformed.write.parquet(f"{output}/quarantine/load={load}", mode="overwrite")
+        quarantine = f"{output}/quarantine/load={load}"
+        replacing(malformed, quarantine).parquet(quarantine)
         table = line_count_table(counted.sparkSession, output)
         totals = counted.groupBy(*table.keys).agg(F.sum("n_lines").alias("n_lines"))
         table.add(totals, load, ["n_lines"])

@@ -13,6 +13,11 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def load_name(batch: int) -> str:
+    """A batch that is replayed after a stop has the same name, so tables can ignore it."""
+    return f"batch-{batch}"
+
+
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
@@ -25,17 +30,14 @@ def start_upserts(
     every: str | None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Hand each batch of changed rows, once condensed, to ``store`` with the name of its load.
-
-    A batch that is replayed after a stop comes under the same name, so tables can ignore it.
-    """
+    """Hand each batch of changed rows, once condensed, to ``store`` with the name of its load."""
 
     def handle(batch: DataFrame, number: int) -> None:
         rows = condense(batch).persist()
         try:
             # State is only saved if the batch is computed, even where ``store`` needs none of it.
             rows.count()
-            store(rows, f"batch-{number}")
+            store(rows, load_name(number))
         finally:
             rows.unpersist()
 

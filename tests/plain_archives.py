@@ -39,7 +39,8 @@ def listings(folder: str) -> list[dict]:
 
 def dated_archives(folder: str) -> list[dict]:
     """Like :func:`listings`, but for every dated archive once, whether it is listed or not."""
-    plan = logs_sql.MANIFEST_PLAN.replace("log_manifest", "(SELECT 0 line_no, url FROM log_archives)")
+    every_url = "(SELECT 0 AS line_no, url FROM log_archives)"
+    plan = logs_sql.MANIFEST_PLAN.replace("log_manifest", every_url)
     return _opened(folder, f"SELECT * FROM ({plan}) WHERE log_date IS NOT NULL")
 
 

@@ -91,15 +91,17 @@ def test_no_content_makes_the_inspection_raise(noise, position):
 def test_a_large_member_is_cut_into_blocks_without_losing_a_line(spark):
     lines = [b"", *(b"%d" % n * (n % 40) for n in range(60_000)), b"x" * (3 << 20), b"", b"end"]
     archives = small_table(spark, [("u", archive_of(b"\n".join(lines)))], SCHEMAS["log_archives"])
-    assert tarballs.unpack_archives(archives).count() > 4
-    unpacked = unpack_lines(archives).select("line_index", "line").collect()
+    blocks = tarballs.unpack_archives(archives)
+    assert blocks.count() > 4
+    unpacked = unpack_lines(blocks).select("line_index", "line").collect()
     assert unpacked == [(index, line.decode()) for index, line in enumerate(lines, 1)]
 
 
 def test_copies_of_a_much_listed_archive_are_shared_out(spark):
     counts = {"once": 1, "twice": 2, "often": 1003, "flood": 5_000_000}
-    rows = [(url, day("04-01"), copies) for url, copies in counts.items()]
-    shares = clustered_by_day(small_table(spark, rows, "url string, log_date date, copies bigint"))
+    rows = [(url, day("04-01"), copies, 1) for url, copies in counts.items()]
+    schema = "url string, log_date date, copies bigint, first_line bigint"
+    shares = clustered_by_day(small_table(spark, rows, schema))
     assert dict(shares.groupBy("url").sum("copies").collect()) == counts
     assert max(row.copies for row in shares.collect()) < 5000
 

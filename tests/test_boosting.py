@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from fadeout.ml import boosting, histograms
@@ -24,7 +25,8 @@ def training(spark, small_data):
 
 @pytest.fixture(scope="module")
 def arrays(training):
-    inputs, labels, hashes = zip(*training.rows.select("inputs", "label", F.xxhash64("uid")).collect())
+    rows = training.rows.select("inputs", "label", F.xxhash64("uid")).collect()
+    inputs, labels, hashes = zip(*rows)
     return np.array(inputs), np.array(labels), np.array(hashes).astype(np.uint64)
 
 
@@ -77,7 +79,8 @@ def test_overlapping_trees_still_take_exact_newton_steps(training, arrays, monke
     bins = np.array([np.searchsorted(e, column) for e, column in zip(model.edges, inputs.T)])
     log_odds = np.full(len(labels), model.intercept)
     for number, tree in enumerate(model.trees):
-        sampled, risk, leaves = sample_of(learner, number, hashes)[0], sigmoid(log_odds), tree.route(bins)
+        sampled, _ = sample_of(learner, number, hashes)
+        risk, leaves = sigmoid(log_odds), tree.route(bins)
         for leaf in np.flatnonzero(tree.is_leaf()):
             rows = sampled & (leaves == leaf)
             step = (labels - risk)[rows].sum() / ((risk * (1 - risk))[rows].sum() + 1)
@@ -93,6 +96,15 @@ def test_the_model_ignores_partitioning_and_the_fits_beside_it(training, monkeyp
     np.testing.assert_equal(shared.trees, alone.trees)
 
 
+def test_losing_the_cached_blocks_changes_nothing(training, monkeypatch):
+    (undisturbed,) = Boosting.fit_all(training, [LEARNER])
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    (uncached,) = Boosting.fit_all(training, [LEARNER])
+    np.testing.assert_equal(uncached.trees, undisturbed.trees)
+
+
 def test_too_few_rows_for_a_split_leave_about_the_churn_rate(spark):
     table = cohort(spark, [1, 0, 0, 0] * 5)
     model = fit_model(table, LEARNER)

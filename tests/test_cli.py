@@ -48,7 +48,8 @@ def test_windows_come_from_the_command_line(spark, logs, run):
 
 def test_stored_tables(spark, odd_data, run):
     output = run(f"merge-load --data {odd_data} --load all")
-    assert_matches_sql(incremental.user_day_table(spark, output).read(), odd_data, features_sql.USER_DAYS)
+    user_days = incremental.user_day_table(spark, output).read()
+    assert_matches_sql(user_days, odd_data, features_sql.USER_DAYS)
     output = run(f"refresh --data {odd_data} --load late --since 2017-05-14T00:00Z")
     refreshed = incremental.feature_store(spark, output).read()
     assert_matches_sql(refreshed, odd_data, features_sql.REFRESHED_TABLE)

@@ -29,7 +29,8 @@ def frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def design(folder: str) -> pd.DataFrame:
-    return frame(folder, f"SELECT *, {preparation_sql.SPLIT} split FROM ({preparation_sql.DESIGN_MATRIX})")
+    split, matrix = preparation_sql.SPLIT, preparation_sql.DESIGN_MATRIX
+    return frame(folder, f"SELECT *, {split} AS split FROM ({matrix})")
 
 
 def snapshot(folder: str, anchor: str) -> pd.DataFrame:
@@ -161,7 +162,8 @@ def test_the_search_equals_one_done_by_hand(spark, odd_data):
     train, test = table.loc[folds.index], table[table.split == "test"]
 
     def auc(fitted_on, tested_on, row):
-        return pairwise_auc(risk(tested_on, descend(fitted_on, row.penalty, row.c)), tested_on.label)
+        optimum = descend(fitted_on, row.penalty, row.c)
+        return pairwise_auc(risk(tested_on, optimum), tested_on.label)
 
     report = models.logistic_grid_search(spark, odd_data).collect()
     best = min(report, key=lambda row: (-row.mean_auc, row.c, row.penalty))

@@ -56,7 +56,9 @@ def outcomes(listed, unpacked) -> Counter:
     return counts
 
 
-def test_feature_job_exports_the_trimmed_table(spark, manifest, mirror, unpacked, outcomes, tmp_path):
+def test_feature_job_exports_the_trimmed_table(
+    spark, manifest, mirror, unpacked, outcomes, tmp_path
+):
     stale = tmp_path / "features" / "part-earlier.csv"
     stale.parent.mkdir()
     stale.write_text(HEADER)
@@ -83,7 +85,9 @@ def test_feature_job_exports_the_trimmed_table(spark, manifest, mirror, unpacked
 )
 def test_window_features_from_archives(spark, odd_data, manifest, unpacked, tmp_path, kind, sql):
     archives = f"{odd_data}/log_archives.parquet"
-    table = feature_job.window_features_from_archives(spark, manifest, archives, str(tmp_path), kind)
+    table = feature_job.window_features_from_archives(
+        spark, manifest, archives, str(tmp_path), kind
+    )
     assert_matches_sql(table, unpacked, sql)
 
 

@@ -11,12 +11,15 @@ from fadeout import storage
 from fadeout.operators import archives, segments
 from fadeout.operators.tallies import item_tallies, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR
+from fadeout.plans.feature_job import window_features_from_archives
 from fadeout.queries import engagement, features, logs, models, preparation
 from fadeout.schema import PLAY
 from fadeout.session import concurrently, small_table
-from fadeout.sources.stores import FolderStore
+from fadeout.sources.stores import FolderStore, open_store
 from fadeout.sources.tables import read_table
+from fadeout.sources.tarballs import unpack_archives
 from tests.helpers import events
+from tests.odd_tables import archive_of
 
 
 def plan_of(result: DataFrame) -> str:
@@ -63,7 +66,8 @@ def test_plans_have_no_python_cross_join_or_gathering_aggregate(spark, tiny_data
 def test_the_labelled_table_scans_each_log_once_and_joins_without_a_shuffle(
     spark, tiny_data, configure
 ):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
     plan = plan_of(features.churn_feature_table(spark, tiny_data))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 4, 1)
     assert "song_name" not in plan and "GreaterThanOrEqual(log_date,2017-03-29)" in plan
@@ -102,6 +106,34 @@ def test_fetches_are_not_merged_into_one_task(spark, small_data, tmp_path):
     assert largest_share(archives.fetch_archives(manifest, FolderStore(str(tmp_path)))) < 0.3
 
 
+@pytest.mark.parametrize("location", ["mirror", "archives.parquet"])
+def test_one_huge_archive_is_parsed_by_all_cores(spark, small_data, tmp_path, location):
+    lines = 300_000
+    text = "".join(f"{n % 9}\tar\t{n}\t0\t{n**3:x}\tA\t1\t2\t0\n" for n in range(lines))
+    url, content = "https://logs.example/20170401_play", archive_of(text.encode())
+    (tmp_path / "urls.txt").write_text(url)
+    (tmp_path / "mirror/logs.example").mkdir(parents=True)
+    (tmp_path / "mirror/logs.example/20170401_play").write_bytes(content)
+    table = small_table(spark, [(url, content)], "url string, content binary")
+    table.write.parquet(f"{tmp_path}/archives.parquet")
+
+    assert open_store(spark, f"{tmp_path}/{location}").is_lopsided(table.select("url"))
+    assert not open_store(spark, f"{small_data}/log_archives.parquet").is_lopsided(table)
+    assert largest_share(archives.spread_blocks(unpack_archives(table))) < 0.5
+    windows = window_features_from_archives(
+        spark, f"{tmp_path}/urls.txt", f"{tmp_path}/{location}", str(tmp_path), PLAY
+    )
+    assert windows.agg(F.sum("play_freq"), F.sum("play_songs")).first() == (lines, lines)
+
+
+def test_a_write_never_replaces_files_that_spark_did_not_make(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            storage.write_table(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def session_on(master: str, named: str | None) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(

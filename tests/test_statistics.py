@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fadeout.ml import metrics
-from fadeout.ml.preparation import Preparation, Scaler, cap_and_log, train_rows, with_folds, with_split
+from fadeout.ml.preparation import (
+    Preparation,
+    Scaler,
+    cap_and_log,
+    train_rows,
+    with_folds,
+    with_split,
+)
 from fadeout.operators.ordering import with_position
 from fadeout.operators.outliers import Thresholds
 from fadeout.operators.percentiles import find_percentiles

@@ -55,7 +55,7 @@ def test_user_days_do_not_depend_on_how_loads_are_cut_or_repeated(spark, odd_dat
 
 
 @pytest.mark.parametrize("max_broadcast_users", [100, 0])
-def test_a_refresh_corrects_exactly_the_users_with_late_events(spark, tmp_path, max_broadcast_users):
+def test_a_refresh_corrects_just_the_users_with_late_events(spark, tmp_path, max_broadcast_users):
     late = LOADED + timedelta(days=3)
     plays, downloads = events(
         spark,
