@@ -76,7 +76,10 @@ class Forest:
         # The lineage of these rows travels with every one of a fit's many stages, so it is cut.
         vectors = array_to_vector("inputs").alias("features")
         rows = checkpoint(training.rows.select(vectors, F.col("label").cast("double")))
-        members = concurrently(rows.sparkSession, lambda block: block.estimator().fit(rows), blocks)
+        # Each running block caches its own samples, so no more run than keep the cores busy.
+        spark = rows.sparkSession
+        at_once = 1 + spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions()
+        members = concurrently(spark, lambda block: block.estimator().fit(rows), blocks, at_once)
         grown = dict(zip(blocks, members))
         return [ForestModel([grown[block] for block in forest.blocks()]) for forest in learners]
 

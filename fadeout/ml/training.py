@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fadeout.storage import checkpoint
 
-# A fit runs thousands of short stages. Below the first size a task costs more to launch than to
+# A fit runs hundreds of short stages. Below the first size a task costs more to launch than to
 # run, and above the second its rows no longer fit comfortably in an executor's cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
@@ -31,11 +31,14 @@ class TrainingSet:
         """The same rows, checkpointed in as many partitions as their number calls for.
 
         They are placed and ordered by uid, so a seeded fit does not depend on the input's order.
+        Only if the copies of one uid would swamp a task are the rows dealt out in turn instead.
         """
         size = self.churned + self.retained
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK), 1)
-        placed = self.rows.repartition(tasks, "uid").sortWithinPartitions("uid", "label", "inputs")
+        swamping = self.rows.groupBy("uid").count().where(F.col("count") > MIN_ROWS_PER_TASK)
+        keys = ["uid"] if tasks == 1 or swamping.isEmpty() else []
+        placed = self.rows.repartition(tasks, *keys).sortWithinPartitions("uid", "label", "inputs")
         return TrainingSet(checkpoint(placed), self.churned, self.retained)
 
     @property

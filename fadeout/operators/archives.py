@@ -36,12 +36,18 @@ def fetch_archives(
     kinds: Sequence[LogKind] = KINDS,
 ) -> DataFrame:
     """One row per selected URL, with ``log_date``, ``copies``, ``content`` and ``error``."""
-    fetched = store.fetch(wanted_urls(manifest, calendar, kinds))
-    # The filter changes no result. It reaches the scan of a table store, which may hold years of
-    # other days, and so keeps those out of the join.
-    first, last = calendar.windows[0].first, calendar.windows[-1].last
-    in_span = date_stamp().between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
-    return fetched.where(in_span).withColumn("log_date", file_date())
+    return _fetch(wanted_urls(manifest, calendar, kinds), store, calendar)
+
+
+def fetch_listings(
+    manifest: DataFrame, store: ArchiveStore, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """One row per selected listing, with its ``line_no``, by a join salted as far as needed."""
+    share = F.pmod(F.xxhash64("line_no"), F.lit(MAX_SHARES))
+    listings = selected_listings(manifest, calendar).withColumn("share", share)
+    wanted = listings.groupBy("url").agg(F.collect_set("share").alias("shares"))
+    archives = _fetch(wanted, store, calendar).withColumn("share", F.explode("shares"))
+    return archives.join(listings.hint("shuffle_hash"), ["url", "share"]).drop("share", "shares")
 
 
 def audit_listings(
@@ -83,13 +89,6 @@ def day_coverage(
     )
 
 
-def per_listing(archives: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per listing, with its ``line_no``, by a join that is salted as far as needed."""
-    salted = listings.withColumn("share", F.pmod(F.xxhash64("line_no"), F.lit(MAX_SHARES)))
-    shares = archives.join(salted.select("url", "share").distinct(), "url")
-    return shares.join(salted.hint("shuffle_hash"), ["url", "share"]).drop("share", "copies")
-
-
 def spread_blocks(blocks: DataFrame) -> DataFrame:
     """Deal unpacked blocks out to all cores. Gzip cannot be split, but the parsing can."""
     cores = blocks.sparkSession.sparkContext.defaultParallelism
@@ -131,3 +130,11 @@ def classify_blocks(blocks: DataFrame, kinds: Sequence[LogKind] = KINDS) -> Data
     by_kind = blocks.withColumn("kind", F.explode(kind_names(kinds)))
     outcome = F.when(F.col("status") == OK, F.col("outcome")).otherwise(F.col("status"))
     return classify_lines(unpack_lines(by_kind)).withColumn("outcome", outcome)
+
+
+def _fetch(wanted: DataFrame, store: ArchiveStore, calendar: Calendar) -> DataFrame:
+    # The filter changes no result. It reaches the scan of a table store, which may hold years of
+    # other days, and so keeps those out of the join.
+    first, last = calendar.windows[0].first, calendar.windows[-1].last
+    in_span = date_stamp().between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
+    return store.fetch(wanted).where(in_span).withColumn("log_date", file_date())

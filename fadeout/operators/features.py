@@ -159,12 +159,13 @@ def _observed(users: DataFrame, kind: LogKind) -> DataFrame:
 def _join_sources(
     players: DataFrame, downloaders: DataFrame, keys: list[str], rules: ChurnRules
 ) -> DataFrame:
-    # Both sides leave their aggregation partitioned by the keys, so the join adds no shuffle.
+    # Both sides leave their aggregation partitioned by the keys, so merging them adds no shuffle.
+    # A broadcast could only do harm: behind a fetch, Spark sizes the users by the list of URLs.
     if rules.label_rule == JOINED_FLAGS:
         downloaders = _observed(downloaders, DOWN)
     return (
         _observed(players, PLAY)
-        .join(downloaders, keys, "left")
+        .join(downloaders.hint("merge"), keys, "left")
         .selectExpr(
             *keys,
             *PLAY.window_features,

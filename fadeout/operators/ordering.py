@@ -13,9 +13,10 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
 
     ``row_number`` without a partition would sort everything in one task. Here the rows are sorted
     by range, and each partition numbers its own rows, starting after those of the earlier ones.
-    The order should end in a column that breaks ties, so that equal rows cannot pile up.
+    Rows that tie keep their order, and however many they are, they do not pile up in one range.
     """
-    ordered = checkpoint(rows.orderBy(*order))
+    numbered = rows.withColumn("arrival", F.monotonically_increasing_id())
+    ordered = checkpoint(numbered.orderBy(*order, "arrival").drop("arrival"))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     partitions = range(max(sizes, default=0) + 1)
     starts = list(accumulate((sizes.get(partition, 0) for partition in partitions), initial=0))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import fetch_archives, per_listing, unpack_lines
+from fadeout.operators.archives import fetch_archives, fetch_listings, unpack_lines
 from fadeout.operators.parsing import BAD_UTF8
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.plans.reports import logging_reasons
-from fadeout.sources.manifest import selected_listings
 from fadeout.sources.stores import ArchiveStore
 from fadeout.sources.tarballs import OK, unpack_archives
 from fadeout.storage import write_table
@@ -36,8 +35,7 @@ def unpack_logs(
 
     Unreadable archives and lines that are not UTF-8 are in the same table, with a ``reason``.
     """
-    archives = fetch_archives(manifest, store, calendar).drop("error")
-    blocks = unpack_archives(per_listing(archives, selected_listings(manifest, calendar)))
+    blocks = unpack_archives(fetch_listings(manifest, store, calendar).drop("error"))
     reason = f"""
         CASE WHEN status != '{OK}' THEN status WHEN NOT is_valid_utf8(line) THEN '{BAD_UTF8}' END
     """

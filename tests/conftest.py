@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from fadeout import build_session
+from fadeout.storage import checkpoint
 from tests.odd_tables import write_odd_tables
 
 
@@ -16,6 +19,7 @@ def spark():
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything which leans on the session's time zone shows.
@@ -47,6 +51,25 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The result of a query on a folder, for modules whose tests take a ``query`` parameter.
+
+    On small tables a query mostly waits, so all selected ones are started at the first request.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    with ThreadPoolExecutor(6) as pool:
+
+        @cache
+        def started(folder: str) -> dict:
+            return {q: pool.submit(lambda q=q: checkpoint(q(spark, folder))) for q in queries}
+
+        yield lambda query, folder: started(folder)[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -62,7 +85,7 @@ def odd_data(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session", params=["small_data", "odd_data"])
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
 def data(request) -> str:
     """A folder of tables: once realistic ones, and once ones that consist of edge cases."""
     return request.getfixturevalue(request.param)

@@ -38,5 +38,5 @@ def empty_data(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_no_rows_in(spark, empty_data, query):
-    assert len(query(spark, empty_data).collect()) == FIXED_ROWS.get(query.__name__, 0)
+def test_no_rows_in(result_of, empty_data, query):
+    assert len(result_of(query, empty_data).collect()) == FIXED_ROWS.get(query.__name__, 0)

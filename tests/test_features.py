@@ -141,9 +141,9 @@ def test_rolling_user_estimates_are_close(spark, data):
     activity = run_sql(data, f"SELECT uid, log_date FROM {features_sql.ACTIVITY}").fetchall()
     estimated = engagement.rolling_active_users_approx(spark, data).collect()
     assert {row.log_date for row in estimated} == {date for _, date in activity}
-    for row in estimated:
-        today = [uid for uid, date in activity if date == row.log_date]
-        trailing = {uid for uid, date in activity if 0 <= (row.log_date - date).days < 12}
-        assert row.n_events == len(today)
-        assert row.users_1d == pytest.approx(len(set(today)), rel=0.03)
-        assert row.users_12d == pytest.approx(len(trailing), rel=0.03)
+    for log_date, n_events, users_1d, users_12d in estimated:
+        today = [uid for uid, date in activity if date == log_date]
+        trailing = {uid for uid, date in activity if 0 <= (log_date - date).days < 12}
+        assert n_events == len(today)
+        assert users_1d == pytest.approx(len(set(today)), rel=0.03)
+        assert users_12d == pytest.approx(len(trailing), rel=0.03)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout import storage
+from fadeout.ml.preparation import with_folds
+from fadeout.ml.training import TrainingSet
 from fadeout.operators import archives, segments
 from fadeout.operators.tallies import item_tallies, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR
@@ -15,7 +17,7 @@ from fadeout.plans.feature_job import window_features_from_archives
 from fadeout.queries import engagement, features, logs, models, preparation
 from fadeout.schema import PLAY
 from fadeout.session import concurrently, small_table
-from fadeout.sources.stores import FolderStore, open_store
+from fadeout.sources.stores import FolderStore, TableStore, open_store
 from fadeout.sources.tables import read_table
 from fadeout.sources.tarballs import unpack_archives
 from tests.helpers import events
@@ -96,9 +98,18 @@ def test_one_huge_account_is_split_when_joined_to_its_label(spark, one_huge_acco
 
 
 def test_the_listings_of_one_url_are_spread_over_the_tasks(spark, many_partitions):
-    listings = spark.range(20_000).selectExpr("id AS line_no", "'same' AS url")
-    archive = small_table(spark, [("same", b"packed")], "url string, content binary")
-    assert largest_share(archives.per_listing(archive, listings)) < 0.2
+    manifest = spark.range(20_000).selectExpr("id AS line_no", "'20170401_play' AS url")
+    store = TableStore(small_table(spark, [("20170401_play", b"x")], "url string, content binary"))
+    listings = archives.fetch_listings(manifest, store)
+    assert listings.count() == 20_000 and largest_share(listings) < 0.2
+
+
+def test_the_copies_of_one_user_are_spread_for_training(spark, many_partitions):
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 4 = 0, id, -1) AS uid", "id % 8 = 0 AS label", "array(1D) AS inputs"
+    )
+    assert largest_share(TrainingSet.of(rows).stored().rows) < 0.3
+    assert largest_share(with_folds(rows)) < 0.3
 
 
 def test_fetches_are_not_merged_into_one_task(spark, small_data, tmp_path):
