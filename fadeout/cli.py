@@ -72,15 +72,17 @@ def features_from_text(spark: SparkSession, args: Arguments) -> None:
 def models(spark: SparkSession, args: Arguments) -> None:
     """Fit and compare models on a CSV export, and search their settings."""
     chosen, grids = {n: MODELS[n] for n in args.models}, {n: GRIDS[n] for n in args.grids}
-    model_job.run_model_job(spark, args.features, args.output, chosen, grids).show()
+    metrics = model_job.run_model_job(spark, args.features, args.output, chosen, grids)
+    metrics.orderBy("split", "model").show()
 
 
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Go from archives to model metrics, resuming an earlier run in the same output folder."""
     chosen = {name: MODELS[name] for name in args.models}
-    model_job.run_both_jobs(
+    metrics = model_job.run_both_jobs(
         spark, args.manifest, args.archives, args.output, _rules(args), chosen
-    ).show()
+    )
+    metrics.orderBy("split", "model").show()
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -99,7 +101,7 @@ def search(spark: SparkSession, args: Arguments) -> None:
     if tuned.model is None:
         raise SystemExit("the export has too few churned or retained users for the folds")
     tuned.model.save(spark, f"{args.output}/model")
-    write_table(tuned.report, f"{args.output}/candidates").show()
+    write_table(tuned.report.coalesce(1), f"{args.output}/candidates").show()
 
 
 def predict(spark: SparkSession, args: Arguments) -> None:

@@ -29,16 +29,18 @@ def write_feature_csv(table: DataFrame, folder: str) -> None:
     replacing(table.select(*LABELLED_COLUMNS), folder).csv(folder, header=True)
 
 
-def read_feature_csv(spark: SparkSession, path: str, report: str | None = None) -> DataFrame:
+def read_feature_csv(
+    spark: SparkSession, path: str, report: str | None = None, indexed: bool | None = None
+) -> DataFrame:
     """The sound rows of a CSV file or folder, parsed once and checkpointed.
 
-    The header tells whether there is an index column. Unsound lines are skipped and, if ``report``
-    names a folder, written there with their file and reason.
+    Unless ``indexed`` says whether there is an index column, the header tells. Unsound lines are
+    skipped and, if ``report`` names a folder, written there with their file and reason.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_name AS file_name", "value AS line"
     )
-    classified = classify_csv_lines(lines, _has_index_column(lines))
+    classified = classify_csv_lines(lines, _has_index(lines) if indexed is None else indexed)
     unsound = f"if(outcome IN ('{SOUND}', '{HEADER_LINE}'), NULL, struct(file_name, line, outcome))"
     parsed = checkpoint(
         classified.selectExpr(*LABELLED_COLUMNS, "outcome", f"{unsound} AS unsound")
@@ -82,10 +84,9 @@ def classify_csv_lines(lines: DataFrame, indexed: bool = True) -> DataFrame:
     )
 
 
-def _has_index_column(lines: DataFrame) -> bool:
-    header = lines.where(F.col("line").rlike(r"\A,?uid,")).first()
-    if header is None:
-        return True
-    if header.line.removeprefix(",").removesuffix("\r") != HEADER:
-        raise ValueError(f"expected the columns {HEADER}, but the header is {header.line}")
-    return header.line.startswith(",")
+def _has_index(lines: DataFrame) -> bool:
+    if header := lines.where(F.col("line").rlike(rf"\A,?{HEADER}\r?\z")).first():
+        return header.line.startswith(",")
+    if other := lines.where(F.col("line").rlike(r"\A,?uid,")).first():
+        raise ValueError(f"expected the columns {HEADER}, but the header is {other.line}")
+    return True

@@ -8,8 +8,8 @@ import http.client
 import socket
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,6 +33,9 @@ BATCH_BYTES = 32 << 20
 NEGLIGIBLE_BYTES = 1 << 20
 SPLITS_IN_TWO_GB = 16
 NAME_BYTES = 255
+MIN_URLS_PER_TASK = 32
+
+_FETCH_FAILURES = (OSError, ValueError, http.client.HTTPException)
 
 Fetched = tuple[bytes | None, str | None]
 
@@ -101,34 +104,49 @@ class RemoteStore:
     """Archives downloaded from their hosts by the executors.
 
     ``timeout`` is the number of seconds for which a host may stay silent. Only URLs with one of
-    the ``schemes`` are opened, so that a manifest cannot point at the executors' own disks.
+    the ``schemes`` are opened, so that a manifest cannot point at the executors' own disks. A
+    task gives up on a host that it could not reach for ``patience`` URLs in a row.
     """
 
     timeout: float = 30.0
     attempts: int = 3
     pause: float = 1.0
+    patience: int = 5
     schemes: tuple[str, ...] = ("http", "https")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        return _fetch_in_tasks(wanted, F.col("url"), partial(map, self.download))
+        return _fetch_in_tasks(wanted, F.col("url"), self.download)
 
     def is_lopsided(self, wanted: DataFrame) -> bool:
         return wanted.count() < _cores(wanted)
 
-    def download(self, url: str) -> Fetched:
+    def download(self, urls: list[str]) -> Iterator[Fetched]:
+        unreached = Counter()
+        for url in urls:
+            scheme, _, rest = url.partition("://")
+            host = rest.partition("/")[0]
+            if scheme.lower() not in self.schemes:
+                yield None, "scheme not allowed"
+            elif unreached[host] >= self.patience:
+                yield None, "gave up on the host"
+            else:
+                try:
+                    yield self._read(url), None
+                    unreached[host] = 0
+                except _FETCH_FAILURES as failure:
+                    unreached[host] = unreached[host] + 1 if _is_unreachable(failure) else 0
+                    yield None, f"{type(failure).__name__}: {failure}"
+
+    def _read(self, url: str, attempt: int = 1) -> bytes:
         """Fetch one URL, and try again after growing pauses while the failure may be passing."""
-        attempt = 1
-        while True:
-            try:
-                if urllib.parse.urlsplit(url).scheme not in self.schemes:
-                    return None, "scheme not allowed"
-                with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                    return response.read(), None
-            except (OSError, ValueError, http.client.HTTPException) as failure:
-                if attempt >= self.attempts or not _may_pass(failure):
-                    return None, f"{type(failure).__name__}: {failure}"
-            time.sleep(self.pause * 2 ** (attempt - 1))
-            attempt += 1
+        try:
+            with urllib.request.urlopen(url, timeout=self.timeout) as response:
+                return response.read()
+        except _FETCH_FAILURES as failure:
+            if attempt >= self.attempts or not _may_pass(failure):
+                raise
+        time.sleep(self.pause * 2 ** (attempt - 1))
+        return self._read(url, attempt + 1)
 
 
 def open_store(spark: SparkSession, location: str) -> ArchiveStore:
@@ -153,7 +171,7 @@ def read_files(root: str, paths: list[str]) -> Iterator[Fetched]:
 def _find_files(
     root: str, paths: list[str]
 ) -> Iterator[tuple[pyarrow.fs.FileSystem, pyarrow.fs.FileInfo | None]]:
-    file_system, base = pyarrow.fs.FileSystem.from_uri(root)
+    file_system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     for path in paths:
         names = path.encode().split(b"/")
         possible = b".." not in names and "\0" not in path and max(map(len, names)) <= NAME_BYTES
@@ -172,15 +190,24 @@ def _is_lopsided(sizes: DataFrame) -> bool:
 
 def _spread(wanted: DataFrame) -> DataFrame:
     # URLs weigh nothing next to what they fetch, so adaptive execution must not merge the tasks.
-    shuffle_partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return wanted.repartition(max(_cores(wanted), shuffle_partitions), F.xxhash64("url"))
+    tasks, most = _cores(wanted), int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if most > tasks:
+        tasks = max(tasks, min(most, wanted.count() // MIN_URLS_PER_TASK))
+    return wanted.repartition(tasks, F.xxhash64("url"))
 
 
 def _may_pass(failure: Exception) -> bool:
     if isinstance(failure, urllib.error.HTTPError):
         return failure.code in (408, 429) or failure.code >= 500
-    cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
-    return isinstance(cause, (socket.timeout, ConnectionError, http.client.IncompleteRead))
+    return isinstance(_cause(failure), (TimeoutError, ConnectionError, http.client.IncompleteRead))
+
+
+def _is_unreachable(failure: Exception) -> bool:
+    return isinstance(_cause(failure), (TimeoutError, ConnectionError, socket.gaierror))
+
+
+def _cause(failure: Exception) -> object:
+    return failure.reason if isinstance(failure, urllib.error.URLError) else failure
 
 
 def _fetch_in_tasks(

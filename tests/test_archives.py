@@ -163,11 +163,25 @@ def test_only_passing_failures_are_tried_again(monkeypatch, answers, content, ca
         return io.BytesIO(answers[len(timeouts) - 1])
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
-    fetched, error = RemoteStore(timeout=7, pause=0).download("https://logs.example/a")
+    ((fetched, error),) = RemoteStore(timeout=7, pause=0).download(["https://logs.example/a"])
     assert (fetched, error is None, timeouts) == (content, content is not None, [7] * calls)
 
 
+def test_a_dead_host_is_given_up_while_the_others_go_on(monkeypatch):
+    asked = Counter()
+
+    def answer(url, timeout):
+        asked[url] += 1
+        raise TimeoutError if "dead" in url else http_error(404)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    dead, alive = "https://dead.example/a", "https://alive.example/a"
+    fetched = list(RemoteStore(attempts=1, patience=2).download([dead, alive] * 6))
+    assert len(fetched) == 12 and all(error for _, error in fetched)
+    assert asked == {dead: 2, alive: 6}
+
+
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "20170401_play", "https://[broken"])
 def test_other_schemes_and_broken_urls_are_not_opened(url):
-    content, error = RemoteStore().download(url)
+    ((content, error),) = RemoteStore().download([url])
     assert content is None and error
