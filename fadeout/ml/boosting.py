@@ -167,7 +167,7 @@ class _Blocks:
             churned, hashes = np.frombuffer(row.labels, bool), np.frombuffer(row.hashes, np.uint64)
             return bins, churned, hashes, [np.full(len(churned), start)] * fits
 
-        rows = training.rows.select("inputs", "label", F.xxhash64("uid").alias("hash"))
+        rows = training.placed().select("inputs", "label", F.xxhash64("uid").alias("hash"))
         schema = "bins binary, labels binary, hashes binary"
         self.versions = [rows.mapInArrow(partial(pack_rows, edges), schema).rdd.map(unpack)]
         self.included = [0] * fits

@@ -70,7 +70,7 @@ def lasso_path(train: DataFrame, scaler: Scaler, strengths: Sequence[float]) ->
     training = training_set(train, scaler)
     rows = []
     if training.smaller_class:
-        models = Logistic.fit_all(training.stored(), [Logistic("l1", c) for c in strengths])
+        models = Logistic.fit_all(training, [Logistic("l1", c) for c in strengths])
         for c, model in zip(strengths, models):
             coefficients = zip(TERMS, [*model.weights, model.intercept])
             rows += [(c, term, weight, model.objective) for term, weight in coefficients]

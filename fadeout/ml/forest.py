@@ -75,7 +75,7 @@ class Forest:
         blocks = list(dict.fromkeys(block for forest in learners for block in forest.blocks()))
         # The lineage of these rows travels with every one of a fit's many stages, so it is cut.
         vectors = array_to_vector("inputs").alias("features")
-        rows = checkpoint(training.rows.select(vectors, F.col("label").cast("double")))
+        rows = checkpoint(training.placed().select(vectors, F.col("label").cast("double")))
         # Each running block caches its own samples, so no more run than keep the cores busy.
         spark = rows.sparkSession
         at_once = 1 + spark.sparkContext.defaultParallelism // rows.rdd.getNumPartitions()

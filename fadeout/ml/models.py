@@ -13,7 +13,7 @@ from fadeout.ml.forest import Forest, ForestModel
 from fadeout.ml.linear import LinearModel, Logistic
 from fadeout.ml.preparation import Scaler, train_rows
 from fadeout.ml.training import TrainingSet
-from fadeout.storage import read_note, write_note
+from fadeout.storage import checkpoint, read_note, write_note
 
 Learner = Logistic | NaiveBayes | Forest | Boosting
 Classifier = LinearModel | ForestModel | BoostedModel
@@ -64,7 +64,7 @@ class ChurnModel:
 
 
 def training_set(train: DataFrame, scaler: Scaler) -> TrainingSet:
-    return TrainingSet.of(scaler.with_inputs(train).select("uid", "label", "inputs"))
+    return TrainingSet.of(checkpoint(scaler.with_inputs(train).select("uid", "label", "inputs")))
 
 
 def fit_model(
@@ -82,7 +82,7 @@ def fit_model(
     training = training_set(train, scaler)
     if not training.smaller_class:
         return None
-    (classifier,) = learner.fit_all(training.stored(), [learner])
+    (classifier,) = learner.fit_all(training, [learner])
     return ChurnModel(scaler, classifier)
 
 

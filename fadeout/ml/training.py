@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.storage import checkpoint
-
 # A fit runs hundreds of short stages. Below the first size a task costs more to launch than to
 # run, and above the second its rows no longer fit comfortably in an executor's cache.
 MIN_ROWS_PER_TASK = 10_000
@@ -16,7 +14,7 @@ MAX_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``inputs`` and a boolean ``label``, and the size of each class."""
+    """Rows with ``uid``, ``inputs`` and a boolean ``label``, and the size of each class."""
 
     rows: DataFrame
     churned: int
@@ -24,11 +22,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
+        """Count the classes of rows that are checkpointed, or else cheap to read again."""
         churned, total = rows.agg(F.count_if("label"), F.count("label")).first()
         return cls(rows, churned, total - churned)
 
-    def stored(self) -> "TrainingSet":
-        """The same rows, checkpointed in as many partitions as their number calls for.
+    def placed(self) -> DataFrame:
+        """The rows, for growing trees, in as many partitions as their number calls for.
 
         They are placed and ordered by uid, so a seeded fit does not depend on the input's order.
         Only if the copies of one uid would swamp a task are the rows dealt out in turn instead.
@@ -38,8 +37,7 @@ class TrainingSet:
         tasks = max(min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK), 1)
         swamping = self.rows.groupBy("uid").count().where(F.col("count") > MIN_ROWS_PER_TASK)
         keys = ["uid"] if tasks == 1 or swamping.isEmpty() else []
-        placed = self.rows.repartition(tasks, *keys).sortWithinPartitions("uid", "label", "inputs")
-        return TrainingSet(checkpoint(placed), self.churned, self.retained)
+        return self.rows.repartition(tasks, *keys).sortWithinPartitions("uid", "label", "inputs")
 
     @property
     def smaller_class(self) -> int:

@@ -11,6 +11,9 @@ from fadeout.sources.stores import ArchiveStore
 from fadeout.sources.tarballs import OK, unpack_archives
 from fadeout.storage import write_table
 
+# Parquet would otherwise buffer a hundred archives before it first looks at their size.
+_LARGE_VALUES = {"parquet.page.size.row.check.min": "1"}
+
 
 def download_archives(
     manifest: DataFrame, store: ArchiveStore, output: str, calendar: Calendar = DEFAULT_CALENDAR
@@ -22,7 +25,7 @@ def download_archives(
     fetched = fetch_archives(manifest, store, calendar).withColumn(
         "archive_bytes", F.octet_length("content").cast("bigint")
     )
-    return write_table(fetched, f"{output}/log_archives.parquet").selectExpr(
+    return write_table(fetched, f"{output}/log_archives.parquet", _LARGE_VALUES).selectExpr(
         *("url", "log_date", "copies AS listings"),
         *("error IS NULL AS fetched", "archive_bytes", "error"),
     )

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Mapping
 from functools import partial, reduce
 from operator import call
@@ -18,7 +19,7 @@ from fadeout.operators.features import DEFAULT_RULES, ChurnRules
 from fadeout.plans.feature_job import run_feature_job
 from fadeout.session import concurrently, small_table
 from fadeout.sources.feature_csv import read_feature_csv
-from fadeout.storage import is_complete, replacing, write_table
+from fadeout.storage import completed_at, replacing, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ def run_model_job(
     output: str,
     models: Mapping[str, Learner] = MODELS,
     grids: Mapping[str, Grid] = GRIDS,
-    resume: bool = False,
+    reuse_after: float = math.inf,
 ) -> DataFrame:
     """Fit and measure ``models`` on the CSV export at ``features``, and search ``grids``.
 
@@ -40,7 +41,7 @@ def run_model_job(
     """
     table = with_split(read_feature_csv(spark, features, f"{output}/unsound_lines"))
     scaler = Scaler.standard(table)
-    steps = [partial(measure_models, table, scaler, models, output, resume)]
+    steps = [partial(measure_models, table, scaler, models, output, reuse_after)]
     if grids:
         steps.append(lambda: write_table(best_settings(table, scaler, grids), f"{output}/searches"))
     metrics, *_ = concurrently(spark, call, steps)
@@ -57,15 +58,16 @@ def run_both_jobs(
 ) -> DataFrame:
     """From log archives to model metrics. Called again on the same ``output``, it resumes.
 
-    The export, each model's scores and the metrics are kept if Spark has marked them as complete,
-    and are made again otherwise. Other inputs or settings therefore need another folder.
+    The export is kept if Spark has marked it as complete, and so are each model's scores and the
+    metrics if they are also newer than it. Other inputs or settings therefore need another folder.
     """
-    exported = is_complete(spark, f"{output}/features")
-    if not exported:
+    features = f"{output}/features"
+    if not completed_at(spark, features):
         run_feature_job(spark, manifest, archives, output, rules)
-    elif is_complete(spark, f"{output}/metrics"):
+    exported_at = completed_at(spark, features)
+    if completed_at(spark, f"{output}/metrics") > exported_at:
         return spark.read.parquet(f"{output}/metrics")
-    return run_model_job(spark, f"{output}/features", output, models, grids={}, resume=exported)
+    return run_model_job(spark, features, output, models, grids={}, reuse_after=exported_at)
 
 
 def measure_models(
@@ -73,14 +75,17 @@ def measure_models(
     scaler: Scaler,
     models: Mapping[str, Learner],
     output: str,
-    resume: bool = False,
+    reuse_after: float = math.inf,
 ) -> DataFrame:
-    """Metrics per model and ``split``. All users' scores are kept in ``output/scores``."""
+    """Metrics per model and ``split``. All users' scores are kept in ``output/scores``.
+
+    A model is not fitted again if its scores were completed later than ``reuse_after``.
+    """
     spark = table.sparkSession
 
     def scores(name: str) -> DataFrame:
         folder = f"{output}/scores/model={name}"
-        if not (resume and is_complete(spark, folder)):
+        if completed_at(spark, folder) <= reuse_after:
             model = fit_model(train_rows(table), models[name], scaler)
             replacing(apply_model(model, table, "uid", "split", "label"), folder).parquet(folder)
         return spark.read.schema(_SCORES).parquet(folder).withColumn("model", F.lit(name))

@@ -39,6 +39,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_after: int = 8
+    nullable_keys: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change what this DataFrame returns."""
@@ -102,7 +103,9 @@ class KeyedTable:
         return untouched.union(latest.where("NOT deleted").select(*full.columns))
 
     def _same_key(self, prefix: str) -> Column:
-        return F.expr(" AND ".join(f"{key} <=> {prefix}{key}" for key in self.keys))
+        # Plain equality lets a join reuse the partitioning that an aggregation by the keys left.
+        tests = (f"{k} {'<=>' if k in self.nullable_keys else '='} {prefix}{k}" for k in self.keys)
+        return F.expr(" AND ".join(tests))
 
     def _changes(self, load: _Load) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(load.folder)

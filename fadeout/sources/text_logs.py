@@ -9,5 +9,14 @@ def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:
     Lines end at line feeds only, since titles may hold carriage returns. A filter on the date
     skips the folders of other days.
     """
-    lines = spark.read.schema("value string, log_date date").text(folder, lineSep="\n")
-    return lines.selectExpr("log_date", "value AS line", "_metadata.file_path AS url")
+    lines = spark.read.text(folder, lineSep="\n")
+    day = "log_date"
+    if day not in lines.columns:
+        if not lines.isEmpty():
+            raise ValueError(f"the logs in {folder} are not in folders named log_date=yyyy-MM-dd")
+        day = "NULL"
+    return lines.selectExpr(
+        f"try_cast(string({day}) AS date) AS log_date",
+        "value AS line",
+        "_metadata.file_path AS url",
+    )

@@ -44,9 +44,9 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, options: dict | None = None) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and read them back."""
-    replacing(rows, folder).parquet(folder)
+    replacing(rows, folder).options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -75,10 +75,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` has run to its end."""
+def completed_at(spark: SparkSession, folder: str) -> int:
+    """When a Spark write to ``folder`` ran to its end, in epoch milliseconds; 0 if none has."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    if not file_system.exists(marker):
+        return 0
+    return file_system.getFileStatus(marker).getModificationTime()
 
 
 def write_note(spark: SparkSession, folder: str, text: str) -> None:
@@ -88,7 +90,7 @@ def write_note(spark: SparkSession, folder: str, text: str) -> None:
 
 def read_note(spark: SparkSession, folder: str) -> str | None:
     """The text stored by :func:`write_note`, or None if that never finished."""
-    return spark.read.text(folder).first().value if is_complete(spark, folder) else None
+    return spark.read.text(folder).first().value if completed_at(spark, folder) else None
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -33,7 +33,8 @@ def start_archive_ingest(
 
 def line_count_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "kind string, log_date date, outcome string, n_lines bigint"
-    return KeyedTable(spark, f"{output}/line_counts", schema, ["kind", "log_date", "outcome"])
+    keys = ["kind", "log_date", "outcome"]
+    return KeyedTable(spark, f"{output}/line_counts", schema, keys, nullable_keys=["log_date"])
 
 
 def start_line_quality(

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+ROWS_PER_FILE = 100_000
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,8 +38,8 @@ def start_upserts(
         rows = condense(batch).persist()
         try:
             # State is only saved if the batch is computed, even where ``store`` needs none of it.
-            rows.count()
-            store(rows, load_name(number))
+            files = 1 + rows.count() // ROWS_PER_FILE
+            store(rows.coalesce(files), load_name(number))
         finally:
             rows.unpersist()
 

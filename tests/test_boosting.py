@@ -20,7 +20,7 @@ LEARNER = Boosting(num_trees=5, max_depth=3, min_leaf_weight=6)
 @pytest.fixture(scope="module")
 def training(spark, small_data):
     table = read_cohort(spark, small_data)
-    return training_set(table, Scaler.standard(table)).stored()
+    return training_set(table, Scaler.standard(table))
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +91,9 @@ def test_overlapping_trees_still_take_exact_newton_steps(training, arrays, monke
 def test_the_model_ignores_partitioning_and_the_fits_beside_it(training, monkeypatch):
     (alone,) = Boosting.fit_all(training, [LEARNER])
     monkeypatch.setattr(histograms, "LEAVES_PER_KEY", 3)
-    scattered = replace(training, rows=training.rows.repartition(5, F.expr("uid % 3")))
-    _, shared = Boosting.fit_all(scattered, [replace(LEARNER, num_trees=2, max_depth=1), LEARNER])
+    monkeypatch.setattr("fadeout.ml.training.MAX_ROWS_PER_TASK", 400)
+    assert training.placed().rdd.getNumPartitions() == 5
+    _, shared = Boosting.fit_all(training, [replace(LEARNER, num_trees=2, max_depth=1), LEARNER])
     np.testing.assert_equal(shared.trees, alone.trees)
 
 

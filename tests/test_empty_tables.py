@@ -5,8 +5,6 @@ import inspect
 import pytest
 
 from fadeout.queries import engagement, features, logs, models, preparation, streams
-from fadeout.session import small_table
-from fadeout.sources.tables import SCHEMAS
 
 QUERIES = [
     function
@@ -29,14 +27,6 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        small_table(spark, [], schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_no_rows_in(result_of, empty_data, query):
     assert len(result_of(query, empty_data).collect()) == FIXED_ROWS.get(query.__name__, 0)

@@ -108,7 +108,7 @@ def test_the_copies_of_one_user_are_spread_for_training(spark, many_partitions):
     rows = spark.range(40_000).selectExpr(
         "if(id % 4 = 0, id, -1) AS uid", "id % 8 = 0 AS label", "array(1D) AS inputs"
     )
-    assert largest_share(TrainingSet.of(rows).stored().rows) < 0.3
+    assert largest_share(TrainingSet.of(rows).placed()) < 0.3
     assert largest_share(with_folds(rows)) < 0.3
 
 

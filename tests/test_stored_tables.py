@@ -16,7 +16,8 @@ SCHEMA = "key string, amount bigint"
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, f"{tmp_path}/a [table]", SCHEMA, ["key"], 3), {}
+    folder, expected = f"{tmp_path}/a [table]", {}
+    table = KeyedTable(spark, folder, SCHEMA, ["key"], compact_after=3, nullable_keys=["key"])
     assert table.read().isEmpty()
     loads = [{"a": 1, None: 2}, {"a": 3, "b": 4}, {"b": None, None: 5}, {"a": None}, {"b": 6}, {}]
     for number, load in enumerate(loads):
