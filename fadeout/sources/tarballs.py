@@ -22,7 +22,9 @@ ship_with_tasks(__name__)
 
 OK, MISSING, DAMAGED, NO_FILE = "ok", "missing", "damaged", "no_file"
 
-END_MARKER_BYTES = 2 * tarfile.BLOCKSIZE
+# A complete tar ends with two of these.
+END_BLOCK = bytes(tarfile.BLOCKSIZE)
+
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 SMALL_ARCHIVE_BYTES = 64 << 10
@@ -69,9 +71,11 @@ def open_log(content: bytes | None) -> LogFile:
             stream = gzip.GzipFile(fileobj=io.BytesIO(content))
         archive = tarfile.TarFile(fileobj=stream)
         members = archive.getmembers()
-        # tarfile stops quietly at a cut header, and by itself never reaches the gzip checksum.
-        if stream.seek(0, io.SEEK_END) < archive.offset + END_MARKER_BYTES:
+        # tarfile stops quietly at a cut or broken header, and never reaches the gzip checksum.
+        stream.seek(archive.offset + len(END_BLOCK))
+        if stream.read(len(END_BLOCK)) != END_BLOCK:
             return LogFile(DAMAGED)
+        stream.seek(0, io.SEEK_END)
     except (tarfile.TarError, OSError, EOFError, zlib.error, ValueError, OverflowError):
         return LogFile(DAMAGED)
     if not members or not members[0].isreg():

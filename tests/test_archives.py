@@ -77,6 +77,7 @@ def test_an_archive_cut_anywhere_is_damaged(monkeypatch, small_archive_bytes):
 
     cut = [whole[:end] for end in range(len(whole))]
     cut += [gzip.compress(tar[:end]) for end in range(0, 3500, 64)]
+    cut += [gzip.compress(tar.replace(b"more.log", b"garbled!"))]
     assert {tarballs.open_log(content).status for content in cut} == {"damaged"}
 
 

@@ -14,6 +14,7 @@ from fadeout.schema import DOWN, PLAY
 from fadeout.sources.feature_csv import HEADER, read_feature_csv
 from fadeout.sources.manifest import read_manifest
 from fadeout.sources.stores import FolderStore
+from fadeout.sources.text_logs import read_text_logs
 from tests import plain_archives
 from tests.helpers import assert_matches_sql, assert_same_rows, day, run_sql
 
@@ -120,6 +121,12 @@ def test_ingest_accounts_for_every_line_also_after_a_rerun(
     assert {(row.url, row.reason) for row in logs.skipped_archives().collect()} == skipped
 
 
+def test_text_logs_without_dated_folders_are_refused(spark, tmp_path):
+    (tmp_path / "day.log").write_text("1\tar\t1\tSong\tA\t0\n")
+    with pytest.raises(ValueError, match="log_date=yyyy-MM-dd"):
+        read_text_logs(spark, str(tmp_path))
+
+
 def test_labelled_table_from_dated_text_folders(spark, odd_data, tmp_path):
     for kind in ("play", "down"):
         for row in pq.read_table(f"{odd_data}/{kind}_lines.parquet").drop_null().to_pylist():

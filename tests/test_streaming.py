@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from fadeout.ml.models import MODELS, fit_model
+from fadeout.ml.models import MODELS, fit_model, fit_on_split
+from fadeout.ml.preparation import with_split
 from fadeout.plans.ingest import IngestedLogs
 from fadeout.queries import features_sql, logs_sql, streams, streams_sql
 from fadeout.schema import DOWN, PLAY
@@ -117,3 +118,10 @@ def test_streamed_scores_equal_batch_scores(spark, odd_data, feed, tmp_path):
         spark.read.parquet(f"{feed(start, 'feature_csv')}/scores"),
         model.score(exported, "file_name", "line_no", "uid"),
     )
+
+
+def test_the_scoring_stream_uses_the_tuned_model_of_the_cohort(spark, small_data):
+    model = fit_on_split(with_split(read_cohort(spark, small_data)), MODELS["logistic_l1"])
+    exported = sound_csv_rows(read_table(spark, small_data, "feature_csv"))
+    expected = model.score(exported, "file_name", "line_no", "uid")
+    assert_same_rows(streams.stream_churn_scoring(spark, small_data), expected)
