@@ -2,15 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeout.llm import pii_candidates, secret_scan
 from fadeout.llm.chosen_path import PathForest
 from fadeout.llm.exact_dedup import find_copies
+from fadeout.llm.html_extraction import extract_main_text
+from fadeout.llm.license_scan import find_licenses
 from fadeout.llm.mixing import Mix, cycling_weights, mix_sources
 from fadeout.llm.near_dedup import find_near_copies
 from fadeout.llm.packing import cut_into_pieces, place_pieces
+from fadeout.llm.pii import fit_pii_detector
+from fadeout.llm.pii_examples import made_up_examples
+from fadeout.llm.spans import span_report
 from fadeout.llm.tables import read_corpus_table
+from fadeout.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 
 NEAR_COPIES = PathForest(threshold=0.85)
 
@@ -27,6 +34,46 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of all labelled documents that are not held out."""
+    return fit_toxicity(docs, labels.where(~held_out()))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document quotes or names, with their places and coverage."""
+    return find_licenses(read_corpus_table(spark, sf_dir))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in each document, counted by rule and listed as ``kind:start:end``."""
+    found = secret_scan.find_secrets(read_corpus_table(spark, sf_dir))
+    return span_report(found, secret_scan.RULES)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document, counted by rule and listed as ``kind:start:end``."""
+    found = fit_pii_detector(made_up_examples(spark)).find(read_corpus_table(spark, sf_dir))
+    return span_report(found, pii_candidates.RULES)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and the decision that follows from it."""
+    docs = read_corpus_table(spark, sf_dir)
+    scores = toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return place_pieces(training_pieces(read_corpus_table(spark, sf_dir)).drop("ids"))

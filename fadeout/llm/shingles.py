@@ -33,11 +33,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has them all as its one shingle, and one without words has none.
     """
     words = blank_separated_words(pc.ascii_lower(texts))
-    spelled = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
     # Zeros after each text fill up a short one's shingle.
     padded = np.zeros(len(words.codes) + width * (len(texts) + 1), np.uint64)
-    padded[np.arange(len(words.codes)) + width * words.rows] = word_hashes[words.codes]
+    padded[np.arange(len(words.codes)) + width * words.rows] = words.hashes()
     hashes = sum(padded[k : k - width] * factor for k, factor in enumerate(_odd_numbers(width)))
 
     n_words = np.bincount(words.rows, minlength=len(texts))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     rows: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each word."""
+        spelled = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self.codes]
+
 
 def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
