@@ -67,15 +67,22 @@ class _Wording(NamedTuple):
         width = math.ceil(len(self.words) * _STRETCH)
         bounds = self._shared_words(text, width)
         starts = np.flatnonzero((bounds >= self.needed) & (self.counts[text] > 0))
+
+        def aligned_from(start: int) -> Pairs:
+            pairs = align(text[start : start + width].tolist(), self.words)
+            has_key_words = {self.words[j] for _, j in pairs}.issuperset(self.key_words)
+            enough = has_key_words and len(pairs) >= self.needed
+            return [(start + i, j) for i, j in pairs] if enough else []
+
         while len(starts):
             rivals, best = starts[: np.searchsorted(starts, starts[0] + self.needed)], []
             for start in rivals[np.argsort(-bounds[rivals], kind="stable")].tolist():
-                if bounds[start] < len(best):
-                    break
-                window = text[start : start + width].tolist()
-                pairs = [(start + i, j) for i, j in align(window, self.words)]
-                if len(pairs) >= self.needed and {self.words[j] for _, j in pairs} >= {*self.key_words}:
-                    best = max(best or pairs, pairs, key=lambda p: (len(p), p[0][0] - p[-1][0]))
+                if bounds[start] > len(best):
+                    best = max(best, aligned_from(start), key=len)
+            # A window that opened early may have cut the match off, or begun it at a stray word.
+            for start, _ in best[: len(best) - self.needed + 1]:
+                if bounds[start] >= len(best):
+                    best = max(aligned_from(start), best, key=len)
             if best:
                 yield best
             starts = starts[np.searchsorted(starts, best[-1][0] if best else rivals[-1], "right") :]

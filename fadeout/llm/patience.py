@@ -18,6 +18,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> Pairs:
     pairs, gaps = [], [(range(len(text)), range(len(template)))]
     while gaps:
         ours, theirs = gaps.pop()
+        if not (ours and theirs):
+            continue
         unique = _unique_positions(template, theirs)
         shared = [(i, unique[w]) for w, i in _unique_positions(text, ours).items() if w in unique]
         anchors = longest_increasing(shared)
@@ -29,8 +31,7 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> Pairs:
         if anchors:
             pairs += anchors
             bounds = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
-            between = ((range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in pairwise(bounds))
-            gaps += filter(all, between)
+            gaps += ((range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in pairwise(bounds))
     return sorted(pairs)
 
 
