@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.ml.bayes import NaiveBayes
-from fadeout.ml.boosting import BoostedModel, Boosting
-from fadeout.ml.forest import Forest, ForestModel
 from fadeout.ml.linear import LinearModel, Logistic
 from fadeout.ml.preparation import Scaler, train_rows
 from fadeout.ml.training import TrainingSet
+from fadeout.ml.trees import Boosting, Forest, TreeModel
 from fadeout.storage import checkpoint, read_note, write_note
 
 Learner = Logistic | NaiveBayes | Forest | Boosting
-Classifier = LinearModel | ForestModel | BoostedModel
+Classifier = LinearModel | TreeModel
 
 DECISION_THRESHOLD = 0.5
 
@@ -26,8 +25,8 @@ MODELS: dict[str, Learner] = {
     "logistic_l1": Logistic(penalty="l1", c=0.01),
     "naive_bayes": NaiveBayes(smoothing=0.5),
     "random_forest": Forest(num_trees=200, max_depth=25, min_leaf=10),
-    "boosted_trees": Boosting(num_trees=80, max_depth=5, min_leaf_weight=1),
-    "boosted_trees_tuned": Boosting(num_trees=200, max_depth=8, min_leaf_weight=6),
+    "boosted_trees": Boosting(num_trees=80, max_depth=5, min_leaf=4),
+    "boosted_trees_tuned": Boosting(num_trees=200, max_depth=8, min_leaf=24),
 }
 
 

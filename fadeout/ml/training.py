@@ -6,10 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A fit runs hundreds of short stages. Below the first size a task costs more to launch than to
-# run, and above the second its rows no longer fit comfortably in an executor's cache.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
+from fadeout.operators.ordering import with_position
 
 
 @dataclass(frozen=True)
@@ -26,18 +23,16 @@ class TrainingSet:
         churned, total = rows.agg(F.count_if("label"), F.count("label")).first()
         return cls(rows, churned, total - churned)
 
-    def placed(self) -> DataFrame:
-        """The rows, for growing trees, in as many partitions as their number calls for.
+    def placed(self, max_rows: int, partitions: int, seed: int) -> DataFrame:
+        """The first ``max_rows`` rows by a seeded hash of the uid, dealt out to ``partitions``.
 
-        They are placed and ordered by uid, so a seeded fit does not depend on the input's order.
-        Only if the copies of one uid would swamp a task are the rows dealt out in turn instead.
+        A row's place follows from its rank alone. So it depends neither on the input's order nor on
+        the number of cores, and the copies of one uid are spread like any other rows.
         """
-        size = self.churned + self.retained
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / MAX_ROWS_PER_TASK), 1)
-        swamping = self.rows.groupBy("uid").count().where(F.col("count") > MIN_ROWS_PER_TASK)
-        keys = ["uid"] if tasks == 1 or swamping.isEmpty() else []
-        return self.rows.repartition(tasks, *keys).sortWithinPartitions("uid", "label", "inputs")
+        draw = F.xxhash64(F.lit("fit"), F.lit(seed), "uid")
+        ranked, _ = with_position(self.rows, draw, "uid", "label", "inputs")
+        dealt = ranked.where(F.col("position") < max_rows).repartition(partitions, "position")
+        return dealt.sortWithinPartitions("position").drop("position")
 
     @property
     def smaller_class(self) -> int:

@@ -1,11 +1,13 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 
 import pytest
 
 from fadeout import build_session
+from fadeout.ml.trees import Boosting, Forest
 from fadeout.session import small_table
 from fadeout.sources.tables import SCHEMAS
 from fadeout.storage import checkpoint
@@ -52,6 +54,18 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Grow a fiftieth of the trees, to half their depth, so that whole searches take seconds."""
+    for family in (Forest, Boosting):
+
+        def smaller(learner, estimator=family.estimator):
+            trees, depth = max(learner.num_trees // 50, 1), learner.max_depth // 2
+            return estimator(replace(learner, num_trees=trees, max_depth=depth))
+
+        monkeypatch.setattr(family, "estimator", smaller)
+
+
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """The result of a query on a folder, for modules whose tests take a ``query`` parameter.
