@@ -1,8 +1,9 @@
 """From a manifest and a store to archives, lines and classified lines.
 
 A URL is fetched once however often it is listed, and carries the number of its listings in
-``copies``. Aggregations use that as a weight. Where each listing needs rows of its own, the copies
-of a much-listed archive are shared out among tasks before they are expanded.
+``copies``. Aggregations use that as a weight. Where each listing needs rows of its own, they are made
+in the task that fetched the archive. Only much-listed archives are shuffled, to share out their
+copies among tasks.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,12 @@ from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import KINDS, LogKind
 from fadeout.session import small_table
 from fadeout.sources.manifest import selected_listings
-from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK, inspect_archives
+from fadeout.sources.stores import TOO_LARGE, UNAVAILABLE, ArchiveStore
+from fadeout.sources.tarballs import OK, inspect_archives, unpack_archives
+from fadeout.storage import checkpoint
 
 MAX_SHARES = 1024
 COPIES_PER_SHARE = 8
-LINES_PER_SHARE = 250_000
 
 
 def wanted_urls(manifest: DataFrame, calendar: Calendar, kinds: Sequence[LogKind]) -> DataFrame:
@@ -42,12 +43,37 @@ def fetch_archives(
 def fetch_listings(
     manifest: DataFrame, store: ArchiveStore, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """One row per selected listing, with its ``line_no``, by a join salted as far as needed."""
+    """One row per selected listing, with its ``line_no``, which travels along with the URL."""
+    listings, much_listed = selected_listings(manifest, calendar), _much_listed(manifest, calendar)
+    ordinary = listings.join(much_listed, "url", "anti").groupBy("url")
+    fetched = _fetch(ordinary.agg(F.collect_list("line_no").alias("line_no")), store, calendar)
+    fetched = fetched.withColumn("line_no", F.explode("line_no"))
+    if much_listed.isEmpty():
+        return fetched
     share = F.pmod(F.xxhash64("line_no"), F.lit(MAX_SHARES))
-    listings = selected_listings(manifest, calendar).withColumn("share", share)
-    wanted = listings.groupBy("url").agg(F.collect_set("share").alias("shares"))
-    archives = _fetch(wanted, store, calendar).withColumn("share", F.explode("shares"))
-    return archives.join(listings.hint("shuffle_hash"), ["url", "share"]).drop("share", "shares")
+    salted = listings.join(much_listed, "url", "semi").withColumn("share", share)
+    wanted = salted.groupBy("url").agg(F.collect_set("share").alias("share"))
+    archives = _fetch(wanted, store, calendar).withColumn("share", F.explode("share"))
+    shared_out = archives.join(salted.hint("shuffle_hash"), ["url", "share"])
+    return fetched.unionByName(shared_out.drop("share"))
+
+
+def fetch_blocks(
+    manifest: DataFrame, store: ArchiveStore, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """The unpacked blocks of the selected archives, ready to be expanded by their ``copies``."""
+    ordinary = wanted_urls(manifest, calendar, KINDS).where(F.col("copies") <= COPIES_PER_SHARE)
+    blocks = unpack_fetched(_fetch(ordinary, store, calendar))
+    if (much_listed := _much_listed(manifest, calendar)).isEmpty():
+        return blocks
+    return blocks.unionByName(in_shares(unpack_fetched(_fetch(much_listed, store, calendar))))
+
+
+def unpack_fetched(archives: DataFrame) -> DataFrame:
+    """:func:`unpack_archives`, where the status also tells unavailable and oversized archives."""
+    cause = F.substring_index("error", ":", 1)
+    status = F.when(cause.isin(UNAVAILABLE, TOO_LARGE), cause).otherwise(F.col("status"))
+    return unpack_archives(archives).withColumn("status", status).drop("error")
 
 
 def audit_listings(
@@ -95,19 +121,15 @@ def spread_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.repartition(cores, "url", "first_line")
 
 
-def clustered_by_day(blocks: DataFrame) -> DataFrame:
-    """Bring each day's unpacked blocks together, so that tables by day get few, large files.
-
-    Adaptive execution splits large days. A long archive is cut into runs of lines, and a block of
-    a much-listed one becomes several rows whose ``copies`` add up to its own.
-    """
+def in_shares(blocks: DataFrame) -> DataFrame:
+    """Turn each block into rows for several tasks, whose ``copies`` add up to its own."""
     shares = f"least(ceil(copies / {COPIES_PER_SHARE}), {MAX_SHARES})"
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
     return (
         blocks.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
         .withColumn("copies", F.expr(f"(copies + share) DIV {shares}"))
-        .withColumn("run", F.expr(f"coalesce(first_line DIV {LINES_PER_SHARE}, 0)"))
-        .hint("rebalance", "log_date", "share", "run")
-        .drop("share", "run")
+        .repartition(cores, "url", "first_line", "share")
+        .drop("share")
     )
 
 
@@ -132,6 +154,11 @@ def classify_blocks(blocks: DataFrame, kinds: Sequence[LogKind] = KINDS) -> Data
     return classify_lines(unpack_lines(by_kind)).withColumn("outcome", outcome)
 
 
+def _much_listed(manifest: DataFrame, calendar: Calendar) -> DataFrame:
+    wanted = wanted_urls(manifest, calendar, KINDS)
+    return checkpoint(wanted.where(F.col("copies") > COPIES_PER_SHARE))
+
+
 def _fetch(wanted: DataFrame, store: ArchiveStore, calendar: Calendar) -> DataFrame:
     # The filter changes no result. It reaches the scan of a table store, which may hold years of
     # other days, and so keeps those out of the join.

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import fetch_archives, fetch_listings, unpack_lines
+from fadeout.operators.archives import fetch_archives, fetch_listings, unpack_fetched, unpack_lines
 from fadeout.operators.parsing import BAD_UTF8
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.plans.reports import logging_reasons
 from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK, unpack_archives
-from fadeout.storage import write_table
+from fadeout.sources.tarballs import OK
+from fadeout.storage import replacing, write_table
 
 # Parquet would otherwise buffer a hundred archives before it first looks at their size.
 _LARGE_VALUES = {"parquet.page.size.row.check.min": "1"}
@@ -20,12 +20,17 @@ def download_archives(
 ) -> DataFrame:
     """Copy the selected archives to ``output/log_archives.parquet``, which can serve as a store.
 
-    Returns one row per URL that says whether it was fetched, and if not, why.
+    The table is partitioned by day. Returns one row per URL that says whether it was fetched, and
+    if not, why.
     """
     fetched = fetch_archives(manifest, store, calendar).withColumn(
         "archive_bytes", F.octet_length("content").cast("bigint")
     )
-    return write_table(fetched, f"{output}/log_archives.parquet", _LARGE_VALUES).selectExpr(
+    folder = f"{output}/log_archives.parquet"
+    writer = replacing(fetched, folder).options(partitionOverwriteMode="static", **_LARGE_VALUES)
+    writer.parquet(folder, partitionBy="log_date")
+    written = manifest.sparkSession.read.schema(fetched.schema).parquet(folder)
+    return written.selectExpr(
         *("url", "log_date", "copies AS listings"),
         *("error IS NULL AS fetched", "archive_bytes", "error"),
     )
@@ -38,7 +43,7 @@ def unpack_logs(
 
     Unreadable archives and lines that are not UTF-8 are in the same table, with a ``reason``.
     """
-    blocks = unpack_archives(fetch_listings(manifest, store, calendar).drop("error"))
+    blocks = unpack_fetched(fetch_listings(manifest, store, calendar))
     reason = f"""
         CASE WHEN status != '{OK}' THEN status WHEN NOT is_valid_utf8(line) THEN '{BAD_UTF8}' END
     """

@@ -1,7 +1,8 @@
 """From raw logs to features, in one pass and with no typed tables in between.
 
 Every job here writes ``output/problems``: per file and reason, the number of lines that were left
-out, or for an unreadable archive the number of its listings.
+out, or for an unreadable archive the number of its listings. Unpacked text is shuffled only with
+``spread``, which lets all cores parse logs that come as a few very large archives.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import classify_blocks, fetch_archives, spread_blocks, wanted_urls
+from fadeout.operators.archives import (
+    classify_blocks,
+    fetch_archives,
+    spread_blocks,
+    unpack_fetched,
+)
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, label_tallies, per_window
 from fadeout.operators.outliers import TRIM_SHARE, Thresholds
 from fadeout.operators.parsing import KEPT, both_kinds, classify_lines
@@ -22,7 +28,6 @@ from fadeout.schema import DOWN, FEATURES, KINDS, PLAY, LogKind
 from fadeout.sources.feature_csv import write_feature_csv
 from fadeout.sources.manifest import read_manifest
 from fadeout.sources.stores import open_store
-from fadeout.sources.tarballs import unpack_archives
 from fadeout.sources.text_logs import read_text_logs
 from fadeout.storage import checkpoint, replacing
 
@@ -35,6 +40,7 @@ def run_feature_job(
     rules: ChurnRules = DEFAULT_RULES,
     inclusive_trim: bool = False,
     rank_error: float = 0.0,
+    spread: bool = False,
 ) -> DataFrame:
     """Build the labelled table from a text manifest of archives, profile it and trim it.
 
@@ -43,7 +49,7 @@ def run_feature_job(
     ``rank_error`` is set. The trimmed table is returned, and written last, as CSV in
     ``output/features``, so a complete export means a complete job.
     """
-    tallies = _tally_archives(spark, manifest, archives, output, KINDS, rules.calendar)
+    tallies = _tally_archives(spark, manifest, archives, output, KINDS, rules.calendar, spread)
     table = checkpoint(label_tallies(tallies[PLAY], tallies[DOWN], rules))
 
     found = find_percentiles(table, FEATURES, [*PERCENTILES.values(), TRIM_SHARE], rank_error)
@@ -63,9 +69,10 @@ def window_features_from_archives(
     output: str,
     kind: LogKind,
     calendar: Calendar = DEFAULT_CALENDAR,
+    spread: bool = False,
 ) -> DataFrame:
     """One kind's measures per user and window. Only archives of that kind are fetched."""
-    tallies = _tally_archives(spark, manifest, archives, output, [kind], calendar)
+    tallies = _tally_archives(spark, manifest, archives, output, [kind], calendar, spread)
     return per_window(tallies[kind], kind)
 
 
@@ -73,8 +80,8 @@ def labelled_table_from_text(
     spark: SparkSession, plays: str, downloads: str, output: str, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
     """The untrimmed labelled table, from two folders of dated text logs."""
-    lines = both_kinds(read_text_logs(spark, plays), read_text_logs(spark, downloads))
-    classified = classify_lines(lines.where(rules.calendar.covers())).withColumn("copies", F.lit(1))
+    logs = (read_text_logs(spark, folder, rules.calendar.covers()) for folder in (plays, downloads))
+    classified = classify_lines(both_kinds(*logs)).withColumn("copies", F.lit(1))
     tallies = _tally_lines(classified, output, KINDS, rules.calendar)
     return label_tallies(tallies[PLAY], tallies[DOWN], rules)
 
@@ -86,11 +93,11 @@ def _tally_archives(
     output: str,
     kinds: Sequence[LogKind],
     calendar: Calendar,
+    spread: bool,
 ) -> dict[LogKind, DataFrame]:
     listed, store = read_manifest(spark, manifest), open_store(spark, archives)
-    blocks = unpack_archives(fetch_archives(listed, store, calendar, kinds).drop("error"))
-    # The text is only shuffled if one archive would otherwise keep all other cores waiting.
-    if store.is_lopsided(wanted_urls(listed, calendar, kinds)):
+    blocks = unpack_fetched(fetch_archives(listed, store, calendar, kinds))
+    if spread:
         blocks = spread_blocks(blocks)
     return _tally_lines(classify_blocks(blocks, kinds), output, kinds, calendar)
 

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators.archives import classify_blocks, clustered_by_day, fetch_archives
+from fadeout.operators.archives import classify_blocks, fetch_blocks, spread_blocks
 from fadeout.operators.parsing import KEPT, OUTCOMES
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.plans.reports import logging_reasons
 from fadeout.schema import EVENT_FIELDS, TEXT_FIELDS, LogKind
 from fadeout.sources.stores import ArchiveStore
-from fadeout.sources.tarballs import OK, unpack_archives
+from fadeout.sources.tarballs import OK
 from fadeout.storage import replacing
 
 QUARANTINE, SKIPPED = "quarantine", "skipped"
@@ -92,12 +92,19 @@ def into_datasets(classified: DataFrame) -> DataFrame:
 
 
 def ingest_logs(
-    manifest: DataFrame, store: ArchiveStore, output: str, calendar: Calendar = DEFAULT_CALENDAR
+    manifest: DataFrame,
+    store: ArchiveStore,
+    output: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    spread: bool = False,
 ) -> IngestedLogs:
-    """Load the selected archives into tables partitioned by day. A rerun replaces them whole."""
+    """Load the selected archives into tables partitioned by day. A rerun replaces them whole.
+
+    The text is shuffled only with ``spread``, which lets all cores parse a few very large archives.
+    """
     logs = IngestedLogs(manifest.sparkSession, output)
-    blocks = unpack_archives(fetch_archives(manifest, store, calendar).drop("error"))
-    datasets = into_datasets(classify_blocks(clustered_by_day(blocks)))
+    blocks = fetch_blocks(manifest, store, calendar)
+    datasets = into_datasets(classify_blocks(spread_blocks(blocks) if spread else blocks))
     with logging_reasons(datasets, logs.folder) as rows:
         writer = replacing(rows, logs.folder).option("partitionOverwriteMode", "static")
         writer.parquet(logs.folder, partitionBy=["dataset", "log_date"])

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fadeout.operators.parsing import MALFORMED, OUT_OF_RANGE
+from fadeout.sources.stores import TOO_LARGE, UNAVAILABLE
 from fadeout.sources.tarballs import DAMAGED, MISSING, NO_FILE
 
 log = logging.getLogger(__name__)
 
-UNREADABLE = (MISSING, DAMAGED, NO_FILE)
+UNREADABLE = (MISSING, UNAVAILABLE, TOO_LARGE, DAMAGED, NO_FILE)
 REASONS = (*UNREADABLE, *MALFORMED, OUT_OF_RANGE)
 
 

@@ -4,16 +4,17 @@ A store's ``fetch`` takes rows with distinct values of ``url`` and adds ``conten
 A URL that cannot be fetched gets a null content and an error text, and never stops the job.
 """
 
+import errno
 import http.client
 import socket
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,53 +22,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fadeout.functions.urls import date_stamp, file_date
 from fadeout.session import ship_with_tasks
 from fadeout.sources.tables import SCHEMAS
-from fadeout.storage import qualified
+from fadeout.storage import checkpoint, qualified
 
 ship_with_tasks(__name__)
 
 REMOTE = "remote"
 NOT_FOUND = "not found"
+# The error of a failure that may pass starts with the first of these.
+UNAVAILABLE, TOO_LARGE = "unavailable", "too_large"
+
 BATCH_BYTES = 32 << 20
-NEGLIGIBLE_BYTES = 1 << 20
-SPLITS_IN_TWO_GB = 16
+# With the rest of its batch, an archive has to fit the 2 GiB of an Arrow column or a Spark row.
+MAX_ARCHIVE_BYTES = 2000 << 20
+MAX_BROADCAST_BYTES = 256 << 20
+BYTES_BESIDE_URL = 128
 NAME_BYTES = 255
 MIN_URLS_PER_TASK = 32
 
 _FETCH_FAILURES = (OSError, ValueError, http.client.HTTPException)
 
-Fetched = tuple[bytes | None, str | None]
+
+class Fetched(NamedTuple):
+    """The outcome for the address at ``position`` in a list."""
+
+    position: int
+    content: bytes | None = None
+    error: str | None = None
 
 
 class ArchiveStore(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame: ...
 
-    def is_lopsided(self, wanted: DataFrame) -> bool:
-        """Whether the largest archive seems to be more than a core's share of all of them."""
-
 
 @dataclass(frozen=True)
 class TableStore:
-    """Archives kept in a table with a unique ``url`` and its ``content``."""
+    """Archives kept in a table with a unique ``url`` and its ``content``.
+
+    If the table is partitioned by ``log_date``, as downloads are, other days are not read.
+    """
 
     archives: DataFrame
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        # An outer join would have to shuffle the contents. An inner join lets Spark broadcast the
-        # URLs whenever they are small enough, and the anti join reads no content at all.
-        found = self.archives.select("url", "content").join(wanted, "url")
-        absent = wanted.join(self.archives.select("url"), "url", "left_anti")
+        wanted, archives = checkpoint(wanted), self.archives
+        size, first, last = wanted.agg(
+            F.sum(F.octet_length("url") + BYTES_BESIDE_URL), F.min(file_date()), F.max(file_date())
+        ).first()
+        if "log_date" in archives.columns:
+            archives = archives.where(F.col("log_date").between(first, last))
+        # An outer join would have to shuffle the contents. An inner join leaves them where they are
+        # unless the URLs are too many to broadcast, and the anti join reads no content at all.
+        urls = F.broadcast(wanted) if (size or 0) <= MAX_BROADCAST_BYTES else wanted
+        found = archives.select("url", "content").join(urls, "url")
+        absent = wanted.join(archives.select("url"), "url", "left_anti")
         return found.unionByName(absent, allowMissingColumns=True).withColumn(
             "error", F.when(F.isnull("content"), NOT_FOUND)
         )
 
-    def is_lopsided(self, wanted: DataFrame) -> bool:
-        sizes = self.archives.select(F.octet_length("content").alias("size"))
-        # No archive exceeds 2 GB, so a table with that much for each core need not be looked at.
-        splits_per_core = sizes.rdd.getNumPartitions() / _cores(wanted)
-        return splits_per_core < SPLITS_IN_TWO_GB and _is_lopsided(sizes)
-
 
 def mirror_path(url: Column) -> Column:
     """``host/folder/name``: where mirroring tools put the file of a URL."""
@@ -83,70 +97,61 @@ class FolderStore:
 
     root: str
     path_of: Callable[[Column], Column] = mirror_path
+    max_bytes: int = MAX_ARCHIVE_BYTES
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        root = qualified(wanted.sparkSession, self.root)
-        return _fetch_in_tasks(wanted, self.path_of(F.col("url")), partial(read_files, root))
-
-    def is_lopsided(self, wanted: DataFrame) -> bool:
-        root = qualified(wanted.sparkSession, self.root)
-
-        @F.arrow_udf("long")
-        def size(paths: pa.Array) -> pa.Array:
-            files = _find_files(root, paths.to_pylist())
-            return pa.array([file and file.size for _, file in files], pa.int64())
-
-        return _is_lopsided(_spread(wanted).select(size(self.path_of(F.col("url"))).alias("size")))
+        read = partial(read_files, qualified(wanted.sparkSession, self.root), self.max_bytes)
+        return _fetch_in_tasks(wanted, self.path_of(F.col("url")), read)
 
 
 @dataclass(frozen=True)
 class RemoteStore:
-    """Archives downloaded from their hosts by the executors.
+    """Archives downloaded from their hosts by the executors. Every URL is asked for.
 
     ``timeout`` is the number of seconds for which a host may stay silent. Only URLs with one of
-    the ``schemes`` are opened, so that a manifest cannot point at the executors' own disks. A
-    task gives up on a host that it could not reach for ``patience`` URLs in a row.
+    the ``schemes`` are opened, so that a manifest cannot point at the executors' own disks.
     """
 
     timeout: float = 30.0
     attempts: int = 3
     pause: float = 1.0
-    patience: int = 5
     schemes: tuple[str, ...] = ("http", "https")
+    max_bytes: int = MAX_ARCHIVE_BYTES
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         return _fetch_in_tasks(wanted, F.col("url"), self.download)
 
-    def is_lopsided(self, wanted: DataFrame) -> bool:
-        return wanted.count() < _cores(wanted)
-
     def download(self, urls: list[str]) -> Iterator[Fetched]:
-        unreached = Counter()
-        for url in urls:
-            scheme, _, rest = url.partition("://")
-            host = rest.partition("/")[0]
-            if scheme.lower() not in self.schemes:
-                yield None, "scheme not allowed"
-            elif unreached[host] >= self.patience:
-                yield None, "gave up on the host"
-            else:
-                try:
-                    yield self._read(url), None
-                    unreached[host] = 0
-                except _FETCH_FAILURES as failure:
-                    unreached[host] = unreached[host] + 1 if _is_unreachable(failure) else 0
-                    yield None, f"{type(failure).__name__}: {failure}"
-
-    def _read(self, url: str, attempt: int = 1) -> bytes:
-        """Fetch one URL, and try again after growing pauses while the failure may be passing."""
+        """Go through all URLs, and after growing pauses through those whose failure may pass."""
+        waiting = list(enumerate(urls))
+        for attempt in range(1, self.attempts + 1):
+            due, waiting = waiting, []
+            for position, url in due:
+                content, error = self._read(url)
+                if error and error.startswith(UNAVAILABLE) and attempt < self.attempts:
+                    waiting.append((position, url))
+                else:
+                    yield Fetched(position, content, error)
+            if waiting:
+                time.sleep(self.pause * 2 ** (attempt - 1))
+
+    def _read(self, url: str) -> tuple[bytes | None, str | None]:
+        if url.partition("://")[0].lower() not in self.schemes:
+            return None, "scheme not allowed"
         try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                return response.read()
+            with urllib.request.urlopen(_quoted(url), timeout=self.timeout) as response:
+                content = bytearray()
+                while len(content) <= self.max_bytes and (more := response.read(1 << 20)):
+                    content += more
+                if len(content) > self.max_bytes:
+                    return None, TOO_LARGE
+                # Reading in parts does not notice a connection that closed early.
+                if getattr(response, "length", None):
+                    raise http.client.IncompleteRead(b"", response.length)
+                return bytes(content), None
         except _FETCH_FAILURES as failure:
-            if attempt >= self.attempts or not _may_pass(failure):
-                raise
-        time.sleep(self.pause * 2 ** (attempt - 1))
-        return self._read(url, attempt + 1)
+            error = f"{type(failure).__name__}: {failure}"
+            return None, f"{UNAVAILABLE}: {error}" if _may_pass(failure) else error
 
 
 def open_store(spark: SparkSession, location: str) -> ArchiveStore:
@@ -158,76 +163,75 @@ def open_store(spark: SparkSession, location: str) -> ArchiveStore:
     return FolderStore(location)
 
 
-def read_files(root: str, paths: list[str]) -> Iterator[Fetched]:
-    """Read files below ``root``. Storage faults are raised, so that Spark retries the task."""
-    for file_system, file in _find_files(root, paths):
-        if file is None:
-            yield None, NOT_FOUND
-        else:
-            with file_system.open_input_file(file.path) as stream:
-                yield stream.read(), None
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which a task can open what Spark calls ``uri``."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _find_files(
-    root: str, paths: list[str]
-) -> Iterator[tuple[pyarrow.fs.FileSystem, pyarrow.fs.FileInfo | None]]:
-    file_system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    for path in paths:
+def read_files(root: str, max_bytes: int, paths: list[str]) -> Iterator[Fetched]:
+    """Read files below ``root``. Storage faults are raised, so that Spark retries the task."""
+    file_system, base = arrow_location(root)
+    for position, path in enumerate(paths):
         names = path.encode().split(b"/")
         possible = b".." not in names and "\0" not in path and max(map(len, names)) <= NAME_BYTES
         file = file_system.get_file_info(f"{base}/{path}") if possible else None
-        yield file_system, file if file and file.is_file else None
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_lopsided(sizes: DataFrame) -> bool:
-    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
-    return bool(largest) and largest > max(total / _cores(sizes), NEGLIGIBLE_BYTES)
+        if not (file and file.is_file):
+            yield Fetched(position, error=NOT_FOUND)
+        elif file.size > max_bytes:
+            yield Fetched(position, error=TOO_LARGE)
+        else:
+            with file_system.open_input_file(file.path) as stream:
+                yield Fetched(position, stream.read())
 
 
-def _spread(wanted: DataFrame) -> DataFrame:
-    # URLs weigh nothing next to what they fetch, so adaptive execution must not merge the tasks.
-    tasks, most = _cores(wanted), int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if most > tasks:
-        tasks = max(tasks, min(most, wanted.count() // MIN_URLS_PER_TASK))
-    return wanted.repartition(tasks, F.xxhash64("url"))
+def _quoted(url: str) -> str:
+    """``url`` with spaces and non-ASCII characters escaped; existing escapes stay as they are."""
+    parts = urllib.parse.urlsplit(url)
+    quote = partial(urllib.parse.quote, safe="%/?:@!$&'()*+,;=[]")
+    return parts._replace(path=quote(parts.path), query=quote(parts.query)).geturl()
 
 
 def _may_pass(failure: Exception) -> bool:
     if isinstance(failure, urllib.error.HTTPError):
         return failure.code in (408, 429) or failure.code >= 500
-    return isinstance(_cause(failure), (TimeoutError, ConnectionError, http.client.IncompleteRead))
-
+    cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
+    if isinstance(cause, socket.gaierror):
+        return cause.errno == socket.EAI_AGAIN
+    no_route = getattr(cause, "errno", None) in (errno.ENETUNREACH, errno.EHOSTUNREACH)
+    return no_route or isinstance(cause, (TimeoutError, ConnectionError, http.client.IncompleteRead))
 
-def _is_unreachable(failure: Exception) -> bool:
-    return isinstance(_cause(failure), (TimeoutError, ConnectionError, socket.gaierror))
 
-
-def _cause(failure: Exception) -> object:
-    return failure.reason if isinstance(failure, urllib.error.URLError) else failure
+def _in_tasks_by_day(wanted: DataFrame) -> DataFrame:
+    """Give each task a few days, or part of one, so that tables by day need no later shuffle."""
+    # URLs weigh nothing next to what they fetch, so adaptive execution must not merge the tasks.
+    spark = wanted.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if (most := int(spark.conf.get("spark.sql.shuffle.partitions"))) > tasks:
+        tasks = max(tasks, min(most, wanted.count() // MIN_URLS_PER_TASK))
+    return wanted.repartitionByRange(tasks, date_stamp(), F.xxhash64("url"))
 
 
 def _fetch_in_tasks(
     wanted: DataFrame, address: Column, read: Callable[[list[str]], Iterator[Fetched]]
 ) -> DataFrame:
+    def with_outcomes(batch: pa.RecordBatch, outcomes: list[Fetched]) -> pa.RecordBatch:
+        positions, contents, errors = zip(*outcomes)
+        return (
+            batch.drop_columns(["address"])
+            .take(list(positions))
+            .append_column("content", pa.array(contents, pa.binary()))
+            .append_column("error", pa.array(errors, pa.string()))
+        )
+
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.drop_columns(["address"])
-            contents, errors, size = [], [], 0
-            for end, (content, error) in enumerate(read(batch["address"].to_pylist()), 1):
-                contents.append(content)
-                errors.append(error)
-                size += len(content or b"")
-                if size >= BATCH_BYTES or end == len(rows):
-                    yield (
-                        rows[end - len(contents) : end]
-                        .append_column("content", pa.array(contents, pa.binary()))
-                        .append_column("error", pa.array(errors, pa.string()))
-                    )
-                    contents, errors, size = [], [], 0
+            pending, size = [], 0
+            for done, fetched in enumerate(read(batch["address"].to_pylist()), 1):
+                pending.append(fetched)
+                size += len(fetched.content or b"")
+                if size >= BATCH_BYTES or done == len(batch):
+                    yield with_outcomes(batch, pending)
+                    pending, size = [], 0
 
     schema = StructType(list(wanted.schema)).add("content", "binary").add("error", "string")
-    return _spread(wanted).withColumn("address", address).mapInArrow(fetch_batches, schema)
+    return _in_tasks_by_day(wanted).withColumn("address", address).mapInArrow(fetch_batches, schema)

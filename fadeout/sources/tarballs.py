@@ -29,6 +29,12 @@ BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 SMALL_ARCHIVE_BYTES = 64 << 10
 
+# Besides its own errors, tarfile lets those through that garbled or cut-off headers cause in it.
+_SIGNS_OF_DAMAGE = (
+    *(tarfile.TarError, OSError, EOFError, zlib.error),
+    *(ValueError, OverflowError, LookupError, RecursionError),
+)
+
 
 class LogFile(NamedTuple):
     """An archive's status and, if that is 'ok', the size and the bytes of its first member."""
@@ -76,7 +82,7 @@ def open_log(content: bytes | None) -> LogFile:
         if stream.read(len(END_BLOCK)) != END_BLOCK:
             return LogFile(DAMAGED)
         stream.seek(0, io.SEEK_END)
-    except (tarfile.TarError, OSError, EOFError, zlib.error, ValueError, OverflowError):
+    except _SIGNS_OF_DAMAGE:
         return LogFile(DAMAGED)
     if not members or not members[0].isreg():
         return LogFile(NO_FILE)

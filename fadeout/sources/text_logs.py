@@ -1,22 +1,47 @@
 """Unpacked logs, kept as plain text in one folder per day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from codecs import BOM_UTF8
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:
+from fadeout.sources.stores import arrow_location
+
+
+def read_text_logs(spark: SparkSession, folder: str, days: Column | str = "true") -> DataFrame:
     """``log_date``, ``line`` and the file's ``url``, from ``folder/log_date=yyyy-MM-dd/*``.
 
-    Lines end at line feeds only, since titles may hold carriage returns. A filter on the date
-    skips the folders of other days.
+    Lines end at line feeds only, since titles may hold carriage returns. A byte order mark is part
+    of its line even at the start of a file, as it is in an archive. ``days`` is a condition on
+    ``log_date`` that skips the folders of other days.
     """
-    lines = spark.read.text(folder, lineSep="\n")
-    day = "log_date"
+    lines, day = spark.read.text(folder, lineSep="\n"), "log_date"
     if day not in lines.columns:
         if not lines.isEmpty():
             raise ValueError(f"the logs in {folder} are not in folders named log_date=yyyy-MM-dd")
         day = "NULL"
-    return lines.selectExpr(
-        f"try_cast(string({day}) AS date) AS log_date",
-        "value AS line",
-        "_metadata.file_path AS url",
-    )
+    origin = (f"try_cast(string({day}) AS date) AS log_date", "_metadata.file_path AS url")
+    files = spark.read.format("binaryFile").load(folder).selectExpr(*origin).where(days)
+    lines = lines.selectExpr(*origin, "value AS line", "_metadata.file_block_start").where(days)
+    return _with_opening_marks(lines, files).select("log_date", "line", "url")
+
+
+def _with_opening_marks(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Put back the byte order marks that Hadoop's line reader drops from the starts of files."""
+
+    @F.arrow_udf("boolean")
+    def opens_with_mark(urls: pa.Array) -> pa.Array:
+        found = []
+        for file_system, path in map(arrow_location, urls.to_pylist()):
+            with file_system.open_input_stream(path) as stream:
+                found.append(stream.read(len(BOM_UTF8)) == BOM_UTF8)
+        return pa.array(found, pa.bool_())
+
+    # These are no more than the paths that Spark holds anyway to plan the scan.
+    marked = [file.url for file in files.where(opens_with_mark("url")).collect()]
+    opening = F.col("url").isin(marked) & (F.col("file_block_start") == 0)
+    numbered = lines.where(opening).withColumn("number", F.monotonically_increasing_id())
+    is_first = F.col("number") == F.min("number").over(Window.partitionBy("url"))
+    restored = F.concat(F.when(is_first, BOM_UTF8.decode()).otherwise(""), "line")
+    return lines.where(~opening).union(numbered.withColumn("line", restored).drop("number"))

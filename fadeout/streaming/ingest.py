@@ -15,16 +15,16 @@ from fadeout.streaming.runner import start, start_upserts
 
 
 def start_archive_ingest(
-    archives: DataFrame, output: str, every: str | None = None
+    archives: DataFrame, output: str, every: str | None = None, spread: bool = False
 ) -> StreamingQuery:
     """Append the events of each dated play or download archive to :class:`IngestedLogs`.
 
-    Bad lines and unreadable archives are committed along with them, exactly once.
+    Bad lines and unreadable archives are committed along with them, exactly once. The text is
+    shuffled only with ``spread``, which lets all cores parse a batch of a few very large archives.
     """
     dated = archives.withColumns({"log_date": file_date(), "copies": F.lit(1)})
     blocks = unpack_archives(dated.where(F.isnotnull("log_date") & (F.size(kind_names()) > 0)))
-    # A batch may well be a single large archive.
-    rows = into_datasets(classify_blocks(spread_blocks(blocks)))
+    rows = into_datasets(classify_blocks(spread_blocks(blocks) if spread else blocks))
     # A batch mostly holds one day anyway, and folders per day would only make its files smaller.
     writer = rows.writeStream.format("parquet").partitionBy("dataset")
     folder = IngestedLogs(archives.sparkSession, output).folder

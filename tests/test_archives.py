@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import socket
+import tarfile
 import urllib.error
 from collections import Counter
 
@@ -9,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fadeout.operators.archives import clustered_by_day, unpack_lines
+from fadeout.operators.archives import in_shares, unpack_lines
 from fadeout.periods import DEFAULT_CALENDAR
 from fadeout.plans.collect_logs import download_archives, unpack_logs
 from fadeout.queries import logs
@@ -81,6 +83,15 @@ def test_an_archive_cut_anywhere_is_damaged(monkeypatch, small_archive_bytes):
     assert {tarballs.open_log(content).status for content in cut} == {"damaged"}
 
 
+def test_a_tar_cut_after_an_extended_sparse_header_is_damaged():
+    member = tarfile.TarInfo("day.log")
+    member.type = tarfile.GNUTYPE_SPARSE
+    header = bytearray(member.tobuf(tarfile.GNU_FORMAT))
+    header[482], header[148:156] = 1, b" " * 8
+    header[148:155] = b"%06o\0" % sum(header)
+    assert tarballs.open_log(gzip.compress(header)).status == "damaged"
+
+
 @given(st.binary(max_size=600), st.integers(0, 2000))
 def test_no_content_makes_the_inspection_raise(noise, position):
     tar = tar_of(("long" * 40, b"line\n" * 50))
@@ -102,7 +113,7 @@ def test_copies_of_a_much_listed_archive_are_shared_out(spark):
     counts = {"once": 1, "twice": 2, "often": 1003, "flood": 5_000_000}
     rows = [(url, day("04-01"), copies, 1) for url, copies in counts.items()]
     schema = "url string, log_date date, copies bigint, first_line bigint"
-    shares = clustered_by_day(small_table(spark, rows, schema))
+    shares = in_shares(small_table(spark, rows, schema))
     assert dict(shares.groupBy("url").sum("copies").collect()) == counts
     assert max(row.copies for row in shares.collect()) < 5000
 
@@ -140,6 +151,27 @@ def test_downloads_skip_failures_and_can_serve_as_a_store(spark, tmp_path):
     lines = unpack_logs(manifest, store, f"{tmp_path}/out")
     assert sorted(row.line for row in lines.collect()) == ["one", "one", "two", "two"]
 
+    # A made-up broken file shows that the folders of days that nobody wants are never opened.
+    (tmp_path / "out/log_archives.parquet/log_date=2017-04-02/part-9.parquet").write_text("broken")
+    store = open_store(spark, f"{tmp_path}/out/log_archives.parquet")
+    assert unpack_logs(manifest.limit(1), store, f"{tmp_path}/out").count() == 2
+
+
+def test_the_remote_query_reports_on_every_selected_url(spark, tiny_data):
+    expected = Counter(row["url"] for row in listings(tiny_data))
+    report = logs.remote_archive_fetch(spark, tiny_data).collect()
+    assert {row.url: row.listings for row in report} == expected and expected
+    assert all(row.fetched or "Error" in row.error for row in report)
+
+
+@pytest.mark.parametrize("remote", [False, True], ids=["folder", "remote"])
+def test_an_oversized_archive_is_reported(spark, tmp_path, remote):
+    (tmp_path / "20170401_play").write_bytes(archive_of(b"line"))
+    store = RemoteStore(schemes=("file",), max_bytes=9) if remote else FolderStore("/", max_bytes=9)
+    manifest = small_table(spark, [(1, f"file://{tmp_path}/20170401_play")], SCHEMAS["log_manifest"])
+    assert unpack_logs(manifest, store, f"{tmp_path}/out").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/lines").first().reason == "too_large"
+
 
 def http_error(code: int) -> urllib.error.HTTPError:
     return urllib.error.HTTPError("https://logs.example/a", code, "refused", {}, None)
@@ -152,6 +184,8 @@ def http_error(code: int) -> urllib.error.HTTPError:
         ([http_error(503), TimeoutError(), b"packed"], b"packed", 3),
         ([urllib.error.URLError(ConnectionResetError())] * 5, None, 3),
         ([http_error(404), b"packed"], None, 1),
+        ([urllib.error.URLError(socket.gaierror(socket.EAI_AGAIN, "")), b"packed"], b"packed", 2),
+        ([urllib.error.URLError(socket.gaierror(socket.EAI_NONAME, "")), b"packed"], None, 1),
     ],
 )
 def test_only_passing_failures_are_tried_again(monkeypatch, answers, content, calls):
@@ -164,25 +198,44 @@ def test_only_passing_failures_are_tried_again(monkeypatch, answers, content, ca
         return io.BytesIO(answers[len(timeouts) - 1])
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
-    ((fetched, error),) = RemoteStore(timeout=7, pause=0).download(["https://logs.example/a"])
+    ((_, fetched, error),) = RemoteStore(timeout=7, pause=0).download(["https://logs.example/a"])
     assert (fetched, error is None, timeouts) == (content, content is not None, [7] * calls)
 
 
-def test_a_dead_host_is_given_up_while_the_others_go_on(monkeypatch):
-    asked = Counter()
+@pytest.mark.parametrize("attempts", [1, 3])
+def test_a_host_that_recovers_is_asked_for_every_url(monkeypatch, attempts):
+    asked = []
 
     def answer(url, timeout):
-        asked[url] += 1
-        raise TimeoutError if "dead" in url else http_error(404)
+        asked.append(url)
+        if len(asked) <= 5:
+            raise TimeoutError
+        return io.BytesIO(url.encode())
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
-    dead, alive = "https://dead.example/a", "https://alive.example/a"
-    fetched = list(RemoteStore(attempts=1, patience=2).download([dead, alive] * 6))
-    assert len(fetched) == 12 and all(error for _, error in fetched)
-    assert asked == {dead: 2, alive: 6}
+    urls = [f"https://logs.example/{number}" for number in range(1000)]
+    fetched = sorted(RemoteStore(attempts=attempts, pause=0).download(urls))
+    failures = 5 if attempts == 1 else 0
+    assert asked[:1000] == urls and all(f.error.startswith("unavailable") for f in fetched[:failures])
+    assert [f.content.decode() for f in fetched[failures:]] == urls[failures:]
+
+
+def test_spaces_and_other_scripts_in_a_url_are_escaped_once(monkeypatch):
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: io.BytesIO(url.encode()))
+    (fetched,) = RemoteStore().download(["https://logs.example:8/a b/é%20c?d=e f&g"])
+    assert fetched.content == b"https://logs.example:8/a%20b/%C3%A9%20c?d=e%20f&g"
+
+
+def test_an_answer_that_ends_before_its_announced_length_is_a_passing_failure(monkeypatch):
+    class CutShort(io.BytesIO):
+        length = 5
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: CutShort(b"part"))
+    (fetched,) = RemoteStore(pause=0).download(["https://logs.example/a"])
+    assert fetched.content is None and fetched.error.startswith("unavailable: IncompleteRead")
 
 
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "20170401_play", "https://[broken"])
 def test_other_schemes_and_broken_urls_are_not_opened(url):
-    ((content, error),) = RemoteStore().download([url])
+    ((_, content, error),) = RemoteStore().download([url])
     assert content is None and error

@@ -11,12 +11,15 @@ from fadeout.plans import feature_job
 from fadeout.plans.ingest import ingest_logs
 from fadeout.queries import features_sql, logs_sql, preparation_sql, streams_sql
 from fadeout.schema import DOWN, PLAY
+from fadeout.session import small_table
 from fadeout.sources.feature_csv import HEADER, read_feature_csv
 from fadeout.sources.manifest import read_manifest
-from fadeout.sources.stores import FolderStore
+from fadeout.sources.stores import FolderStore, TableStore
+from fadeout.sources.tables import SCHEMAS
 from fadeout.sources.text_logs import read_text_logs
 from tests import plain_archives
 from tests.helpers import assert_matches_sql, assert_same_rows, day, run_sql
+from tests.odd_tables import BOM, archive_of
 
 
 @pytest.fixture(scope="module")
@@ -127,6 +130,26 @@ def test_text_logs_without_dated_folders_are_refused(spark, tmp_path):
         read_text_logs(spark, str(tmp_path))
 
 
+def test_a_byte_order_mark_stays_in_its_line_at_the_start_of_a_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 64})
+    files = {"marked 1.log": [f"{BOM}same", *["same"] * 40, f"{BOM}later"], "plain.log": ["same"]}
+    folder = tmp_path / "log_date=2017-04-01"
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines))
+    read = Counter(row.line for row in read_text_logs(spark, str(tmp_path)).collect())
+    assert read == {f"{BOM}same": 1, "same": 41, f"{BOM}later": 1}
+
+
+def test_a_much_listed_archive_is_ingested_once_per_listing(spark, tmp_path):
+    listed = {"20170401_down": 50, "20170402_down": 2}
+    archives = [(url, archive_of(b"1\tar\t1\tSong\tA\t0\n")) for url in listed]
+    store = TableStore(small_table(spark, archives, SCHEMAS["log_archives"]))
+    manifest = small_table(spark, enumerate(Counter(listed).elements()), SCHEMAS["log_manifest"])
+    counts = ingest_logs(manifest, store, str(tmp_path)).line_counts().select("log_date", "kept")
+    assert_same_rows(counts, [(day("04-01"), 50), (day("04-02"), 2)])
+
+
 def test_labelled_table_from_dated_text_folders(spark, odd_data, tmp_path):
     for kind in ("play", "down"):
         for row in pq.read_table(f"{odd_data}/{kind}_lines.parquet").drop_null().to_pylist():
