@@ -19,7 +19,9 @@ from fadeout.operators.features import DEFAULT_RULES, ChurnRules
 from fadeout.plans.feature_job import run_feature_job
 from fadeout.session import concurrently, small_table
 from fadeout.sources.feature_csv import read_feature_csv
-from fadeout.storage import completed_at, replacing, write_table
+from fadeout.sources.manifest import read_manifest
+from fadeout.sources.stores import UNAVAILABLE
+from fadeout.storage import completed_at, read_note, replacing, write_note, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +60,13 @@ def run_both_jobs(
 ) -> DataFrame:
     """From log archives to model metrics. Called again on the same ``output``, it resumes.
 
-    The export is kept if Spark has marked it as complete, and so are each model's scores and the
-    metrics if they are also newer than it. Other inputs or settings therefore need another folder.
+    The export is kept if Spark has marked it as complete, unless archives were unavailable for it:
+    those are worth another try. Each model's scores, and the metrics, are kept if they are complete
+    and newer than the export. A folder that was begun with other inputs or settings is refused.
     """
     features = f"{output}/features"
-    if not completed_at(spark, features):
+    _claim(spark, output, _settings(read_manifest(spark, manifest), archives, rules, models))
+    if not completed_at(spark, features) or _lacks_archives(spark, output):
         run_feature_job(spark, manifest, archives, output, rules)
     exported_at = completed_at(spark, features)
     if completed_at(spark, f"{output}/metrics") > exported_at:
@@ -113,3 +117,34 @@ def best_settings(table: DataFrame, scaler: Scaler, grids: Mapping[str, Grid]) -
             winners.append((name, json.dumps(grid.settings(best)), fmean(fold_aucs[best])))
             log.info("%s search: %s wins with a mean AUC of %.4f", *winners[-1])
     return small_table(spark, winners, "search string, settings string, mean_auc double")
+
+
+def _settings(
+    manifest: DataFrame, archives: str, rules: ChurnRules, models: Mapping[str, Learner]
+) -> dict[str, str]:
+    checksum = manifest.agg(F.count("*"), F.sum(F.xxhash64("url").cast("decimal(38, 0)"))).first()
+    return {
+        "manifest": ":".join(map(str, checksum)),
+        "archives": archives,
+        "rules": repr(rules),
+        "models": repr(sorted(models.items())),
+    }
+
+
+def _claim(spark: SparkSession, output: str, settings: dict[str, str]) -> None:
+    """Note the settings of a new run, or insist that they are those of the run to be resumed."""
+    note = read_note(spark, f"{output}/settings")
+    if note is None and completed_at(spark, f"{output}/features"):
+        raise ValueError(f"{output} holds an export made with unknown settings; use another folder")
+    if note is None:
+        write_note(spark, f"{output}/settings", json.dumps(settings))
+    elif changed := [name for name, value in json.loads(note).items() if settings[name] != value]:
+        raise ValueError(f"{output} was begun with other {', '.join(changed)}; use another folder")
+
+
+def _lacks_archives(spark: SparkSession, output: str) -> bool:
+    """Whether archives were unavailable for the export, or a later try at it did not finish."""
+    problems = f"{output}/problems"
+    if not 0 < completed_at(spark, problems) <= completed_at(spark, f"{output}/features"):
+        return True
+    return not spark.read.parquet(problems).where(F.col("reason") == UNAVAILABLE).isEmpty()
