@@ -6,11 +6,12 @@ index and write counts like ``12.0``. Both are read.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.operators.parsing import with_verdict
 from fadeout.schema import FEATURES, LABELLED_COLUMNS, WHOLE_FEATURES
+from fadeout.session import small_table
 from fadeout.storage import checkpoint, replacing
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,19 @@ SOUND, HEADER_LINE, WRONG_FIELD_COUNT, BAD_VALUE = "sound", "header", "field_cou
 # Spark's CSV reader and its casts would also take 'NaN', '1d' and hexadecimal numbers.
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 _RECORD = rf"[+-]?[0-9]++(?:,{_DECIMAL}){{{len(FEATURES)}}},(?i:true|false)"
-_RECORD_SCHEMA = ", ".join(["uid bigint", *(f"{f} double" for f in FEATURES), "label boolean"])
+_FIELDS = (f"{name} {'string' if name in WHOLE_FEATURES else 'double'}" for name in FEATURES)
+_RECORD_SCHEMA = ", ".join(["uid bigint", *_FIELDS, "label boolean"])
+
+# The whole number that a decimal ``text`` stands for, or null. A double would lose digits. In the
+# rare forms with an exponent, a number is whole if rounding keeps its significant digits.
+_EXACT_COUNT = r"""
+    CASE WHEN text RLIKE r'^[^.eE]++(\.0*+)?$' THEN try_cast(substring_index(text, '.', 1) AS bigint)
+         WHEN text RLIKE '^[-+.0]++([eE]|$)' THEN 0
+         WHEN double(text) NOT BETWEEN 1 AND 1e19 THEN NULL
+         WHEN btrim(regexp_replace(text, '[eE].*|[+.]', ''), '0')
+              = btrim(string(try_cast(text AS decimal(20, 0))), '0')
+         THEN try_cast(try_cast(text AS decimal(20, 0)) AS bigint) END
+"""
 
 
 def write_feature_csv(table: DataFrame, folder: str) -> None:
@@ -34,13 +47,14 @@ def read_feature_csv(
 ) -> DataFrame:
     """The sound rows of a CSV file or folder, parsed once and checkpointed.
 
-    Unless ``indexed`` says whether there is an index column, the header tells. Unsound lines are
-    skipped and, if ``report`` names a folder, written there with their file and reason.
+    Unless ``indexed`` says whether there is an index column, each file's header tells. Unsound
+    lines are skipped and, if ``report`` names a folder, written there with their file and reason.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name AS file_name", "value AS line"
+        "_metadata.file_name AS file_name", "_metadata.file_path AS file_path", "value AS line"
     )
-    classified = classify_csv_lines(lines, _has_index(lines) if indexed is None else indexed)
+    lines = _with_layout(lines) if indexed is None else lines.withColumn("indexed", F.lit(indexed))
+    classified = classify_csv_lines(lines, F.col("indexed"))
     unsound = f"if(outcome IN ('{SOUND}', '{HEADER_LINE}'), NULL, struct(file_name, line, outcome))"
     parsed = checkpoint(
         classified.selectExpr(*LABELLED_COLUMNS, "outcome", f"{unsound} AS unsound")
@@ -59,34 +73,43 @@ def sound_csv_rows(lines: DataFrame, indexed: bool = True) -> DataFrame:
     return classify_csv_lines(lines, indexed).where(F.col("outcome") == SOUND).drop("outcome")
 
 
-def classify_csv_lines(lines: DataFrame, indexed: bool = True) -> DataFrame:
+def classify_csv_lines(lines: DataFrame, indexed: Column | bool = True) -> DataFrame:
     """Add an ``outcome`` to each ``line``, and the 25 typed columns, which sound lines fill.
 
     A sound line has a 64-bit uid, finite and non-negative features that are whole where they are
     counts, and a label. This also works on a stream.
     """
-    index = "[^,]*+," if indexed else ""
-    record = rf"nullif(regexp_extract(line, r'\A{index}({_RECORD})\r?\z', 1), '')"
-    typed = lines.selectExpr("*", f"from_csv({record}, '{_RECORD_SCHEMA}') AS record")
-
-    numbers, counts = ", ".join(FEATURES), ", ".join(WHOLE_FEATURES)
-    fractions = ", ".join(f"abs({count} - rint({count}))" for count in WHOLE_FEATURES)
+    fields = F.when(F.lit(indexed), F.expr("substring(line, instr(line, ',') + 1)"))
+    record = rf"nullif(regexp_extract(fields, r'\A({_RECORD})\r?\z', 1), '')"
+    counts = f"transform(array({', '.join(WHOLE_FEATURES)}), text -> {_EXACT_COUNT})"
+    typed = (
+        lines.withColumn("fields", fields.otherwise(F.col("line")))
+        .selectExpr("*", f"from_csv({record}, '{_RECORD_SCHEMA}') AS record")
+        .select(*lines.columns, "fields", "record.*")
+        .selectExpr("*", f"{counts} AS counts")
+    )
+    doubles = ", ".join(name for name in FEATURES if name not in WHOLE_FEATURES)
     outcome = rf"""
-        CASE WHEN uid IS NOT NULL AND least({numbers}) >= 0 AND greatest({numbers}) < double('inf')
-                  AND greatest({counts}) < {2.0**63}D AND greatest({fractions}) = 0 THEN '{SOUND}'
-             WHEN line RLIKE r'\A{index}{HEADER}\r?\z' THEN '{HEADER_LINE}'
-             WHEN size(split(line, ',')) = {len(LABELLED_COLUMNS) + indexed} THEN '{BAD_VALUE}'
+        CASE WHEN uid IS NOT NULL AND least({doubles}) >= 0 AND greatest({doubles}) < double('inf')
+                  AND forall(counts, n -> n >= 0) THEN '{SOUND}'
+             WHEN fields RLIKE r'\A{HEADER}\r?\z' THEN '{HEADER_LINE}'
+             WHEN size(split(fields, ',')) = {len(LABELLED_COLUMNS)} THEN '{BAD_VALUE}'
              ELSE '{WRONG_FIELD_COUNT}' END
     """
-    judged = with_verdict(typed.select(*lines.columns, "record.*"), "outcome", outcome)
-    return judged.selectExpr(
-        *(f"try_cast({c} AS bigint) AS {c}" if c in WHOLE_FEATURES else c for c in judged.columns)
-    )
-
-
-def _has_index(lines: DataFrame) -> bool:
-    if header := lines.where(F.col("line").rlike(rf"\A,?{HEADER}\r?\z")).first():
-        return header.line.startswith(",")
-    if other := lines.where(F.col("line").rlike(r"\A,?uid,")).first():
-        raise ValueError(f"expected the columns {HEADER}, but the header is {other.line}")
-    return True
+    exact = {name: F.col("counts")[index] for index, name in enumerate(WHOLE_FEATURES)}
+    return with_verdict(typed, "outcome", outcome).withColumns(exact).drop("fields", "counts")
+
+
+def _with_layout(lines: DataFrame) -> DataFrame:
+    """Add ``indexed``. Files without a header have an index, unless no file with a header has."""
+    headers = lines.where(F.col("line").rlike(r"\A,?uid,")).groupBy("file_path")
+    # One row per file is no more than Spark holds anyway to plan the scan.
+    layouts = {}
+    for path, header in headers.agg(F.max_by("line", F.col("line").contains(HEADER))).collect():
+        if not HEADER.startswith(header.strip(",\r")[: len(HEADER)]):
+            raise ValueError(f"expected the columns {HEADER}, but the header is {header}")
+        layouts[path] = header.startswith(",")
+    usual = not layouts or any(layouts.values())
+    others = [(path, indexed) for path, indexed in layouts.items() if indexed != usual]
+    others = small_table(lines.sparkSession, others, "file_path string, indexed boolean")
+    return lines.join(F.broadcast(others), "file_path", "left").fillna(usual, "indexed")

@@ -102,6 +102,24 @@ def test_unsound_lines_of_an_indexed_export_are_reported(spark, tmp_path, caplog
     assert f"skipped {len(unsound)} unsound" in caplog.text
 
 
+def test_each_file_of_a_folder_has_its_own_layout(spark, tmp_path):
+    values = f"{','.join(['1'] * len(FEATURES))},True"
+    (tmp_path / "a.csv").write_text(f",{HEADER}\n0,1,{values}\n2,{values}\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n0,3,{values}\n4,{values}\n")
+    assert sorted(row.uid for row in read_feature_csv(spark, str(tmp_path)).collect()) == [1, 4]
+
+
+def test_counts_are_read_exactly(spark, tmp_path):
+    whole = {"9007199254740993.0": 2**53 + 1, str(LARGEST): LARGEST, "+007.": 7, "-0.0": 0, ".0": 0}
+    whole |= {"1e+16": 10**16, "1.20E1": 12, "1200e-2": 12, "0e99999999999": 0}
+    others = ["12.0000000000000001", f"1.{'0' * 50}1", str(LARGEST + 1), "125e-1", "1e-999999999"]
+    rest = f"{','.join(['1'] * (len(FEATURES) - 1))},True"
+    lines = [f"{uid},{text},{rest}" for uid, text in enumerate([*whole, *others, "1e19", "-1e1"])]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
+    table = read_feature_csv(spark, f"{tmp_path}/export.csv")
+    assert_same_rows(table.select("uid", "play_freq_1st"), enumerate(whole.values()))
+
+
 def test_an_export_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text(",".join(["uid", *reversed(FEATURES), "label"]))
     with pytest.raises(ValueError, match="expected the columns"):
