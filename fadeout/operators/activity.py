@@ -1,11 +1,12 @@
 """Activity over time, with plays and downloads taken together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions.events import completion_ratio, is_valid, seconds_played
 from fadeout.periods import CHURN_DAYS
 from fadeout.schema import DOWN, PLAY
+from fadeout.storage import checkpoint
 
 USER_DAY = ("uid", "log_date")
 DAY_MEASURES = ("plays", "downloads", "play_sum", "ratio_sum")
@@ -76,11 +77,11 @@ def return_rates(activity: DataFrame, longest: int = LONGEST_SILENCE) -> DataFra
 
     A silence that has not ended is measured up to the latest active day of anyone.
     """
-    horizon = activity.select(F.max("log_date")).scalar()
+    users, horizon = _users_and_horizon(activity)
     last_silent_day = F.coalesce(F.date_sub("returned_on", 1), horizon)
     length = F.least(F.datediff(last_silent_day, "last_active"), F.lit(longest))
     by_length = (
-        silences(active_days(activity))
+        silences(users)
         .select(length.alias("length"), "returned_on")
         .groupBy("length")
         .agg(F.count("*").alias("started"), F.count("returned_on").alias("ended"))
@@ -94,11 +95,43 @@ def return_rates(activity: DataFrame, longest: int = LONGEST_SILENCE) -> DataFra
     )
 
 
-def long_silences(users: DataFrame, idle_days: int = CHURN_DAYS) -> DataFrame:
-    """The silences that have not ended by their ``alert_date``, ``idle_days`` after they began."""
-    return (
-        silences(users)
-        .withColumn("alert_date", F.date_add("last_active", idle_days))
-        .where("returned_on IS NULL OR returned_on > alert_date")
-        .select("uid", "last_active", "alert_date", "returned_on")
+def long_silences(idle_days: int = CHURN_DAYS) -> Column:
+    """From a user's :func:`active_days`, the silences that last until their ``alert_date``.
+
+    That is ``idle_days`` after ``last_active``. The last one has not ended: ``returned_on`` is null.
+    """
+    each_silence = f"""transform(days, (day, index) -> named_struct(
+        'last_active', day,
+        'alert_date', date_add(day, {idle_days:d}),
+        'returned_on', get(days, index + 1)))"""
+    return F.expr(f"filter({each_silence}, s -> (s.returned_on > s.alert_date) IS NOT FALSE)")
+
+
+def survival_curve(activity: DataFrame, idle_days: int = CHURN_DAYS) -> DataFrame:
+    """The Kaplan-Meier estimate of the days from a user's first activity to the first churn.
+
+    A user churns on completing ``idle_days`` without activity. Those who have not by the latest
+    active day of anyone are censored there: they count as at risk for as long as they were seen.
+    """
+    users, horizon = _users_and_horizon(activity)
+    churn_day = F.col("churn_day")
+    tenure = F.datediff(F.least(churn_day, horizon), F.col("days")[0])
+    counted = (
+        users.withColumn("churn_day", long_silences(idle_days)[0]["alert_date"])
+        .groupBy(tenure.alias("tenure_days"))
+        .agg(F.count("*").alias("users"), F.count_if(churn_day <= horizon).alias("churned"))
     )
+    # These windows span one row per day of the logs at most.
+    at_risk = F.sum("users").over(Window.orderBy(F.desc("tenure_days")))
+    hazards = counted.withColumn("at_risk", at_risk).selectExpr(
+        *("tenure_days", "at_risk", "churned"),
+        *("users - churned AS censored", "churned / at_risk AS hazard"),
+    )
+    survival = F.product(1 - F.col("hazard")).over(Window.orderBy("tenure_days"))
+    return hazards.withColumn("survival", survival)
+
+
+def _users_and_horizon(activity: DataFrame) -> tuple[DataFrame, Column]:
+    """:func:`active_days` and the latest of them all, from one scan of the logs."""
+    users = checkpoint(active_days(activity))
+    return users, F.lit(users.agg(F.max(F.array_max("days"))).first()[0]).cast("date")

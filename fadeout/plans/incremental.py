@@ -18,19 +18,19 @@ def user_day_table(spark: SparkSession, output: str) -> KeyedTable:
         "uid bigint, log_date date, "
         "plays bigint, downloads bigint, play_sum double, ratio_sum double"
     )
-    return KeyedTable(spark, f"{output}/user_days", schema, USER_DAY)
+    return KeyedTable(spark, f"{output}/user_days", schema, USER_DAY, partition_by="log_date")
 
 
 def merge_load(table: KeyedTable, plays: DataFrame, downloads: DataFrame, name: str) -> None:
-    """Add a load's events to the user-day table, unless a load of that name is in it already."""
+    """Add a load's events to the user-day table, unless a load of that name is in it already.
+
+    Only the stored days that the load has events for are read.
+    """
     if table.has_load(name):
         return
-    activity = valid_activity(plays, downloads)
-    touched = None
-    if not table.is_new():
-        days = [day for (day,) in activity.select("log_date").distinct().collect()]
-        touched = F.col("log_date").isin(days)
-    table.add(user_days(activity), name, DAY_MEASURES, among=touched)
+    added = checkpoint(user_days(valid_activity(plays, downloads)))
+    days = [day for (day,) in added.select("log_date").distinct().collect()]
+    table.add(added, name, DAY_MEASURES, among=F.col("log_date").isin(days))
 
 
 def feature_store(spark: SparkSession, output: str) -> KeyedTable:

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeout.session import small_table
-from fadeout.storage import literal_path, matching_paths, replacing
+from fadeout.storage import folder_bytes, literal_path, matching_paths, replacing
 
 _LOAD_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf".*/(?P<number>\d+)-(?P<form>full|changes)-(?P<name>{_LOAD_NAME})")
+_FOLDER_NAME = re.compile(
+    rf".*/(?P<number>\d+)-(?:(?P<full>full)|changes|since(?P<since>\d+))-(?P<name>{_LOAD_NAME})"
+)
 
 
 class _Load(NamedTuple):
+    """A folder with the changes of the loads from number ``since`` up to its own."""
+
     number: int
-    is_full: bool
+    since: int
     name: str
     folder: str
 
@@ -30,8 +34,11 @@ class KeyedTable:
 
     A folder holds only the rows that its load changed, and counts once Spark has marked it as
     complete. So a stop during a load leaves the previous content readable, and a load whose name
-    is there already is not applied twice. Every ``compact_after`` loads the whole table is written
-    instead; older folders are then no longer read, and can be expired by the storage's own rules.
+    is there already is not applied twice. Once ``compact_after`` folders are in use, a load takes
+    in the latest ones, but leaves old ones alone while they outweigh all that came after them.
+    Folders that were taken in are no longer read, and can be expired by the storage's own rules.
+
+    ``partition_by`` names a key, such as the day, by which readers can skip files.
     """
 
     spark: SparkSession
@@ -40,14 +47,14 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 8
     nullable_keys: Sequence[str] = ()
+    partition_by: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change what this DataFrame returns."""
-        loads = self._live(self._loads())
-        if not loads:
+        layers = [self._rows(load) for load in self._live(self._loads())]
+        if not layers:
             return small_table(self.spark, [], self.schema)
-        full = self.spark.read.schema(self.schema).parquet(loads[0].folder)
-        return self._apply(full, [self._changes(load) for load in loads[1:]])
+        return self._merged(layers).where("NOT deleted").drop("deleted")
 
     def has_load(self, name: str) -> bool:
         return any(load.name == name for load in self._loads())
@@ -65,15 +72,17 @@ class KeyedTable:
         loads = self._loads()
         if any(load.name == name for load in loads):
             return
-        columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        content, form = rows.select(*columns, deleted.alias("deleted")), "changes"
-        if not loads:
+        taken_in = self._due_for_merging(self._live(loads))
+        content = self._merged([*map(self._rows, taken_in), self._typed(rows, deleted)])
+        form = f"since{taken_in[0].since}" if taken_in else "changes"
+        if not loads or form == "since0":
             content, form = content.where("NOT deleted").drop("deleted"), "full"
-        elif len(self._live(loads)) >= self.compact_after:
-            content, form = self._apply(self.read(), [content]), "full"
+        if self.partition_by:
+            content = content.hint("rebalance", self.partition_by)
         folder = f"{self.folder}/{loads[-1].number + 1 if loads else 0:08d}-{form}-{name}"
-        replacing(content, folder).parquet(folder)
+        writer = replacing(content, folder).option("partitionOverwriteMode", "static")
+        writer.parquet(folder, partitionBy=self.partition_by)
 
     def add(
         self, rows: DataFrame, name: str, columns: Sequence[str], among: Column | None = None
@@ -90,35 +99,53 @@ class KeyedTable:
             )
         self.upsert(rows, name)
 
-    def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        numbered = (change.withColumn("number", F.lit(n)) for n, change in enumerate(changes))
+    def _due_for_merging(self, live: list[_Load]) -> list[_Load]:
+        if len(live) < self.compact_after:
+            return []
+        sizes = [folder_bytes(self.spark, load.folder) for load in live]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return live[next(outweighed, -1) :]
+
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The latest row of each key. The oldest layer, as a rule the largest, is only filtered."""
+        oldest, *later = layers
+        if not later:
+            return oldest
+        numbered = (layer.withColumn("number", F.lit(n)) for n, layer in enumerate(later))
         latest = changed = reduce(DataFrame.union, numbered)
-        if len(changes) > 1:
+        if len(later) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("number"))
             latest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         changed_keys = changed.selectExpr(*(f"{key} AS changed_{key}" for key in self.keys))
-        untouched = full.join(changed_keys, self._same_key("changed_"), "left_anti")
-        return untouched.union(latest.where("NOT deleted").select(*full.columns))
+        untouched = oldest.join(changed_keys, self._same_key("changed_"), "left_anti")
+        return untouched.union(latest.select(*oldest.columns))
 
     def _same_key(self, prefix: str) -> Column:
         # Plain equality lets a join reuse the partitioning that an aggregation by the keys left.
         tests = (f"{k} {'<=>' if k in self.nullable_keys else '='} {prefix}{k}" for k in self.keys)
         return F.expr(" AND ".join(tests))
 
-    def _changes(self, load: _Load) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, deleted boolean").parquet(load.folder)
+    def _typed(self, rows: DataFrame, deleted: Column) -> DataFrame:
+        columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema))
+        return rows.select(*columns, deleted.alias("deleted"))
+
+    def _rows(self, load: _Load) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
+        deleted = F.col("deleted") if load.since else F.lit(False)
+        return self._typed(reader.parquet(literal_path(load.folder)), deleted)
 
     def _loads(self) -> list[_Load]:
         markers = matching_paths(self.spark, f"{literal_path(self.folder)}/*/_SUCCESS")
-        found = (_FOLDER_NAME.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(
-            _Load(int(m["number"]), m["form"] == "full", m["name"], literal_path(m.string))
-            for m in found
-            if m
-        )
+        loads = []
+        for marker in markers:
+            if found := _FOLDER_NAME.fullmatch(marker.removesuffix("/_SUCCESS")):
+                since = 0 if found["full"] else int(found["since"] or found["number"])
+                loads.append(_Load(int(found["number"]), since, found["name"], found.string))
+        return sorted(loads)
 
     @staticmethod
     def _live(loads: list[_Load]) -> list[_Load]:
-        return loads[max((n for n, load in enumerate(loads) if load.is_full), default=0) :]
+        live = []
+        for load in loads:
+            live = [*(earlier for earlier in live if earlier.number < load.since), load]
+        return live

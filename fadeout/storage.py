@@ -75,6 +75,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def completed_at(spark: SparkSession, folder: str) -> int:
     """When a Spark write to ``folder`` ran to its end, in epoch milliseconds; 0 if none has."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

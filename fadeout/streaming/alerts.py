@@ -3,8 +3,14 @@
 Time is told by the logs, not by the clock: the *horizon* is the latest active day of anyone, and
 an alert stands once the horizon has reached its date. Late events can refute or correct an alert,
 so each user's active days stay in the stream's state.
+
+A user's alerts are stored together, including the one that is not yet due, and the horizon beside
+them. A batch thus replaces the alerts of its own users and reads nobody else's: those who merely
+stay quiet are alerted by the horizon moving on.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +20,32 @@ from fadeout.periods import CHURN_DAYS
 from fadeout.sources.keyed_table import KeyedTable
 from fadeout.streaming.runner import start_upserts
 
+_ALERTS = "uid bigint, alerts array<struct<last_active: date, alert_date: date, returned_on: date>>"
+
+
+@dataclass(frozen=True)
+class AlertTable:
+    by_user: KeyedTable
+    latest_days: KeyedTable
+
+    def read(self) -> DataFrame:
+        """The alerts that stand: ``uid, last_active, alert_date, returned_on``."""
+        (horizon,) = self.latest_days.read().agg(F.max("day")).first()
+        alerts = self.by_user.read().select("uid", F.inline("alerts"))
+        return alerts.where(F.col("alert_date") <= F.lit(horizon))
+
+    def update(self, users: DataFrame, idle_days: int, load: str) -> None:
+        """Raise, correct and withdraw the alerts of ``users``, given all their active ``days``."""
+        # In this order, a stop in between delays alerts but never raises a false one.
+        self.by_user.upsert(users.withColumn("alerts", long_silences(idle_days)), load)
+        self.latest_days.upsert(users.agg(F.max(F.array_max("days")).alias("day")).dropna(), load)
+
 
-def alert_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "uid bigint, last_active date, alert_date date, returned_on date"
-    return KeyedTable(spark, f"{output}/alerts", schema, ["uid", "last_active"])
+def alert_table(spark: SparkSession, output: str) -> AlertTable:
+    return AlertTable(
+        KeyedTable(spark, f"{output}/user_alerts", _ALERTS, ["uid"]),
+        KeyedTable(spark, f"{output}/horizon", "day date", ["day"], compact_after=1),
+    )
 
 
 def start_alerts(
@@ -27,36 +55,9 @@ def start_alerts(
     idle_days: int = CHURN_DAYS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :func:`alert_table` current. A load holds the alerts raised, corrected and withdrawn."""
+    """Keep :func:`alert_table` current."""
 
     def store(changed_users: DataFrame, load: str) -> None:
-        spark = changed_users.sparkSession
-        last_seen = KeyedTable(spark, f"{output}/last_seen", "uid bigint, day date", ["uid"])
-        last_seen.upsert(changed_users.select("uid", F.array_max("days").alias("day")), load)
-        alerts = alert_table(spark, output)
-        alerts.upsert(_changes(alerts.read(), changed_users, last_seen.read(), idle_days), load)
+        alert_table(changed_users.sparkSession, output).update(changed_users, idle_days, load)
 
     return start_upserts(active_days(valid_activity(plays, downloads)), store, output, every)
-
-
-def _changes(
-    standing: DataFrame, changed_users: DataFrame, last_seen: DataFrame, idle_days: int
-) -> DataFrame:
-    (horizon,) = last_seen.agg(F.max("day")).first()
-    (raised_until,) = standing.agg(F.max("alert_date")).first()
-
-    # Users without new events can only gain an alert, and only because the horizon has moved.
-    quiet_users = last_seen.join(changed_users, "uid", "left_anti")
-    if raised_until:
-        quiet_users = quiet_users.where(F.date_add("day", idle_days) > raised_until)
-    users = changed_users.union(quiet_users.select("uid", F.array("day")))
-    due = long_silences(users, idle_days).where(F.col("alert_date") <= F.lit(horizon))
-
-    before = standing.join(changed_users, "uid", "left_semi").selectExpr(
-        "uid", "last_active", "struct(alert_date, returned_on) AS before"
-    )
-    return (
-        due.join(before, ["uid", "last_active"], "full")
-        .where("NOT struct(alert_date, returned_on) <=> before")
-        .withColumn("deleted", F.isnull("alert_date"))
-    )

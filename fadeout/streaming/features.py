@@ -1,19 +1,20 @@
 """Keeping window features and churn labels current. There is no watermark: no event is too late."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fadeout.functions.events import completion_ratio, split_seconds, text_or_empty
 from fadeout.operators.cohorts import user_status
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, per_window
-from fadeout.operators.tallies import USER_WINDOW, item_tallies, merge_tallies, windowed_events
+from fadeout.operators.tallies import MERGE, USER_WINDOW, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR, Calendar
 from fadeout.schema import PLAY
 from fadeout.sources.keyed_table import KeyedTable
-from fadeout.storage import write_table
-from fadeout.streaming.runner import load_name, start, start_upserts
-
-_ITEM = (*USER_WINDOW, "singer", "song_id")
+from fadeout.streaming.runner import start_upserts
 
 
 def play_window_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -29,45 +30,35 @@ def start_play_windows(
 ) -> StreamingQuery:
     """Keep :func:`play_window_table` current, with distinct counts that are exact across batches.
 
-    A set of songs per user would make a shared account one huge row of state, and a row of state
-    per song is slow to keep. So each batch is reduced to item tallies, kept in ``output/items``.
-    An item that an earlier batch has left there adds its plays, but not to the distinct counts.
+    A set of songs per user would make a shared account one huge row of state. So the state has a
+    row per user, window and song or singer, whose first sighting adds 1 to a running total. A batch
+    looks up only its own keys there, and writes only the totals that it changed.
     """
+    events = windowed_events(plays, PLAY, calendar)
+    listened = (F.lit(1), completion_ratio(), *split_seconds(), F.lit(0), F.lit(0), "log_date")
+    # Songs are named by their digits and singers behind a colon, so that the two never clash.
+    items = F.array(F.col("song_id").cast("string"), F.concat(F.lit(":"), text_or_empty("singer")))
+    heard = events.select(*USER_WINDOW, F.explode(items).alias("item"))
+    is_singer = F.col("item").startswith(":").cast("int")
+    counted = (*[F.lit(0)] * 4, 1 - is_singer, is_singer, F.lit(None))
+    first_heard = _without_nearby_repeats(heard).dropDuplicates().select(*USER_WINDOW, *counted)
+    tallies = events.select(*USER_WINDOW, *listened).union(first_heard).toDF(*USER_WINDOW, *MERGE)
 
-    def store(batch: DataFrame, number: int) -> None:
-        table, load = play_window_table(batch.sparkSession, output), load_name(number)
-        if table.has_load(load):
-            return
-        tallies = _discount_known_items(item_tallies(batch, PLAY), f"{output}/items", number)
-        added = merge_tallies(write_table(tallies, f"{output}/items/batch={number}"))
-        stored = table.read().join(added, list(USER_WINDOW), "left_semi")
-        table.upsert(per_window(added.unionByName(_as_tallies(stored)), PLAY), load)
-
-    needed = (*_ITEM, "log_date", "play_time", "song_length")
-    writer = windowed_events(plays, PLAY, calendar).select(*needed).writeStream
-    return start(writer.foreachBatch(store), output, every)
-
-
-def _discount_known_items(tallies: DataFrame, folder: str, batch: int) -> DataFrame:
-    if batch == 0:
-        return tallies
-    known = (
-        tallies.sparkSession.read.schema(f"{tallies.schema.toDDL()}, batch bigint")
-        .parquet(folder)
-        .where(f"batch < {batch} AND songs + singers > 0")
-        .selectExpr(*(f"{name} AS known_{name}" for name in _ITEM))
-    )
-    same_item = F.expr(" AND ".join(f"{name} <=> known_{name}" for name in _ITEM))
-    counts = {name: F.expr(f"if(known_uid IS NULL, {name}, 0)") for name in ("songs", "singers")}
-    return tallies.join(known, same_item, "left").withColumns(counts).select(*tallies.columns)
+    def store(changes: DataFrame, load: str) -> None:
+        play_window_table(changes.sparkSession, output).upsert(changes, load)
 
+    return start_upserts(per_window(tallies, PLAY), store, output, every)
 
-def _as_tallies(windows: DataFrame) -> DataFrame:
-    return windows.selectExpr(
-        *(*USER_WINDOW, "play_freq AS events", "play_perc * play_freq AS ratios"),
-        *("play_sum AS seconds", "0D AS vast_seconds"),
-        *("play_songs AS songs", "play_singers AS singers", "last_play AS last_day"),
-    )
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Combine repeats within each Arrow batch, as a stream's ``dropDuplicates`` shuffles them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def label_table(spark: SparkSession, output: str) -> KeyedTable:

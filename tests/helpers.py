@@ -1,6 +1,8 @@
 """Comparing results, and building small inputs."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -82,6 +84,18 @@ def cohort(spark: SparkSession, labels, **features) -> DataFrame:
     return small_table(spark, rows, LABELLED_SCHEMA)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Garble ``files`` for a while, so that any job which opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(v is not None, float(f"{v:.7g}") if isinstance(v, float) else v) for v in row]

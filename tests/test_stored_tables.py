@@ -10,7 +10,15 @@ from fadeout.queries import features_sql
 from fadeout.session import small_table
 from fadeout.sources.keyed_table import KeyedTable
 from fadeout.sources.tables import read_events
-from tests.helpers import LOADED, assert_matches_sql, assert_same_rows, download, events, play
+from tests.helpers import (
+    LOADED,
+    assert_matches_sql,
+    assert_same_rows,
+    download,
+    events,
+    play,
+    unreadable,
+)
 
 SCHEMA = "key string, amount bigint"
 
@@ -28,6 +36,27 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*/*-full-*"))) == 2
 
 
+def test_small_loads_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "0L AS amount"), "history")
+    for number in range(1, 9):
+        rows = [(str(number), None, True), ("0", number, False)]
+        table.upsert(small_table(spark, rows, f"{SCHEMA}, deleted boolean"), f"load-{number}")
+    assert table.read().agg(F.count("*"), F.sum("amount")).first() == (100_000 - 8, 8)
+    in_use = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert len(list(tmp_path.glob("*-full-*"))) == 1 and len(in_use) <= 3
+
+
+def test_late_loads_read_only_the_days_that_they_touch(spark, tmp_path):
+    table = incremental.user_day_table(spark, str(tmp_path))
+    history = [play(n * 7919, f"04-{1 + n % 20:02d}", heard=n) for n in range(20_000)]
+    incremental.merge_load(table, *events(spark, history), "history")
+    with unreadable(file for file in tmp_path.rglob("*.parquet") if "04-01" not in file.parent.name):
+        for number in range(20):
+            incremental.merge_load(table, *events(spark, [play(0, "04-01")]), f"late-{number}")
+    assert table.read().agg(F.count("*"), F.max("plays")).first() == (20_000, 21)
+
+
 def test_a_load_that_fails_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     rows = small_table(spark, [("a", 1)], SCHEMA)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fadeout.ml.models import MODELS, fit_model, fit_on_split
 from fadeout.ml.preparation import with_split
@@ -15,7 +16,15 @@ from fadeout.sources.feature_csv import sound_csv_rows
 from fadeout.sources.tables import read_cohort, read_table, stream_events, stream_table
 from fadeout.streaming import alerts, features, ingest, scoring
 from tests import plain_archives
-from tests.helpers import assert_matches_sql, assert_same_rows, day, download, events, play
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    download,
+    events,
+    play,
+    unreadable,
+)
 
 EVENTS = ("play_events", "down_events")
 
@@ -74,6 +83,37 @@ def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
     assert standing_after([], [download(1, "04-02")]) == []
 
 
+@pytest.mark.parametrize("job", ["windows", "alerts"])
+def test_twenty_small_late_batches_never_read_the_stored_history(spark, tmp_path, configure, job):
+    configure({"spark.sql.shuffle.partitions": 2})
+    output = tmp_path / "output"
+
+    def run_after(plays: list, files: int) -> int:
+        for name, rows in zip(EVENTS, events(spark, plays)):
+            writer = rows.coalesce(1).write.option("maxRecordsPerFile", len(plays) // files)
+            writer.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+        sources = stream_events(spark, str(tmp_path), files_per_batch=1)
+        if job == "windows":
+            query = features.start_play_windows(sources[0], str(output))
+        else:
+            query = alerts.start_alerts(*sources, str(output))
+        query.awaitTermination()
+        return query.lastProgress.batchId
+
+    history = [play(n**3, "04-01", heard=n) for n in range(30_000)]
+    run_after([*history, play(-1, "04-13")], files=1)
+    with unreadable(file for file in output.rglob("*.parquet") if "horizon" not in file.parts):
+        assert run_after([play(0, "04-02", song=n % 15) for n in range(20)], files=20) == 20
+
+    if job == "windows":
+        windows = features.play_window_table(spark, str(output)).read()
+        largest = (F.max(name) for name in ("play_freq", "play_songs", "play_singers"))
+        assert windows.agg(F.count("*"), *largest).first() == (30_001, 21, 15, 1)
+    else:
+        standing = alerts.alert_table(spark, str(output)).read()
+        assert standing.agg(F.count("*"), F.min("uid")).first() == (29_999, 1)
+
+
 def test_line_counts_and_quarantine_hold_each_line_once(spark, odd_data, feed):
     output = feed(ingest.start_line_quality, "play_lines", "down_lines")
     counts = ingest.line_count_table(spark, output).read()
