@@ -25,11 +25,15 @@ def user_status(
     ``label`` follows the rule in ``rules``. It is one aggregation of four values per user, which
     ignores order and repeats, so the inputs may as well be streams.
     """
+    return status_from_activity(valid_activity(plays, downloads), rules)
+
+
+def status_from_activity(activity: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`user_status` from rows of ``uid``, ``log_date`` and ``plays``, 0 for a download."""
     calendar = rules.calendar
     played, observed, anchor = F.col("plays") > 0, calendar.observes(), f"DATE'{calendar.anchor}'"
     seen = (
-        valid_activity(plays, downloads)
-        .where(calendar.covers())
+        activity.where(calendar.covers())
         .groupBy("uid")
         .agg(
             F.max(F.when(played & observed, F.col("log_date"))).alias("last_play"),

@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import double
 from fadeout.operators.percentiles import find_percentiles
 from fadeout.operators.profile import per_feature
 from fadeout.schema import FEATURES
+from fadeout.session import small_table
+from fadeout.storage import write_table
 
 TRIM_SHARE = 0.99
 
@@ -36,6 +38,11 @@ class Thresholds:
         found = find_percentiles(table, FEATURES, [share], rank_error)
         return cls({feature: found[feature][0] for feature in FEATURES}, inclusive)
 
+    def write(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Report the limits as a Parquet table of ``feature`` and ``threshold``."""
+        limits = small_table(spark, self.limits.items(), "feature string, threshold double")
+        return write_table(limits.coalesce(1), folder)
+
     def keeps(self) -> Column:
         """Whether all features of a user pass."""
         return F.expr(" AND ".join(self._passes(feature) for feature in FEATURES))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.events import SECONDS_PER_DAY, is_complete, is_late, is_valid, seconds_played
 from fadeout.schema import PLAY, LogKind
+from fadeout.storage import checkpoint
 
 
 def daily_quality(events: DataFrame, kind: LogKind) -> DataFrame:
@@ -32,15 +33,14 @@ def heavy_users(plays: DataFrame, day_limit: int = SECONDS_PER_DAY) -> DataFrame
     days = valid.groupBy("uid", "log_date").agg(
         F.count("*").alias("day_plays"), F.sum(seconds_played()).alias("day_seconds")
     )
-    return (
-        days.groupBy("uid")
-        .agg(
+    users = checkpoint(
+        days.groupBy("uid").agg(
             F.sum("day_plays").alias("plays"),
             F.count("*").alias("active_days"),
             F.count_if(F.col("day_seconds") > day_limit).alias("impossible_days"),
             F.max("day_plays").alias("max_day_plays"),
             F.max("day_seconds").alias("max_day_seconds"),
         )
-        .where("impossible_days > 0")
-        .withColumn("play_share", F.col("plays") / valid.select(F.count("*")).scalar())
     )
+    play_share = F.col("plays") / users.select(F.sum("plays")).scalar()
+    return users.where("impossible_days > 0").withColumn("play_share", play_share)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.events import is_valid, text_or_empty
-from fadeout.operators.cohorts import user_status
+from fadeout.operators.cohorts import status_from_activity
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules
-from fadeout.schema import PLAY, WINDOW_SUFFIXES
+from fadeout.schema import DOWN, PLAY, WINDOW_SUFFIXES
+from fadeout.storage import checkpoint
 
 
 def by_recency(table: DataFrame) -> DataFrame:
@@ -23,12 +24,8 @@ def by_device(
     plays: DataFrame, downloads: DataFrame, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
     """Churn by the device on which a user played most; ties go to the first name."""
-    main_devices = (
-        _plays_per_user(plays, "device", rules)
-        .groupBy("uid")
-        .agg(F.expr("min(struct(-plays, device)).device AS device"))
-    )
-    labels = user_status(plays, downloads, rules).select("uid", "label")
+    heard, labels = _plays_and_labels(plays, downloads, "device", rules)
+    main_devices = heard.groupBy("uid").agg(F.expr("min(struct(-plays, device)).device AS device"))
     return _churn_rates(main_devices.join(labels, "uid"), "device")
 
 
@@ -36,14 +33,12 @@ def by_singer(
     plays: DataFrame, downloads: DataFrame, rules: ChurnRules = DEFAULT_RULES
 ) -> DataFrame:
     """Churn among each singer's listeners. A user counts under every singer heard."""
+    heard, labels = _plays_and_labels(plays, downloads, "singer", rules)
     # A shared account may have heard most of the catalogue. Adaptive execution splits such a key
     # only if both sides come straight from the join's own shuffle, hence the derived key.
-    churned = (
-        user_status(plays, downloads, rules).where("label").selectExpr("~uid AS churned_user")
-    )
+    churned = labels.where("label").selectExpr("~uid AS churned_user")
     return (
-        _plays_per_user(plays, "singer", rules)
-        .join(churned, F.expr("~uid = churned_user"), "left")
+        heard.join(churned, F.expr("~uid = churned_user"), "left")
         .groupBy("singer")
         .agg(
             F.sum("plays").alias("plays"),
@@ -54,9 +49,19 @@ def by_singer(
     )
 
 
-def _plays_per_user(plays: DataFrame, text_field: str, rules: ChurnRules) -> DataFrame:
-    observed = plays.where(is_valid(PLAY) & rules.calendar.observes())
-    return observed.groupBy("uid", text_or_empty(text_field)).agg(F.count("*").alias("plays"))
+def _plays_and_labels(
+    plays: DataFrame, downloads: DataFrame, text_field: str, rules: ChurnRules
+) -> tuple[DataFrame, DataFrame]:
+    """The observed plays per user and value of a field, and the users' labels, from one scan."""
+    calendar = rules.calendar
+    counted = checkpoint(
+        plays.where(is_valid(PLAY) & calendar.covers())
+        .groupBy("uid", F.when(calendar.observes(), text_or_empty(text_field)).alias(text_field))
+        .agg(F.max("log_date").alias("log_date"), F.count("*").alias("plays"))
+    )
+    downloaded = downloads.where(is_valid(DOWN)).select("uid", "log_date", F.lit(0))
+    labels = status_from_activity(counted.drop(text_field).union(downloaded), rules)
+    return counted.where(F.isnotnull(text_field)), labels.select("uid", "label")
 
 
 def _churn_rates(users: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from fadeout.ml.models import MODELS, Learner, apply_model, fit_model
 from fadeout.ml.preparation import TEST, TRAIN, train_rows
 from fadeout.operators.features import DEFAULT_RULES, ChurnRules, labelled_snapshots
 from fadeout.operators.profile import population_stability
-from fadeout.storage import checkpoint, replacing
+from fadeout.session import concurrently
+from fadeout.storage import checkpoint, write_table
 
 
 def write_snapshots(
@@ -21,15 +23,18 @@ def write_snapshots(
     output: str,
     rules: ChurnRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write a partition of ``output/snapshots`` for each anchor with users, and return them.
+    """Write a partition of ``output/snapshots`` for each anchor, and return them.
 
-    The partitions of other anchors stay as they are.
+    An anchor without users gets an empty partition. Those of other anchors stay as they are.
     """
-    snapshots, folder = labelled_snapshots(plays, downloads, anchors, rules), f"{output}/snapshots"
-    writer = replacing(snapshots, folder).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, partitionBy="anchor")
-    written = plays.sparkSession.read.schema(snapshots.schema).parquet(folder)
-    return written.where(F.col("anchor").isin(*anchors)).select(*snapshots.columns)
+    snapshots = checkpoint(labelled_snapshots(plays, downloads, anchors, rules))
+
+    def write(anchor: date) -> DataFrame:
+        users = snapshots.where(F.col("anchor") == anchor).drop("anchor")
+        written = write_table(users, f"{output}/snapshots/anchor={anchor}")
+        return written.select(F.lit(anchor).alias("anchor"), "*")
+
+    return reduce(DataFrame.union, concurrently(plays.sparkSession, write, sorted(set(anchors))))
 
 
 def drift_between(

@@ -60,11 +60,13 @@ def outlier_trim_inclusive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Thresholds.fit(cohort, inclusive=True).trim(cohort)
 
 
-def outlier_trim_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The strict trim with estimated percentiles. The thresholds used are logged."""
+def outlier_trim_approx(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The strict trim with estimated percentiles, which are written to ``output/thresholds``."""
     cohort = read_cohort(spark, sf_dir)
     thresholds = Thresholds.fit(cohort, rank_error=profile.RANK_ERROR)
-    log.warning("trimming at estimated thresholds: %s", thresholds.limits)
+    report = f"{output or scratch_folder(spark, 'trim')}/thresholds"
+    thresholds.write(spark, report)
+    log.warning("trimming at estimated thresholds, listed in %s: %s", report, thresholds.limits)
     return thresholds.trim(cohort)
 
 
