@@ -15,6 +15,9 @@ from fadeout.operators.features import DEFAULT_RULES, LABEL_RULES, ChurnRules
 from fadeout.periods import DEFAULT_CALENDAR, Calendar, Period
 from fadeout.plans import backtest, collect_logs, feature_job, incremental, model_job, scoring
 from fadeout.plans.ingest import ingest_logs
+from fadeout.plans.repair import repair_plays
+from fadeout.plans.retraining import retrain as retrain_on_snapshot
+from fadeout.plans.retraining import version_table
 from fadeout.schema import KINDS
 from fadeout.session import build_session
 from fadeout.sources.feature_csv import read_feature_csv, write_feature_csv
@@ -40,14 +43,14 @@ def download(spark: SparkSession, args: Arguments) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load the listed archives into typed play and download tables."""
     manifest, store = read_manifest(spark, args.manifest), open_store(spark, args.archives)
-    ingest_logs(manifest, store, args.output, args.windows)
+    ingest_logs(manifest, store, args.output, args.windows, args.spread)
 
 
 def window_features(spark: SparkSession, args: Arguments) -> None:
     """Aggregate one kind of archives per user and window."""
     (kind,) = (kind for kind in KINDS if kind.name == args.kind)
     table = feature_job.window_features_from_archives(
-        spark, args.manifest, args.archives, args.output, kind, args.windows
+        spark, args.manifest, args.archives, args.output, kind, args.windows, args.spread
     )
     write_table(table, f"{args.output}/{kind.name}_windows")
 
@@ -58,6 +61,7 @@ def features(spark: SparkSession, args: Arguments) -> None:
         *(spark, args.manifest, args.archives, args.output, _rules(args)),
         inclusive_trim=args.keep_ties,
         rank_error=args.rank_error,
+        spread=args.spread,
     )
 
 
@@ -124,6 +128,21 @@ def snapshots(spark: SparkSession, args: Arguments) -> None:
     backtest.write_snapshots(plays, downloads, args.anchors, args.output, _rules(args))
 
 
+def retrain(spark: SparkSession, args: Arguments) -> None:
+    """Fit a new version on a snapshot, and serve it if it beats the model in service."""
+    plays, downloads = read_events(spark, args.data)
+    version = retrain_on_snapshot(
+        plays, downloads, args.anchor, args.output, MODELS[args.learner], _rules(args)
+    )
+    version_table(spark, [version]).show()
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Recover plays that lack a song length, and rebuild the labelled table with them."""
+    report = repair_plays(*read_events(spark, args.data), args.output, _rules(args))
+    write_table(report, f"{args.output}/affected_users")
+
+
 def merge_load(spark: SparkSession, args: Arguments) -> None:
     """Add a load of events to the stored activity per user and day."""
     table = incremental.user_day_table(spark, args.output)
@@ -141,13 +160,13 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a stored table current from the files that arrive in a data folder."""
     start, names = _STREAMS[args.job]
-    sources = [stream_table(spark, args.data, name) for name in names]
+    sources = [stream_table(spark, args.data, name, args.files_per_batch) for name in names]
     start(*sources, args.output, every=args.every).awaitTermination()
 
 
 def stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Score exported lines with a saved model as they arrive in a data folder."""
-    lines = stream_table(spark, args.data, "feature_csv")
+    lines = stream_table(spark, args.data, "feature_csv", args.files_per_batch)
     start_scoring(lines, args.model, args.output, every=args.every).awaitTermination()
 
 
@@ -173,6 +192,7 @@ _OPTIONS = {
     "output": {"help": "folder in which the job keeps its results"},
     "manifest": {"help": "text file with one archive URL per line"},
     "archives": {"default": REMOTE, "help": f"'{REMOTE}', a mirror folder or a .parquet table"},
+    "spread": {"action": "store_true", "default": False, "help": "for a few very large archives"},
     "timeout": {"type": float, "default": RemoteStore.timeout, "help": "seconds"},
     "plays": {"help": "folder of play logs, as log_date=yyyy-MM-dd/*"},
     "downloads": {"help": "folder of download logs, as log_date=yyyy-MM-dd/*"},
@@ -194,19 +214,21 @@ _OPTIONS = {
     "grids": {"nargs": "*", "choices": GRIDS, "default": list(GRIDS), "help": "searches to run"},
     "grid": {"choices": GRIDS},
     "day": {"type": date.fromisoformat, "help": "first day that the scores look ahead to"},
+    "anchor": {"type": date.fromisoformat, "help": "first day of the snapshot's label window"},
     "anchors": {"nargs": "+", "type": date.fromisoformat},
     "load": {"help": "name of this load; a load of the same name is never applied again"},
     "since": {"type": datetime.fromisoformat, "help": "an instant like 2017-05-14T00:00Z"},
     "job": {"choices": _STREAMS},
+    "files-per-batch": {"type": int, "default": 1000, "help": "most files that a batch takes in"},
     "every": {"default": None, "help": "keep running, with a batch per interval like '5 minutes'"},
 }
 
 _RULES = ("windows", "missing-recency", "label-rule")
 _COMMANDS = {
     download: ("manifest", "timeout", "windows"),
-    ingest: ("manifest", "archives", "windows"),
-    window_features: ("manifest", "archives", "kind", "windows"),
-    features: ("manifest", "archives", "keep-ties", "rank-error", *_RULES),
+    ingest: ("manifest", "archives", "spread", "windows"),
+    window_features: ("manifest", "archives", "spread", "kind", "windows"),
+    features: ("manifest", "archives", "spread", "keep-ties", "rank-error", *_RULES),
     features_from_text: ("plays", "downloads", *_RULES),
     models: ("features", "models", "grids"),
     run_all: ("manifest", "archives", "models", *_RULES),
@@ -215,10 +237,12 @@ _COMMANDS = {
     predict: ("features", "model"),
     score_day: ("data", "day", "learner", *_RULES),
     snapshots: ("data", "anchors", *_RULES),
+    retrain: ("data", "anchor", "learner", *_RULES),
+    repair: ("data", *_RULES),
     merge_load: ("data", "load"),
     refresh: ("data", "load", "since", *_RULES),
-    stream: ("data", "job", "every"),
-    stream_scores: ("data", "model", "every"),
+    stream: ("data", "job", "files-per-batch", "every"),
+    stream_scores: ("data", "model", "files-per-batch", "every"),
 }
 
 

@@ -6,7 +6,6 @@ ten passes reach the optimum of them all. A quasi-Newton fit takes over a hundre
 candidate, and with a weak L1 penalty on these closely correlated features over a thousand.
 """
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
@@ -14,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import double
@@ -23,10 +22,10 @@ from fadeout.schema import MODEL_FEATURES
 from fadeout.session import ship_with_tasks
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 TERMS = (*MODEL_FEATURES, "intercept")
 MAX_PASSES = 100
+MAX_SIGN_CHANGES = 20
 TOLERANCE = 1e-9
 
 
@@ -38,11 +37,13 @@ class LinearModel:
     intercept: float
     objective: float | None = None
 
-    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+    def log_odds(self) -> Column:
         weights = f"array({', '.join(map(double, self.weights))})"
         terms = f"zip_with(inputs, {weights}, (x, weight) -> x * weight)"
-        log_odds = f"aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term)"
-        return rows.withColumn(name, F.expr(f"1 / (1 + exp(-{log_odds}))"))
+        return F.expr(f"aggregate({terms}, {double(self.intercept)}, (sum, term) -> sum + term)")
+
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        return rows.withColumn(name, 1 / (1 + F.exp(-self.log_odds())))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         return asdict(self)
@@ -74,10 +75,9 @@ class Logistic:
             sums = _loss_derivatives(training.rows, np.array([fit.trial for fit in running]))
             running = [fit for fit, row in zip(running, sums) if not fit.advance(row)]
             if not running:
-                break
-        else:
-            log.warning("no convergence in %d passes: %s", MAX_PASSES, [f.learner for f in running])
-        return [fit.model() for fit in fits]
+                return [fit.model() for fit in fits]
+        unfinished = [fit.learner for fit in running]
+        raise ArithmeticError(f"no convergence in {MAX_PASSES} passes: {unfinished}")
 
 
 class _NewtonFit:
@@ -127,7 +127,7 @@ def minimise_quadratic(
     way to that solution takes it through zero, and comes in when its slope outweighs its penalty.
     """
     weights, signs = start.copy(), np.sign(start)
-    for _ in range(20 * len(start)):
+    for _ in range(MAX_SIGN_CHANGES * len(start)):
         active = (signs != 0) | (lasso == 0)
         target = np.zeros_like(weights)
         target[active] = np.linalg.solve(
@@ -144,9 +144,9 @@ def minimise_quadratic(
         slope = pull - curvature @ weights
         excess = np.where(active, 0, abs(slope) - lasso * (1 + 1e-9))
         if excess.max() <= 0:
-            break
+            return weights
         signs[excess.argmax()] = np.sign(slope[excess.argmax()])
-    return weights
+    raise ArithmeticError("no convergence: the signs of the weights keep changing")
 
 
 def _loss_derivatives(rows: DataFrame, points: np.ndarray) -> np.ndarray:

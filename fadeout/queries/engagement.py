@@ -48,6 +48,11 @@ def silence_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.return_rates(_activity(spark, sf_dir))
 
 
+def churn_survival_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long users last until they first churn, allowing for those who have not yet."""
+    return activity.survival_curve(_activity(spark, sf_dir))
+
+
 def churn_by_recency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Churn by days since the last play and by the number of active windows."""
     return segments.by_recency(read_table(spark, sf_dir, "user_features"))

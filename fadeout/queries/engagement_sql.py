@@ -131,3 +131,24 @@ CHURN_BY_SINGER = f"""
            count(DISTINCT uid) FILTER (label) AS churned, churned / listeners AS churn_rate
     FROM {valid_plays()} JOIN ({LABELLED_TABLE}) USING (uid) WHERE {OBSERVED} GROUP BY singer
 """
+
+SURVIVAL_CURVE = f"""
+    WITH days AS (SELECT DISTINCT uid, log_date FROM {ACTIVITY}),
+    followed AS (
+        SELECT *, max(log_date) OVER () AS horizon,
+               lead(log_date) OVER (PARTITION BY uid ORDER BY log_date) AS next_day
+        FROM days),
+    users AS (
+        SELECT min(log_date + 12) FILTER (log_date + 12 < coalesce(next_day, horizon + 1)) AS churn,
+               (coalesce(churn, max(horizon)) - min(log_date))::INTEGER AS tenure
+        FROM followed GROUP BY uid),
+    counted AS (
+        SELECT tenure_days, count(*) AS at_risk,
+               count(churn) FILTER (tenure = tenure_days) AS churned,
+               count(*) FILTER (tenure = tenure_days AND churn IS NULL) AS censored
+        FROM (SELECT DISTINCT tenure AS tenure_days FROM users) JOIN users ON tenure >= tenure_days
+        GROUP BY tenure_days)
+    SELECT *, churned / at_risk AS hazard,
+           product(1 - churned / at_risk) OVER (ORDER BY tenure_days) AS survival
+    FROM counted
+"""

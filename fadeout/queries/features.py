@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.operators import cohorts, features, sketches
-from fadeout.plans import backtest, incremental
+from fadeout.plans import backtest, incremental, repair
 from fadeout.schema import DOWN, PLAY
 from fadeout.sources.tables import read_events, read_table
 from fadeout.storage import scratch_folder
@@ -78,6 +78,11 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtest.drift_between(*read_events(spark, sf_dir), earlier, later)
 
 
+def play_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays without a song length per user, and the label before and after they are repaired."""
+    return repair.repair_plays(*read_events(spark, sf_dir), scratch_folder(spark, "repair"))
+
+
 def user_day_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored activity per user and day, after merging three loads in turn."""
     plays, downloads = read_events(spark, sf_dir)

@@ -132,3 +132,23 @@ REFRESHED_TABLE = f"""
            previous_label
     FROM latest LEFT JOIN first USING (uid)
 """
+
+_WITH_REPAIRED = "(FROM play_events UNION ALL FROM broken)"
+
+REPAIRED_PLAYS = f"""
+    WITH usual AS (
+        SELECT song_id, song_length AS usual_length FROM {valid_plays()} WHERE song_id != 0
+        GROUP BY song_id, song_length
+        QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY count(*) DESC, song_length) = 1),
+    broken AS (
+        SELECT * EXCLUDE (usual_length) REPLACE (usual_length AS song_length)
+        FROM play_events LEFT JOIN usual USING (song_id)
+        WHERE log_date IS NOT NULL AND list_count([uid, song_id, song_type, paid_flag]) = 4
+          AND play_time >= 0 AND coalesce(play_events.song_length, 0) <= 0)
+    SELECT uid, count(*) AS broken, count(song_length) AS repaired,
+           avg(least(play_time / song_length, 1)) FILTER (song_length > 0) AS repaired_perc,
+           any_value(earlier.label) AS label_before, any_value(later.label) AS label_after
+    FROM broken LEFT JOIN ({LABELLED_TABLE}) earlier USING (uid)
+    LEFT JOIN ({labelled_table(_WITH_REPAIRED)}) later USING (uid)
+    WHERE {OBSERVED} OR {IN_LABEL_WINDOW} GROUP BY uid
+"""

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.ml import explain, metrics
+from fadeout.ml import ablation, explain, metrics
 from fadeout.ml.models import MODELS, apply_model, fit_on_split
 from fadeout.ml.preparation import Scaler, held_out_rows, train_rows, with_split
 from fadeout.ml.search import GRIDS, LOSS_FACTORS, tune
 from fadeout.operators.profile import feature_values, per_feature
 from fadeout.periods import DEFAULT_CALENDAR
-from fadeout.plans import backtest, model_job, scoring
+from fadeout.plans import backtest, model_job, retraining, scoring
+from fadeout.queries.features import BACKTEST_ANCHORS
 from fadeout.schema import PLAY
 from fadeout.session import concurrently
 from fadeout.sources.feature_csv import sound_csv_rows
@@ -98,6 +99,11 @@ def logistic_l1_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain.lasso_path(train_rows(table), Scaler.standard(table), LOSS_FACTORS)
 
 
+def feature_group_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the baseline logistic model fares without each log, each window or the recencies."""
+    return ablation.ablate_groups(_split_cohort(spark, sf_dir))
+
+
 def tree_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features by their importance in the forest and in the tuned boosted model."""
     table, names = _split_cohort(spark, sf_dir), ("random_forest", "boosted_trees_tuned")
@@ -146,6 +152,13 @@ def out_of_time_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtest.validate_out_of_time(plays, downloads, EARLIER_ANCHOR, DEFAULT_CALENDAR.anchor)
 
 
+def model_retrain_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three weekly retrainings, each of which serves only if it beats the model in service."""
+    events, folder = read_events(spark, sf_dir), scratch_folder(spark, "models")
+    versions = [retraining.retrain(*events, anchor, folder) for anchor in BACKTEST_ANCHORS]
+    return retraining.version_table(spark, versions)
+
+
 def score_current_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The churn risk of the users of the latest 33 days, learned from the labelled period."""
     output = scratch_folder(spark, "current-scores")

@@ -3,7 +3,7 @@
 import pytest
 
 from fadeout.cli import main
-from fadeout.plans import incremental
+from fadeout.plans import incremental, retraining
 from fadeout.queries import features_sql, streams_sql
 from fadeout.sources.feature_csv import read_feature_csv
 from fadeout.streaming.features import label_table
@@ -53,8 +53,16 @@ def test_stored_tables(spark, odd_data, run):
     output = run(f"refresh --data {odd_data} --load late --since 2017-05-14T00:00Z")
     refreshed = incremental.feature_store(spark, output).read()
     assert_matches_sql(refreshed, odd_data, features_sql.REFRESHED_TABLE)
-    output = run(f"stream --data {odd_data} --job labels")
+    output = run(f"stream --data {odd_data} --job labels --files-per-batch 2")
     assert_matches_sql(label_table(spark, output).read(), odd_data, streams_sql.CURRENT_LABELS)
+    assert label_table(spark, output).has_load("batch-1")
+
+
+def test_repairing_and_retraining(spark, odd_data, run):
+    affected = spark.read.parquet(run(f"repair --data {odd_data}") + "/affected_users")
+    assert_matches_sql(affected, odd_data, features_sql.REPAIRED_PLAYS)
+    folder = run(f"retrain --data {odd_data} --anchor 2017-05-01 --learner naive_bayes")
+    assert len(retraining.serving_model(spark, folder).classifier.weights) == 23
 
 
 def test_a_bad_calendar_is_refused_before_any_work(run, capsys):

@@ -9,6 +9,7 @@ from fadeout.operators.cohorts import user_status
 from fadeout.operators.features import ChurnRules, labelled_table
 from fadeout.periods import DEFAULT_CALENDAR, Calendar, Period
 from fadeout.plans.backtest import write_snapshots
+from fadeout.plans.repair import repair_plays
 from fadeout.queries import engagement, features, features_sql
 from fadeout.sources.tables import read_events
 from tests.helpers import assert_same_rows, day, download, events, play, run_sql
@@ -110,6 +111,24 @@ def test_redoing_one_snapshot_leaves_the_others(spark, tmp_path):
     assert len(before) == 3
     assert_same_rows(stored, [*before, (late, 9)])
 
+    assert write_snapshots(*events(spark, []), [late], str(tmp_path)).isEmpty()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshots").select("anchor", "uid"), before)
+
+
+def test_repaired_plays_bring_users_back_and_the_rest_are_quarantined(spark, tmp_path):
+    lengths = [play(1, "03-01", length=length) for length in (400, 400, 200, 200, 900)]
+    hopeless = [play(4, "04-01", song=0, length=0), play(4, "04-01", song=77, length=-1)]
+    broken = [play(2, "05-02", length=None), *[play(3, "04-01", heard=500, length=0)] * 2]
+    others = [play(2, "04-01", song=0), play(5, "04-01", heard=-1, length=0)]
+    report = repair_plays(*events(spark, lengths + hopeless + broken + others), str(tmp_path))
+    assert_same_rows(
+        report, [(2, 1, 1, 0.5, True, False), (3, 2, 2, 1.0, None, True), (4, 2, 0, *[None] * 3)]
+    )
+    assert spark.read.parquet(f"{tmp_path}/song_lengths").collect() == [(10, 200)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/unrepaired_plays"), events(spark, hopeless)[0])
+    rebuilt = spark.read.parquet(f"{tmp_path}/labelled_users")
+    assert_same_rows(rebuilt.select("uid", "play_freq_1st", "label"), [(2, 1, False), (3, 2, True)])
+
 
 def test_drift_equals_the_index_computed_by_hand(spark, small_data):
     snapshots = run_sql(small_data, features_sql.BACKTEST_SNAPSHOTS)

@@ -9,10 +9,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from fadeout.ml import linear
 from fadeout.ml.explain import rank_features
 from fadeout.ml.linear import TERMS, Logistic, minimise_quadratic
 from fadeout.ml.models import MODELS, fit_model, training_set
 from fadeout.ml.preparation import Scaler
+from fadeout.plans import retraining
 from fadeout.plans.backtest import validate_out_of_time
 from fadeout.plans.scoring import score_users_on
 from fadeout.queries import features_sql, models, preparation, preparation_sql
@@ -204,3 +206,67 @@ def test_scoring_a_day_again_replaces_only_that_day(spark, tiny_data, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/scores")
     assert dict(stored.groupBy("score_date").agg(F.count_distinct("uid")).collect()) == users
     assert stored.count() == sum(users.values())
+
+
+@pytest.mark.parametrize(("limit", "value"), [("MAX_PASSES", 2), ("MAX_SIGN_CHANGES", 0)])
+def test_a_fit_that_does_not_converge_is_an_error(spark, tiny_data, monkeypatch, limit, value):
+    monkeypatch.setattr(linear, limit, value)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        fit_model(read_cohort(spark, tiny_data), MODELS["logistic_l2"])
+
+
+def test_the_ablation_equals_refits_done_by_hand(spark, small_data):
+    left_out = {"none": "?", "plays": "play", "downloads": "down", "recency": "days"}
+    left_out |= {"window_1": "1st", "window_2": "2nd", "window_3": "3rd"}
+    expected = []
+    for dropped, part in left_out.items():
+        blanks = {name: 0.0 for name in INPUTS if part in name}
+        table = design(small_data).assign(**blanks)
+        scores = risk(table, descend(table[table.split == "train"], "l2", 10))
+        losses = -np.log(scores.where(table.label == 1, 1 - scores)).groupby(table.split).mean()
+        auc = pairwise_auc(scores[table.split == "test"], table.label[table.split == "test"])
+        expected.append((dropped, 23 - len(blanks), losses["train"], losses["test"], auc))
+    assert_same_rows(models.feature_group_ablation(spark, small_data), expected, 1e-4)
+
+
+def test_retraining_promotes_the_candidates_that_beat_the_serving_model(spark, small_data):
+    expected, serving = [], None
+    for anchor in ("04-17", "04-24", "05-01"):
+        users = f"({features_sql.labelled_table(anchor=f'2017-{anchor}')})"
+        tamed = preparation_sql.capped_and_logged(users)
+        table = frame(small_data, f"SELECT *, {preparation_sql.SPLIT} AS split FROM ({tamed})")
+        train, test = table[table.split == "train"], table[table.split == "test"]
+        candidate = (day(anchor), train, descend(z_scores(train, train), "l1", 0.01))
+        auc, to_beat = (
+            model and pairwise_auc(risk(z_scores(test, model[1]), model[2]), test.label)
+            for model in (candidate, serving)
+        )
+        serving = candidate if serving is None or auc > to_beat else serving
+        decision = (auc, to_beat, serving is candidate, serving[0])
+        expected.append((day(anchor), len(train), len(test), *decision))
+    assert_same_rows(models.model_retrain_job(spark, small_data), expected)
+
+
+def test_retraining_survives_stops_and_repeats(spark, small_data, tmp_path, monkeypatch):
+    (plays, downloads), folder = read_events(spark, small_data), str(tmp_path)
+
+    def retrain(anchor: str, learner=MODELS["naive_bayes"]):
+        return retraining.retrain(plays, downloads, day(anchor), folder, learner)
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert retrain("01-01") is None
+    first, in_service = retrain("04-17"), retraining.serving_model(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(retraining, "write_note", stop)
+        retrain("04-24")
+    assert retraining.serving_model(spark, folder) == in_service
+
+    constant = retrain("04-24", Logistic("l1", 1e-9))
+    assert (constant.candidate_auc, *constant[-2:]) == (0.5, False, day("04-17"))
+    files = set(tmp_path.rglob("*"))
+    assert (retrain("04-17"), retrain("04-24")) == (first, constant)
+    assert set(tmp_path.rglob("*")) == files and retraining.serving_model(spark, folder) == in_service
+    with pytest.raises(ValueError, match="later than"):
+        retrain("04-20")

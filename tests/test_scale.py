@@ -4,7 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fadeout import storage
@@ -13,13 +13,16 @@ from fadeout.ml.training import TrainingSet
 from fadeout.operators import archives, segments
 from fadeout.operators.tallies import item_tallies, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR
+from fadeout.plans import collect_logs, feature_job, ingest
 from fadeout.plans.feature_job import window_features_from_archives
 from fadeout.queries import engagement, features, logs, models, preparation
-from fadeout.schema import PLAY
+from fadeout.schema import DOWN, PLAY
 from fadeout.session import concurrently, small_table
 from fadeout.sources.stores import FolderStore, TableStore, open_store
-from fadeout.sources.tables import read_table
+from fadeout.sources.tables import read_table, stream_table
 from fadeout.sources.tarballs import unpack_archives
+from fadeout.streaming.ingest import start_archive_ingest
+from tests import plain_archives
 from tests.helpers import events
 from tests.odd_tables import archive_of
 
@@ -33,6 +36,29 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The names of all columns that an exchange or a broadcast in a physical plan carries."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    own = re.findall(r"(\w+)#", plan.output().toString()) if "Exchange" in plan.nodeName() else ()
+    children = plan.children()
+    return set(own).union(*(shuffled_columns(children.apply(i)) for i in range(children.size())))
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list:
+    """The physical plans of all that is checkpointed or written as Parquet."""
+    plans = []
+    for owner, name in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
+
+        def noting(self, *args, original=getattr(owner, name), **options):
+            rows = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(rows.select("*")._jdf.queryExecution().executedPlan())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, noting)
+    return plans
+
+
 @pytest.fixture
 def one_huge_account(spark) -> DataFrame:
     return spark.range(0, 60_000, numPartitions=8).selectExpr(
@@ -75,6 +101,49 @@ def test_the_labelled_table_scans_each_log_once_and_joins_without_a_shuffle(
     assert "song_name" not in plan and "GreaterThanOrEqual(log_date,2017-03-29)" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        engagement.heavy_user_report,
+        engagement.churn_by_device,
+        engagement.churn_by_singer,
+        engagement.silence_return_rates,
+        engagement.churn_survival_curve,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_reports_scan_the_plays_once(spark, tiny_data, stored_plans, query):
+    plans = plan_of(query(spark, tiny_data)) + "".join(plan.toString() for plan in stored_plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*play_time", plans)) == 1
+
+
+@pytest.mark.parametrize("job", ["lines", "features", "plays", "downloads", "ingest", "stream"])
+def test_archives_are_read_once_and_their_bytes_are_not_shuffled(
+    spark, tiny_data, tmp_path, configure, stored_plans, job
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table, output = f"{tiny_data}/log_archives.parquet", f"{tmp_path}/out"
+    paths = (spark, plain_archives.write_manifest(tiny_data, tmp_path / "urls.txt"), table, output)
+    frames = (read_table(spark, tiny_data, "log_manifest"), open_store(spark, table), output)
+
+    def stream() -> None:
+        query = start_archive_ingest(stream_table(spark, tiny_data, "log_archives"), output)
+        query.awaitTermination()
+        stored_plans.append(query._jsq.streamingQuery().lastExecution().executedPlan())
+
+    {
+        "lines": lambda: collect_logs.unpack_logs(*frames),
+        "features": lambda: feature_job.run_feature_job(*paths),
+        "plays": lambda: window_features_from_archives(*paths, PLAY),
+        "downloads": lambda: window_features_from_archives(*paths, DOWN),
+        "ingest": lambda: ingest.ingest_logs(*frames),
+        "stream": stream,
+    }[job]()
+    text = "".join(plan.toString() for plan in stored_plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*content", text)) == 1
+    assert not any(shuffled_columns(plan) & {"content", "lines", "line"} for plan in stored_plans)
+
+
 def test_a_line_is_split_only_once(spark, tiny_data):
     assert plan_of(logs.play_log_parse(spark, tiny_data)).count("split(") == 1
 
@@ -108,17 +177,20 @@ def test_the_copies_of_one_user_are_spread_for_training(spark, many_partitions):
     rows = spark.range(40_000).selectExpr(
         "if(id % 4 = 0, id, -1) AS uid", "id % 8 = 0 AS label", "array(1D) AS inputs"
     )
-    assert largest_share(TrainingSet.of(rows).placed()) < 0.3
+    placed = TrainingSet.of(rows).placed(max_rows=30_000, partitions=4, seed=1)
+    assert placed.count() == 30_000 and largest_share(placed) < 0.3
     assert largest_share(with_folds(rows)) < 0.3
 
 
-def test_fetches_are_not_merged_into_one_task(spark, small_data, tmp_path):
+def test_fetches_are_shared_out_to_tasks_by_day(spark, small_data, tmp_path):
     manifest = read_table(spark, small_data, "log_manifest")
-    assert largest_share(archives.fetch_archives(manifest, FolderStore(str(tmp_path)))) < 0.3
+    fetched = archives.fetch_archives(manifest, FolderStore(str(tmp_path)))
+    days_in_tasks = fetched.select("log_date", F.spark_partition_id()).distinct().count()
+    assert largest_share(fetched) < 0.3 and days_in_tasks <= 45 + fetched.rdd.getNumPartitions()
 
 
 @pytest.mark.parametrize("location", ["mirror", "archives.parquet"])
-def test_one_huge_archive_is_parsed_by_all_cores(spark, small_data, tmp_path, location):
+def test_one_huge_archive_can_be_parsed_by_all_cores(spark, tmp_path, location):
     lines = 300_000
     text = "".join(f"{n % 9}\tar\t{n}\t0\t{n**3:x}\tA\t1\t2\t0\n" for n in range(lines))
     url, content = "https://logs.example/20170401_play", archive_of(text.encode())
@@ -128,11 +200,9 @@ def test_one_huge_archive_is_parsed_by_all_cores(spark, small_data, tmp_path, lo
     table = small_table(spark, [(url, content)], "url string, content binary")
     table.write.parquet(f"{tmp_path}/archives.parquet")
 
-    assert open_store(spark, f"{tmp_path}/{location}").is_lopsided(table.select("url"))
-    assert not open_store(spark, f"{small_data}/log_archives.parquet").is_lopsided(table)
     assert largest_share(archives.spread_blocks(unpack_archives(table))) < 0.5
     windows = window_features_from_archives(
-        spark, f"{tmp_path}/urls.txt", f"{tmp_path}/{location}", str(tmp_path), PLAY
+        spark, f"{tmp_path}/urls.txt", f"{tmp_path}/{location}", str(tmp_path), PLAY, spread=True
     )
     assert windows.agg(F.sum("play_freq"), F.sum("play_songs")).first() == (lines, lines)
 
