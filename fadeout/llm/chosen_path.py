@@ -41,14 +41,14 @@ class PathForest:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be from 0.5 to 1, and recall between 0 and 1")
         if self.leaf_size < 2 or self.max_depth < 1 or self.max_depth % LEVELS_PER_SHUFFLE:
-            raise ValueError(f"need leaf_size >= 2 and a max_depth in steps of {LEVELS_PER_SHUFFLE}")
+            raise ValueError(f"need leaf_size > 1 and max_depth in steps of {LEVELS_PER_SHUFFLE}")
 
     @property
     def trees(self) -> int:
         return next(n for n in count(1) if self.miss_rate(n, self.max_depth) <= 1 - self.recall)
 
     def miss_rate(self, trees: int, depth: int) -> float:
-        """The chance that a pair at the threshold shares no node at ``depth`` in any of ``trees``."""
+        """The chance that a pair at the threshold shares no node at ``depth`` in any tree."""
         n, p = SIGNATURE_TOKENS, self.threshold
         chances = np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
         agreement, parted = np.arange(n + 1) / n, np.zeros(n + 1)
@@ -62,7 +62,7 @@ class PathForest:
         return F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)))
 
     def descend(self, placed: DataFrame) -> DataFrame:
-        """From ``doc_id, load, signature, nodes`` to ``doc_id, load, node`` some levels further down.
+        """From ``doc_id, load, signature, nodes`` to ``doc_id, load, node`` some levels down.
 
         A node is named by a hash of its path, which also decides its choices, so that documents
         find their way without meeting.

@@ -8,7 +8,7 @@ from fadeout.storage import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``doc_id, component_id`` for every id from which the two-column ``edges`` reach a smaller one.
+    """``doc_id, component_id`` for each id that the two-column ``edges`` tie to a smaller one.
 
     Each id takes its smallest neighbour as its parent. In every step, edges to a parent jump on to
     the grandparent, and the other edges move to the parents of their ends (the connect, shortcut
@@ -19,12 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(
             F.col("high").alias("id"), F.col("low").alias("parent"), F.lit(0).alias("is_parent")
         ).union(edges.select("low", F.lit(None), F.lit(1)))
-        unsettled = checkpoint(
-            ends.groupBy("id")
-            .agg(F.min("parent").alias("parent"), (F.count("parent") + F.max("is_parent")).alias("n"))
-            .where("n > 1")
-            .drop("n")
-        )
+        # In a star, an id either has one parent or is one.
+        roles = (F.count("parent") + F.max("is_parent")).alias("roles")
+        parents = ends.groupBy("id").agg(F.min("parent").alias("parent"), roles)
+        unsettled = checkpoint(parents.where("roles > 1").drop("roles"))
         n_unsettled = unsettled.count()
         if not n_unsettled:
             return edges.toDF("doc_id", "component_id")

@@ -54,7 +54,7 @@ def merged(*sketches: Column | str) -> Column:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has too; null if ``part`` is empty."""
+    """The estimated share of ``part``'s shingles that ``whole`` has too; null if it has none."""
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
@@ -66,4 +66,5 @@ def resemblance(one: Column | str, other: Column | str) -> Column:
 
 def as_string(sketch: Column | str) -> Column:
     """Sixteen hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))
+    return F.lower(F.array_join(digits, ""))

@@ -49,7 +49,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
 
     guided = lookup(pages, winners, "host", "page_id", winners.count())
     ids = pages.select("page_id", "url").schema.toDDL()
-    found = guided.mapInArrow(per_partition, f"{ids}, text string, path string, by_consensus boolean")
+    schema = f"{ids}, text string, path string, by_consensus boolean"
+    found = guided.mapInArrow(per_partition, schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return found.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
@@ -70,9 +71,8 @@ def _winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFr
 
     hosted = pages.where(F.isnotnull("host")).select("host", "html")
     ballots = hosted.mapInArrow(vote, "host long, path long, chars long").where("chars > 0")
-    tallies = checkpoint(
-        ballots.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("chars").alias("chars"))
-    )
+    counts = (F.count("*").alias("votes"), F.sum("chars").alias("chars"))
+    tallies = checkpoint(ballots.groupBy("host", "path").agg(*counts))
     turnout = tallies.groupBy("host").agg(F.sum("votes").alias("turnout"))
     contenders = lookup(tallies.where(F.col("votes") >= min_votes), turnout, "host", "path")
     ranked = F.sort_array(F.collect_list(F.struct("votes", "chars", "path")), asc=False)

@@ -37,11 +37,13 @@ class Vocabulary:
 
     def pairs(self, words: Words) -> np.ndarray:
         """For each word, its history's number times the size of the vocabulary, plus its own."""
-        marked, common = (pa.array(some, words.distinct.type) for some in (self.marked, self.common))
+        marked = pa.array(self.marked, words.distinct.type)
+        common = pa.array(self.common, words.distinct.type)
         stems = [pc.utf8_slice_codeunits(words.distinct, 0, n) for n in reversed(STEM_LENGTHS)]
         found = [pc.index_in(form, marked) for form in (words.distinct, *stems)]
         found.append(pc.add(pc.index_in(words.distinct, common), len(marked)))
-        numbers = pc.add(pc.coalesce(*found), _FIRST_MARKED).fill_null(_RARE).to_numpy()[words.codes]
+        of_distinct = pc.add(pc.coalesce(*found), _FIRST_MARKED).fill_null(_RARE)
+        numbers = of_distinct.to_numpy().astype(np.int64)[words.codes]
         histories = np.where(np.diff(words.rows, prepend=-1), _START, np.roll(numbers, 1))
         return histories * len(self) + numbers
 
@@ -64,7 +66,7 @@ class ClassModels:
         history_counts: np.ndarray,
         continuation_counts: np.ndarray,
     ) -> "ClassModels":
-        """The last two counts cover all pairs, marked or not, and have a column for every number."""
+        """The last two counts cover all pairs, marked or not, and have a column per word."""
         histories = marked_pairs // len(vocabulary)
         discounted = (pair_counts - DISCOUNT).clip(0) / history_counts[:, histories].clip(1)
         backoff = 1 - np.array([np.bincount(histories, row, len(vocabulary)) for row in discounted])
@@ -76,7 +78,8 @@ class ClassModels:
         for group in (marked, ~marked):
             given_up = (continuation_counts - own)[:, group].sum(axis=1, keepdims=True) + DISCOUNT
             smoothed[:, group] += given_up * shared[group] / shared[group].sum()
-        return cls(marked_pairs, discounted, backoff, smoothed / smoothed.sum(axis=1, keepdims=True))
+        continuation = smoothed / smoothed.sum(axis=1, keepdims=True)
+        return cls(marked_pairs, discounted, backoff, continuation)
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """``P(w | h)`` under each class, for pairs as :meth:`Vocabulary.pairs` gives them."""

@@ -22,7 +22,8 @@ from fadeout.llm.patience import Pairs, align
 from fadeout.llm.texts import ALPHANUMERIC, alphanumeric_words, ids_and_texts, in_slices
 
 _WORD = regex.compile(f"[{ALPHANUMERIC}]+")
-_FOUND = "doc_id long, matches array<struct<start: long, end: long, license: string, coverage: double>>"
+_MATCH = "struct<start: long, end: long, license: string, coverage: double>"
+_FOUND = f"doc_id long, matches array<{_MATCH}>"
 # A match may stretch over this many times its template's words.
 _STRETCH = 1.6
 
@@ -96,9 +97,11 @@ class _Wording(NamedTuple):
         positions = positions[np.argsort(text[positions], kind="stable")]
         earlier = np.arange(len(positions)) - self.counts[text[positions]]
         candidate = positions[earlier.clip(0)]
-        displaced_by = np.where((earlier >= 0) & (text[candidate] == text[positions]), candidate, -1)
-        opens = np.bincount(np.maximum(positions - width, displaced_by) + 1, minlength=len(text) + 1)
-        return np.cumsum(opens - np.bincount(positions + 1, minlength=len(text) + 1))[:-1]
+        same_word = (earlier >= 0) & (text[candidate] == text[positions])
+        first_window = np.maximum(positions - width, np.where(same_word, candidate, -1)) + 1
+        opening = np.bincount(first_window, minlength=len(text) + 1)
+        closing = np.bincount(positions + 1, minlength=len(text) + 1)
+        return np.cumsum(opening - closing)[:-1]
 
 
 class _Catalogue:
@@ -135,7 +138,8 @@ class _Catalogue:
 
     def matches(self, text: str, possible: np.ndarray) -> list[tuple]:
         """``(start, end, license, coverage)`` of the best alignments that do not overlap."""
-        numbers, spans = np.array(self._numbered(text), int), [m.span() for m in _WORD.finditer(text)]
+        numbers = np.array(self._numbered(text), int)
+        spans = [word.span() for word in _WORD.finditer(text)]
         wordings = (self.wordings[i] for i in np.flatnonzero(possible))
         found = [(wording, pairs) for wording in wordings for pairs in wording.alignments(numbers)]
         taken, matches = np.zeros(len(numbers), bool), []

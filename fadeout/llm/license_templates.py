@@ -27,7 +27,13 @@ _NAMES = (
     ("BSD-3-Clause", "BSD 3-Clause", "BSD 3"),
     ("CC0-1.0", "CC0 1.0", "CC0"),
 )
-_GNU = (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"), ("AGPL-3.0", "Affero", "3"))
+_GNU = (
+    ("GPL-2.0", "", "2"),
+    ("GPL-3.0", "", "3"),
+    ("LGPL-2.1", "Lesser", "2.1"),
+    ("LGPL-3.0", "Lesser", "3"),
+    ("AGPL-3.0", "Affero", "3"),
+)
 _CC_TERMS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 _CC_WORDS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 
@@ -82,16 +88,17 @@ def _notices() -> list[Template]:
     names = list(_NAMES)
     for spdx, variant, version in _GNU:
         full_name = f"the GNU {variant} General Public License, version {version}"
-        names += [(spdx, full_name, f"GNU {variant} {version}"), (spdx, spdx, spdx.removesuffix(".0"))]
+        names.append((spdx, full_name, f"GNU {variant} {version}"))
+        names.append((spdx, spdx, spdx.removesuffix(".0")))
     for terms in _CC_TERMS:
         spelled = " ".join(_CC_WORDS[term] for term in terms.split("-"))
         for version in ("3.0", "4.0"):
             for name in (f"CC {terms} {version}", f"Creative Commons {spelled} {version}"):
                 names.append((f"CC-{terms}-{version}", name, name))
-    identifiers = dict.fromkeys(spdx for spdx, _, _ in names)
+    tags = {spdx: f"SPDX-License-Identifier: {spdx}" for spdx, _, _ in names}
     return [
         *(Template(spdx, f"Licensed under {name}", key_words) for spdx, name, key_words in names),
-        *(Template(spdx, f"SPDX-License-Identifier: {spdx}", f"SPDX {spdx}") for spdx in identifiers),
+        *(Template(spdx, tag, f"SPDX {spdx}") for spdx, tag in tags.items()),
     ]
 
 

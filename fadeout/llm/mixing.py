@@ -60,7 +60,8 @@ class Mix:
             F.sum("words").alias("words"), F.min(F.struct("slot", "block_offset")).alias("place")
         )
         whole = docs.select(_identity().alias("identity"), F.struct("*").alias("document"))
-        mixed = whole.dropDuplicates(["identity"]).join(takes.where("2 * words >= size"), "identity")
+        mostly_taken = takes.where("2 * words >= size")
+        mixed = whole.dropDuplicates(["identity"]).join(mostly_taken, "identity")
         return (mixed.orderBy("place") if in_slot_order else mixed).select("document.*")
 
 
@@ -95,9 +96,8 @@ def mix_sources(
     )
     sources = _with_targets(sized, weight, budget, max_epochs)
     sources = sources.withColumn("n_blocks", F.ceil(F.floor("target") / block_words))
-    sources = checkpoint(
-        with_totals_before(sources, ["source_rank"], first_block="n_blocks", words_before="source_size")
-    )
+    totals = {"first_block": "n_blocks", "words_before": "source_size"}
+    sources = checkpoint(with_totals_before(sources, ["source_rank"], **totals))
     n_sources, n_slots = sources.agg(F.count("*"), F.sum("n_blocks")).first()
     # A digest is never null and has a fixed width, whatever the name.
     key = F.coalesce(F.md5(F.col("source").cast("string")), F.lit(""))
@@ -157,7 +157,7 @@ def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     first, last = F.col("first_block"), F.col("first_block") + F.col("n_blocks") - 1
     # Cells turn the search for a point's stretch into a join on evenly used keys.
     cells = F.sequence(F.floor(first / _POINTS_PER_CELL), F.floor(last / _POINTS_PER_CELL))
-    stretches = sources.where("n_blocks > 0").select(first, "n_blocks", F.explode(cells).alias("cell"))
+    stretches = sources.where("n_blocks > 0").withColumn("cell", F.explode(cells))
     in_cells = slots.withColumn("cell", F.floor(F.col("point") / _POINTS_PER_CELL))
     owned = in_cells.join(stretches, "cell").where(F.col("point").between(first, last))
     ranked, _ = with_position(owned.select("first_block", "slot"), "first_block", "slot")
@@ -170,8 +170,9 @@ def _cut_into_blocks(rows: DataFrame, epochs: int, block_words: int, seed: int)
     takes = takes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "identity"))
     order = ["source_rank", "epoch", "draw", "doc_id", "row"]
     streamed = with_totals_before(takes.drop("key"), order, start="size")
-    streamed = streamed.withColumn("start", F.col("start") - epochs * F.col("words_before"))
-    streamed = streamed.withColumn("stop", F.least(F.col("start") + F.col("size"), F.floor("target")))
+    start = F.col("start") - epochs * F.col("words_before")
+    stop = F.least(start + F.col("size"), F.floor("target"))
+    streamed = streamed.withColumns({"start": start, "stop": stop})
     touched = F.expr(f"explode(sequence(start div {block_words}, (stop - 1) div {block_words}))")
     parts = streamed.where("start < stop").withColumn("nth", touched)
     begin = F.greatest("start", F.col("nth") * block_words)

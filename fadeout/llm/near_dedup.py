@@ -103,7 +103,8 @@ def _groups_with_strays(
         if True not in outcomes:
             return
         nodes = members.where(branches).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        small, crowded = _split_by_size(forest.descend(signed.join(nodes, "doc_id")), forest.leaf_size)
+        paths = forest.descend(signed.join(nodes, "doc_id"))
+        small, crowded = _split_by_size(paths, forest.leaf_size)
         yield _leaf_groups(small, forest.leaf_size)
 
 
@@ -148,15 +149,15 @@ def _with_strays(members: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
-    """``group, doc_id``, with a group for each block of a node's strays and block of its members."""
+    """``group, doc_id``, with a group per block of a node's strays and block of its members."""
 
     def each_of(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    columns = ("node", "doc_id", "stray_block", "block")
-    strays = members.where("stray").select(*columns[:2], _block_among("stray_blocks"), each_of("blocks"))
-    everyone = members.select(*columns[:2], each_of("stray_blocks"), _block_among("blocks"))
-    tiles = strays.union(everyone).toDF(*columns)
+    strays = members.where("stray")
+    across = strays.select("node", "doc_id", _block_among("stray_blocks"), each_of("blocks"))
+    down = members.select("node", "doc_id", each_of("stray_blocks"), _block_among("blocks"))
+    tiles = across.union(down).toDF("node", "doc_id", "stray_block", "block")
     group = F.xxhash64("node", "stray_block", "block")
     return tiles.select(group.alias("group"), "doc_id").distinct()
 

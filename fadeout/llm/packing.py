@@ -82,19 +82,18 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) ->
         "first_offset + (position - first) % each * length AS offset",
     )
     # A hash join spares sorting the token ids.
-    return stored.join(placed.hint("shuffle_hash"), "row").select("whole.*", "sequence_id", "offset")
+    joined = stored.join(placed.hint("shuffle_hash"), "row")
+    return joined.select("whole.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """``sequence_id, length, ids``, and its pieces' ``doc_ids`` and ``offsets`` for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces.alias("p"))
-    return sequences.select(
-        "sequence_id",
-        "length",
-        F.aggregate("p.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        F.col("p.doc_id").alias("doc_ids"),
-        F.col("p.offset").alias("offsets"),
+    return placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["offset"].alias("offsets"),
     )
 
 

@@ -15,10 +15,18 @@ summary table tbody tfoot th thead tr ul"""
 _BLOCKS = _CONTAINERS | _PARAGRAPHS | _FURNITURE | frozenset(_OTHER_BLOCKS.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # Open elements that a start tag ends although their end tag is missing.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
@@ -28,7 +36,7 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Classes such as has-sidebar or tag-social tell of a page's state or topic, not of an element's role.
+# Classes such as has-sidebar or tag-social tell a page's state or topic, not an element's role.
 _INCIDENTAL = re.compile(r"(?<!\S)(?:has|no|is|with|tag|category|author)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -109,7 +117,8 @@ class Outline(HTMLParser):
         element = _child(self._open, tag, {name: (value or "").lower() for name, value in attrs})
         element.first_block = len(self._blocks)
         # A wrapper may look like furniture, so what names itself content stays in the running.
-        if tag in _CONTAINERS and not element.unread and (element.is_content or not element.furniture):
+        eligible = element.is_content or not element.furniture
+        if tag in _CONTAINERS and eligible and not element.unread:
             self.containers.append(element)
         self._open = element
         self._open_tags[tag] += 1
@@ -140,7 +149,8 @@ class Outline(HTMLParser):
         element.end_block, self._open = len(self._blocks), element.parent
         self._open_tags[element.tag] -= 1
         if element.furniture == self._open.furniture:
-            self._open.weight += element.weight * (_PARENT_SHARE if element.tag in _CONTAINERS else 1)
+            share = _PARENT_SHARE if element.tag in _CONTAINERS else 1
+            self._open.weight += element.weight * share
         return element.tag
 
 

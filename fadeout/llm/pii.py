@@ -30,7 +30,7 @@ class PiiDetector:
     thresholds: dict[str, float]
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the sorted ``spans`` of its personal data, and the ``redacted`` text.
+        """Per row: ``doc_id``, the sorted ``spans`` of personal data, and the ``redacted`` text.
 
         Findings of the strict rules are always reported. A candidate is added, with its probability
         as the score, if that reaches the threshold of its kind and no other finding covers it. Of
@@ -39,7 +39,7 @@ class PiiDetector:
         """
         proposed = ids_and_texts(docs).withColumn("candidates", candidates(F.col("text")))
         chances = _chances("candidates", self.probability)
-        scored = F.zip_with("candidates", chances, lambda c, chance: span(c, c["kind"], c["rank"], chance))
+        scored = F.zip_with("candidates", chances, lambda c, p: span(c, c["kind"], c["rank"], p))
         thresholds = F.lit([self.thresholds[kind] for kind in KINDS])
         likely = F.filter(scored, lambda s: s["score"] >= thresholds[s["rank"]])
         spans = _without_covered(F.concat(rule_spans(F.col("text"), RULES), likely))
@@ -60,37 +60,19 @@ def fit_pii_detector(
     cost, where a miss costs ``miss_cost`` false alarms. Null spans count as none. Texts without any
     candidate teach nothing, and if there are only such, that is an error.
     """
-
-    def is_true(truth: Column) -> Column:
-        fields = ("kind", "start", "end")
-        return F.struct(*(truth[f] for f in fields)) == F.struct(*(F.col("candidate")[f] for f in fields))
-
-    proposed = labelled.select(
-        F.xxhash64("text").alias("draw"), "spans", or_empty().alias("text")
-    ).withColumn("candidate", F.explode(candidates(F.col("text"))))
-    label = F.coalesce(F.exists("spans", is_true), F.lit(False)).cast("int")
-    sample = proposed.select("draw", "candidate", label.alias("label"))
-    sample = sample.orderBy(*sample.columns).limit(max_candidates)
-    sample = checkpoint(sample.repartition(_FIT_PARTITIONS).sortWithinPartitions(*sample.columns))
+    sample = _labelled_candidates(labelled, max_candidates)
     held_out = F.pmod("draw", F.lit(4)) == 0
-    train = sample.where(~held_out).select(array_to_vector(F.col("candidate.features")).alias("features"), "label")
+    features = array_to_vector(F.col("candidate.features")).alias("features")
+    train = sample.where(~held_out).select(features, "label")
     if train.isEmpty():
         raise ValueError("the labelled texts hold no candidates to learn from")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0)
-    probability = probability_sql(model.fit(train))
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3)
+    probability = probability_sql(boosting.setSeed(0).fit(train))
 
     percent = F.floor(_chances("array(candidate)", probability)[0] * 100).alias("percent")
     histogram = sample.where(held_out).groupBy("candidate.kind", percent, "label").count().collect()
-
-    def threshold(kind: str) -> float:
-        bins = [row[1:] for row in histogram if row.kind == kind]
-        costs = [
-            sum(n * (miss_cost if true else 1) for percent, true, n in bins if (percent >= cut) != true)
-            for cut in range(101)
-        ]
-        return median_high(cut for cut, cost in enumerate(costs) if cost == min(costs)) / 100
-
-    return PiiDetector(probability, {kind: threshold(kind) for kind in KINDS})
+    bins = {kind: [row[1:] for row in histogram if row.kind == kind] for kind in KINDS}
+    return PiiDetector(probability, {kind: _threshold(bins[kind], miss_cost) for kind in KINDS})
 
 
 def probability_sql(model: GBTClassificationModel) -> str:
@@ -108,6 +90,32 @@ def probability_sql(model: GBTClassificationModel) -> str:
     return f"1 / (1 + exp(-2 * ({margin})))"
 
 
+def _labelled_candidates(labelled: DataFrame, limit: int) -> DataFrame:
+    """``draw, candidate, label``, placed so that a fit does not depend on the input's order."""
+
+    def place(finding: Column) -> Column:
+        return F.struct(finding["kind"], finding["start"], finding["end"])
+
+    texts = labelled.select(F.xxhash64("text").alias("draw"), "spans", or_empty().alias("text"))
+    proposed = texts.withColumn("candidate", F.explode(candidates(F.col("text"))))
+    is_true = F.exists("spans", lambda truth: place(truth) == place(F.col("candidate")))
+    rows = proposed.select("draw", "candidate", is_true.eqNullSafe(True).cast("int").alias("label"))
+    sample = rows.orderBy(*rows.columns).limit(limit)
+    return checkpoint(sample.repartition(_FIT_PARTITIONS).sortWithinPartitions(*rows.columns))
+
+
+def _threshold(bins: list[tuple], miss_cost: float) -> float:
+    """The middle one of the cheapest cuts through counts by (percent, label)."""
+
+    def cost(cut: int) -> float:
+        misses = sum(n for percent, label, n in bins if label and percent < cut)
+        false_alarms = sum(n for percent, label, n in bins if not label and percent >= cut)
+        return miss_cost * misses + false_alarms
+
+    least = min(map(cost, range(101)))
+    return median_high(cut for cut in range(101) if cost(cut) == least) / 100
+
+
 def _chances(candidates_sql: str, probability: str) -> Column:
     # Inside a lambda the trees are interpreted; as generated code they would outgrow a JVM method.
     return F.expr(f"transform({candidates_sql}, candidate -> {probability})")
@@ -118,12 +126,11 @@ def _without_covered(spans: Column) -> Column:
 
     def precedence(finding: Column) -> Column:
         keys = (finding["start"], -finding["end"], -finding["score"])
-        return F.struct(*(key.alias(f"key{i}") for i, key in enumerate(keys)), finding.alias("finding"))
+        return F.struct(*keys, finding.alias("finding"))
 
-    def uncovered(ordered: Column) -> Column:
-        return let(
-            reach_before(ordered),
-            lambda reach: F.filter(ordered, lambda s, i: s["score"].isNull() | (s["end"] > reach[i])),
-        )
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda s, i: s["score"].isNull() | (s["end"] > reach[i]))
 
-    return F.sort_array(let(F.sort_array(F.transform(spans, precedence))["finding"], uncovered))
+    ordered = F.sort_array(F.transform(spans, precedence))["finding"]
+    kept = let(ordered, lambda all_: let(reach_before(all_), lambda reach: uncovered(all_, reach)))
+    return F.sort_array(kept)

@@ -10,7 +10,8 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Starting only where a run or the previous match ends keeps the search linear on long runs.
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _DOTTED_QUAD = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-_SPELLED = r"\x20?[\[({{]{}[\])}}]\x20?"
+_AT = r"(?:@| ?[\[({]at[\])}] ?)"
+_DOT = r"(?:\.| ?[\[({]dot[\])}] ?)"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Court)"
 
@@ -38,22 +39,29 @@ def _is_ipv6(value: Column) -> Column:
 def _passes_mod_97(value: Column) -> Column:
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
     numbers = F.transform(F.split(rotated, ""), lambda char: F.conv(char, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda r, n: (r * F.when(n > 9, 100).otherwise(10) + n) % 97)
-    return rest == 1
+
+    def appended(rest: Column, number: Column) -> Column:
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(numbers, F.lit(0), appended) == 1
+
+
+def _has_phone_length(value: Column) -> Column:
+    return F.length(_digits(value)).between(10, 15)
 
 
 RULES = (
     Rule("email", rf"{_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
     Rule("ip", _DOTTED_QUAD, _is_ipv4, _DIGIT),
     Rule("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", lambda value: _passes_luhn(value, 14), _DIGIT),
-    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
+    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _has_phone_length),
 )
 
 # Here a failed check rejects nothing; it is one of the features.
 GENERATORS = (
     Rule(
         "email",
-        rf"{_MAILBOX}(?:@|{_SPELLED.format('at')})[\w-]++(?:(?:\.|{_SPELLED.format('dot')})[\w-]++)++",
+        rf"{_MAILBOX}{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
         lambda value: value.rlike("[^A-Za-z0-9][A-Za-z]{2,}$"),
         r"@|at[\])}]",
     ),
@@ -65,7 +73,8 @@ GENERATORS = (
     ),
     Rule(
         "card",
-        r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|([ .-])(?:[0-9]{4}\1[0-9]{4}|[0-9]{6})\1[0-9]{4,5})(?![0-9])",
+        r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}"
+        r"|([ .-])(?:[0-9]{4}\1[0-9]{4}|[0-9]{6})\1[0-9]{4,5})(?![0-9])",
         lambda value: _passes_luhn(value, 13),
         _DIGIT,
     ),
@@ -73,7 +82,7 @@ GENERATORS = (
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)"
         r"(?:[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{2}(?:[ .][0-9]{2}){3})(?![0-9])",
-        lambda value: F.length(_digits(value)).between(10, 15),
+        _has_phone_length,
         _DIGIT,
     ),
     Rule(
@@ -82,7 +91,12 @@ GENERATORS = (
         lambda value: _digits(value).rlike("^(?!000|666|9)...(?!00)..(?!0000)"),
         _DIGIT,
     ),
-    Rule("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _passes_mod_97, _DIGIT),
+    Rule(
+        "iban",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _passes_mod_97,
+        _DIGIT,
+    ),
     Rule(
         "birthdate",
         rf"\b(?:[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{1,4}}"

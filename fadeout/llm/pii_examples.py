@@ -1,9 +1,10 @@
 """Made-up sentences with personal data and with look-alikes, for users who have no labelled spans.
 
-In a format, ``#`` is any digit, ``%`` one from 2 to 9, ``~`` a letter and ``^`` a hexadecimal digit.
+In a format, ``#`` is any digit, ``%`` one from 2 to 9, ``~`` a letter and ``^`` a hex digit.
 ``??`` stands for two check digits that make the value valid, and ``!!`` for two that do not.
 """
 
+from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,47 +23,70 @@ class _Recipe(NamedTuple):
     formats: str
     endings: str = "|.|, thanks.| and so on| ~~~~ ~~ ~~~~~~.|\n~~~~~ ~~~|)"
 
+    def as_struct(self) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()))
+
 
 _PLAIN = "|~~~~ ~~~~~~ |~~~~~, ~~~ |See |Here it is: |~~~~~~.\n|("
 _NUMBERED = (
     "Order |Invoice no. |Tracking number |Serial: |ISBN |SKU |Part |Item |Ticket |Build |"
     "Timestamp |The total is |Checksum "
 )
-_CARDS = "4#############??|5#############??|4### #### #### ##??|5###-####-####-##??|37## ###### ###??"
+_CARDS = (
+    "4#############??|5#############??|4### #### #### ##??|5###-####-####-##??|37## ###### ###??"
+)
 _PHONES = "(%##) %##-####|%##-%##-####|%##.%##.####|0%# #### ####|0% ## ## ## ##|+1 (###) %##-####"
-_IBANS = "DE??##################|DE?? #### #### #### #### ##|GB?? BANK #### #### #### ##|NL??BANK##########"
+_IBANS = (
+    "DE??##################|DE?? #### #### #### #### ##|"
+    "GB?? BANK #### #### #### ##|NL??BANK##########"
+)
 _DATES = "19%#-0%-1#|1#/0%/19%#|0%.0%.200#|% March 19%#|July 2#, 200#"
-_SLOTS = {"#": "0123456789", "%": "23456789", "~": "abcdefghijklmnopqrstuvwxyz", "^": "0123456789abcdef"}
+_EMAILS = "~~~.~~~~##@~~~~.example|~~~~@~~~#.example.org"
+_SPELLED_EMAILS = "~~~~ [at] ~~~~~ [dot] example|~.~~~~~(at)~~~~.example"
+_IPV4 = "1##.1##.%#.%|%#.#.1##.%#|20#.1##.1##.1##"
+_IPV6 = "2001:db8:^^^^:^^:^^^:^^^^:^:^^^^|2001:db8::^^^^:^^|fe80::^^^"
+_STREETS = "%## M~~~~ Street|%# O~~ H~~~ Road|% E~~~~ Ave"
+
+_NOT_IPS = "%##.%##.9##.#|#.#.####.###|1#:2#:3#|^^:^^:^^:^^:^^:^^|#.#.#.#.#.##"
+_NOT_CARDS = "##############!!|4#############!!|#### #### #### ##!!"
+_NOT_STREETS = "% hour drive|%# ~~~~~ ~~ the road|%## ~~~~ street|% ~~~ way"
+_LONG_CODES = "##############??|978########??|###########!!|#################!!"
+_SHORT_CODES = "%##-%##-####|##########|0%## #######|%##-##-####|#########"
+_BARE_NUMBERS = "##########|########|#########|############|###.######|19##-20##"
+_INSIDE_CODES = "^^a##########f^^^|~~_#########|####-%##-%##-####-##|e%##########??b"
+_AMOUNTS = "%## %## ###|##########|%#.###.###"
+
+_SLOTS = {"#": digits, "%": digits[2:], "~": ascii_lowercase, "^": f"{digits}abcdef"}
 
 _RECIPES = (
-    _Recipe("email", True, f"{_PLAIN}|Write to |Email: ", "~~~.~~~~##@~~~~.example|~~~~@~~~#.example.org"),
-    _Recipe("email", True, f"{_PLAIN}|Contact ", "~~~~ [at] ~~~~~ [dot] example|~.~~~~~(at)~~~~.example"),
+    _Recipe("email", True, f"{_PLAIN}|Write to |Email: ", _EMAILS),
+    _Recipe("email", True, f"{_PLAIN}|Contact ", _SPELLED_EMAILS),
     _Recipe("email", False, f"{_PLAIN}|Install ", "~~~~~@#.##.#|~~~-~~~~@#.#"),
-    _Recipe("ip", True, f"{_PLAIN}|Logged in from |IP: ", "1##.1##.%#.%|%#.#.1##.%#|20#.1##.1##.1##"),
-    _Recipe("ip", True, f"{_PLAIN}|Client ", "2001:db8:^^^^:^^:^^^:^^^^:^:^^^^|2001:db8::^^^^:^^|fe80::^^^"),
-    _Recipe("ip", False, _PLAIN, "%##.%##.9##.#|#.#.####.###|1#:2#:3#|^^:^^:^^:^^:^^:^^|#.#.#.#.#.##"),
+    _Recipe("ip", True, f"{_PLAIN}|Logged in from |IP: ", _IPV4),
+    _Recipe("ip", True, f"{_PLAIN}|Client ", _IPV6),
+    _Recipe("ip", False, _PLAIN, _NOT_IPS),
     _Recipe("ip", False, "Version |Release |Section |Build ", "#.#.#.#|#.##.#.1##"),
     _Recipe("card", True, _PLAIN, f"{_CARDS}|4##########??|4###.####.####.##??"),
     _Recipe("card", True, f"{_PLAIN}|#### |%# ", _CARDS, "| 0%/2#| ###| ####"),
-    _Recipe("card", True, "Card number: |My Visa is |Paid by card ", f"{_CARDS}|4### #### #### ##!!"),
-    _Recipe("card", False, f"{_PLAIN}|#### ", "##############!!|4#############!!|#### #### #### ##!!"),
-    _Recipe("card", False, _NUMBERED, "##############??|978########??|###########!!|#################!!"),
+    _Recipe("card", True, "Card number: |My Visa is |By card ", f"{_CARDS}|4### #### #### ##!!"),
+    _Recipe("card", False, f"{_PLAIN}|#### ", _NOT_CARDS),
+    _Recipe("card", False, _NUMBERED, _LONG_CODES),
     _Recipe("card", False, _PLAIN, "0000 0000 0000 0000|1##########??|1##########!!|000-000-0000"),
     _Recipe("phone", True, _PLAIN, _PHONES),
-    _Recipe("phone", True, "Call me at |Tel. |Phone: |Mobile ", f"{_PHONES}|%##%######|0%## #######"),
-    _Recipe("phone", False, _PLAIN, "##########|########|#########|############|###.######|19##-20##"),
-    _Recipe("phone", False, _NUMBERED, "%##-%##-####|##########|0%## #######|%##-##-####|#########"),
-    _Recipe("phone", False, _PLAIN, "^^a##########f^^^|~~_#########|####-%##-%##-####-##|e%##########??b"),
-    _Recipe("phone", False, f"{_PLAIN}|$", "%## %## ###|##########|%#.###.###", " USD| bytes| km| units"),
+    _Recipe("phone", True, "Call |Tel. |Phone: |Mobile ", f"{_PHONES}|%##%######|0%## #######"),
+    _Recipe("phone", False, _PLAIN, _BARE_NUMBERS),
+    _Recipe("phone", False, _NUMBERED, _SHORT_CODES),
+    _Recipe("phone", False, _PLAIN, _INSIDE_CODES),
+    _Recipe("phone", False, f"{_PLAIN}|$", _AMOUNTS, " USD| bytes| km| units"),
     _Recipe("ssn", True, _PLAIN, "1##-%#-%###|4##-%#-%###|5##-#%-###%|0%#-%#-%###|7##-%#-%###"),
-    _Recipe("ssn", True, "SSN: |My social security number is ", "3##-%#-%###|2##%#%###|5## %# %###"),
+    _Recipe("ssn", True, "SSN: |Social security number is ", "3##-%#-%###|2##%#%###|5## %# %###"),
     _Recipe("ssn", False, _PLAIN, "9##-##-####|000-##-####|###-00-####"),
     _Recipe("iban", True, f"{_PLAIN}|IBAN: |Transfer it to ", _IBANS),
     _Recipe("iban", False, f"{_PLAIN}|{_NUMBERED}", "AB!!############|DE!! #### #### #### #### ##"),
     _Recipe("birthdate", True, "Born on |Date of birth: |DOB |I was born |My birthday is ", _DATES),
-    _Recipe("birthdate", False, f"{_PLAIN}|Published |Updated on |It opened on ", f"{_DATES}|#.##.#"),
-    _Recipe("address", True, f"{_PLAIN}|I live at |Ship to ", "%## M~~~~ Street|%# O~~ H~~~ Road|% E~~~~ Ave"),
-    _Recipe("address", False, f"{_PLAIN}|It is a ", "% hour drive|%# ~~~~~ ~~ the road|%## ~~~~ street|% ~~~ way"),
+    _Recipe("birthdate", False, f"{_PLAIN}|Published |Updated on |Opened on ", f"{_DATES}|#.##.#"),
+    _Recipe("address", True, f"{_PLAIN}|I live at |Ship to ", _STREETS),
+    _Recipe("address", False, f"{_PLAIN}|It is a ", _NOT_STREETS),
 )
 
 
@@ -82,11 +106,10 @@ def made_up_examples(spark: SparkSession, count: int = 9000, seed: int = 0) -> D
 
     slots = F.create_map(*(F.lit(x) for slot, chars in _SLOTS.items() for x in (slot, chars)))
     slots = F.transform_values(slots, lambda _, chars: F.split(chars, ""))
-    recipes = F.array(
-        *(F.struct(*(F.lit(v).alias(k) for k, v in recipe._asdict().items())) for recipe in _RECIPES)
-    )
+    recipes = F.array(*(recipe.as_struct() for recipe in _RECIPES))
     drawn = spark.range(count).withColumn("recipe", recipes[F.col("id") % len(_RECIPES)])
-    parts = drawn.select("recipe.kind", "recipe.personal", *map(written, ("leads", "formats", "endings")))
+    fields = map(written, ("leads", "formats", "endings"))
+    parts = drawn.select("recipe.kind", "recipe.personal", *fields)
     start = F.length("leads")
     truth = F.struct("kind", start.alias("start"), (start + F.length("formats")).alias("end"))
     return parts.select(

@@ -12,14 +12,15 @@ EXACT_COPIES = r"""
 
 NEAR_COPIES = r"""
     WITH RECURSIVE split AS (
-        SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+') AS words
+        SELECT doc_id, regexp_extract_all(translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ), '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     sets AS (
         SELECT doc_id, list_distinct([
             array_to_string(words[i:i + 4], ' ')
-            FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+            FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
+        ]) AS shingles
         FROM split),
     held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
     links AS (
@@ -30,5 +31,6 @@ NEAR_COPIES = r"""
         SELECT doc_id, doc_id FROM documents
         UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
     SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-    FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY 1) USING (doc_id)
+    FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
+    JOIN sets USING (doc_id)
 """

@@ -1,9 +1,11 @@
-"""Finding credentials by known formats and by sliding-window entropy, in built-in functions only."""
+"""Finding credentials by known formats and sliding-window entropy, in built-in functions only."""
 
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ from fadeout.llm.texts import ids_and_texts
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[a-z0-9+/_.=-]+""",
+        "(?i)(?:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*+[:=]\x20*+["']?[a-z0-9+/_.=-]+""",
         lambda match: match.rlike(r"""^[^:=]++[:=]\x20*+["']?+.{8}"""),
         needs="[:=]",
     ),
@@ -69,13 +72,14 @@ def find_secrets(
     """
 
     def judged(match: Column) -> Column:
-        allowed = F.array_contains(F.array(F.lit(False), *map(match["value"].rlike, allow_list)), True)
+        allowed = reduce(or_, map(match["value"].rlike, allow_list), F.lit(False))
         peaks = F.array(*(_peak_if_random(match["value"], one) for one in classes))
-        return span(match, F.lit(_CANDIDATES.kind), F.lit(len(RULES)), F.when(~allowed, F.array_max(peaks)))
+        score = F.when(~allowed, F.array_max(peaks))
+        return span(match, F.lit(_CANDIDATES.kind), F.lit(len(RULES)), score)
 
-    text = F.col("text")
-    random = F.filter(F.transform(_CANDIDATES.matches(text), judged), lambda s: s["score"].isNotNull())
-    spans = F.sort_array(F.concat(rule_spans(text, RULES), random))
+    strings = F.transform(_CANDIDATES.matches(F.col("text")), judged)
+    random = F.filter(strings, lambda string: string["score"].isNotNull())
+    spans = F.sort_array(F.concat(rule_spans(F.col("text"), RULES), random))
     return with_redaction(ids_and_texts(docs).withColumn("spans", spans))
 
 

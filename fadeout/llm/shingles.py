@@ -28,7 +28,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, with A-Z in lower case, as sorted 64-bit hashes.
+    """Each text's distinct runs of ``width`` words, A-Z in lower case, as sorted 64-bit hashes.
 
     A text with fewer words has them all as its one shingle, and one without words has none.
     """
@@ -83,7 +83,8 @@ def link_within_groups(
     """
     members = checkpoint(members)
     wanted = texts.where(BloomFilter.of(members, "doc_id").might_hold("doc_id"))
-    grouped = members.join(wanted, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    with_texts = members.join(wanted, "doc_id")
+    grouped = with_texts.repartition("group").sortWithinPartitions("group", "doc_id")
     least = Fraction(threshold).limit_denominator(10**6)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

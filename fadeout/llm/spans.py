@@ -28,7 +28,7 @@ class Rule:
     needs: str | None = None
 
     def matches(self, text: Column) -> Column:
-        """The leftmost matches that do not overlap, unchecked: ``start, end, value, before, after``.
+        """All leftmost matches, not yet checked: ``start, end, value, before, after``.
 
         Spark has no function for the positions of all matches, so they are added up from the
         lengths of the matches and of the gaps between them. The context stops at the next match.
@@ -61,7 +61,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def span(match: Column, kind: Column, rank: Column, score: Column | None = None) -> Column:
-    """A finding. Spans sort by start and then by the ``rank`` of their kind; rules give no score."""
+    """A finding. Spans sort by start, then by the ``rank`` of their kind; rules give no score."""
     return F.struct(
         match["start"].alias("start"),
         rank.alias("rank"),
@@ -72,7 +72,7 @@ def span(match: Column, kind: Column, rank: Column, score: Column | None = None)
 
 
 def rule_spans(text: Column, rules: Sequence[Rule]) -> Column:
-    """The findings of all ``rules``, ranked in their order. Those of different rules may overlap."""
+    """The findings of all ``rules``, ranked in their order. Different rules may overlap."""
 
     def of(rank: int, rule: Rule) -> Column:
         passed = F.filter(rule.matches(text), lambda match: rule.check(match["value"]))
@@ -87,7 +87,7 @@ def reach_before(spans: Column) -> Column:
 
 
 def with_redaction(found: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``redacted``, where each run of overlapping ``spans`` reads ``[KIND]``."""
+    """Replace ``text`` by ``redacted``, where a run of overlapping ``spans`` reads ``[KIND]``."""
     text, spans = F.col("text"), F.col("spans")
 
     def rewritten(covered: Column) -> Column:
@@ -110,7 +110,8 @@ def span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(by_rules, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(by_rules, lambda s: s["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_rules = F.filter("spans", lambda s: s["score"].isNull())
     return found.select(

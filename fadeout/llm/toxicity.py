@@ -111,12 +111,14 @@ def _choose_vocabulary(examples: DataFrame, odds: float, n_common: int, limit: i
     words = _tally(examples, "string", lambda words: (words.distinct, words.codes), width=1)
     forms = F.array_distinct(F.array("item", *(F.substring("item", 1, n) for n in STEM_LENGTHS)))
     stems = _added_up(words.withColumn("item", F.explode(forms)))
-    common = words.orderBy(F.desc(_evidence("ordinary") + _evidence("toxic")), "item").limit(n_common)
-    marked = _marked(stems, words, odds, limit)
-    return Vocabulary(*([row.item for row in some.select("item").collect()] for some in (marked, common)))
+    marked = _marked(stems, words, odds, limit).collect()
+    common = words.orderBy(F.desc(sum(map(_evidence, _CLASSES))), "item").take(n_common)
+    return Vocabulary([row.item for row in marked], [row.item for row in common])
 
 
-def _estimate_models(examples: DataFrame, vocabulary: Vocabulary, odds: float, limit: int) -> ClassModels:
+def _estimate_models(
+    examples: DataFrame, vocabulary: Vocabulary, odds: float, limit: int
+) -> ClassModels:
     def numbered_pairs(words: Words) -> tuple[pa.Array, np.ndarray]:
         encoded = pa.array(vocabulary.pairs(words)).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
@@ -136,7 +138,7 @@ def _estimate_models(examples: DataFrame, vocabulary: Vocabulary, odds: float, l
 
 
 def _tally(examples: DataFrame, item_type: str, items_of: Callable, width: int) -> DataFrame:
-    """Per item of ``width`` words and class: its count, and a 64-bit sketch of the words before it."""
+    """Per item of ``width`` words and class: its count and a 64-bit sketch of what precedes it."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -180,7 +182,8 @@ def _marked(tallies: DataFrame, all_items: DataFrame, odds: float, limit: int) -
         return tallies.limit(0)
 
     def term(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / sum(evidence) / share)).otherwise(0)
+        expected = sum(evidence) * share
+        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
     leanings = []
     for own, other in ((0, 1), (1, 0)):
@@ -188,7 +191,8 @@ def _marked(tallies: DataFrame, all_items: DataFrame, odds: float, limit: int) -
         statistic = term(evidence[own], share) + term(evidence[other], 1 - share)
         leanings.append(F.when(evidence[own] > sum(evidence) * share, statistic))
     tested = tallies.withColumn("statistic", F.coalesce(*leanings))
-    return tested.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "item").limit(limit)
+    significant = tested.where(F.col("statistic") >= _SIGNIFICANT)
+    return significant.orderBy(F.desc("statistic"), "item").limit(limit)
 
 
 def _calibrate(histogram: list) -> tuple[float, float]:

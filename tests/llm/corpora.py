@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fadeout.session import small_table
 
 # Names that the operators use for columns of their own.
-CLASHING = """block candidate candidates component_id count digest document draw epoch fit group hash
-host identity ids item kept key length load node offset part path paths piece position rank row salt
-score size sketch slot spans start target toxic whole words x""".split()
+CLASHING = """block candidate candidates component_id count digest document draw epoch fit group
+hash host identity ids item kept key length load node offset part path paths piece position rank row
+salt score size sketch slot spans start target toxic whole words x""".split()
 
 
 def prose(n_words: int, seed: int) -> str:

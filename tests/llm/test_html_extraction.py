@@ -16,6 +16,7 @@ from tests.llm.corpora import LONG_TEXT, by_id, prose, stored_rows, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 ASIDE = prose(200, 0)
+FRAGMENTS = "<p> </p> <div> </div> <nav> <b> </b> <td> <br/> < <! &# x".split()
 
 
 def main_text(page: str) -> str:
@@ -60,7 +61,7 @@ def test_a_single_page(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> <b> </b> <td> <br/> < <! &# x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(fragments):
     text = main_text("".join(fragments))
     assert not text or all(block == block.strip() != "" for block in text.split("\n"))
@@ -83,7 +84,8 @@ def test_a_host_outvotes_its_misleading_pages(spark, monkeypatch, broadcast_rows
         (15, None, two_columns(15, "brief", ASIDE)),
     ]
     found = by_id(extract_main_text(small_table(spark, rows, PAGES)), "text")
-    assert found == stories | dict(enumerate(["brief", "brief", "", "own layout", ASIDE, ASIDE], 10))
+    others = ["brief", "brief", "", "own layout", ASIDE, ASIDE]
+    assert found == stories | dict(enumerate(others, 10))
 
 
 def test_odd_rows(spark):

@@ -59,7 +59,8 @@ def test_similar_wordings_of_other_things_are_no_match(spark):
 
 def test_of_tied_templates_the_earlier_wins(spark):
     templates = [Template(name, "free for all to use") for name in ("first", "second")]
-    assert find_licenses(documents(spark, ["Free for all to use"]), templates).first()[1] == ["first"]
+    found = find_licenses(documents(spark, ["Free for all to use"]), templates)
+    assert found.first().licenses == ["first"]
 
 
 def test_odd_rows(spark):

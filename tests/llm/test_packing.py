@@ -46,7 +46,8 @@ def encode(spark):
 
 def test_the_query_packs_every_token_into_the_fewest_sequences_or_one_more(spark, small_data):
     placed = queries.sequence_packing(spark, small_data).collect()
-    pieces = [p for r in stored_rows(small_data) for p in plain_pieces(r["doc_id"], r["text"], 2048)]
+    docs = stored_rows(small_data)
+    pieces = [piece for doc in docs for piece in plain_pieces(doc["doc_id"], doc["text"], 2048)]
     assert_same_rows([row[:5] for row in placed], [(*p[:4], zlib.crc32(p[4])) for p in pieces])
     lengths = filled_lengths(placed, 2048)
     assert len(lengths) <= math.ceil(sum(lengths) / 2048) + 1
@@ -56,7 +57,10 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     placed = place_pieces(cut_into_pieces(odd_documents(spark), BYTE_BPE, 500), 500)
     rows = placed.drop("ids").collect()
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
-    recovered = [(*r[:4], sequences[r.sequence_id].ids[4 * r.offset :][: 4 * r.length]) for r in rows]
+    recovered = [
+        (*row[:4], sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length])
+        for row in rows
+    ]
     assert_same_rows(recovered, [p for i, text, _ in ODD_ROWS for p in plain_pieces(i, text, 500)])
     assert sorted(filled_lengths(rows, 500)) == sorted(row.length for row in sequences.values())
 
@@ -75,8 +79,9 @@ def test_tied_lengths_are_placed_alike_in_any_partitioning(spark, many_partition
 
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
+    pieces = small_table(spark, [(1, 0, length)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="length from 1 to 10"):
-        place_pieces(small_table(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 10)
+        place_pieces(pieces, 10)
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 5) | st.integers(1, 10**12)))

@@ -25,7 +25,8 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
 
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
-    rows = [(i, text, "abc"[i % 3]) for i, text in (CLEAN | TOXIC | EXACT | NEAR).items()] + ODD_ROWS
+    rows = [(i, text, "abc"[i % 3]) for i, text in (CLEAN | TOXIC | EXACT | NEAR).items()]
+    rows += ODD_ROWS
     folder = write_corpus(spark, tmp_path, rows)
     docs = with_clashes(read_corpus_table(spark, folder))
     originals, columns, ids = set(docs.collect()), docs.dtypes, {}
