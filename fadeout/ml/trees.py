@@ -163,5 +163,8 @@ def _grow(training: TrainingSet, learners: Sequence[Forest | Boosting]) -> dict[
     # Each running fit caches its own samples, so no more run than keep the cores busy.
     spark = training.rows.sparkSession
     at_once = 1 + spark.sparkContext.defaultParallelism // learners[0].partitions
-    models = concurrently(spark, lambda one: one.estimator().fit(rows[layouts[one]]), learners, at_once)
-    return dict(zip(learners, models))
+
+    def fit(learner: Forest | Boosting) -> Model:
+        return learner.estimator().fit(rows[layouts[learner]])
+
+    return dict(zip(learners, concurrently(spark, fit, learners, at_once)))

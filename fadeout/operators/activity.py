@@ -98,7 +98,7 @@ def return_rates(activity: DataFrame, longest: int = LONGEST_SILENCE) -> DataFra
 def long_silences(idle_days: int = CHURN_DAYS) -> Column:
     """From a user's :func:`active_days`, the silences that last until their ``alert_date``.
 
-    That is ``idle_days`` after ``last_active``. The last one has not ended: ``returned_on`` is null.
+    That is ``idle_days`` after ``last_active``. The last one has no ``returned_on``.
     """
     each_silence = f"""transform(days, (day, index) -> named_struct(
         'last_active', day,

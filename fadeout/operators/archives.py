@@ -1,9 +1,9 @@
 """From a manifest and a store to archives, lines and classified lines.
 
 A URL is fetched once however often it is listed, and carries the number of its listings in
-``copies``. Aggregations use that as a weight. Where each listing needs rows of its own, they are made
-in the task that fetched the archive. Only much-listed archives are shuffled, to share out their
-copies among tasks.
+``copies``. Aggregations use that as a weight. Where each listing needs rows of its own, they are
+made in the task that fetched the archive. Only much-listed archives are shuffled, to share out
+their copies among tasks.
 """
 
 from collections.abc import Sequence

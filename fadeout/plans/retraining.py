@@ -1,7 +1,7 @@
 """Retraining on each new snapshot, and serving a model only once it beats the one in service.
 
 Every candidate is kept as a version: ``versions/ANCHOR/model`` and, written last, its ``record``.
-The latest record names the version that serves, so a stop at any point leaves a whole model serving.
+The latest record names the version that serves, so any stop leaves a whole model serving.
 """
 
 import json

@@ -28,7 +28,8 @@ _RECORD_SCHEMA = ", ".join(["uid bigint", *_FIELDS, "label boolean"])
 # The whole number that a decimal ``text`` stands for, or null. A double would lose digits. In the
 # rare forms with an exponent, a number is whole if rounding keeps its significant digits.
 _EXACT_COUNT = r"""
-    CASE WHEN text RLIKE r'^[^.eE]++(\.0*+)?$' THEN try_cast(substring_index(text, '.', 1) AS bigint)
+    CASE WHEN text RLIKE r'^[^.eE]++(\.0*+)?$'
+         THEN try_cast(substring_index(text, '.', 1) AS bigint)
          WHEN text RLIKE '^[-+.0]++([eE]|$)' THEN 0
          WHEN double(text) NOT BETWEEN 1 AND 1e19 THEN NULL
          WHEN btrim(regexp_replace(text, '[eE].*|[+.]', ''), '0')

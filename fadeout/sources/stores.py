@@ -197,8 +197,9 @@ def _may_pass(failure: Exception) -> bool:
     cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
     if isinstance(cause, socket.gaierror):
         return cause.errno == socket.EAI_AGAIN
-    no_route = getattr(cause, "errno", None) in (errno.ENETUNREACH, errno.EHOSTUNREACH)
-    return no_route or isinstance(cause, (TimeoutError, ConnectionError, http.client.IncompleteRead))
+    if getattr(cause, "errno", None) in (errno.ENETUNREACH, errno.EHOSTUNREACH):
+        return True
+    return isinstance(cause, (TimeoutError, ConnectionError, http.client.IncompleteRead))
 
 
 def _in_tasks_by_day(wanted: DataFrame) -> DataFrame:

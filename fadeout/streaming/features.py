@@ -51,7 +51,7 @@ def start_play_windows(
 
 
 def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Combine repeats within each Arrow batch, as a stream's ``dropDuplicates`` shuffles them all."""
+    """Combine the repeats in each Arrow batch; a stream's ``dropDuplicates`` shuffles them all."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

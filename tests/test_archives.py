@@ -168,7 +168,8 @@ def test_the_remote_query_reports_on_every_selected_url(spark, tiny_data):
 def test_an_oversized_archive_is_reported(spark, tmp_path, remote):
     (tmp_path / "20170401_play").write_bytes(archive_of(b"line"))
     store = RemoteStore(schemes=("file",), max_bytes=9) if remote else FolderStore("/", max_bytes=9)
-    manifest = small_table(spark, [(1, f"file://{tmp_path}/20170401_play")], SCHEMAS["log_manifest"])
+    listed = [(1, f"file://{tmp_path}/20170401_play")]
+    manifest = small_table(spark, listed, SCHEMAS["log_manifest"])
     assert unpack_logs(manifest, store, f"{tmp_path}/out").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/out/lines").first().reason == "too_large"
 
@@ -216,7 +217,8 @@ def test_a_host_that_recovers_is_asked_for_every_url(monkeypatch, attempts):
     urls = [f"https://logs.example/{number}" for number in range(1000)]
     fetched = sorted(RemoteStore(attempts=attempts, pause=0).download(urls))
     failures = 5 if attempts == 1 else 0
-    assert asked[:1000] == urls and all(f.error.startswith("unavailable") for f in fetched[:failures])
+    assert asked[:1000] == urls
+    assert all(f.error.startswith("unavailable") for f in fetched[:failures])
     assert [f.content.decode() for f in fetched[failures:]] == urls[failures:]
 
 

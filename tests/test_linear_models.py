@@ -267,6 +267,7 @@ def test_retraining_survives_stops_and_repeats(spark, small_data, tmp_path, monk
     assert (constant.candidate_auc, *constant[-2:]) == (0.5, False, day("04-17"))
     files = set(tmp_path.rglob("*"))
     assert (retrain("04-17"), retrain("04-24")) == (first, constant)
-    assert set(tmp_path.rglob("*")) == files and retraining.serving_model(spark, folder) == in_service
+    assert set(tmp_path.rglob("*")) == files
+    assert retraining.serving_model(spark, folder) == in_service
     with pytest.raises(ValueError, match="later than"):
         retrain("04-20")

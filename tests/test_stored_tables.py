@@ -51,7 +51,8 @@ def test_late_loads_read_only_the_days_that_they_touch(spark, tmp_path):
     table = incremental.user_day_table(spark, str(tmp_path))
     history = [play(n * 7919, f"04-{1 + n % 20:02d}", heard=n) for n in range(20_000)]
     incremental.merge_load(table, *events(spark, history), "history")
-    with unreadable(file for file in tmp_path.rglob("*.parquet") if "04-01" not in file.parent.name):
+    other_days = [file for file in tmp_path.rglob("*.parquet") if "04-01" not in file.parent.name]
+    with unreadable(other_days):
         for number in range(20):
             incremental.merge_load(table, *events(spark, [play(0, "04-01")]), f"late-{number}")
     assert table.read().agg(F.count("*"), F.max("plays")).first() == (20_000, 21)

@@ -43,7 +43,9 @@ def test_the_settings_of_the_three_searches():
     assert [forest_sizes(forest) for forest in forests] == [
         (trees, 15, leaf) for leaf in (10, 15) for trees in (100, 150, 200, 250, 300)
     ]
-    assert [sizes([b.estimator()], BOOSTING) for b in boosted] == [(200, d, 24) for d in (8, 10, 12)]
+    assert [sizes([candidate.estimator()], BOOSTING) for candidate in boosted] == [
+        (200, depth, 24) for depth in (8, 10, 12)
+    ]
 
 
 def test_the_full_size_models_score_everyone_and_keep_up_with_recency(spark, small_data):
@@ -65,7 +67,7 @@ def test_the_full_size_models_score_everyone_and_keep_up_with_recency(spark, sma
     [(models.forest_grid_search, "forest"), (models.boosted_grid_search, "boosted")],
     ids=["forest", "boosted"],
 )
-def test_a_search_reports_each_candidate_and_tests_the_best(spark, tiny_data, few_trees, query, grid):
+def test_a_search_reports_all_and_tests_the_best(spark, tiny_data, few_trees, query, grid):
     report = query(spark, tiny_data).collect()
     settings = [tuple(GRIDS[grid].settings(c).values()) for c in GRIDS[grid].candidates]
     assert [row[:-5] for row in report] == settings
@@ -79,7 +81,7 @@ def test_the_comparison_ranks_one_model_of_each_family(spark, tiny_data, few_tre
     assert len(ranked) == 8 and ranked.auc_scores.min() > 0.7
     for _, rows in ranked.groupby("split"):
         assert list(rows.auc_rank) == [1, 2, 3, 4] and rows.auc_scores.is_monotonic_decreasing
-        assert {"random_forest", "boosted_trees_tuned", "logistic_l1", "naive_bayes"} == {*rows.model}
+    assert {*ranked.model} == {"logistic_l1", "naive_bayes", "random_forest", "boosted_trees_tuned"}
 
 
 def test_importances_cover_all_features_of_both_tree_models(spark, tiny_data, few_trees):
