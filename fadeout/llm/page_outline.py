@@ -8,11 +8,11 @@ from html.parser import HTMLParser
 import xxhash
 
 _CONTAINERS = frozenset("article center div main section td".split())
-_PARAGRAPHS = frozenset("dd dt h1 h2 h3 h4 h5 h6 li p".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_OTHER_BLOCKS = """address blockquote br caption details dl fieldset figcaption figure hr ol pre
-summary table tbody tfoot th thead tr ul"""
-_BLOCKS = _CONTAINERS | _PARAGRAPHS | _FURNITURE | frozenset(_OTHER_BLOCKS.split())
+_OTHER_BLOCKS = """address blockquote br caption dd details dl dt fieldset figcaption figure hr li
+ol p pre summary table tbody tfoot th thead tr ul"""
+_BLOCKS = _CONTAINERS | _HEADINGS | _FURNITURE | frozenset(_OTHER_BLOCKS.split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -58,7 +58,7 @@ class Element:
     path: int = 0
     furniture: int = 0
     is_content: bool = False
-    in_content: bool = False
+    in_article: bool = False
     unread: bool = False
     weight: float = 0
     first_block: int = 0
@@ -114,6 +114,8 @@ class Outline(HTMLParser):
                 self._close()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
+        # Classes inside a listing colour its code, comments included.
+        attrs = [] if self._open_tags["pre"] or self._open_tags["code"] else attrs
         element = _child(self._open, tag, {name: (value or "").lower() for name, value in attrs})
         element.first_block = len(self._blocks)
         # A wrapper may look like furniture, so what names itself content stays in the running.
@@ -149,8 +151,9 @@ class Outline(HTMLParser):
         element.end_block, self._open = len(self._blocks), element.parent
         self._open_tags[element.tag] -= 1
         if element.furniture == self._open.furniture:
-            share = _PARENT_SHARE if element.tag in _CONTAINERS else 1
-            self._open.weight += element.weight * share
+            # An article is one whole, so that its title is not lost to the container of its body.
+            apart = element.tag in _CONTAINERS and not self._open.in_article
+            self._open.weight += element.weight * (_PARENT_SHARE if apart else 1)
         return element.tag
 
 
@@ -159,12 +162,14 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     if attributes:
         classes = _INCIDENTAL.sub("", attributes.get("class", ""))
         step = ".".join([tag, *sorted(set(re.sub(r"[^\W_]*\d[^\W_]*", "*", classes).split()))])
-        names = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}"
+        # The id of a heading repeats its words, whatever they are.
+        anchor = "" if tag in _HEADINGS else attributes.get("id", "")
+        names = f"{classes} {anchor} {attributes.get('role', '')}"
         words.update(re.findall("[a-z0-9]+", names))
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     # The header of an article holds its title, unlike that of a page.
-    is_furniture = bool(signs - {"header"} if parent.in_content else signs)
+    is_furniture = bool(signs - {"header"} if parent.in_article else signs)
     is_content = not is_furniture and not words.isdisjoint(_CONTENT_WORDS)
     return Element(
         tag,
@@ -173,6 +178,6 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         path=xxhash.xxh3_64_intdigest(step, parent.path) >> 1,
         furniture=parent.furniture + (is_furniture and tag in _BLOCKS),
         is_content=is_content,
-        in_content=parent.in_content or tag == "article",
+        in_article=parent.in_article or tag == "article",
         unread=parent.unread or hidden or tag in _UNREAD or (is_furniture and tag not in _BLOCKS),
     )

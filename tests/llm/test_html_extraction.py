@@ -51,11 +51,13 @@ def test_the_query_gives_the_blocks_of_each_article(spark, small_data):
         (f"<div class=cookie-notice><div>{ASIDE}</div></div><aside>{ASIDE}</aside><p>a", "a"),
         ("<form><nav>n</nav><div class='content has-sidebar'>a</div></form>", "a"),
         ("<p>a<span hidden>b</span><span style='display: none'>c</span><![if x]>d", "ad"),
+        (f"<article><h1>T</h1><div class=content>{ASIDE}</div></article>", f"T\n{ASIDE}"),
+        ("<h2 id=related-work>a</h2><pre>b <span class=comment>c</span></pre>", "a\nb c"),
         ("<b><article>a</b> b</article>", "a b"),
         ("<nav>n</nav><footer><div>f</div></footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_single_page(page, text):
     assert main_text(page) == text
