@@ -1,6 +1,6 @@
 """Joins and running totals that stay parallel when one key holds much of a table."""
 
-from itertools import accumulate
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,10 +34,12 @@ def with_totals_before(rows: DataFrame, order: list, **amounts: str) -> DataFram
     Rows are sorted into ranges that are summed apart; only one total per range is collected.
     """
     ranged = checkpoint(rows.orderBy(*order).withColumn("part", F.spark_partition_id()))
-    totals = sorted(ranged.groupBy("part").sum(*amounts.values()).collect())
-    starts = [accumulate((row[i + 1] for row in totals), initial=0) for i in range(len(amounts))]
+    starts, reached = [], [0] * len(amounts)
+    for part, *totals in sorted(ranged.groupBy("part").sum(*amounts.values()).collect()):
+        starts.append((part, *reached))
+        reached = list(map(add, reached, totals))
     schema = ", ".join(["part int", *(f"{name} long" for name in amounts)])
-    parts = small_table(rows.sparkSession, zip((row.part for row in totals), *starts), schema)
+    parts = small_table(rows.sparkSession, starts, schema)
     so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = {
         name: F.col(name) + F.sum(amount).over(so_far) - F.col(amount)

@@ -79,7 +79,7 @@ def test_each_epoch_is_shuffled_anew(mix):
     assert len(second) > 100 and second != first[: len(second)]
 
 
-def test_order_partitioning_and_the_kind_of_join_change_nothing(spark, mix, monkeypatch):
+def test_order_partitioning_and_join_change_nothing(spark, mix, monkeypatch, many_partitions):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     docs = odd_documents(spark, ROWS[::-1]).repartition(5)
     again = mix_sources(docs, named_weights(WEIGHTS), 0.7, block_words=16)
