@@ -237,8 +237,9 @@ def test_retraining_promotes_the_candidates_that_beat_the_serving_model(spark, s
         table = frame(small_data, f"SELECT *, {preparation_sql.SPLIT} AS split FROM ({tamed})")
         train, test = table[table.split == "train"], table[table.split == "test"]
         candidate = (day(anchor), train, descend(z_scores(train, train), "l1", 0.01))
+        # A matrix product can give equal rows unequal last bits, which would break their ties.
         auc, to_beat = (
-            model and pairwise_auc(risk(z_scores(test, model[1]), model[2]), test.label)
+            model and pairwise_auc(risk(z_scores(test, model[1]), model[2]).round(12), test.label)
             for model in (candidate, serving)
         )
         serving = candidate if serving is None or auc > to_beat else serving
