@@ -1,5 +1,6 @@
 """Held-out accuracy, and the two language models. The insults are made up for these tests."""
 
+import os
 import random
 import zlib
 
@@ -36,8 +37,8 @@ def model(spark):
     return fit_toxicity(docs, small_table(spark, labels, LABELS))
 
 
-def test_held_out_documents_are_told_apart(spark, small_data):
-    folder = small_data.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_documents_are_told_apart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, folder).toPandas()
     assert sorted(scores.doc_id) == sorted(row["doc_id"] for row in stored_rows(folder))
     assert list(scores.held_out) == [zlib.crc32(b"%d" % i) % 4 == 2 for i in scores.doc_id]
