@@ -137,7 +137,6 @@ class Boosting(Trees):
         return [TreeModel([grown[learner]]) for learner in learners]
 
     def estimator(self) -> Estimator:
-        # Until the next checkpoint, the trees in the lineage travel with every task.
         return GBTClassifier(
             maxIter=self.num_trees,
             stepSize=self.learning_rate,
@@ -145,7 +144,6 @@ class Boosting(Trees):
             featureSubsetStrategy=str(float(self.feature_share)),
             lossType="logistic",
             minInfoGain=0.0,
-            checkpointInterval=2,
             **self._parameters(),
         )
 
