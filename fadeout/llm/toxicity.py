@@ -145,7 +145,8 @@ def _tally(examples: DataFrame, item_type: str, items_of: Callable, width: int)
             words = alphanumeric_words(batch["text"])
             items, codes = items_of(words)
             hashes = words.hashes()
-            bits = 1 << ((np.roll(hashes, width) + hashes) >> 58)
+            hashes[width:] += hashes[:-width] * (words.rows[width:] == words.rows[:-width])
+            bits = 1 << (hashes >> 58)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[words.rows]
             columns = {"item": items}
             for name, own in zip(_CLASSES, (~toxic, toxic)):

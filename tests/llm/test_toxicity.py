@@ -49,12 +49,15 @@ def test_held_out_documents_are_told_apart(spark):
     assert test.predicted[test.toxic == 0].mean() < 0.01
 
 
-def test_held_out_labels_change_no_score(spark):
+def test_neither_held_out_labels_nor_partitioning_change_a_score(spark, configure):
     docs = documents(spark, (text_with(INSULTS if n % 3 else ["fine"], n) for n in range(90)))
     rows = [(n, int(n % 3 > 0), zlib.crc32(b"%d" % n) % 4 == 2) for n in range(90)]
     true, flipped = ([(n, toxic ^ (held and flip)) for n, toxic, held in rows] for flip in (0, 1))
-    models = [queries.toxicity_model(docs, small_table(spark, x, LABELS)) for x in (true, flipped)]
-    assert_same_rows(*(model.score(docs) for model in models))
+    first = queries.toxicity_model(docs, small_table(spark, true, LABELS))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    second = queries.toxicity_model(docs.repartition(5), small_table(spark, flipped, LABELS))
+    assert first.vocabulary == second.vocabulary
+    assert_same_rows(first.score(docs), second.score(docs))
 
 
 def test_words_unseen_endings_and_expressions_count_but_copies_and_rare_words_do_not(spark, model):
