@@ -28,6 +28,7 @@ def find_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
     ``keep_id`` is the smallest id among equal texts. Repeated rows each count towards
     ``group_size`` and get the same answer. A null id is kept only if its group has no other.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     digests = checkpoint(docs.select("doc_id", text_digest().alias("digest")))
     repeated = BloomFilter.of(digests, "digest", 2, max_filter_bytes).might_hold("digest")

@@ -38,6 +38,7 @@ def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: in
     """Per row: ``doc_id``, its ``sketch``, and that as a string, the ``fingerprint``.
 
     Each row is sketched alone, so equal texts have equal fingerprints whatever their ids.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     sketches = docs.select("doc_id", scaled_sketch("text", scale, shingle_words).alias("sketch"))
     return sketches.withColumn("fingerprint", as_string("sketch"))

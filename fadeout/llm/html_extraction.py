@@ -26,6 +26,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
     templates. A page takes the most voted winner that it has, with all its containers at that path.
     A page with none of them, or without a host, keeps its own best container. Null or empty HTML
     gives an empty text and casts no vote. Repeated rows each vote and are each returned.
+    Tied winners rank by their amount of text.
+    Pages of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Pages are not shuffled unless there are too many hosts to broadcast, and then they are salted.
     """

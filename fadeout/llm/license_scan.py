@@ -37,6 +37,7 @@ def find_licenses(
     share of the template's words that align, ignoring case and punctuation. Of overlapping matches
     the one with the most aligned words less missing ones stays, and of tied ones the earlier
     template. Each row is scanned alone; a null or empty text has no matches.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     catalogue = _Catalogue(templates, min_coverage)
     schema = to_arrow_schema(StructType.fromDDL(_FOUND))

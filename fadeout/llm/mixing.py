@@ -82,6 +82,7 @@ def mix_sources(
     Null is a source like any other, and a null or negative weight counts as 0. Texts without words
     are never taken. Repeated rows and rows without an id are documents of their own. The result
     depends on the rows and the seed, but not on their order or partitioning.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if min(budget, max_epochs, block_words) <= 0:
         raise ValueError("budget, max_epochs and block_words must be positive")

@@ -34,6 +34,7 @@ def cut_into_pieces(
 
     All pieces of a document but the first are full. A null or empty text is just ``end_id``.
     Repeated rows and rows without an id are documents of their own.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))

@@ -36,6 +36,7 @@ class PiiDetector:
         as the score, if that reaches the threshold of its kind and no other finding covers it. Of
         candidates for the very same span the likeliest stays, and of tied ones the earlier kind.
         Each row is scanned alone; a null or empty text has no spans.
+        Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         proposed = ids_and_texts(docs).withColumn("candidates", candidates(F.col("text")))
         chances = _chances("candidates", self.probability)

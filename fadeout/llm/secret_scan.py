@@ -69,6 +69,7 @@ def find_secrets(
     token characters is reported with the kind ``entropy`` if some window of one character class in
     it looks random, unless a pattern of ``allow_list`` is found in the string. Its score is the
     highest such entropy. Each row is scanned alone; a null or empty text has no spans.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def judged(match: Column) -> Column:

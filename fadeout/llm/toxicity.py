@@ -37,7 +37,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, a ``score`` from 0 to 1, and each class's log-likelihood per word.
 
-        The score depends on the text alone. Without words, both log-likelihoods are 0.
+        The score depends on the text alone, so repeated rows tie. A null or wordless text has
+        log-likelihoods of 0, and the score of a text that leans neither way.
+        Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         fits = docs.select("doc_id", self._log_likelihoods(docs).alias("fit"))
         per_word = (F.col("fit")[name].alias(f"{name}_log_likelihood") for name in _CLASSES)
