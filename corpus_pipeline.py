@@ -2,6 +2,11 @@
 
 Each stage works on everything that the one before it kept. Its result is written to the session's
 shared folder and read back, so that a lost executor never costs more than part of one stage.
+
+All stages but the last return unchanged rows with all their columns, whatever those are called.
+Null and empty texts are copies of each other, and mixing leaves them out as they have no words.
+Of repeated rows and tied copies the smallest id stays. Only packing cuts a long text, and it loses
+nothing. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
