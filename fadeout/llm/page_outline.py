@@ -86,8 +86,7 @@ class Outline(HTMLParser):
         self._open, self._open_tags = self.containers[0], Counter()
         self._blocks: list[tuple[str, int]] = []
         self._pending: list[str] = []
-        # The parser raises an error at a malformed "<![", which browsers read as a comment.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_safe_to_parse(html))
         self.close()
         while self._open.parent:
             self._close()
@@ -157,6 +156,16 @@ class Outline(HTMLParser):
         return element.tag
 
 
+def _safe_to_parse(html: str) -> str:
+    """Rewrite what browsers take calmly but makes the parser fail or take quadratic time.
+
+    That is a malformed "<![", a character number of thousands of digits, and a page that is cut off
+    inside a tag, quote or comment, all of which the added comment closes.
+    """
+    html = re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!-["))
+    return html + """<!--"'-->"""
+
+
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     step, words, hidden = tag, {tag}, False
     if attributes:

@@ -55,9 +55,11 @@ def test_the_query_gives_the_blocks_of_each_article(spark, small_data):
         ("<h2 id=related-work>a</h2><pre>b <span class=comment>c</span></pre>", "a\nb c"),
         ("<b><article>a</b> b</article>", "a b"),
         ("<nav>n</nav><footer><div>f</div></footer>", ""),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
+        ("<p>cut off <a href='x" + "<a " * 50_000, "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_a_single_page(page, text):
     assert main_text(page) == text
