@@ -4,11 +4,11 @@ Documents with equal shingle sets are first reduced to one. The rest descend ind
 (see :mod:`fadeout.llm.chosen_path`), and each small node is compared exhaustively on full sets, so
 that no link is ever false. Classes are the connected components of the links.
 
-A crowded node is never put into one task. Its documents are first compared in random blocks, which
-unites a large group of near copies at linear cost. From then on only its strays matter, those
-outside its largest class. Without strays the node is done. A few strays are compared with all its
-documents, block by block. With many, it branches further, and at the greatest depth it is compared
-block by block whatever that costs. No document or candidate is ever left out.
+Nodes that are not small form *crowds*, which never go into one task. A crowd is first compared in
+random blocks, which unites a large group of near copies at linear cost. From then on only its
+*strays* matter, the documents outside its largest class. Without strays it is done. A few strays
+are compared with all its documents, block by block. With many, its nodes branch further, and at the
+greatest depth it is compared block by block whatever that costs. No candidate is ever left out.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,7 @@ from fadeout.storage import checkpoint
 
 SHINGLES_PER_LOAD = 1000
 FEW_STRAY_BLOCKS = 3
+DEALS = 2
 
 
 def find_near_copies(
@@ -36,7 +37,7 @@ def find_near_copies(
 
     ``component_id`` is the smallest id that links reach, and that document is the one kept. A pair
     exactly at the threshold is linked. Rows without words, or without an id, are linked to nothing
-    and kept. Rows with the same id are one document and get the same answer.
+    and kept. Repeated rows are one document and get the same answer.
     """
     texts = ids_and_texts(docs)
     sketches = checkpoint(sketch(texts, shingle_words))
@@ -76,9 +77,7 @@ def _classes(signed: DataFrame, texts: DataFrame, forest: PathForest, width: int
     """The components of ``doc_id, load, signature``, for the documents that do not head theirs."""
     paths = forest.descend(signed.withColumn("nodes", forest.roots()))
     small, crowded = _split_by_size(paths, forest.leaf_size)
-    block = _block_among(_blocks("node_load", forest.leaf_size))
-    in_blocks = crowded.select("doc_id", "load", F.xxhash64("node", block).alias("node"))
-    groups = _leaf_groups(small.unionByName(in_blocks), forest.leaf_size)
+    groups = _leaf_groups(small, forest.leaf_size).union(_random_blocks(crowded, forest.leaf_size))
     classes = connected_components(link_within_groups(groups, texts, width, forest.threshold))
 
     remaining = list(_groups_with_strays(crowded, classes, signed, forest))
@@ -91,31 +90,37 @@ def _classes(signed: DataFrame, texts: DataFrame, forest: PathForest, width: int
 def _groups_with_strays(
     crowded: DataFrame, classes: DataFrame, signed: DataFrame, forest: PathForest
 ) -> Iterator[DataFrame]:
-    """The groups to compare so that crowded nodes lose no link between different classes."""
+    """The groups to compare so that crowds lose no link between different classes."""
     for depth in range(LEVELS_PER_SHUFFLE, forest.max_depth + 1, LEVELS_PER_SHUFFLE):
         if crowded.isEmpty():
             return
         members = checkpoint(_with_strays(_with_class(crowded, classes), forest.leaf_size))
         branches = (F.col("stray_blocks") > FEW_STRAY_BLOCKS) & F.lit(depth < forest.max_depth)
-        outcomes = {row[0] for row in members.select(branches).distinct().collect()}
-        if False in outcomes:
-            yield _stray_tiles(members.where(~branches))
-        if True not in outcomes:
+        n_branching, n_ending = members.agg(F.count_if(branches), F.count_if(~branches)).first()
+        if n_ending:
+            yield _stray_tiles(members.where(~branches), depth)
+        if not n_branching:
             return
-        nodes = members.where(branches).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        paths = forest.descend(signed.join(nodes, "doc_id"))
-        small, crowded = _split_by_size(paths, forest.leaf_size)
+        placed = signed.join(members.where(branches).select("doc_id", "nodes"), "doc_id")
+        small, crowded = _split_by_size(forest.descend(placed), forest.leaf_size)
         yield _leaf_groups(small, forest.leaf_size)
 
 
 def _split_by_size(paths: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFrame]:
-    """The paths that end in small nodes, and the others with their ``node_load``."""
-    loads = paths.groupBy("node").agg(F.sum("load").alias("node_load"), F.count("*").alias("n"))
-    crowds = checkpoint(loads.where((F.col("node_load") > leaf_size) & (F.col("n") > 1)).drop("n"))
-    n_crowds = crowds.count()
-    sized = lookup(paths, crowds, "node", "doc_id", n_crowds)
-    crowded = sized.where(F.col("node_load").isNotNull() & F.lit(n_crowds > 0))
-    return sized.where(F.isnull("node_load")).drop("node_load"), checkpoint(crowded)
+    """The paths that end in small nodes, and the others as ``crowd, doc_id, load, nodes``.
+
+    Different trees mostly find the same large nodes, so those with the same first document are one
+    crowd, named by that document.
+    """
+    nodes = paths.groupBy("node").agg(
+        F.min("doc_id").alias("crowd"), F.sum("load").alias("load"), F.count("*").alias("n")
+    )
+    large = checkpoint(nodes.where(f"load > {leaf_size:d} AND n > 1").select("node", "crowd"))
+    n_large = large.count()
+    marked = lookup(paths, large, "node", "doc_id", n_large)
+    crowded = marked.where(F.isnotnull("crowd") & F.lit(n_large > 0))
+    members = crowded.groupBy("crowd", "doc_id", "load").agg(F.collect_set("node").alias("nodes"))
+    return marked.where(F.isnull("crowd")), checkpoint(members)
 
 
 def _leaf_groups(small: DataFrame, leaf_size: int) -> DataFrame:
@@ -134,31 +139,39 @@ def _leaf_groups(small: DataFrame, leaf_size: int) -> DataFrame:
     return merged.select("group", F.explode("members").alias("doc_id")).distinct()
 
 
+def _random_blocks(crowded: DataFrame, leaf_size: int) -> DataFrame:
+    """``group, doc_id``: each crowd dealt into blocks more than once, so that they interlock."""
+    sizes = crowded.groupBy("crowd").agg(_blocks(F.sum("load"), leaf_size).alias("blocks"))
+    sized = lookup(crowded, sizes, "crowd", "doc_id", sizes.count())
+    dealt = sized.withColumn("deal", F.explode(F.lit(list(range(DEALS)))))
+    group = F.xxhash64("crowd", "deal", _block_among("blocks", "deal"))
+    return dealt.select(group.alias("group"), "doc_id")
+
+
 def _with_strays(members: DataFrame, leaf_size: int) -> DataFrame:
-    """The members of nodes that hold several classes, marked as ``stray`` outside the largest."""
-    classes = members.groupBy("node", "component_id").agg(F.sum("load").alias("load"))
-    nodes = classes.groupBy("node").agg(
+    """The members of crowds that hold several classes, marked as ``stray`` outside the largest."""
+    classes = members.groupBy("crowd", "component_id").agg(F.sum("load").alias("load"))
+    crowds = classes.groupBy("crowd").agg(
         F.max_by("component_id", F.struct("load", "component_id")).alias("largest"),
         _blocks(F.sum("load"), leaf_size).alias("blocks"),
         _blocks(F.sum("load") - F.max("load"), leaf_size).alias("stray_blocks"),
     )
-    mixed = checkpoint(nodes.where("stray_blocks > 0"))
-    marked = lookup(members, mixed, "node", "doc_id", mixed.count()).where("stray_blocks > 0")
-    stray = F.col("component_id") != F.col("largest")
-    return marked.select("node", "doc_id", "blocks", "stray_blocks", stray.alias("stray"))
+    mixed = checkpoint(crowds.where("stray_blocks > 0"))
+    marked = lookup(members, mixed, "crowd", "doc_id", mixed.count()).where("stray_blocks > 0")
+    return marked.withColumn("stray", F.col("component_id") != F.col("largest"))
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """``group, doc_id``, with a group per block of a node's strays and block of its members."""
+def _stray_tiles(members: DataFrame, depth: int) -> DataFrame:
+    """``group, doc_id``, with a group per block of a crowd's strays and block of its members."""
 
     def each_of(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
     strays = members.where("stray")
-    across = strays.select("node", "doc_id", _block_among("stray_blocks"), each_of("blocks"))
-    down = members.select("node", "doc_id", each_of("stray_blocks"), _block_among("blocks"))
-    tiles = across.union(down).toDF("node", "doc_id", "stray_block", "block")
-    group = F.xxhash64("node", "stray_block", "block")
+    across = strays.select("crowd", "doc_id", _block_among("stray_blocks"), each_of("blocks"))
+    down = members.select("crowd", "doc_id", each_of("stray_blocks"), _block_among("blocks"))
+    tiles = across.union(down).toDF("crowd", "doc_id", "stray_block", "block")
+    group = F.xxhash64("crowd", "stray_block", "block", F.lit(depth))
     return tiles.select(group.alias("group"), "doc_id").distinct()
 
 
@@ -171,5 +184,5 @@ def _blocks(amount: Column | str, block_size: int) -> Column:
     return F.ceil(F.try_divide(amount, F.lit(block_size)))
 
 
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node", "doc_id"), blocks)
+def _block_among(blocks: str, *salts: str) -> Column:
+    return F.pmod(F.xxhash64("crowd", "doc_id", *salts), blocks)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fadeout.llm.bloom import BloomFilter
 from fadeout.llm.texts import blank_separated_words, in_slices
@@ -83,7 +84,8 @@ def link_within_groups(
     """
     members = checkpoint(members)
     wanted = texts.where(BloomFilter.of(members, "doc_id").might_hold("doc_id"))
-    with_texts = members.join(wanted, "doc_id")
+    # However often a row is repeated, its text joins a group once.
+    with_texts = members.join(wanted.groupBy("doc_id").agg(F.min("text").alias("text")), "doc_id")
     grouped = with_texts.repartition("group").sortWithinPartitions("group", "doc_id")
     least = Fraction(threshold).limit_denominator(10**6)
 

@@ -107,7 +107,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, group_sizes):
     found = find_near_copies(documents(spark, texts), PathForest(0.85, leaf_size=50))
     assert set(by_id(found, "component_id").values()) == {0}
     (sizes,) = group_sizes
-    assert max(sizes) <= 150 and sum(sizes) < 50 * len(texts)
+    assert max(sizes) <= 150 and sum(sizes) < 10 * len(texts)
 
 
 def test_odd_rows(spark):
