@@ -84,14 +84,15 @@ def test_estimated_percentiles_keep_their_rank_error(spark, data):
         assert n == len(values) and is_within_rank_error(estimate, values[feature], q)
 
 
-def test_the_estimated_trim_applies_and_reports_its_thresholds(spark, data, caplog):
+def test_the_estimated_trim_applies_and_reports_its_thresholds(spark, data, caplog, tmp_path):
     values = read_cohort(spark, data).toPandas()
     limits = Thresholds.fit(read_cohort(spark, data), rank_error=0.001).limits
     assert all(is_within_rank_error(limits[name], values[name], 0.99) for name in FEATURES)
     below = (values[list(FEATURES)] < [limits[feature] for feature in FEATURES]).all(axis=1)
-    kept = preparation.outlier_trim_approx(spark, data).collect()
+    kept = preparation.outlier_trim_approx(spark, data, str(tmp_path)).collect()
     assert {row.uid for row in kept} == set(values.uid[below])
     assert str(limits) in caplog.text
+    assert dict(spark.read.parquet(f"{tmp_path}/thresholds").collect()) == limits
 
 
 def test_caps_logs_and_z_scores(spark):

@@ -28,7 +28,7 @@ def forest_sizes(forest) -> tuple[int, int, int]:
     return sizes([block.estimator() for block in forest.blocks()], FOREST)
 
 
-def test_the_settings_of_the_six_models():
+def test_the_settings_of_the_six_models(spark):
     l2, l1, bayes, forest, *boosted = MODELS.values()
     assert (l2, l1, bayes) == (Logistic("l2", 10), Logistic("l1", 0.01), NaiveBayes(0.5))
     assert forest_sizes(forest) == (200, 25, 10)
@@ -36,7 +36,7 @@ def test_the_settings_of_the_six_models():
     assert all(m.max_train_rows >= 100_000 and m.partitions > 1 for m in (forest, *boosted))
 
 
-def test_the_settings_of_the_three_searches():
+def test_the_settings_of_the_three_searches(spark):
     logistic, forests, boosted = (grid.candidates for grid in GRIDS.values())
     factors = (0.001, 0.01, 0.1, 1, 10, 100)
     assert FOLDS == 5 and logistic == [Logistic(p, c) for c in factors for p in ("l1", "l2")]
@@ -76,8 +76,8 @@ def test_a_search_reports_all_and_tests_the_best(spark, tiny_data, few_trees, qu
     assert best.min_auc < best.mean_auc < best.max_auc and min(best.mean_auc, best.test_auc) > 0.7
 
 
-def test_the_comparison_ranks_one_model_of_each_family(spark, tiny_data, few_trees):
-    ranked = models.model_comparison(spark, tiny_data).orderBy("auc_rank").toPandas()
+def test_the_comparison_ranks_one_model_of_each_family(spark, small_data, few_trees):
+    ranked = models.model_comparison(spark, small_data).orderBy("auc_rank").toPandas()
     assert len(ranked) == 8 and ranked.auc_scores.min() > 0.7
     for _, rows in ranked.groupby("split"):
         assert list(rows.auc_rank) == [1, 2, 3, 4] and rows.auc_scores.is_monotonic_decreasing
