@@ -16,13 +16,17 @@ NEAR_COPIES = r"""
             coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
         ), '[^\x20\x09-\x0D]+') AS words
         FROM documents),
-    sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[i:i + 4], ' ')
-            FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-        ]) AS shingles
+    numbered AS (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS i
         FROM split),
-    held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    shingles AS (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM numbered
+        WINDOW five AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY i <= greatest(n - 4, 1)),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id)
+        GROUP BY doc_id),
+    held AS (FROM shingles JOIN sizes USING (doc_id)),
     links AS (
         SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
         GROUP BY one, other, a.size, b.size
@@ -30,7 +34,7 @@ NEAR_COPIES = r"""
     reach(doc_id, reached) AS (
         SELECT doc_id, doc_id FROM documents
         UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
-    SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+    SELECT doc_id, size AS n_shingles, component_id, doc_id = component_id AS kept
     FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
-    JOIN sets USING (doc_id)
+    JOIN sizes USING (doc_id)
 """
