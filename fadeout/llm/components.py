@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.llm.skew import lookup
-from fadeout.storage import checkpoint
+from fadeout.llm.skew import counted_checkpoint, lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # In a star, an id either has one parent or is one.
         roles = (F.count("parent") + F.max("is_parent")).alias("roles")
         parents = ends.groupBy("id").agg(F.min("parent").alias("parent"), roles)
-        unsettled = checkpoint(parents.where("roles > 1").drop("roles"))
-        n_unsettled = unsettled.count()
+        unsettled, n_unsettled = counted_checkpoint(parents.where("roles > 1").drop("roles"))
         if not n_unsettled:
             return edges.toDF("doc_id", "component_id")
         for end, other in (("high", "low"), ("low", "high")):
@@ -35,4 +33,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _downward(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where("a != b")
     ordered = proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    return checkpoint(ordered.distinct())
+    return counted_checkpoint(ordered.distinct())[0]

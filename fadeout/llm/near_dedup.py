@@ -21,7 +21,7 @@ from fadeout.llm.bloom import BloomFilter
 from fadeout.llm.chosen_path import LEVELS_PER_SHUFFLE, PathForest
 from fadeout.llm.components import connected_components
 from fadeout.llm.shingles import link_within_groups, sketch
-from fadeout.llm.skew import lookup
+from fadeout.llm.skew import counted_checkpoint, lookup
 from fadeout.llm.texts import ids_and_texts
 from fadeout.storage import checkpoint
 
@@ -42,7 +42,7 @@ def find_near_copies(
     texts = ids_and_texts(docs)
     sketches = checkpoint(sketch(texts, shingle_words))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    distinct_sets = checkpoint(
+    distinct_sets, _ = counted_checkpoint(
         sketches.where(linkable)
         .groupBy("set_digest", "signature", _blocks("n_shingles", SHINGLES_PER_LOAD).alias("load"))
         .agg(F.min("doc_id").alias("doc_id"))
@@ -67,7 +67,7 @@ def drop_near_copies(
     Only rows that a Bloom filter of the dropped ids suspects are shuffled.
     """
     found = find_near_copies(docs, forest, shingle_words)
-    dropped = checkpoint(found.where(~F.col("kept")).select("doc_id"))
+    dropped, _ = counted_checkpoint(found.where(~F.col("kept")).select("doc_id"))
     suspect = BloomFilter.of(dropped, "doc_id").might_hold(F.col("doc_id").cast("long"))
     suspects = docs.where(suspect).select("doc_id", F.struct("*").alias("row"))
     return docs.where(~suspect).union(suspects.join(dropped, "doc_id", "anti").select("row.*"))
@@ -94,7 +94,7 @@ def _groups_with_strays(
     for depth in range(LEVELS_PER_SHUFFLE, forest.max_depth + 1, LEVELS_PER_SHUFFLE):
         if crowded.isEmpty():
             return
-        members = checkpoint(_with_strays(_with_class(crowded, classes), forest.leaf_size))
+        members = _with_strays(crowded, classes, forest.leaf_size)
         branches = (F.col("stray_blocks") > FEW_STRAY_BLOCKS) & F.lit(depth < forest.max_depth)
         n_branching, n_ending = members.agg(F.count_if(branches), F.count_if(~branches)).first()
         if n_ending:
@@ -115,8 +115,8 @@ def _split_by_size(paths: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFra
     nodes = paths.groupBy("node").agg(
         F.min("doc_id").alias("crowd"), F.sum("load").alias("load"), F.count("*").alias("n")
     )
-    large = checkpoint(nodes.where(f"load > {leaf_size:d} AND n > 1").select("node", "crowd"))
-    n_large = large.count()
+    is_large = (F.col("load") > leaf_size) & (F.col("n") > 1)
+    large, n_large = counted_checkpoint(nodes.where(is_large).select("node", "crowd"))
     marked = lookup(paths, large, "node", "doc_id", n_large)
     crowded = marked.where(F.isnotnull("crowd") & F.lit(n_large > 0))
     members = crowded.groupBy("crowd", "doc_id", "load").agg(F.collect_set("node").alias("nodes"))
@@ -141,23 +141,25 @@ def _leaf_groups(small: DataFrame, leaf_size: int) -> DataFrame:
 
 def _random_blocks(crowded: DataFrame, leaf_size: int) -> DataFrame:
     """``group, doc_id``: each crowd dealt into blocks more than once, so that they interlock."""
-    sizes = crowded.groupBy("crowd").agg(_blocks(F.sum("load"), leaf_size).alias("blocks"))
-    sized = lookup(crowded, sizes, "crowd", "doc_id", sizes.count())
+    blocks = _blocks(F.sum("load"), leaf_size).alias("blocks")
+    sizes, n_crowds = counted_checkpoint(crowded.groupBy("crowd").agg(blocks))
+    sized = lookup(crowded, sizes, "crowd", "doc_id", n_crowds)
     dealt = sized.withColumn("deal", F.explode(F.lit(list(range(DEALS)))))
     group = F.xxhash64("crowd", "deal", _block_among("blocks", "deal"))
     return dealt.select(group.alias("group"), "doc_id")
 
 
-def _with_strays(members: DataFrame, leaf_size: int) -> DataFrame:
+def _with_strays(crowded: DataFrame, classes: DataFrame, leaf_size: int) -> DataFrame:
     """The members of crowds that hold several classes, marked as ``stray`` outside the largest."""
-    classes = members.groupBy("crowd", "component_id").agg(F.sum("load").alias("load"))
-    crowds = classes.groupBy("crowd").agg(
+    members, _ = counted_checkpoint(_with_class(crowded, classes))
+    loads = members.groupBy("crowd", "component_id").agg(F.sum("load").alias("load"))
+    crowds = loads.groupBy("crowd").agg(
         F.max_by("component_id", F.struct("load", "component_id")).alias("largest"),
         _blocks(F.sum("load"), leaf_size).alias("blocks"),
         _blocks(F.sum("load") - F.max("load"), leaf_size).alias("stray_blocks"),
     )
-    mixed = checkpoint(crowds.where("stray_blocks > 0"))
-    marked = lookup(members, mixed, "crowd", "doc_id", mixed.count()).where("stray_blocks > 0")
+    mixed, n_mixed = counted_checkpoint(crowds.where("stray_blocks > 0"))
+    marked = lookup(members, mixed, "crowd", "doc_id", n_mixed).where("stray_blocks > 0")
     return marked.withColumn("stray", F.col("component_id") != F.col("largest"))
 
 

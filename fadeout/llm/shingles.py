@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.llm.bloom import BloomFilter
+from fadeout.llm.skew import counted_checkpoint
 from fadeout.llm.texts import blank_separated_words, in_slices
-from fadeout.storage import checkpoint
 
 SIGNATURE_TOKENS = 128
 _MATRIX_CELLS = 1 << 22
@@ -82,7 +82,7 @@ def link_within_groups(
     Groups must be small enough for one task. The result has fewer edges than members: each leads
     from a document to the smallest id that links of at least ``threshold`` reach inside the group.
     """
-    members = checkpoint(members)
+    members, _ = counted_checkpoint(members)
     wanted = texts.where(BloomFilter.of(members, "doc_id").might_hold("doc_id"))
     # However often a row is repeated, its text joins a group once.
     with_texts = members.join(wanted.groupBy("doc_id").agg(F.min("text").alias("text")), "doc_id")

@@ -2,7 +2,7 @@
 
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fadeout.session import small_table
@@ -10,6 +10,18 @@ from fadeout.storage import checkpoint
 
 BROADCAST_ROWS = 250_000
 SALTS = 128
+ROWS_PER_TASK = 100_000
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint narrow rows and count them on the way, as :func:`lookup` wants them counted.
+
+    What is left of a large table is often tiny, and is then read back in one task per core.
+    """
+    written = Observation()
+    stored = checkpoint(rows.observe(written, F.count("*").alias("rows")))
+    n_rows, cores = written.get["rows"], rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, n_rows // ROWS_PER_TASK, 2)), n_rows
 
 
 def lookup(
