@@ -72,7 +72,9 @@ class BloomFilter:
             cells = _cells(hashes, 8 * len(bits))
             return pa.array((bits[cells >> 3] >> (cells & 7) & 1).all(axis=1))
 
-        return probe(F.xxhash64(key))
+        # Catalyst would otherwise copy the probe to the other side of a join, and below a coalesce,
+        # where a task holds a row buffer for every partition that it has read.
+        return probe.asNondeterministic()(F.xxhash64(key))
 
 
 def _cells(hashes: pa.Array, n_cells: int) -> np.ndarray:

@@ -48,6 +48,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and would keep the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
 
 
 def blank_separated_words(texts: pa.Array) -> Words:
