@@ -101,7 +101,8 @@ def _groups_with_strays(
             yield _stray_tiles(members.where(~branches), depth)
         if not n_branching:
             return
-        placed = signed.join(members.where(branches).select("doc_id", "nodes"), "doc_id")
+        going_on = members.where(branches).select("doc_id", "nodes")
+        placed, _ = counted_checkpoint(signed.join(going_on, "doc_id"))
         small, crowded = _split_by_size(forest.descend(placed), forest.leaf_size)
         yield _leaf_groups(small, forest.leaf_size)
 
@@ -120,7 +121,7 @@ def _split_by_size(paths: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFra
     marked = lookup(paths, large, "node", "doc_id", n_large)
     crowded = marked.where(F.isnotnull("crowd") & F.lit(n_large > 0))
     members = crowded.groupBy("crowd", "doc_id", "load").agg(F.collect_set("node").alias("nodes"))
-    return marked.where(F.isnull("crowd")), checkpoint(members)
+    return marked.where(F.isnull("crowd")), counted_checkpoint(members)[0]
 
 
 def _leaf_groups(small: DataFrame, leaf_size: int) -> DataFrame:
@@ -132,11 +133,13 @@ def _leaf_groups(small: DataFrame, leaf_size: int) -> DataFrame:
     leaves = small.groupBy("node").agg(
         F.sort_array(F.collect_list("doc_id")).alias("members"), F.sum("load").alias("load")
     )
-    leaves = leaves.where(F.size("members") > 1).select("members", "load").distinct()
-    first = F.col("members")[0]
-    load_so_far = F.sum("load").over(Window.partitionBy(first).orderBy("members"))
-    merged = leaves.withColumn("group", F.xxhash64(first, _blocks(load_so_far, leaf_size)))
-    return merged.select("group", F.explode("members").alias("doc_id")).distinct()
+    leaves = leaves.where(F.size("members") > 1).withColumn("first", F.col("members")[0])
+    # A document heads a few dozen leaves at most, and all that follows shares this one shuffle.
+    leaves = leaves.drop("node").repartition("first").distinct()
+    load_so_far = F.sum("load").over(Window.partitionBy("first").orderBy("members"))
+    batch = _blocks(load_so_far, leaf_size).alias("batch")
+    merged = leaves.select("*", batch).selectExpr("first", "batch", "explode(members) AS doc_id")
+    return merged.distinct().select(F.xxhash64("first", "batch").alias("group"), "doc_id")
 
 
 def _random_blocks(crowded: DataFrame, leaf_size: int) -> DataFrame:
