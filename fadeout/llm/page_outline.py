@@ -30,15 +30,29 @@ _ENDS = {
 
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies share
+    sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as has-sidebar or tag-social tell a page's state or topic, not an element's role.
-_INCIDENTAL = re.compile(r"(?<!\S)(?:has|no|is|with|tag|category|author)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INCIDENTAL = re.compile(
+    r"""(?<!\S)(?:
+        (?:has|no|is|with|tag|category|author)[-_]\S*
+        | (?:fixed|sticky)[-_](?:footer|header|nav|navbar|sidebar)
+        | \S*[-_](?:open|closed|enabled|disabled)
+    )(?!\S)""",
+    re.VERBOSE,
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+# A word may be numbered, as in sidebar2. Letters among more digits are part of a hash.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]?(?![a-z0-9])")
+# Some sites put the whole page in one form, which then holds its title, menu or article.
+_WRAPPING_FORM = re.compile(
+    r"<form\b(?=(?:(?!</?form\b).)*?<(?:article|h1|main|nav)\b)", re.IGNORECASE | re.DOTALL
+)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PARENT_SHARE = 0.7
 _CONTENT_BONUS = 1.5
@@ -86,7 +100,7 @@ class Outline(HTMLParser):
         self._open, self._open_tags = self.containers[0], Counter()
         self._blocks: list[tuple[str, int]] = []
         self._pending: list[str] = []
-        self.feed(_safe_to_parse(html))
+        self.feed(_WRAPPING_FORM.sub("<br", _safe_to_parse(html)))
         self.close()
         while self._open.parent:
             self._close()
@@ -115,7 +129,7 @@ class Outline(HTMLParser):
             return
         # Classes inside a listing colour its code, comments included.
         attrs = [] if self._open_tags["pre"] or self._open_tags["code"] else attrs
-        element = _child(self._open, tag, {name: (value or "").lower() for name, value in attrs})
+        element = _child(self._open, tag, {name: value or "" for name, value in attrs})
         element.first_block = len(self._blocks)
         # A wrapper may look like furniture, so what names itself content stays in the running.
         eligible = element.is_content or not element.furniture
@@ -166,15 +180,20 @@ def _safe_to_parse(html: str) -> str:
     return html + """<!--"'-->"""
 
 
+def _hyphenated(names: str) -> str:
+    """Lower-case names, with commentList spelled as comment-list."""
+    return _CAMEL_HUMP.sub("-", names).lower()
+
+
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     step, words, hidden = tag, {tag}, False
     if attributes:
-        classes = _INCIDENTAL.sub("", attributes.get("class", ""))
+        classes = _INCIDENTAL.sub("", _hyphenated(attributes.get("class", "")))
         step = ".".join([tag, *sorted(set(re.sub(r"[^\W_]*\d[^\W_]*", "*", classes).split()))])
         # The id of a heading repeats its words, whatever they are.
-        anchor = "" if tag in _HEADINGS else attributes.get("id", "")
-        names = f"{classes} {anchor} {attributes.get('role', '')}"
-        words.update(re.findall("[a-z0-9]+", names))
+        anchor = "" if tag in _HEADINGS else _hyphenated(attributes.get("id", ""))
+        names = f"{classes} {anchor} {attributes.get('role', '').lower()}"
+        words.update(_NAME_WORD.findall(names))
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     # The header of an article holds its title, unlike that of a page.

@@ -65,6 +65,37 @@ def test_a_single_page(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<FORM id=page action='/post'>{}</FORM>",
+        "<div class='page fixed-header'>{}</div>",
+        "<div class=hasSidebar>{}</div>",
+        "<article class='post comments-open'>{}</article>",
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(wrapper):
+    article = wrapper.format(f"<div class=text><h1>T</h1><p>{ASIDE}</div>")
+    assert main_text(f"<form><p>{ASIDE * 2}</form>{article}<div>small print</div>") == f"T\n{ASIDE}"
+
+
+@pytest.mark.parametrize(
+    ("attribute", "text"),
+    [
+        ("class=commentList", "a"),
+        ("id=CookieBanner", "a"),
+        ("class=ad1", "a"),
+        ("id=sidebar2", "a"),
+        ("role=dialog", "a"),
+        ("class=css-1ad2f", "a\nb"),
+        ("id=p-7c1e-ad42", "a\nb"),
+        ("class=leadText", "a\nb"),
+    ],
+)
+def test_furniture_is_known_in_any_spelling_but_not_inside_a_hash(attribute, text):
+    assert main_text(f"<article><p>a<div {attribute}>b</div></article>") == text
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(fragments):
     text = main_text("".join(fragments))
