@@ -23,8 +23,9 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
     """Per row of ``page_id, url, html``: ``page_id, url, text, n_chars, path, by_consensus``.
 
     A path wins with ``min_votes`` votes and ``min_share`` of its host's, so a host may have a few
-    templates. A page takes the most voted winner that it has, with all its containers at that path.
-    A page with none of them, or without a host, keeps its own best container. Null or empty HTML
+    templates. A page takes the most voted winner that it has, with all parts of the article there
+    (see :meth:`Outline.article_at`); names that most of the path's voters share settle any doubt.
+    A page with no winner, or without a host, keeps its own best container. Null or empty HTML
     gives an empty text and casts no vote. Repeated rows each vote and are each returned.
     Tied winners rank by their amount of text.
     Pages of any length are read whole, other columns are ignored, and no rows give no rows.
@@ -36,9 +37,9 @@ def extract_main_text(pages: DataFrame, min_votes: int = 3, min_share: float = 0
     pages = pages.select("page_id", "url", or_empty("html").alias("html"), _host().alias("host"))
     winners = checkpoint(_winning_paths(pages, min_votes, min_share))
 
-    def extract(html: str, paths: list[int] | None) -> tuple[str, str, bool]:
+    def extract(html: str, paths: list[dict] | None) -> tuple[str, str, bool]:
         outline = Outline(html)
-        at_winners = ([c for c in outline.containers if c.path == path] for path in paths or ())
+        at_winners = (outline.article_at(**winner) for winner in paths or ())
         agreed = next(filter(None, at_winners), None)
         chosen = agreed or [outline.best()]
         return outline.text(chosen), chosen[0].readable_path(), bool(agreed)
@@ -63,20 +64,31 @@ def _host() -> Column:
 
 
 def _winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """``host`` and its at most ``1 / min_share`` winning ``paths``, by votes and then by text."""
+    """``host`` and its at most ``1 / min_share`` winning ``paths``, by votes and then by text.
+
+    Each is a ``path`` with the ``variant`` that more than half of its votes were for, if any.
+    """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "html"):
             best = (Outline(html).best() for html in batch["html"].to_pylist())
-            ballots = zip(*((container.path, round(container.weight)) for container in best))
-            yield pa.record_batch([batch["host"], *ballots], ["host", "path", "chars"])
+            ballots = zip(*((one.path, one.variant, round(one.weight)) for one in best))
+            yield pa.record_batch([batch["host"], *ballots], ["host", "path", "variant", "chars"])
 
     hosted = pages.where(F.isnotnull("host")).select("host", "html")
-    ballots = hosted.mapInArrow(vote, "host long, path long, chars long").where("chars > 0")
-    counts = (F.count("*").alias("votes"), F.sum("chars").alias("chars"))
-    tallies = checkpoint(ballots.groupBy("host", "path").agg(*counts))
+    ballots = hosted.mapInArrow(vote, "host long, path long, variant long, chars long")
+    chars = F.sum("chars").alias("chars")
+    tallies = checkpoint(
+        ballots.where("chars > 0")
+        .groupBy("host", "path", "variant")
+        .agg(F.count("*").alias("votes"), chars)
+        .groupBy("host", "path")
+        .agg(F.sum("votes").alias("votes"), chars, F.max(F.struct("votes", "variant")).alias("top"))
+    )
     turnout = tallies.groupBy("host").agg(F.sum("votes").alias("turnout"))
     contenders = lookup(tallies.where(F.col("votes") >= min_votes), turnout, "host", "path")
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "chars", "path")), asc=False)
+    variant = F.when(2 * F.col("top.votes") > F.col("votes"), F.col("top.variant"))
+    winner = F.struct("path", variant.alias("variant")).alias("winner")
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "chars", winner)), asc=False)
     winners = contenders.where(F.col("votes") >= F.col("turnout") * min_share)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    return winners.groupBy("host").agg(ranked["winner"].alias("paths"))

@@ -4,10 +4,13 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
 
 import xxhash
 
 _CONTAINERS = frozenset("article center div main section td".split())
+_SELF_NAMING = frozenset("article main section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _OTHER_BLOCKS = """address blockquote br caption dd details dl dt fieldset figcaption figure hr li
@@ -63,6 +66,8 @@ _FURNITURE_PENALTY = 0.02
 class Element:
     """``step`` is the tag with its generalised classes, and ``path`` hashes all steps down to it.
 
+    ``variant`` hashes the names as they are written instead, and so tells col-8 from col-4. An
+    element without a name has its nearest named ancestor as its ``holder``.
     ``furniture`` counts the menus, footers and the like that the element is or lies in.
     """
 
@@ -70,6 +75,8 @@ class Element:
     step: str
     parent: "Element | None" = None
     path: int = 0
+    variant: int = 0
+    holder: "Element | None" = None
     furniture: int = 0
     is_content: bool = False
     in_article: bool = False
@@ -110,6 +117,20 @@ class Outline(HTMLParser):
         """The container with the highest score; of tied ones, the first."""
         return max(self.containers, key=lambda container: container.score)
 
+    def article_at(self, path: int, variant: int | None = None) -> list[Element]:
+        """The containers at ``path`` that are parts of one article, in page order.
+
+        The columns of a grid or table share a path too. So parts must be of one variant, the given
+        one if the page has it and else that of the best. Of the nameless containers in a holder
+        only the best is a part, and one with nothing but links is a menu.
+        """
+        by_score = attrgetter("score")
+        found = [container for container in self.containers if container.path == path]
+        found = [container for container in found if container.variant == variant] or found
+        best = max(found, key=by_score, default=None)
+        alike = (c for c in found if c.variant == best.variant and (c.weight or c is best))
+        return [max(rivals, key=by_score) for _, rivals in groupby(alike, lambda c: c.holder or c)]
+
     def text(self, containers: list[Element]) -> str:
         """The blocks in ``containers``, one per line, without the furniture inside them."""
         return "\n".join(
@@ -187,11 +208,13 @@ def _hyphenated(names: str) -> str:
 
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     step, words, hidden = tag, {tag}, False
+    name = tag if tag in _SELF_NAMING else ""
     if attributes:
         classes = _INCIDENTAL.sub("", _hyphenated(attributes.get("class", "")))
         step = ".".join([tag, *sorted(set(re.sub(r"[^\W_]*\d[^\W_]*", "*", classes).split()))])
         # The id of a heading repeats its words, whatever they are.
         anchor = "" if tag in _HEADINGS else _hyphenated(attributes.get("id", ""))
+        name = " ".join(sorted(classes.split())) or name or anchor
         names = f"{classes} {anchor} {attributes.get('role', '').lower()}"
         words.update(_NAME_WORD.findall(names))
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
@@ -204,6 +227,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         step,
         parent,
         path=xxhash.xxh3_64_intdigest(step, parent.path) >> 1,
+        variant=xxhash.xxh3_64_intdigest(name, parent.variant) >> 1,
+        holder=None if name else parent.holder or parent,
         furniture=parent.furniture + (is_furniture and tag in _BLOCKS),
         is_content=is_content,
         in_article=parent.in_article or tag == "article",

@@ -123,6 +123,45 @@ def test_a_host_outvotes_its_misleading_pages(spark, monkeypatch, broadcast_rows
     assert found == stories | dict(enumerate(others, 10))
 
 
+def test_columns_that_share_the_winning_path_stay_out(spark):
+    named = [
+        '<div class=row><div class="col-md-4">{side}</div><div class="col-md-8">{story}</div>',
+        "<div class=css-1a2b3c>{story}</div><div class=css-9z8y7x>{side}</div>",
+        "<div id=left>{side}</div><div id=middle>{story}</div>",
+    ]
+    nameless = [
+        "<table><tr><td>Site<tr><td><a>Home</a><td>{story}<td>{side}<tr><td>Imprint</table>",
+        "<div><a>Home</a></div><div>{story}</div><div>{side}</div>",
+        "<div class=box><a>Home</a></div><div class=box>{story}</div>",
+        "<div class=page-{n}><div class=c1>{side}</div><div class=c2>{story}</div></div>",
+    ]
+    cases = [(layout, prose(80, n), "more") for layout in named + nameless for n in range(4)]
+    cases += [(layout, "brief", ASIDE) for layout in named]
+    hosts = {layout: f"//host{n}.example" for n, layout in enumerate(named + nameless)}
+    rows = [
+        (n, hosts[layout], layout.format(n=n, story=story, side=side))
+        for n, (layout, story, side) in enumerate(cases)
+    ]
+    found = extract_main_text(small_table(spark, rows, PAGES))
+    expected = [(n, story, True) for n, (_, story, _) in enumerate(cases)]
+    assert_same_rows(found.select("page_id", "text", "by_consensus"), expected)
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class=text id=part{n}>{text}</div>",
+        "<section id=part{n}>{text}</section>",
+        "<div class=text><div>{text}</div></div>",
+    ],
+)
+def test_an_article_in_parts_stays_whole(part):
+    parts = (part.format(n=n, text=text) for n, text in enumerate(["first", ASIDE, "last"]))
+    outline = Outline("<div class=break>pause</div>".join(parts))
+    assert outline.text(outline.article_at(outline.best().path)) == f"first\n{ASIDE}\nlast"
+    assert outline.article_at(-1) == []
+
+
 def test_odd_rows(spark):
     cases = [
         (1, "https://a.example", None, ""),
