@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 _BLOCK = 128
+_CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -90,16 +91,19 @@ def with_redaction(found: DataFrame) -> DataFrame:
     """Replace ``text`` by ``redacted``, where a run of overlapping ``spans`` reads ``[KIND]``."""
     text, spans = F.col("text"), F.col("spans")
 
-    def rewritten(covered: Column) -> Column:
+    def rewritten(covered: Column, chunks: Column) -> Column:
         def up_to(finding: Column, i: Column) -> Column:
             gap = finding["start"] - covered[i]
             label = F.format_string("[%s]", F.upper(finding["kind"]))
-            return F.when(gap >= 0, F.concat(F.substr(text, covered[i] + 1, gap), label))
+            return F.when(gap >= 0, F.concat(_excerpt(chunks, covered[i], gap), label))
 
         rest = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return found.withColumn("redacted", let(reach_before(spans), rewritten)).drop("text")
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    redacted = let(reach_before(spans), lambda reach: let(chunks, lambda c: rewritten(reach, c)))
+    if_needed = F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return found.withColumn("redacted", if_needed).drop("text")
 
 
 def span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -122,6 +126,13 @@ def span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _excerpt(chunks: Column, start: Column, length: Column) -> Column:
+    """Part of a text that is cut into ``chunks``; ``substr`` would walk there from the start."""
+    first, n_chunks = ((chars / _CHUNK_CHARS).cast("int") for chars in (start, length))
+    near = F.array_join(F.slice(chunks, first + 1, n_chunks + 2), "")
+    return F.substr(near, start % _CHUNK_CHARS + 1, length)
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima from 0. Appending copies an array, so long ones go block by block."""
 
