@@ -31,7 +31,7 @@ def sketched(spark, pairs: list[tuple[str, str]], scale: int):
 def test_at_scale_one_the_estimates_are_exact(spark):
     text = prose(60, 1)
     pairs = [(text, f"{text[100:].upper()}\n{prose(30, 2)}"), ("a b", "A  b"), ("a b", "ab")]
-    measures = (containment("a", "b"), resemblance("a", "b"), F.size(merged("a", "b")))
+    measures = (containment("a", "b", 1), resemblance("a", "b"), F.size(merged("a", "b", scale=1)))
     sets = [(shingles(a), shingles(b)) for a, b in pairs]
     expected = [(len(a & b) / len(a), len(a & b) / len(a | b), len(a | b)) for a, b in sets]
     assert sketched(spark, pairs, 1).select(*measures).collect() == expected
@@ -59,6 +59,15 @@ def test_empty_sketches_resemble_each_other_and_have_no_containment(spark):
     assert found == [(1, None), (0, None)]
 
 
+def test_short_texts_without_a_sampled_hash_are_still_told_apart(spark):
+    pairs = sketched(spark, [(f"good morning {n}", f"cheap shoes {n}") for n in range(100)], 8)
+    measures = pairs.select(F.size("a"), resemblance("a", "b"), resemblance("a", "a"))
+    assert set(measures.collect()) == {(1, 0, 1)}
+    assert {row[0] for row in pairs.select(containment("a", "a")).collect()} == {1, None}
+    for a, b, both in pairs.select("a", "b", merged("a", "b")).collect():
+        assert both == (sorted(value for value in a + b if value < 2**60) or [min(a + b)])
+
+
 def test_odd_rows(spark):
     extra = [(7, LONG_TEXT, None), (8, f"{LONG_TEXT} {prose(99, 5)}", None)]
     result = fingerprint_documents(odd_documents(spark, ODD_ROWS + extra))
