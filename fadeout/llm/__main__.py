@@ -17,6 +17,7 @@ _QUERIES = (
     queries.toxicity_scores,
     queries.exact_copies,
     queries.near_copies,
+    queries.fingerprints,
     queries.source_mix,
     queries.sequence_packing,
 )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fadeout.llm import pii_candidates, secret_scan
 from fadeout.llm.chosen_path import PathForest
 from fadeout.llm.exact_dedup import find_copies
+from fadeout.llm.fingerprints import fingerprint_documents
 from fadeout.llm.html_extraction import extract_main_text
 from fadeout.llm.license_scan import find_licenses
 from fadeout.llm.mixing import Mix, cycling_weights, mix_sources
@@ -89,6 +90,11 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_copies(read_corpus_table(spark, sf_dir))
 
 
+def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's sketch of one in eight of its five-word shingles."""
+    return fingerprint_documents(read_corpus_table(spark, sf_dir))
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of 0.85 on five-word shingles."""
     return find_near_copies(read_corpus_table(spark, sf_dir), NEAR_COPIES)

@@ -3,8 +3,16 @@
 from fadeout.llm.__main__ import main
 from fadeout.llm.queries_sql import EXACT_COPIES
 from tests.helpers import assert_matches_sql
+from tests.llm.corpora import by_id, stored_rows
 
 
 def test_the_result_is_written_below_the_output_folder(spark, tiny_data, tmp_path):
     main(["exact-copies", "--data", tiny_data, "--output", str(tmp_path)], spark)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/exact_copies"), tiny_data, EXACT_COPIES)
+
+
+def test_every_document_with_words_gets_a_fingerprint(spark, tiny_data, tmp_path):
+    main(["fingerprints", "--data", tiny_data, "--output", str(tmp_path)], spark)
+    found = by_id(spark.read.parquet(f"{tmp_path}/fingerprints"), "fingerprint")
+    has_words = {row["doc_id"]: bool(row["text"].split()) for row in stored_rows(tiny_data)}
+    assert {doc_id: bool(fingerprint) for doc_id, fingerprint in found.items()} == has_words
