@@ -9,82 +9,219 @@ counts of its own only for the *marked* pairs and words, those whose rates clear
 the classes. All others are smoothed through the counts of both classes together. An expression that
 is rare, or that one class happens to have a little more of, then says nothing either way, where two
 separate models would drown a few telling words in the noise of hundreds of ordinary ones.
+
+The models are Spark tables over all words of the training texts, and grow with them.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fadeout.llm.texts import Words
+from fadeout.llm.skew import counted_checkpoint, lookup
+from fadeout.llm.texts import alphanumeric_words, in_slices, or_empty
 
+CLASSES = ("ordinary", "toxic")
+PAIR = ("history", "word")
 STEM_LENGTHS = range(3, 9)
 DISCOUNT = 0.75
+# What precedes the first word of a text.
+START = ""
 
-_START, _RARE, _FIRST_MARKED = range(3)
 
+def per_class(value: Callable[[str], Column], suffix: str = "") -> list[Column]:
+    return [value(name).alias(name + suffix) for name in CLASSES]
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers a word by its longest ``marked`` stem, else as a ``common`` word, else as rare."""
 
-    marked: list[str]
-    common: list[str]
+def forms(word: str) -> Column:
+    """A word and its stems."""
+    return F.array_distinct(F.array(word, *(F.substring(word, 1, n) for n in STEM_LENGTHS)))
+
+
+def word_runs(texts: DataFrame, key: str, *places: str) -> DataFrame:
+    """Runs of consecutive words, a column per place, with their count ``n`` per slice and key."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            words, keys = alphanumeric_words(batch["text"]), batch[key].dictionary_encode()
+            spelled = pa.concat_arrays([words.distinct, pa.array([START], words.distinct.type)])
+            codes = [words.codes]
+            for _ in places[1:]:
+                codes.insert(0, _preceding(codes[0], words.rows, len(words.distinct)))
+            runs = np.array([keys.indices.to_numpy()[words.rows], *codes])
+            runs = runs[:, np.lexsort(runs)]
+            firsts = np.flatnonzero(np.diff(runs, prepend=-1).any(axis=0))
+            owners, *found = runs[:, firsts]
+            counts = np.diff(firsts, append=len(words.rows))
+            columns = [keys.dictionary.take(owners), *map(spelled.take, found), counts]
+            yield pa.record_batch(columns, names=[key, *places, "n"])
 
-    def __len__(self) -> int:
-        return _FIRST_MARKED + len(self.marked) + len(self.common)
+    fields = [f"{key} {dict(texts.dtypes)[key]}", *(f"{p} string" for p in places), "n long"]
+    return texts.select(key, or_empty().alias("text")).mapInArrow(per_partition, ", ".join(fields))
 
-    def pairs(self, words: Words) -> np.ndarray:
-        """For each word, its history's number times the size of the vocabulary, plus its own."""
-        marked = pa.array(self.marked, words.distinct.type)
-        common = pa.array(self.common, words.distinct.type)
-        stems = [pc.utf8_slice_codeunits(words.distinct, 0, n) for n in reversed(STEM_LENGTHS)]
-        found = [pc.index_in(form, marked) for form in (words.distinct, *stems)]
-        found.append(pc.add(pc.index_in(words.distinct, common), len(marked)))
-        of_distinct = pc.add(pc.coalesce(*found), _FIRST_MARKED).fill_null(_RARE)
-        numbers = of_distinct.to_numpy().astype(np.int64)[words.codes]
-        histories = np.where(np.diff(words.rows, prepend=-1), _START, np.roll(numbers, 1))
-        return histories * len(self) + numbers
+
+@dataclass(frozen=True)
+class Stemming:
+    """The longest marked ``stem`` of each ``spelling`` that has one."""
+
+    table: DataFrame
+    size: int | None = None
+
+    @classmethod
+    def of(cls, words: DataFrame, marked: DataFrame) -> "Stemming":
+        """Both tables have a column ``word``."""
+        stems = words.select("word", F.explode(forms("word"))).toDF("spelling", "stem")
+        found = stems.join(marked.selectExpr("word AS stem"), "stem")
+        return cls(found.groupBy("spelling").agg(F.max("stem").alias("stem")))
+
+    def stored(self) -> "Stemming":
+        return Stemming(*counted_checkpoint(self.table))
+
+    def apply(self, pairs: DataFrame) -> DataFrame:
+        """Put the stems in place of their words; ``stemmed`` tells the pairs that have one."""
+        pairs = pairs.withColumn("stemmed", F.lit(False))
+        for place, other in (PAIR, PAIR[::-1]):
+            found = lookup(pairs, self.table.toDF(place, "stem"), place, other, self.size)
+            stemmed = F.expr("stemmed OR stem IS NOT NULL")
+            changes = {place: F.coalesce("stem", place), "stemmed": stemmed}
+            pairs = found.withColumns(changes).drop("stem")
+        return pairs
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Each array but the sorted ``marked_pairs`` has one row per class."""
+    """Each table has a column per class. ``unseen`` is ``P(w)`` of a word that no text had."""
 
-    marked_pairs: np.ndarray
-    discounted: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    discounted: DataFrame
+    backoff: DataFrame
+    continuation: DataFrame
+    unseen: dict[str, float]
+    n_marked: int
 
     @classmethod
     def estimate(
-        cls,
-        vocabulary: Vocabulary,
-        marked_pairs: np.ndarray,
-        pair_counts: np.ndarray,
-        history_counts: np.ndarray,
-        continuation_counts: np.ndarray,
+        cls, pair_counts: DataFrame, history_counts: DataFrame, continuation_counts: DataFrame
     ) -> "ClassModels":
-        """The last two counts cover all pairs, marked or not, and have a column per word."""
-        histories = marked_pairs // len(vocabulary)
-        discounted = (pair_counts - DISCOUNT).clip(0) / history_counts[:, histories].clip(1)
-        backoff = 1 - np.array([np.bincount(histories, row, len(vocabulary)) for row in discounted])
-
-        marked = np.zeros(len(vocabulary), bool)
-        marked[_FIRST_MARKED:][: len(vocabulary.marked)] = True
-        own = np.where(marked, (continuation_counts - DISCOUNT).clip(0), 0)
-        shared, smoothed = continuation_counts.sum(axis=0) + 1, own.copy()
-        for group in (marked, ~marked):
-            given_up = (continuation_counts - own)[:, group].sum(axis=1, keepdims=True) + DISCOUNT
-            smoothed[:, group] += given_up * shared[group] / shared[group].sum()
-        continuation = smoothed / smoothed.sum(axis=1, keepdims=True)
-        return cls(marked_pairs, discounted, backoff, continuation)
-
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """``P(w | h)`` under each class, for pairs as :meth:`Vocabulary.pairs` gives them."""
-        histories, words = np.divmod(pairs, self.backoff.shape[1])
-        chances = self.backoff[:, histories] * self.continuation[:, words]
-        marked = np.isin(pairs, self.marked_pairs)
-        chances[:, marked] += self.discounted[:, np.searchsorted(self.marked_pairs, pairs[marked])]
-        return chances
+        """From counts per marked pair, per ``history``, and per ``word``, ``marked`` or not.
+
+        The last two counts cover all pairs, marked or not.
+        """
+        followed = history_counts.select("history", *per_class(F.col, "_total"))
+        shares = per_class(lambda c: _less_discount(c) / F.greatest(f"{c}_total", F.lit(1)))
+        discounted, n_pairs = counted_checkpoint(
+            pair_counts.join(followed, "history").select(*PAIR, *shares)
+        )
+        backoff = discounted.groupBy("history").agg(*per_class(lambda c: 1 - F.sum(c)))
+
+        def own(name: str) -> Column:
+            return F.when(F.col("marked"), _less_discount(name)).otherwise(0)
+
+        shared = sum(map(F.col, CLASSES)) + 1
+        sums = [F.count("*").alias("words"), F.sum(shared).alias("shared"), *per_class(F.sum)]
+        sums += per_class(lambda c: F.sum(own(c)), "_own")
+        summed = continuation_counts.groupBy("marked").agg(*sums)
+        groups = {False: dict.fromkeys(summed.columns, 0)}
+        groups |= {row.marked: row.asDict() for row in summed.collect()}
+        # Unseen words count as one more unmarked word.
+        groups[False]["shared"] += 1
+        totals = {c: sum(group[c] + DISCOUNT for group in groups.values()) for c in CLASSES}
+
+        def given_up(name: str, marked: bool) -> float:
+            group = groups.get(marked)
+            return (group[name] - group[f"{name}_own"] + DISCOUNT) / group["shared"] if group else 0
+
+        def smoothed(name: str) -> Column:
+            unit = F.when(F.col("marked"), given_up(name, True)).otherwise(given_up(name, False))
+            return (own(name) + unit * shared) / totals[name]
+
+        continuation = continuation_counts.select("word", "marked", *per_class(smoothed))
+        unseen = {name: given_up(name, False) / totals[name] for name in CLASSES}
+        n_words = groups[True]["words"] if True in groups else 0
+        return cls(discounted, backoff, continuation, unseen, n_words + n_pairs)
+
+    def probabilities(self, pairs: DataFrame) -> DataFrame:
+        """Add ``P(word | history)`` under each class to ``pairs``, whose stems are in place."""
+        found = pairs
+        for table, keys, suffix in (
+            (self.continuation, ["word"], "_alone"),
+            (self.backoff, ["history"], "_backoff"),
+            (self.discounted, [*PAIR], "_own"),
+        ):
+            found = found.join(table.select(*keys, *per_class(F.col, suffix)), keys, "left")
+
+        def chance(name: str) -> Column:
+            alone = F.coalesce(f"{name}_alone", F.lit(self.unseen[name]))
+            backoff = F.coalesce(f"{name}_backoff", F.lit(1))
+            return F.coalesce(f"{name}_own", F.lit(0)) + backoff * alone
+
+        return found.select(*pairs.columns, *per_class(chance))
+
+    def log_likelihoods(self, texts: DataFrame, key: str) -> DataFrame:
+        """Each class's log-likelihood per word, for each ``key`` whose texts have words."""
+        words = word_runs(texts, key, "word").select("word").distinct()
+        stemming = Stemming.of(words, self.continuation.where("marked"))
+        chances = self.probabilities(stemming.apply(word_runs(texts, key, *PAIR)))
+        means = per_class(lambda name: F.sum(F.col("n") * F.log(name)) / F.sum("n"))
+        return chances.groupBy(key).agg(*means)
+
+    @cached_property
+    def log_ratio(self) -> Column:
+        """The toxic less the ordinary log-likelihood per word of ``text``, without a shuffle.
+
+        The shared counts cancel in the ratio, so it is exact although only the ``n_marked`` words
+        and pairs are broadcast.
+        """
+        ratio = F.log(F.col("toxic") / F.col("ordinary")).alias("ratio")
+        stems = self.continuation.where("marked").select("word", ratio).toArrow()
+        histories = self.backoff.select("history", ratio).toArrow()
+        pairs = self.probabilities(self.discounted.select(*PAIR)).select(*PAIR, ratio).toArrow()
+        chunks = [*stems["word"].chunks, *pairs["history"].chunks, *pairs["word"].chunks]
+        known = pa.chunked_array(chunks, stems["word"].type).unique()
+
+        def numbered(words: pa.ChunkedArray) -> np.ndarray:
+            return pc.index_in(words, known).to_numpy().astype(np.int64)
+
+        size, n_stems = len(known) + 1, len(stems)
+        alone = np.full(size, np.log(self.unseen["toxic"] / self.unseen["ordinary"]))
+        alone[:n_stems] = stems["ratio"].to_numpy()
+        backoff = np.zeros(size)
+        backoff[numbered(histories["history"])] = histories["ratio"].to_numpy()
+        keys = numbered(pairs["history"]) * size + numbered(pairs["word"])
+        order = np.argsort(keys)
+        parts = self.discounted.sparkSession.sparkContext.broadcast(
+            (known, alone, backoff, keys[order], pairs["ratio"].to_numpy()[order])
+        )
+
+        @F.arrow_udf("double")
+        def per_word(texts: pa.Array) -> pa.Array:
+            known, alone, backoff, marked_pairs, pair_ratios = parts.value
+            means = [np.empty(0)]
+            for batch in in_slices([pa.record_batch({"text": texts})]):
+                words = alphanumeric_words(batch["text"])
+                whole = words.distinct.cast(known.type)
+                cut = [pc.utf8_slice_codeunits(whole, 0, n) for n in reversed(STEM_LENGTHS)]
+                found = [pc.index_in(form, known[:n_stems]) for form in (whole, *cut)]
+                of_distinct = pc.coalesce(*found, pc.index_in(whole, known)).fill_null(len(known))
+                numbers = of_distinct.to_numpy().astype(np.int64)[words.codes]
+                before = _preceding(numbers, words.rows, known.index(START).as_py() % size)
+                logs, keys = backoff[before] + alone[numbers], before * size + numbers
+                marked = pc.is_in(keys, pa.array(marked_pairs)).to_numpy(zero_copy_only=False)
+                logs[marked] = pair_ratios[np.searchsorted(marked_pairs, keys[marked])]
+                lengths = np.bincount(words.rows, minlength=len(batch)).clip(1)
+                means.append(np.bincount(words.rows, logs, len(batch)) / lengths)
+            return pa.array(np.hstack(means))
+
+        return per_word(or_empty())
+
+
+def _less_discount(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0))
+
+
+def _preceding(numbers: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
+    return np.where(np.diff(rows, prepend=-1), start, np.roll(numbers, 1))

@@ -1,36 +1,36 @@
 """Toxicity scores from class-conditional language models.
 
 A text's log-likelihood per word under the model of toxic texts is compared with that under the
-model of ordinary ones (see :mod:`fadeout.llm.kneser_ney`). Spark counts over all labelled texts.
-The fitted models have a bounded size and are broadcast, so that scoring needs no shuffle.
+model of ordinary ones (see :mod:`fadeout.llm.kneser_ney`). Spark counts every pair of words in all
+labelled texts, and the fitted models stay tables, to which a text's pairs are joined. While the
+marked words and pairs are few enough to broadcast, the same scores need no shuffle.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.llm.bloom import BloomFilter
-from fadeout.llm.kneser_ney import STEM_LENGTHS, ClassModels, Vocabulary
-from fadeout.llm.texts import Words, alphanumeric_words, ids_and_texts, in_slices, or_empty
+from fadeout.llm.kneser_ney import CLASSES, PAIR, ClassModels, Stemming, forms, per_class, word_runs
+from fadeout.llm.skew import BROADCAST_ROWS
+from fadeout.llm.texts import ids_and_texts, or_empty
 from fadeout.storage import checkpoint, scratch_folder, write_table
 
 THRESHOLD = 0.3
 
-_CLASSES = ("ordinary", "toxic")
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Log-likelihood ratios per word beyond this are squashed, so that freak texts do not bend the fit.
 _LINEAR_RANGE = 0.1
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
     models: ClassModels
+    max_broadcast_rows: int = BROADCAST_ROWS
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -40,162 +40,161 @@ class ToxicityModel:
         The score depends on the text alone, so repeated rows tie. A null or wordless text has
         log-likelihoods of 0, and the score of a text that leans neither way.
         Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+        The log-likelihoods take a join of all pairs, which Spark skips unless they are selected.
         """
-        fits = docs.select("doc_id", self._log_likelihoods(docs).alias("fit"))
-        per_word = (F.col("fit")[name].alias(f"{name}_log_likelihood") for name in _CLASSES)
-        return fits.select("doc_id", self._probability(F.col("fit")).alias("score"), *per_word)
+        rows, fit, margin = self._fitted(docs.select("doc_id", "text"))
+        per_word = per_class(fit.get, "_log_likelihood")
+        return rows.select("doc_id", self._probability(margin).alias("score"), *per_word)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        return docs.where(self._probability(self._log_likelihoods(docs)) < threshold)
+        rows, _, margin = self._fitted(docs.select("text", F.struct("*").alias("row")))
+        return rows.where(self._probability(margin) < threshold).select("row.*")
 
-    def _probability(self, fit: Column) -> Column:
-        return 1 / (1 + F.exp(-self.slope * _margin(fit) - self.intercept))
+    def _probability(self, margin: Column) -> Column:
+        return 1 / (1 + F.exp(-self.slope * margin - self.intercept))
 
-    def _log_likelihoods(self, docs: DataFrame) -> Column:
-        parts = docs.sparkSession.sparkContext.broadcast(astuple(self)[:2])
-
-        @F.arrow_udf("ordinary double, toxic double")
-        def per_word(texts: pa.Array) -> pa.Array:
-            vocabulary, models = Vocabulary(*parts.value[0]), ClassModels(*parts.value[1])
-            means = [np.empty((len(_CLASSES), 0))]
-            for batch in in_slices([pa.record_batch({"text": texts})]):
-                words = alphanumeric_words(batch["text"])
-                logs = np.log(models.probabilities(vocabulary.pairs(words)))
-                lengths = np.bincount(words.rows, minlength=len(batch)).clip(1)
-                means.append([np.bincount(words.rows, row, len(batch)) / lengths for row in logs])
-            return pa.StructArray.from_arrays(list(np.hstack(means)), _CLASSES)
-
-        return per_word(or_empty())
+    def _fitted(self, texts: DataFrame) -> tuple[DataFrame, dict[str, Column], Column]:
+        """The same rows, and columns over them: each class's log-likelihood, and their margin."""
+        keyed = texts.withColumn("digest", F.unhex(F.sha2(or_empty(), 256)))
+        rows = keyed.join(self.models.log_likelihoods(keyed, "digest"), "digest", "left")
+        fit = {name: F.coalesce(name, F.lit(0.0)) for name in CLASSES}
+        is_small = self.models.n_marked <= self.max_broadcast_rows
+        ratio = self.models.log_ratio if is_small else fit["toxic"] - fit["ordinary"]
+        return rows, fit, F.asinh(ratio / _LINEAR_RANGE)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     min_odds_ratio: float = 4.0,
-    common_words: int = 2000,
-    max_marked: int = 100_000,
+    max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
     """Learn from all ``docs`` for which ``labels`` (``doc_id, toxic``) holds a 0 or a 1.
 
     A word, stem or pair is marked if it is significantly more than ``min_odds_ratio`` times as
-    frequent in one class. Pairs are made of marked words and the ``common_words`` most frequent
-    ones. Beyond the ``max_marked`` clearest words and as many pairs, the shared counts stand in.
+    frequent in one class. Any two words can make a marked pair, and all marked ones are kept.
+    With more than ``max_broadcast_rows`` of them, scoring uses joins; the scores are the same.
 
     Null labels and ids are ignored, and of repeated labels the highest counts. With one class or
     none to learn from, all texts score about as that class, or 0.
     """
     known = checkpoint(
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        .agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
         .dropna()
     )
     wanted = ids_and_texts(docs).where(BloomFilter.of(known, "doc_id").might_hold("doc_id"))
-    examples = write_table(
-        wanted.join(known.hint("shuffle_hash"), "doc_id").drop("doc_id"),
-        scratch_folder(docs.sparkSession, "labelled-texts"),
-        {"compression": "zstd"},
-    )
-    vocabulary = _choose_vocabulary(examples, min_odds_ratio, common_words, max_marked)
-    models = _estimate_models(examples, vocabulary, min_odds_ratio, max_marked)
-
-    margin = _margin(ToxicityModel(vocabulary, models)._log_likelihoods(examples))
-    rounded = examples.select(F.round(margin, 2).alias("margin"), "toxic")
-    histogram = rounded.groupBy("margin").agg(F.count("*"), F.count_if("toxic")).collect()
-    return ToxicityModel(vocabulary, models, *_calibrate(sorted(histogram)))
-
-
-def _margin(fit: Column) -> Column:
-    return F.asinh((fit["toxic"] - fit["ordinary"]) / _LINEAR_RANGE)
-
-
-def _choose_vocabulary(examples: DataFrame, odds: float, n_common: int, limit: int) -> Vocabulary:
-    words = _tally(examples, "string", lambda words: (words.distinct, words.codes), width=1)
-    forms = F.array_distinct(F.array("item", *(F.substring("item", 1, n) for n in STEM_LENGTHS)))
-    stems = _added_up(words.withColumn("item", F.explode(forms)))
-    marked = _marked(stems, words, odds, limit).collect()
-    common = words.orderBy(F.desc(sum(map(_evidence, _CLASSES))), "item").take(n_common)
-    return Vocabulary([row.item for row in marked], [row.item for row in common])
-
-
-def _estimate_models(
-    examples: DataFrame, vocabulary: Vocabulary, odds: float, limit: int
-) -> ClassModels:
-    def numbered_pairs(words: Words) -> tuple[pa.Array, np.ndarray]:
-        encoded = pa.array(vocabulary.pairs(words)).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()
-
-    def columns(rows: DataFrame) -> np.ndarray:
-        return np.array(sorted(rows.collect()), np.int64).reshape(-1, 1 + len(_CLASSES)).T
-
-    def per_number(number: str, count: Callable[[Column], Column]) -> np.ndarray:
-        found = columns(pairs.groupBy(F.expr(number)).agg(*(count(F.col(c)) for c in _CLASSES)))
-        return np.array([np.bincount(found[0], counts, len(vocabulary)) for counts in found[1:]])
-
-    pairs = _tally(examples, "long", numbered_pairs, width=2)
-    marked = columns(_marked(pairs, pairs, odds, limit).select("item", *_CLASSES))
-    histories = per_number(f"item div {len(vocabulary)}", F.sum)
-    continuations = per_number(f"item % {len(vocabulary)}", lambda n: F.count_if(n > 0))
-    return ClassModels.estimate(vocabulary, marked[0], marked[1:], histories, continuations)
-
-
-def _tally(examples: DataFrame, item_type: str, items_of: Callable, width: int) -> DataFrame:
-    """Per item of ``width`` words and class: its count and a 64-bit sketch of what precedes it."""
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            words = alphanumeric_words(batch["text"])
-            items, codes = items_of(words)
-            hashes = words.hashes()
-            hashes[width:] += hashes[:-width] * (words.rows[width:] == words.rows[:-width])
-            bits = 1 << (hashes >> 58)
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[words.rows]
-            columns = {"item": items}
-            for name, own in zip(_CLASSES, (~toxic, toxic)):
-                contexts = np.zeros(len(items), np.uint64)
-                np.bitwise_or.at(contexts, codes[own], bits[own])
-                columns[name] = np.bincount(codes[own], minlength=len(items))
-                columns[f"{name}_contexts"] = contexts.view(np.int64)
-            yield pa.record_batch(columns)
-
-    tallies = ", ".join(f"{name} long, {name}_contexts long" for name in _CLASSES)
-    return checkpoint(_added_up(examples.mapInArrow(per_partition, f"item {item_type}, {tallies}")))
-
-
-def _added_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("item").agg(
-        *(F.sum(name).alias(name) for name in _CLASSES),
-        *(F.bit_or(f"{name}_contexts").alias(f"{name}_contexts") for name in _CLASSES),
+    labelled = wanted.join(known.hint("shuffle_hash"), "doc_id").drop("doc_id")
+    examples = _stored(labelled, "labelled-texts")
+    model = ToxicityModel(_estimate_models(examples, min_odds_ratio), max_broadcast_rows)
+
+    rows, _, margin = model._fitted(examples)
+    rounded = rows.select(F.round(margin, 2).alias("margin"), "label")
+    histogram = rounded.groupBy("margin").agg(F.count("*"), F.count_if("label")).collect()
+    slope, intercept = _calibrate(sorted(histogram))
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def _estimate_models(examples: DataFrame, odds: float) -> ClassModels:
+    # Most pairs occur once in a task, so adding them up before the shuffle would gain little.
+    runs = word_runs(examples, "label", *PAIR).repartition(*PAIR)
+    counts = per_class(lambda name: F.sum(F.when(_is_of(name), F.col("n")).otherwise(0)))
+    spelled = _stored(runs.groupBy(*PAIR).agg(*counts), "word-pairs")
+
+    # A word weighs by the number of different words that it follows, so copies add nothing.
+    follows = per_class(lambda name: F.count_if(F.col(name) > 0))
+    words = _stored(spelled.groupBy("word").agg(*follows), "words")
+    stems = words.withColumn("word", F.explode(forms("word"))).groupBy("word")
+    leans = _leans(_totals(words), dict.fromkeys(CLASSES, F.lit(odds)))
+    marked = _stored(stems.agg(*per_class(F.sum)).where(leans).select("word"), "stems")
+    stemming = Stemming.of(words, marked).stored()
+
+    found = stemming.apply(spelled)
+    merged = _stored(found.where("stemmed").groupBy(*PAIR).agg(*per_class(F.sum)), "stem-pairs")
+    pairs = found.where("NOT stemmed").drop("stemmed").unionByName(merged)
+
+    flagged = pairs.unionByName(marked.withColumn("marked", F.lit(True)), allowMissingColumns=True)
+    continuations = flagged.groupBy("word").agg((F.count("marked") > 0).alias("marked"), *follows)
+    continuations = _stored(continuations, "continuations")
+    return ClassModels.estimate(
+        _marked_pairs(_pair_evidence(examples, stemming, pairs), continuations, odds),
+        pairs.groupBy("history").agg(*per_class(F.sum)),
+        continuations,
     )
 
 
-def _evidence(name: str) -> Column:
-    """An item's count, but at most the number of its different contexts, by linear counting.
+def _marked_pairs(evidence: DataFrame, words: DataFrame, odds: float) -> DataFrame:
+    """The counts of the pairs that lean to a class beyond what their marked words explain.
 
-    The copies of one document thus weigh as one. A full sketch sets no limit.
+    Otherwise "the" before an insult would count that insult twice, and every other "the" would
+    speak for a text, which favours the languages that have the most labels.
     """
-    return F.least(name, -64 * F.log(1 - F.bit_count(f"{name}_contexts") / 64))
+    totals = _totals(evidence)
+    needed = dict.fromkeys(CLASSES, F.lit(odds))
+    pairs = evidence.where(_leans(totals, needed))
+    for place in PAIR:
+        rates = per_class(lambda name: (F.col(name) + 1) / (totals[name] + 1), f"_{place}")
+        marked = words.where("marked").select(F.col("word").alias(place), *rates)
+        pairs = pairs.join(marked, place, "left")
+        for own, other in (CLASSES, CLASSES[::-1]):
+            needed[own] *= F.expr(f"greatest({own}_{place} / {other}_{place}, 1)")
+    counts = per_class(lambda name: F.col(f"{name}_count"))
+    return pairs.where(_leans(totals, needed)).select(*PAIR, *counts)
+
+
+def _pair_evidence(examples: DataFrame, stemming: Stemming, pairs: DataFrame) -> DataFrame:
+    """Per pair and class, the exact number of its different contexts, beside its ``_count``.
+
+    The copies of one document thus weigh as one. A context is the word before the pair together
+    with the pair's last word as spelled. Only pairs that repeat need theirs counted.
+    """
+    pairs = pairs.select("*", *per_class(F.col, "_count"))
+    repeats, key = F.greatest(*CLASSES) > 1, F.xxhash64(*PAIR).alias("pair")
+    repeated = pairs.where(repeats).drop(*CLASSES).select("*", key)
+    runs = word_runs(examples, "label", "before", *PAIR).withColumn("last", F.col("word"))
+    context = F.xxhash64("before", F.when(F.col("stemmed"), F.col("last"))).alias("context")
+    seen = stemming.apply(runs).select(key, context, "label")
+    seen = seen.where(BloomFilter.of(repeated, "pair").might_hold("pair")).distinct()
+    contexts = seen.groupBy("pair").agg(*per_class(lambda name: F.count_if(_is_of(name))))
+    counted = _stored(repeated.join(contexts, "pair").drop("pair"), "contexts")
+    return pairs.where(~repeats).unionByName(counted)
+
+
+def _is_of(name: str) -> Column:
+    return F.col("label") == (name == "toxic")
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` into a compact table, and let Spark release the shuffles behind it."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        return write_table(rows, scratch_folder(spark, purpose), {"compression": "zstd"})
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def _totals(evidence: DataFrame) -> dict[str, int]:
+    return evidence.agg(*per_class(F.sum)).fillna(0).first().asDict()
 
 
-def _marked(tallies: DataFrame, all_items: DataFrame, odds: float, limit: int) -> DataFrame:
-    """The tallies that lean to one class by significantly more than ``odds`` times the usual."""
-    evidence = [_evidence(name) for name in _CLASSES]
-    totals = all_items.agg(*map(F.sum, evidence)).first()
-    if not all(totals):
-        return tallies.limit(0)
+def _leans(totals: dict[str, int], odds: dict[str, Column]) -> Column:
+    """Whether evidence leans to a class by significantly more than its ``odds`` times the usual."""
+    if not all(totals.values()):
+        return F.lit(False)
+    both = sum(map(F.col, CLASSES))
 
-    def term(observed: Column, share: float) -> Column:
-        expected = sum(evidence) * share
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
+    def term(observed: Column, share: Column) -> Column:
+        return F.when(observed > 0, 2 * observed * F.log(observed / (both * share))).otherwise(0)
 
     leanings = []
-    for own, other in ((0, 1), (1, 0)):
-        share = odds * totals[own] / (odds * totals[own] + totals[other])
-        statistic = term(evidence[own], share) + term(evidence[other], 1 - share)
-        leanings.append(F.when(evidence[own] > sum(evidence) * share, statistic))
-    tested = tallies.withColumn("statistic", F.coalesce(*leanings))
-    significant = tested.where(F.col("statistic") >= _SIGNIFICANT)
-    return significant.orderBy(F.desc("statistic"), "item").limit(limit)
+    for own, other in (CLASSES, CLASSES[::-1]):
+        rest = totals[other] / (odds[own] * totals[own] + totals[other])
+        statistic = term(F.col(own), 1 - rest) + term(F.col(other), rest)
+        leanings.append(F.when(F.col(other) < both * rest, statistic))
+    return F.coalesce(*leanings) >= _SIGNIFICANT
 
 
 def _calibrate(histogram: list) -> tuple[float, float]:

@@ -3,15 +3,15 @@
 import os
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fadeout.llm import queries
-from fadeout.llm.kneser_ney import ClassModels, Vocabulary
-from fadeout.llm.texts import alphanumeric_words
+from fadeout.llm.kneser_ney import CLASSES, START, ClassModels
 from fadeout.llm.toxicity import THRESHOLD, fit_toxicity
 from fadeout.session import small_table
 from tests.helpers import assert_same_rows, pairwise_auc
@@ -56,7 +56,7 @@ def test_neither_held_out_labels_nor_partitioning_change_a_score(spark, configur
     first = queries.toxicity_model(docs, small_table(spark, true, LABELS))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     second = queries.toxicity_model(docs.repartition(5), small_table(spark, flipped, LABELS))
-    assert first.vocabulary == second.vocabulary
+    assert_same_rows(first.models.continuation, second.models.continuation)
     assert_same_rows(first.score(docs), second.score(docs))
 
 
@@ -68,22 +68,64 @@ def test_words_unseen_endings_and_expressions_count_but_copies_and_rare_words_do
     assert [scores[n] >= THRESHOLD for n in range(6)] == [True] * 3 + [False] * 3
 
 
-def test_after_any_word_the_probabilities_sum_to_one(model):
-    size = len(model.vocabulary)
-    chances = model.models.probabilities(np.arange(size * size)).reshape(2, size, size)
-    assert len(model.models.marked_pairs) and (chances > 0).all()
-    np.testing.assert_allclose(chances.sum(axis=2), 1)
-
-
-def test_a_marked_pair_is_discounted_and_interpolated_with_continuation_counts():
-    vocabulary = Vocabulary([], ["get", "lost"])
-    pairs = vocabulary.pairs(alphanumeric_words(pa.array(["Get lost", "lost"])))
-    histories, continuations = np.full((2, 4), 10), np.array([[0, 5, 2, 1], [0, 4, 2, 2]])
-    counts = np.array([[0], [6]])
-    models = ClassModels.estimate(vocabulary, pairs[1:2], counts, histories, continuations)
+def test_an_expression_of_two_infrequent_words_is_learned(spark):
+    # Each of 2,500 fillers occurs 96 times, and "soggy" and "turnip" 72 times, half in each class.
+    draw, fillers, rows = random.Random(1), [f"w{n}" for n in range(2500)], []
+    for turn in range(96):
+        words = draw.sample(fillers, len(fillers))
+        texts = [words[start : start + 50] for start in range(0, len(words), 50)]
+        if turn < 72:
+            texts[0][10], texts[0][11 if turn % 2 else 30] = "soggy", "turnip"
+        rows += [(" ".join(text), turn % 2) for text in texts]
+    labels = small_table(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
+    model = fit_toxicity(documents(spark, [text for text, _ in rows]), labels)
+    probes = ["w1 soggy turnip w2", "w1 soggy w2 turnip", "w1 turnip soggy w2"]
+    scores = by_id(model.score(documents(spark, probes)), "score")
+    assert scores[0] > 0.9 and max(scores[1], scores[2]) < 0.55
+
+
+def test_a_word_that_merely_stands_beside_insults_says_nothing(spark):
+    nouns = ["dolt" if n % 2 else f"w{n + 1}" for n in range(400)]
+    texts = [f"w{n} the {noun} w{n + 2} {noun}" for n, noun in enumerate(nouns)]
+    labels = small_table(spark, [(n, n % 2) for n in range(400)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    scores = by_id(model.score(documents(spark, ["the day", "der Tag", "the dolt"])), "score")
+    assert scores[0] == pytest.approx(scores[1]) and scores[2] >= THRESHOLD
+
+
+def test_joins_give_the_same_scores_as_the_broadcast(spark, model):
+    texts = [text_with([extra], n) for n, extra in enumerate([*INSULTS, "grobbesque", "neverseen"])]
+    docs = odd_documents(spark, ODD_ROWS + [(7, text, "a") for text in texts])
+    joined = replace(model, max_broadcast_rows=0)
+    assert_same_rows(joined.score(docs), model.score(docs))
+    assert_same_rows(joined.drop_toxic(docs), model.drop_toxic(docs))
+    for rows in (model.score(docs).select("doc_id", "score"), model.drop_toxic(docs)):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_after_any_word_the_probabilities_sum_to_one(spark, model):
+    seen = model.models.continuation.select("word")
+    words = seen.union(small_table(spark, [("neverseen",)], "word string"))
+    histories = words.union(small_table(spark, [(START,)], "word string")).toDF("history")
+    chances = model.models.probabilities(histories.crossJoin(words))
+    assert model.models.discounted.count() and chances.where(F.least(*CLASSES) <= 0).isEmpty()
+    sums = chances.groupBy("history").sum(*CLASSES).drop("history")
+    np.testing.assert_allclose(sums.collect(), 1)
+
+
+def test_a_marked_pair_is_discounted_and_interpolated_with_continuation_counts(spark):
+    pair, counts = "history string, word string", "ordinary long, toxic long"
+    continuations = [("other", False, 5, 4), ("get", False, 2, 2), ("lost", False, 1, 2)]
+    models = ClassModels.estimate(
+        small_table(spark, [("get", "lost", 0, 6)], f"{pair}, {counts}"),
+        small_table(spark, [("get", 10, 10), (START, 10, 10)], f"history string, {counts}"),
+        small_table(spark, continuations, f"word string, marked boolean, {counts}"),
+    )
+    chances = models.probabilities(small_table(spark, [("get", "lost"), (START, "lost")], pair))
     shared = (1 + 2 + 1) / 20
     np.testing.assert_allclose(
-        models.probabilities(pairs[1:]), [[shared, shared], [0.525 + 0.475 * shared, shared]]
+        np.transpose(chances.orderBy(F.desc("history")).select(*CLASSES).collect()),
+        [[shared, shared], [0.525 + 0.475 * shared, shared]],
     )
 
 
