@@ -84,6 +84,15 @@ def test_an_expression_of_two_infrequent_words_is_learned(spark):
     assert scores[0] > 0.9 and max(scores[1], scores[2]) < 0.55
 
 
+def test_copies_weigh_as_one_among_many_contexts(spark):
+    texts = [f"w{n} fine day {prose(100, n)}" for n in range(1000)] * 2
+    texts += ["what a fine day"] * 20_000
+    labels = small_table(spark, [(n, int(n >= 1000)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    fit = model.score(documents(spark, ["one fine day"])).first()
+    assert fit.toxic_log_likelihood == pytest.approx(fit.ordinary_log_likelihood, abs=1e-9)
+
+
 def test_a_word_that_merely_stands_beside_insults_says_nothing(spark):
     nouns = ["dolt" if n % 2 else f"w{n + 1}" for n in range(400)]
     texts = [f"w{n} the {noun} w{n + 2} {noun}" for n, noun in enumerate(nouns)]
