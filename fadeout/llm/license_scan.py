@@ -1,11 +1,15 @@
 """Finding license texts and notices by patience alignment with templates.
 
-The scan is one pass without a shuffle. Two bounds spare nearly all alignments and lose no match: a
-text, and then a window in it, must hold enough of a template's words, in whatever order.
+A match spans at most 1.6 times its template's words, or ten words more than the template if that is
+longer. Words that lie further apart do not count as one notice.
+
+The scan is one pass without a shuffle. Two bounds spare nearly all alignments and lose no such
+match: a text, and then a window in it, must hold enough of a template's words, in whatever order.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +30,8 @@ _MATCH = "struct<start: long, end: long, license: string, coverage: double>"
 _FOUND = f"doc_id long, matches array<{_MATCH}>"
 # A match may stretch over this many times its template's words.
 _STRETCH = 1.6
+# However short its template, a match has room for this many inserted words.
+_SLACK = 10
 
 
 def find_licenses(
@@ -36,7 +42,9 @@ def find_licenses(
     A match has its ``license``, its ``start`` and ``end`` in code points, and its ``coverage``: the
     share of the template's words that align, ignoring case and punctuation. Of overlapping matches
     the one with the most aligned words less missing ones stays, and of tied ones the earlier
-    template. Each row is scanned alone; a null or empty text has no matches.
+    template. One that spans over 1.6 template lengths yields to those that do not, and is no match
+    if "license" is among its inserted words, as these then name another one.
+    Each row is scanned alone; a null or empty text has no matches.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     catalogue = _Catalogue(templates, min_coverage)
@@ -64,27 +72,39 @@ class _Wording(NamedTuple):
     counts: np.ndarray
     needed: int
 
+    @property
+    def stretched(self) -> int:
+        return math.ceil(len(self.words) * _STRETCH)
+
+    def is_loose(self, pairs: Pairs) -> bool:
+        return pairs[-1][0] - pairs[0][0] >= self.stretched
+
     def alignments(self, text: np.ndarray) -> Iterator[Pairs]:
         """The best sufficient alignment in each stretch of ``text``, from left to right."""
-        width = math.ceil(len(self.words) * _STRETCH)
+        width = max(self.stretched, len(self.words) + _SLACK)
         bounds = self._shared_words(text, width)
         starts = np.flatnonzero((bounds >= self.needed) & (self.counts[text] > 0))
 
-        def aligned_from(start: int) -> Pairs:
-            pairs = align(text[start : start + width].tolist(), self.words)
+        def aligned_in(start: int, length: int) -> Pairs:
+            pairs = align(text[start : start + length].tolist(), self.words)
             has_key_words = {self.words[j] for _, j in pairs}.issuperset(self.key_words)
             enough = has_key_words and len(pairs) >= self.needed
             return [(start + i, j) for i, j in pairs] if enough else []
 
+        def aligned_from(start: int) -> Pairs:
+            # The widest window alone could reach into the next notice, and so lose its anchors.
+            lengths = range(self.stretched, width + 1)
+            return reduce(_better, (aligned_in(start, length) for length in lengths))
+
         while len(starts):
             rivals, best = starts[: np.searchsorted(starts, starts[0] + self.needed)], []
             for start in rivals[np.argsort(-bounds[rivals], kind="stable")].tolist():
                 if bounds[start] > len(best):
-                    best = max(best, aligned_from(start), key=len)
+                    best = _better(best, aligned_from(start))
             # A window that opened early may have cut the match off, or begun it at a stray word.
             for start, _ in best[: len(best) - self.needed + 1]:
                 if bounds[start] >= len(best):
-                    best = max(aligned_from(start), best, key=len)
+                    best = _better(aligned_from(start), best)
             if best:
                 yield best
             starts = starts[np.searchsorted(starts, best[-1][0] if best else rivals[-1], "right") :]
@@ -144,8 +164,12 @@ class _Catalogue:
         wordings = (self.wordings[i] for i in np.flatnonzero(possible))
         found = [(wording, pairs) for wording in wordings for pairs in wording.alignments(numbers)]
         taken, matches = np.zeros(len(numbers), bool), []
-        for wording, pairs in sorted(found, key=lambda f: len(f[0].words) - 2 * len(f[1])):
+        for wording, pairs in sorted(found, key=lambda match: _rank(*match)):
             first, last = pairs[0][0], pairs[-1][0]
+            if wording.is_loose(pairs):
+                inserted = np.delete(numbers[first : last + 1], [i - first for i, _ in pairs])
+                if self.numbers.get("license", -1) in inserted:
+                    continue
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
                 coverage = len(pairs) / len(wording.words)
@@ -156,5 +180,16 @@ class _Catalogue:
         return [self.numbers.get(word, 0) for word in _lower_words(text)]
 
 
+def _better(one: Pairs, other: Pairs) -> Pairs:
+    """The longer alignment; of two that lie apart the earlier, as the later gets its own turn."""
+    if one and other and (one[-1][0] < other[0][0] or other[-1][0] < one[0][0]):
+        return min(one, other)
+    return max(one, other, key=len)
+
+
+def _rank(wording: _Wording, pairs: Pairs) -> tuple[bool, int]:
+    return wording.is_loose(pairs), len(wording.words) - 2 * len(pairs)
+
+
 def _lower_words(text: str) -> Iterator[str]:
     return map(str.lower, _WORD.findall(text))

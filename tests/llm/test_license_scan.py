@@ -51,6 +51,29 @@ def test_coverage_counts_the_words_that_remain_in_order(spark):
     assert coverages == [[pytest.approx(0.9, abs=0.01)], [1], [], [], []]
 
 
+def test_short_notices_are_found_with_words_inserted(spark):
+    wordy = "Licensed under the terms and conditions of the MIT License"
+    texts = [wordy, *(f"Licensed under the {'very ' * n}MIT License" for n in range(11))]
+    found = by_id(find_licenses(documents(spark, texts)), "matches")
+    assert found == {n: [(0, len(text), "MIT", 1.0)] for n, text in enumerate(texts)}
+
+
+def test_room_for_inserted_words_does_not_swallow_a_neighbouring_notice(spark):
+    plain = "Licensed under the MIT License"
+    texts = [
+        f"Licensed under the terms and conditions of the MIT License. {plain}",
+        f"It is under the MIT License, and so is this: {plain}",
+        f"{plain}, which is much shorter than Apache License Version 2.0",
+    ]
+    found = by_id(find_licenses(documents(spark, texts)), "matches")
+    assert [[m.license for m in found[n]] for n in range(3)] == [["MIT"] * 2, ["MIT"] * 2, ["MIT"]]
+
+
+def test_the_name_of_another_license_is_not_taken_for_inserted_words(spark):
+    text = "Released under the Zlib License, which is much like the MIT License"
+    assert find_licenses(documents(spark, [text])).first().licenses == []
+
+
 def test_similar_wordings_of_other_things_are_no_match(spark):
     texts = ["Released under the Zlib License", "MIT is under the river"]
     found = by_id(find_licenses(documents(spark, texts)), "licenses")
