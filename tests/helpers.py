@@ -1,7 +1,8 @@
 """Comparing results, and building small inputs."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -96,6 +97,21 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
         file.write_bytes(content)
 
 
+def stage_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
+    """What Spark has measured of each stage that ``work`` runs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(v is not None, float(f"{v:.7g}") if isinstance(v, float) else v) for v in row]
