@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fadeout.plans.backtest import write_snapshots
+from fadeout.plans.scoring import score_users_on
 from fadeout.queries.features import BACKTEST_ANCHORS
+from fadeout.queries.models import SCORING_DAY
 from tests.helpers import events, stage_metrics
 
 PLAYS = 600_000
@@ -29,3 +31,9 @@ def test_a_backtest_does_not_tally_a_whole_file_in_one_task(spark, one_large_fil
     assert 0 < megabytes_per_task(stages) < 300
     songs = "sum(play_songs_1st + play_songs_2nd + play_songs_3rd)"
     assert spark.read.parquet(f"{output}/snapshots").selectExpr(songs).first()[0] == 3 * PLAYS
+
+
+def test_scoring_does_not_tally_a_whole_file_in_one_task(spark, one_large_file, tmp_path):
+    logs = (one_large_file, events(spark, [])[1])
+    stages = stage_metrics(spark, lambda: score_users_on(*logs, SCORING_DAY, str(tmp_path)))
+    assert 0 < megabytes_per_task(stages) < 300
