@@ -35,6 +35,13 @@ class BloomFilter:
         the shards, and one bit per cell is broadcast. The filter never exceeds ``max_bytes``: past
         0.8 rows per byte it raises more false alarms, but it never misses a key.
         """
+        return cls.of_hashes(rows, F.xxhash64(key), times, max_bytes)
+
+    @classmethod
+    def of_hashes(
+        cls, rows: DataFrame, hashed: Column, times: int = 1, max_bytes: int = MAX_FILTER_BYTES
+    ) -> "BloomFilter":
+        """:meth:`of` for keys that are 64-bit hashes already. Probe it with :meth:`holds`."""
         wanted_bytes = math.ceil(rows.count() * _CELLS_PER_KEY / 8)
         shard_cells = 8 * max(1, min(wanted_bytes, max_bytes) // _SHARDS)
 
@@ -55,29 +62,32 @@ class BloomFilter:
             full = np.packbits(counts == times, bitorder="little")
             yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [full.tobytes()]})
 
-        hashes = rows.select(F.xxhash64(key).alias("hash"))
+        hashes = rows.select(hashed.alias("hash"))
         touched = hashes.mapInArrow(touch, "shard long, cells array<int>")
         shards = touched.groupBy("shard").applyInArrow(add_up, "shard long, bits binary")
         filled, blank = dict(shards.collect()), bytes(shard_cells // 8)
         bits = b"".join(filled.get(shard, blank) for shard in range(_SHARDS))
         return cls(rows.sparkSession.sparkContext.broadcast(bits))
 
+    def holds(self, hashes: np.ndarray | pa.Array) -> np.ndarray:
+        """Probe the filter from inside a task."""
+        bits = np.frombuffer(self.bits.value, np.uint8)
+        cells = _cells(hashes, 8 * len(bits))
+        return (bits[cells >> 3] >> (cells & 7) & 1).all(axis=1)
+
     def might_hold(self, key: Column | str) -> Column:
         """``key`` must have the type that the filter was built from."""
-        shared = self.bits
 
         @F.arrow_udf("boolean")
         def probe(hashes: pa.Array) -> pa.Array:
-            bits = np.frombuffer(shared.value, np.uint8)
-            cells = _cells(hashes, 8 * len(bits))
-            return pa.array((bits[cells >> 3] >> (cells & 7) & 1).all(axis=1))
+            return pa.array(self.holds(hashes))
 
         # Catalyst would otherwise copy the probe to the other side of a join, and below a coalesce,
         # where a task holds a row buffer for every partition that it has read.
         return probe.asNondeterministic()(F.xxhash64(key))
 
 
-def _cells(hashes: pa.Array, n_cells: int) -> np.ndarray:
-    first = hashes.to_numpy().view(np.uint64)[:, None]
+def _cells(hashes: np.ndarray | pa.Array, n_cells: int) -> np.ndarray:
+    first = np.asarray(hashes).view(np.uint64)[:, None]
     steps = np.arange(_PROBES, dtype=np.uint64) * (first >> 32 | 1)
     return ((first + steps) % n_cells).astype(np.int64)

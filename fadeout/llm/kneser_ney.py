@@ -16,10 +16,12 @@ The models are Spark tables over all words of the training texts, and grow with
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,22 @@ def forms(word: str) -> Column:
     return F.array_distinct(F.array(word, *(F.substring(word, 1, n) for n in STEM_LENGTHS)))
 
 
-def word_runs(texts: DataFrame, key: str, *places: str) -> DataFrame:
-    """Runs of consecutive words, a column per place, with their count ``n`` per slice and key."""
+def pair_hash() -> Column:
+    """A 64-bit hash of ``history`` and ``word``, whose lowest bit depends on ``word`` alone."""
+    return F.shiftleft(F.xxhash64("history"), 1).bitwiseXOR(F.xxhash64("word"))
+
+
+def word_runs(
+    texts: DataFrame,
+    key: str,
+    *places: str,
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """Runs of consecutive words, a column per place, with their count ``n`` per slice and key.
+
+    ``wanted`` chooses runs by the :func:`pair_hash` of their last two words. A filter on the result
+    would first copy all runs to the JVM, and give each task a second worker if it needs Python.
+    """
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -54,10 +70,13 @@ def word_runs(texts: DataFrame, key: str, *places: str) -> DataFrame:
             for _ in places[1:]:
                 codes.insert(0, _preceding(codes[0], words.rows, len(words.distinct)))
             runs = np.array([keys.indices.to_numpy()[words.rows], *codes])
+            if wanted:
+                hashes = _xxhash64(spelled)
+                runs = runs[:, wanted(hashes[runs[-2]] << 1 ^ hashes[runs[-1]])]
             runs = runs[:, np.lexsort(runs)]
             firsts = np.flatnonzero(np.diff(runs, prepend=-1).any(axis=0))
             owners, *found = runs[:, firsts]
-            counts = np.diff(firsts, append=len(words.rows))
+            counts = np.diff(firsts, append=runs.shape[1])
             columns = [keys.dictionary.take(owners), *map(spelled.take, found), counts]
             yield pa.record_batch(columns, names=[key, *places, "n"])
 
@@ -223,5 +242,11 @@ def _less_discount(count: str) -> Column:
     return F.greatest(F.col(count) - DISCOUNT, F.lit(0))
 
 
+def _xxhash64(words: pa.Array) -> np.ndarray:
+    """The bits that Spark's ``xxhash64`` gives, whose seed is 42."""
+    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(42)), np.uint64)
+
+
 def _preceding(numbers: np.ndarray, rows: np.ndarray, start: int) -> np.ndarray:
     return np.where(np.diff(rows, prepend=-1), start, np.roll(numbers, 1))

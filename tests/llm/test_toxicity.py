@@ -10,11 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fadeout.llm import queries
-from fadeout.llm.kneser_ney import CLASSES, START, ClassModels
+from fadeout.llm import queries, toxicity
+from fadeout.llm.kneser_ney import CLASSES, PAIR, START, ClassModels, pair_hash, word_runs
 from fadeout.llm.toxicity import THRESHOLD, fit_toxicity
 from fadeout.session import small_table
-from tests.helpers import assert_same_rows, pairwise_auc
+from tests.helpers import assert_same_rows, pairwise_auc, stage_metrics
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, stored_rows
 
 # One word, one stem with many endings, and one expression of words that are harmless apart.
@@ -102,6 +102,33 @@ def test_a_word_that_merely_stands_beside_insults_says_nothing(spark):
     assert scores[0] == pytest.approx(scores[1]) and scores[2] >= THRESHOLD
 
 
+def test_a_fit_needs_one_python_worker_per_task_and_shuffles_half_the_pairs_at_once(
+    spark, monkeypatch
+):
+    plans, shuffled, store = [], [], toxicity._stored
+
+    def noting(rows, purpose):
+        stored = []
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        stages = stage_metrics(spark, lambda: stored.append(store(rows, purpose)))
+        shuffled.extend(stage.shuffleWriteRecords() for stage in stages if purpose == "word-pairs")
+        return stored[0]
+
+    monkeypatch.setattr(toxicity, "_stored", noting)
+    texts = [" ".join(f"w{n}x{place}" for place in range(50)) for n in range(100)]
+    labels = small_table(spark, [(n, n % 2) for n in range(100)], LABELS)
+    fit_toxicity(documents(spark, texts), labels)
+    assert max(plan.count("MapInArrow") + plan.count("ArrowEvalPython") for plan in plans) == 1
+    assert sum(shuffled) == 5000 and max(shuffled) < 2750
+
+
+def test_tasks_choose_runs_by_the_same_hash_as_spark(spark):
+    docs = documents(spark, [f"naïve 日本語 {'long' * 20} a b a b", "", "other words"])
+    runs = word_runs(docs, "doc_id", *PAIR).where("doc_id = 0")
+    known = np.array(runs.select(pair_hash()).collect(), np.int64).view(np.uint64)
+    assert_same_rows(word_runs(docs, "doc_id", *PAIR, wanted=lambda h: np.isin(h, known)), runs)
+
+
 def test_joins_give_the_same_scores_as_the_broadcast(spark, model):
     texts = [text_with([extra], n) for n, extra in enumerate([*INSULTS, "grobbesque", "neverseen"])]
     docs = odd_documents(spark, ODD_ROWS + [(7, text, "a") for text in texts])
