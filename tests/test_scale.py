@@ -11,6 +11,7 @@ from fadeout import storage
 from fadeout.ml.preparation import with_folds
 from fadeout.ml.training import TrainingSet
 from fadeout.operators import archives, segments
+from fadeout.operators.ordering import with_position
 from fadeout.operators.tallies import item_tallies, windowed_events
 from fadeout.periods import DEFAULT_CALENDAR
 from fadeout.plans import collect_logs, feature_job, ingest
@@ -23,7 +24,7 @@ from fadeout.sources.tables import read_table, stream_table
 from fadeout.sources.tarballs import unpack_archives
 from fadeout.streaming.ingest import start_archive_ingest
 from tests import plain_archives
-from tests.helpers import events
+from tests.helpers import assert_same_rows, events
 from tests.odd_tables import archive_of
 
 
@@ -182,6 +183,26 @@ def test_the_copies_of_one_user_are_spread_for_training(spark, many_partitions):
     assert largest_share(with_folds(rows)) < 0.3
 
 
+def test_a_fit_sorts_hardly_more_rows_than_it_uses(spark, monkeypatch):
+    sorted_rows = []
+
+    def noting(rows, *order, **options):
+        sorted_rows.append(rows.count())
+        return with_position(rows, *order, **options)
+
+    monkeypatch.setattr("fadeout.ml.training.with_position", noting)
+    rows = spark.range(100_000).selectExpr("id AS uid", "id % 2 = 0 AS label", "array(1D) inputs")
+    assert TrainingSet.of(rows).placed(max_rows=2000, partitions=2, seed=1).count() == 2000
+    assert sum(sorted_rows) < 2500
+
+
+@pytest.mark.parametrize("uid", ["id", "id % 3", "if(id % 4 = 0, id, NULL)"])
+def test_a_fit_uses_exactly_the_rows_with_the_lowest_draws(spark, uid):
+    rows = spark.range(20_000).selectExpr(f"{uid} uid", "id % 2 = 0 label", "array(1D * id) inputs")
+    first = rows.orderBy(F.xxhash64(F.lit("fit"), F.lit(1), "uid"), *rows.columns).limit(500)
+    assert_same_rows(TrainingSet.of(rows).placed(max_rows=500, partitions=2, seed=1), first)
+
+
 def test_fetches_are_shared_out_to_tasks_by_day(spark, small_data, tmp_path):
     manifest = read_table(spark, small_data, "log_manifest")
     fetched = archives.fetch_archives(manifest, FolderStore(str(tmp_path)))
