@@ -24,7 +24,7 @@ from fadeout.sources.tables import read_table, stream_table
 from fadeout.sources.tarballs import unpack_archives
 from fadeout.streaming.ingest import start_archive_ingest
 from tests import plain_archives
-from tests.helpers import assert_same_rows, events
+from tests.helpers import assert_same_rows, events, stage_metrics
 from tests.odd_tables import archive_of
 
 
@@ -203,6 +203,14 @@ def test_a_fit_uses_exactly_the_rows_with_the_lowest_draws(spark, uid):
     assert_same_rows(TrainingSet.of(rows).placed(max_rows=500, partitions=2, seed=1), first)
 
 
+def test_laying_out_a_fit_collects_few_of_its_rows(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    inputs = "transform(sequence(1, 23), n -> sqrt(id * n)) AS inputs"
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id uid", "id % 2 = 0 label", inputs)
+    stages = stage_metrics(spark, lambda: TrainingSet.of(rows).placed(20_000, 2, seed=1))
+    assert 0 < sum(stage.resultSize() for stage in stages) < 1_000_000
+
+
 def test_fetches_are_shared_out_to_tasks_by_day(spark, small_data, tmp_path):
     manifest = read_table(spark, small_data, "log_manifest")
     fetched = archives.fetch_archives(manifest, FolderStore(str(tmp_path)))
